@@ -1,0 +1,39 @@
+"""Finding the library's queries: its public functions of ``(spark, data_dir)``."""
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+from pathlib import Path
+
+from linemill import plans, streaming
+
+
+def _is_query(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    required = [p.name for p in signature.parameters.values() if p.default is p.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
+
+
+def _find_queries() -> dict[str, Callable]:
+    modules = (
+        import_module(found.name)
+        for package in (plans, streaming)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    )
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and name[0] != "_" and _is_query(function)
+    }
+
+
+QUERIES = _find_queries()
+WITH_SQL = [
+    name
+    for name, query in QUERIES.items()
+    if Path(inspect.getfile(query)).with_name(f"{name}.sql").exists()
+]
