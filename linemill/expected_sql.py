@@ -18,7 +18,11 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
-def expected_sql(name: str) -> str:
-    """The statement called ``name``, with its subqueries written out."""
-    statement = _files()[name].read_text(encoding="utf-8")
+def with_subqueries(statement: str) -> str:
+    """A statement with every ``{{name}}`` written out."""
     return _SUBQUERY.sub(lambda match: f"(\n{expected_sql(match[1])})", statement)
+
+
+def expected_sql(name: str) -> str:
+    """The statement called ``name``, ready to run."""
+    return with_subqueries(_files()[name].read_text(encoding="utf-8"))

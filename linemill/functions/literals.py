@@ -1,9 +1,8 @@
-"""Expressions built from Python constants."""
+"""Constants of nested types."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Hashable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,12 +15,3 @@ def nested_literal(value: list | tuple | dict, data_type: str) -> Column:
     to construct and analyse. Spark folds this form into a single constant instead.
     """
     return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
-def choose(key: str, options: Mapping[Hashable, Column]) -> Column:
-    """The option named by the column ``key``, or null. Only that option is evaluated."""
-    (first, expression), *others = options.items()
-    choice = F.when(F.col(key) == first, expression)
-    for value, expression in others:
-        choice = choice.when(F.col(key) == value, expression)
-    return choice

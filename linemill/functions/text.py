@@ -59,8 +59,8 @@ def strip_punctuation(words: Column | str) -> Column:
 
     Words hold no spaces, so one replacement over the joined text does the work of one per word.
     """
-    stripped = F.regexp_replace(join_tokens(words), r"\p{Punct}+", "")
-    return F.regexp_extract_all(stripped, F.lit("[^ ]+"), 0)
+    stripped = F.regexp_replace(join_tokens(words), r"\p{Punct}", "")
+    return F.array_remove(F.split(stripped, " "), "")
 
 
 def split_lines(text: Column) -> Column:

@@ -1,12 +1,9 @@
-"""Binary logistic regression: fitted by MLlib, kept as plain numbers, scored in SQL expressions.
-
-Examples are rows with a vector ``features`` and a 0/1 ``target``.
-"""
+"""Binary logistic regression: fitted by MLlib, kept as plain numbers, scored in SQL expressions."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Hashable, Mapping
+from collections.abc import Mapping
 from dataclasses import astuple, dataclass
 from functools import partial
 
@@ -15,15 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.concurrency import run_together
-from linemill.functions.vectors import dot
+from linemill.models.features import FeatureSet
 from linemill.sources.inline import literal_table
 
 # Every iteration is a Spark job, so partitions with fewer rows than this cost more than they save.
-_ROWS_PER_TASK = 40_000
+_ROWS_PER_TASK = 100_000
 
 _MODEL_SCHEMA = (
-    "label string, n_examples bigint, n_positive bigint, "
-    "intercept double, coefficients array<double>"
+    "label string, vector string, width int, columns array<string>, "
+    "n_examples bigint, n_positive bigint, intercept double, coefficients array<double>"
 )
 
 
@@ -35,6 +32,7 @@ class LogisticModel:
     predicts that class. No examples at all count as class 0.
     """
 
+    features: FeatureSet
     n_examples: int
     n_positive: int
     intercept: float
@@ -44,63 +42,70 @@ class LogisticModel:
     def saw_both_classes(self) -> bool:
         return 0 < self.n_positive < self.n_examples
 
-    def margin(self, features: str = "features") -> Column:
+    def margin(self) -> Column:
         """The log odds of class 1."""
         if not self.coefficients:
             return F.lit(self.intercept)
-        return dot(features, self.coefficients) + self.intercept
+        return self.features.dot(self.coefficients) + self.intercept
 
-    def probability(self, features: str = "features") -> Column:
+    def probability(self) -> Column:
         """The chance of class 1."""
-        return 1 / (1 + F.exp(-self.margin(features)))
+        return 1 / (1 + F.exp(-self.margin()))
 
 
-def predict(probability: str = "probability") -> Column:
+def predict(probability: Column) -> Column:
     """1 where the probability exceeds one half, otherwise 0."""
-    return (F.col(probability) > 0.5).cast("int")
+    return (probability > 0.5).cast("int")
+
+
+def with_prediction(scored: DataFrame) -> DataFrame:
+    """Add the ``prediction`` that follows from the column ``probability``."""
+    return scored.withColumn("prediction", predict(F.col("probability")))
 
 
 def fit_logistic(
     examples: DataFrame,
+    target: str,
+    features: FeatureSet,
     penalty: float = 0.0,
     tolerance: float = 1e-6,
     max_iterations: int = 100,
     repeats: str | None = None,
 ) -> LogisticModel:
-    """Minimise the mean log loss, with a free intercept.
+    """Minimise the mean log loss of a 0/1 ``target``, with a free intercept.
 
     ``penalty`` adds half its value times the squared coefficients of the features scaled to unit
     variance. ``repeats`` names a column that says how many examples a row stands for.
     """
     weight = F.col(repeats) if repeats else F.lit(1)
     n_rows, n_examples, n_positive = examples.agg(
-        F.count("*"), F.zeroifnull(F.sum(weight)), F.zeroifnull(F.sum(weight * F.col("target")))
+        F.count("*"), F.zeroifnull(F.sum(weight)), F.zeroifnull(F.sum(weight * F.col(target)))
     ).first()
     if n_positive in (0, n_examples):
-        return LogisticModel(n_examples, n_positive, math.inf if n_positive else -math.inf)
+        return LogisticModel(features, n_examples, n_positive, math.inf if n_positive else -math.inf)
 
     learner = LogisticRegression(
-        labelCol="target",
-        weightCol="weight",
-        regParam=penalty,
-        tol=tolerance,
-        maxIter=max_iterations,
+        weightCol="weight", regParam=penalty, tol=tolerance, maxIter=max_iterations
+    )
+    points = features.assemble(examples).select(
+        "features", F.col(target).alias("label"), weight.alias("weight")
     )
-    weighted = examples.select("features", "target", weight.alias("weight"))
-    fitted = learner.fit(weighted.coalesce(math.ceil(n_rows / _ROWS_PER_TASK)))
+    fitted = learner.fit(points.coalesce(math.ceil(n_rows / _ROWS_PER_TASK)))
     coefficients = tuple(fitted.coefficients.toArray().tolist())
-    return LogisticModel(n_examples, n_positive, fitted.intercept, coefficients)
+    return LogisticModel(features, n_examples, n_positive, fitted.intercept, coefficients)
 
 
-def fit_logistic_models(example_sets: Mapping[Hashable, DataFrame]) -> dict:
-    """Fit an unpenalised model to each set of examples, several at a time."""
-    spark = next(iter(example_sets.values())).sparkSession
-    return run_together(spark, {key: partial(fit_logistic, df) for key, df in example_sets.items()})
+def fit_logistic_models(
+    examples: DataFrame, features: Mapping[str, FeatureSet]
+) -> dict[str, LogisticModel]:
+    """Fit an independent, unpenalised model for each label column, several at a time."""
+    fits = {label: partial(fit_logistic, examples, label, features[label]) for label in features}
+    return run_together(examples.sparkSession, fits)
 
 
 def models_to_table(spark: SparkSession, models: Mapping[str, LogisticModel]) -> DataFrame:
     """One row per label with its model: the form in which models are reported and saved."""
-    rows = [(label, *astuple(model)) for label, model in models.items()]
+    rows = [(label, *astuple(model.features), *astuple(model)[1:]) for label, model in models.items()]
     return literal_table(spark, rows, _MODEL_SCHEMA)
 
 
@@ -108,7 +113,11 @@ def models_from_table(table: DataFrame) -> dict[str, LogisticModel]:
     """The inverse of :func:`models_to_table`, in label order."""
     return {
         row.label: LogisticModel(
-            row.n_examples, row.n_positive, row.intercept, tuple(row.coefficients)
+            FeatureSet(row.vector, row.width, tuple(row.columns)),
+            row.n_examples,
+            row.n_positive,
+            row.intercept,
+            tuple(row.coefficients),
         )
         for row in sorted(table.collect())
     }

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.text import NON_SPACE, SPACE, first_word, tokenize, trim_space
+from linemill.operators.projection import with_columns_once
 from linemill.operators.word_map import WordMap
 from linemill.workspace import checkpoint
 
@@ -55,26 +56,38 @@ class SentenceModel:
     def split(self, df: DataFrame, key: str, text: str = "text") -> DataFrame:
         """Replace ``text`` by the array of its trimmed ``sentences``; no word is lost or cut."""
         pieces, tails, ends = F.col("_pieces"), F.col("_tails"), F.col("_ends")
-        table = (
-            df.withColumn("_pieces", F.array_remove(F.split(trim_space(text), _AFTER_MARK), ""))
-            .withColumn("_tails", F.transform(pieces, lambda p: F.regexp_extract(p, _LAST_WORD, 0)))
-            .withColumn("_closes", F.transform(tails, _abbreviation_key))
-            .withColumn("_opens", F.transform(pieces, lambda piece: _stem(first_word(piece))))
+        table = with_columns_once(
+            df, {"_pieces": F.array_remove(F.split(trim_space(text), _AFTER_MARK), "")}
+        )
+        table = table.withColumn("_tails", F.transform(pieces, _last_word)).withColumns(
+            {
+                "_closes": F.transform(tails, _abbreviation_key),
+                "_opens": F.transform(pieces, lambda piece: _stem(first_word(piece))),
+            }
         )
         table = self._roles.replace(self._roles.replace(table, "_closes", key), "_opens", key)
 
-        def end_after(tail: Column, index: Column) -> Column:
-            ambiguous = (F.col("_closes")[index] == ABBREVIATION) | tail.rlike(_ELLIPSIS_OR_INITIAL)
-            next_role = F.get("_opens", index + 1)
+        def end_after(piece: Column, index: Column) -> Column:
+            ambiguous = (piece["role"] == ABBREVIATION) | piece["tail"].rlike(_ELLIPSIS_OR_INITIAL)
+            next_role = piece["next_role"]
             return F.when(next_role.isNull() | (next_role == OPENER) | ~ambiguous, index + 1)
 
         def sentence(end: Column, index: Column) -> Column:
             start = F.zeroifnull(F.get(ends, index - 1))
             return trim_space(F.array_join(F.slice(pieces, start + 1, end - start), ""))
 
+        described = F.arrays_zip(
+            tails.alias("tail"),
+            F.col("_closes").alias("role"),
+            F.slice("_opens", 2, F.size(pieces)).alias("next_role"),
+        )
+        table = with_columns_once(table, {"_ends": F.array_compact(F.transform(described, end_after))})
         others = [name for name in df.columns if name != text]
-        bounded = table.withColumn("_ends", F.array_compact(F.transform(tails, end_after)))
-        return bounded.select(*others, F.transform(ends, sentence).alias("sentences"))
+        return table.select(*others, F.transform(ends, sentence).alias("sentences"))
+
+
+def _last_word(piece: Column) -> Column:
+    return F.regexp_extract(piece, _LAST_WORD, 0)
 
 
 def _stem(word: Column) -> Column:

@@ -7,14 +7,14 @@ Here one aggregation per tree level counts the non-zero values for all labels to
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from linemill.functions.literals import choose
-from linemill.functions.vectors import entries, value_at
+from linemill.functions.vectors import entries
+from linemill.models.features import FeatureSet
 
 # A made-up feature that every example has, so that the same aggregation yields each node's totals.
 _EVERY_EXAMPLE = -1
@@ -55,11 +55,11 @@ class Tree:
             return max(self.n_positive, self.n_examples - self.n_positive)
         return self.left.n_correct + self.right.n_correct
 
-    def leaf(self, features: str = "features") -> Column:
+    def leaf(self, features: FeatureSet) -> Column:
         """A row's path as one ``L`` or ``R`` per split passed."""
         return self._route(features, lambda path, node: path)
 
-    def prediction(self, features: str = "features") -> Column:
+    def prediction(self, features: FeatureSet) -> Column:
         """The majority class of a row's leaf."""
         return self._route(features, lambda path, node: node.majority)
 
@@ -80,27 +80,29 @@ class Tree:
         return replace(self, left=left, right=self.right.grafted(branches, path + "R"))
 
     def _route(
-        self, features: str, outcome: Callable[[str, Tree], object], path: str = ""
+        self, features: FeatureSet, outcome: Callable[[str, Tree], object], path: str = ""
     ) -> Column:
         if self.is_leaf:
             return F.lit(outcome(path, self))
-        goes_left = value_at(features, self.feature) <= self.threshold
+        goes_left = features.value_at(self.feature) <= self.threshold
         left = self.left._route(features, outcome, path + "L")
         return F.when(goes_left, left).otherwise(self.right._route(features, outcome, path + "R"))
 
 
-def fit_trees(examples: DataFrame, labels: Sequence[str], max_depth: int = 2) -> dict[str, Tree]:
-    """Grow one tree per ``label`` from rows with a vector ``features`` and a 0/1 ``target``.
+def fit_trees(
+    examples: DataFrame, features: Mapping[str, FeatureSet], max_depth: int = 2
+) -> dict[str, Tree]:
+    """Grow one tree for each 0/1 label column, from feature sets that share their vector.
 
     Every boundary between two values of a feature is tried, so each split is the best one and
-    does not depend on a sample. The shuffle holds one row per node, feature and distinct value;
-    bin a continuous feature first.
+    does not depend on a sample. What is shuffled grows with the number of distinct values and not
+    with the number of rows; bin a continuous feature first.
     """
-    trees = {label: Tree() for label in labels}
+    trees = dict.fromkeys(features, Tree())
     for depth in range(max_depth):
-        path = choose("label", {label: tree.leaf() for label, tree in trees.items()})
-        open_nodes = examples.withColumn("path", path).where(F.length("path") == depth)
-        nodes = _best_splits(_value_counts(open_nodes)).collect()
+        paths = {f"path_{label}": tree.leaf(features[label]) for label, tree in trees.items()}
+        counts = _value_counts(examples.withColumns(paths), features)
+        nodes = _best_splits(counts.where(F.length("path") == depth)).collect()
         trees = {
             label: tree.grafted({node.path: _branch(node) for node in nodes if node.label == label})
             for label, tree in trees.items()
@@ -108,18 +110,48 @@ def fit_trees(examples: DataFrame, labels: Sequence[str], max_depth: int = 2) ->
     return {label: tree.pruned() for label, tree in trees.items()}
 
 
-def _value_counts(examples: DataFrame) -> DataFrame:
-    marker = F.struct(F.lit(_EVERY_EXAMPLE).alias("position"), F.lit(1.0).alias("value"))
-    return (
-        examples.select(
-            "label", "path", "target", F.inline(F.array_append(entries("features"), marker))
+def _value_counts(examples: DataFrame, features: Mapping[str, FeatureSet]) -> DataFrame:
+    """The number ``n`` of examples, and of ``positive`` ones, per node and non-zero feature value.
+
+    The shared vector is counted once per combination of labels and paths. Only those counts are
+    then repeated for each label and completed with the label's other feature columns.
+    """
+    vector, *others = {inputs.vector for inputs in features.values()}
+    if others:
+        raise ValueError("Trees that are grown together must share their vector column.")
+    marker = F.array(_entry(_EVERY_EXAMPLE, F.lit(1.0)))
+    columns = {name for label, inputs in features.items() for name in (label, *inputs.columns)}
+    keys = [*sorted(columns), *(f"path_{label}" for label in features)]
+    shared = (
+        examples.select(*keys, F.inline(F.concat(entries(vector), marker) if vector else marker))
+        .groupBy(*keys, "position", "value")
+        .count()
+    )
+
+    def for_label(label: str, inputs: FeatureSet) -> Column:
+        own = [_entry(at, inputs.value_at(at)) for at in range(inputs.width, len(inputs))]
+        entry = F.struct("position", "value")
+        values = F.when(F.col("position") == _EVERY_EXAMPLE, F.array(entry, *own))
+        return F.struct(
+            F.lit(label).alias("label"),
+            F.col(f"path_{label}").alias("path"),
+            (F.col(label) * F.col("count")).alias("positive"),
+            values.otherwise(F.array(entry)).alias("entries"),
         )
+
+    return (
+        shared.select("count", F.inline(F.array(*(for_label(*item) for item in features.items()))))
+        .select("label", "path", "count", "positive", F.inline("entries"))
         .where(F.col("value") != 0)
         .groupBy("label", "path", "position", "value")
-        .agg(F.count("*").alias("n"), F.sum("target").alias("positive"))
+        .agg(F.sum("count").alias("n"), F.sum("positive").alias("positive"))
     )
 
 
+def _entry(position: int, value: Column) -> Column:
+    return F.struct(F.lit(position).alias("position"), value.alias("value"))
+
+
 def _best_splits(counts: DataFrame) -> DataFrame:
     """One row per node with its totals and its ``best`` split, null if none gains anything.
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from linemill.operators.records import RECORD, CheckedLines, with_columns_once
+from linemill.operators.projection import with_columns_once
+from linemill.operators.records import RECORD, CheckedLines
 
 _END_KEY = "linemill_end_of_line"
 _STANDARD_JSON = {

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linemill.functions.literals import nested_literal
+
 # The regular English plural endings, each with the singular ending that replaces it.
 PLURAL_ENDINGS = (
     ("s", ""),
@@ -34,7 +36,7 @@ def lemma_table(noun_forms: DataFrame) -> DataFrame:
     irregular = noun_forms.where(F.isnotnull("base")).select(
         F.col("word").alias("form"), F.col("base").alias("lemma")
     )
-    plurals = nouns.select(F.explode(_regular_plurals(F.col("lemma"))).alias("form"), "lemma")
+    plurals = _regular_plurals(nouns)
     candidates = (
         nouns.select(F.col("lemma").alias("form"), "lemma", F.lit("noun").alias("origin"))
         .unionByName(
@@ -50,13 +52,12 @@ def lemma_table(noun_forms: DataFrame) -> DataFrame:
     return candidates.groupBy("form").agg(best).select("form", "best.lemma", "best.origin")
 
 
-def _regular_plurals(noun: Column) -> Column:
-    """Every word that one ending swap turns into ``noun``."""
-    plurals = (
-        F.when(
-            noun.endswith(singular),
-            F.concat(F.left(noun, F.length(noun) - len(singular)), F.lit(plural)),
-        )
-        for plural, singular in PLURAL_ENDINGS
+def _regular_plurals(nouns: DataFrame) -> DataFrame:
+    """``(form, lemma)`` for every word that one ending swap turns into a noun."""
+    lemma, plural, singular = F.col("lemma"), F.col("ending")[0], F.col("ending")[1]
+    stem = F.left(lemma, F.length(lemma) - F.length(singular))
+    return (
+        nouns.withColumn("ending", F.explode(nested_literal(PLURAL_ENDINGS, "array<array<string>>")))
+        .where(lemma.endswith(singular))
+        .select(F.concat(stem, plural).alias("form"), lemma)
     )
-    return F.array_compact(F.array(*plurals))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.text import empty_to_null
+from linemill.operators.projection import with_columns_once
 from linemill.workspace import checkpoint
 
 RECORD = "record"
@@ -120,16 +121,6 @@ def skip_first_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") != 1)
 
 
-def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add costly columns so that each is computed once per row, even under a later filter.
-
-    Spark pushes a filter below a projection by copying the projected expression into every place
-    where the filter uses it. It does not do that with the output of a generator.
-    """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return df.select("*", F.inline(F.array(values)))
-
-
 def parse_fields(lines: DataFrame, layout: Layout) -> DataFrame:
     """Parse leniently: every line stays, and a missing or invalid field is null."""
     values = {field.name: layout.value(field, F.col("_pieces")) for field in layout.fields}

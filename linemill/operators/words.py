@@ -49,7 +49,8 @@ def frequent_words(df: DataFrame, text: str, min_share: float, max_error: float)
             F.count("*").alias("n"),
         )
     )
-    merged = sketches.agg(
+    # Without a grouping key Spark would also combine empty partitions, and fail on them.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("part"), F.lit(tracked)).alias("sketch"),
         F.sum("n").alias("total_words"),
     )

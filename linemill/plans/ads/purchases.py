@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.numbers import floor_to_multiple
+from linemill.models.features import FeatureSet
 from linemill.models.logistic import fit_logistic
 from linemill.models.metrics import log_loss
 from linemill.operators.profiling import power_sums
@@ -53,21 +53,18 @@ def ad_purchase_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     Equal responses are counted first, so the iterations run over the distinct combinations and
     not over all responses. The model is null unless both outcomes occur.
     """
-    features = ["age", "estimated_salary"]
-    combinations = (
+    features = FeatureSet(columns=("age", "estimated_salary"))
+    examples = checkpoint(
         _decided_responses(spark, data_dir)
-        .dropna(subset=features)
-        .groupBy(*features, F.col("purchased").alias("target"))
+        .groupBy(*features.columns, "purchased")
         .agg(F.count("*").alias("repeats"))
-    )
-    assembler = VectorAssembler(inputCols=features, outputCol="features")
-    examples = checkpoint(assembler.transform(combinations))
-    model = fit_logistic(examples, tolerance=1e-12, repeats="repeats")
+    ).dropna()
+    model = fit_logistic(examples, "purchased", features, tolerance=1e-12, repeats="repeats")
 
     fit = (None, None, None, None)
     if model.saw_both_classes:
         scored = examples.withColumn("margin", model.margin())
-        loss = scored.agg(log_loss("target", "margin", "repeats")).first()[0]
+        loss = scored.agg(log_loss("purchased", "margin", "repeats")).first()[0]
         fit = (model.intercept, *model.coefficients, loss)
     return literal_table(spark, [(model.n_examples, model.n_positive, *fit)], _MODEL_REPORT)
 

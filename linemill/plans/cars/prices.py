@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linemill.functions.numbers import parse_number
 from linemill.models.least_squares import LeastSquares
+from linemill.operators.subtotals import regroup_by_level
 from linemill.plans.cars.specs import car_specs
 from linemill.workspace import checkpoint
 
@@ -21,22 +22,20 @@ def _measured_cars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def car_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and means per make and body, with a subtotal per make and a grand total."""
-    level = (
-        F.when(F.grouping("make") == 1, "all")
-        .when(F.grouping("body") == 1, "make")
-        .otherwise("body")
-    )
-    summary = (
+    segments = (
         _measured_cars(spark, data_dir)
-        .rollup("make", "body")
+        .groupBy("make", "body")
         .agg(
-            level.alias("level"),
             F.count("*").alias("n_cars"),
             F.count_if(F.col("hp") > 200).alias("n_over_200"),
-            *(F.avg(name).alias(f"avg_{name}") for name in _MEASURES),
+            *(F.sum(name).alias(name) for name in _MEASURES),
+            *(F.count(name).alias(f"n_{name}") for name in _MEASURES),
         )
     )
-    return summary.select("level", *summary.drop("level").columns)
+    return regroup_by_level(segments, {"body": ["make", "body"], "make": ["make"]}).agg(
+        *(F.zeroifnull(F.sum(count)).alias(count) for count in ("n_cars", "n_over_200")),
+        *(F.try_divide(F.sum(name), F.sum(f"n_{name}")).alias(f"avg_{name}") for name in _MEASURES),
+    )
 
 
 def car_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from itertools import product
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.concurrency import run_together
-from linemill.functions.literals import choose
-from linemill.models.logistic import LogisticModel, fit_logistic_models, models_to_table, predict
+from linemill.models.logistic import (
+    LogisticModel,
+    fit_logistic_models,
+    models_to_table,
+    predict,
+    with_prediction,
+)
 from linemill.models.metrics import Confusion, confusion_matrix, log_loss, with_empty_groups
 from linemill.models.splits import is_test, is_train
 from linemill.models.trees import Tree, fit_trees
 from linemill.operators.cleaning import TextCleaner
-from linemill.plans.comments.features import COMPACT_BUCKETS, CommentFeatures, comment_features
+from linemill.plans.comments.features import (
+    COMPACT_BUCKETS,
+    CommentFeatures,
+    by_label,
+    comment_features,
+)
 from linemill.plans.comments.labels import correlate_with_toxic
 from linemill.plans.comments.records import LABELS, check_comments
 from linemill.sinks.outputs import write_outputs
@@ -35,25 +44,11 @@ _COEFFICIENT_REPORT = (
 )
 
 
-def fit_per_label(examples: DataFrame, labels: Sequence[str] = LABELS) -> dict[str, LogisticModel]:
-    """An independent logistic model for each label's examples."""
-    return fit_logistic_models({name: examples.where(F.col("label") == name) for name in labels})
-
-
-def label_probability(models: Mapping[str, LogisticModel]) -> Column:
-    """The ``probability`` that the model of an example's label gives it."""
-    options = {label: model.probability() for label, model in models.items()}
-    return choose("label", options).alias("probability")
-
-
-def score(examples: DataFrame, *outputs: Column) -> DataFrame:
-    """The examples with the given model outputs in place of their features."""
-    return examples.select("line_id", "label", "split", F.col("target").alias("actual"), *outputs)
-
-
-def _tree_prediction(trees: Mapping[str, Tree]) -> Column:
-    options = {label: tree.prediction() for label, tree in trees.items()}
-    return choose("label", options).alias("prediction")
+def score_per_label(records: DataFrame, models: Mapping[str, LogisticModel]) -> DataFrame:
+    """One row per record and label with the ``actual`` value and the model's ``probability``."""
+    scores = by_label(actual=F.col, probability=lambda label: models[label].probability())
+    scored = records.select("line_id", "split", scores)
+    return scored.select("line_id", "label", "split", "actual", "probability")
 
 
 def _describe_trees(spark: SparkSession, trees: Mapping[str, Tree]) -> DataFrame:
@@ -68,9 +63,10 @@ def _describe_trees(spark: SparkSession, trees: Mapping[str, Tree]) -> DataFrame
 
 def comment_logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record scored by each label's logistic model, which saw only the training side."""
-    examples = comment_features(spark, data_dir).examples(with_labels=True)
-    models = fit_per_label(examples.where(is_train()))
-    return score(examples, label_probability(models)).withColumn("prediction", predict())
+    features = comment_features(spark, data_dir)
+    records = features.records
+    models = fit_logistic_models(records.where(is_train()), features.per_label(with_labels=True))
+    return with_prediction(score_per_label(records, models))
 
 
 def comment_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,35 +74,40 @@ def comment_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFra
 
     Position -1 is the intercept. A label with only one class has no fit and gives nulls.
     """
-    examples = comment_features(spark, data_dir, COMPACT_BUCKETS).examples(with_labels=True)
-    models = fit_per_label(examples)
-    margin = choose("label", {label: model.margin() for label, model in models.items()})
-    scored = examples.withColumn("margin", margin)
-    losses = dict(scored.groupBy("label").agg(log_loss("target", "margin")).collect())
+    features = comment_features(spark, data_dir, COMPACT_BUCKETS)
+    records = features.records
+    models = fit_logistic_models(records, features.per_label(with_labels=True))
+    scored = records.select(by_label(actual=F.col, margin=lambda label: models[label].margin()))
+    losses = dict(scored.groupBy("label").agg(log_loss("actual", "margin")).collect())
 
     rows = []
-    for label, position in product(LABELS, range(-1, COMPACT_BUCKETS + len(LABELS) - 1)):
-        model = models[label]
-        coefficient = loss = None
-        if model.saw_both_classes:
-            coefficient = model.intercept if position < 0 else model.coefficients[position]
-            loss = losses[label]
-        rows.append((label, position, coefficient, model.n_positive, loss))
+    for label, model in models.items():
+        values, loss = (model.intercept, *model.coefficients), losses.get(label)
+        if not model.saw_both_classes:
+            values, loss = [None] * (1 + len(model.features)), None
+        rows += [(label, at, value, model.n_positive, loss) for at, value in enumerate(values, -1)]
     return literal_table(spark, rows, _COEFFICIENT_REPORT)
 
 
 def comment_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The splits, size and training accuracy of each label's tree of depth two."""
-    examples = comment_features(spark, data_dir).examples(with_labels=True)
-    return _describe_trees(spark, fit_trees(examples.where(is_train()), LABELS))
+    features = comment_features(spark, data_dir)
+    trees = fit_trees(features.records.where(is_train()), features.per_label(with_labels=True))
+    return _describe_trees(spark, trees)
 
 
 def comment_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's leaf and prediction in each label's tree, grown on the training side."""
-    examples = comment_features(spark, data_dir).examples(with_labels=True)
-    trees = fit_trees(examples.where(is_train()), LABELS)
-    leaf = choose("label", {label: tree.leaf() for label, tree in trees.items()})
-    return score(examples, leaf.alias("leaf"), _tree_prediction(trees))
+    features = comment_features(spark, data_dir)
+    records, inputs = features.records, features.per_label(with_labels=True)
+    trees = fit_trees(records.where(is_train()), inputs)
+    outcomes = by_label(
+        actual=F.col,
+        leaf=lambda label: trees[label].leaf(inputs[label]),
+        prediction=lambda label: trees[label].prediction(inputs[label]),
+    )
+    scored = records.select("line_id", "split", outcomes)
+    return scored.select("line_id", "label", "split", "actual", "leaf", "prediction")
 
 
 def comment_tree_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,13 +125,13 @@ def classify_comments(lines: DataFrame, cleaner: TextCleaner, output_dir: str) -
     spark = lines.sparkSession
     checked = check_comments(lines)
     features = CommentFeatures.build(cleaner.clean(checked.records, "line_id"))
-    examples = features.examples(with_labels=True)
-    training = examples.where(is_train())
+    records, inputs = features.records, features.per_label(with_labels=True)
+    training = records.where(is_train())
     done = run_together(
         spark,
         {
-            "logistic": lambda: fit_per_label(training),
-            "tree": lambda: fit_trees(training, LABELS),
+            "logistic": lambda: fit_logistic_models(training, inputs),
+            "tree": lambda: fit_trees(training, inputs),
             "input_reports": lambda: write_outputs(
                 output_dir,
                 quarantine=checked.rejects,
@@ -138,10 +139,13 @@ def classify_comments(lines: DataFrame, cleaner: TextCleaner, output_dir: str) -
             ),
         },
     )
-    predictions = (
-        score(examples, label_probability(done["logistic"]), _tree_prediction(done["tree"]))
-        .withColumns({"logistic": predict(), "tree": F.col("prediction")})
-        .unpivot(["line_id", "label", "split", "actual"], ["logistic", "tree"], "model", "prediction")
+    outcomes = by_label(
+        actual=F.col,
+        logistic=lambda label: predict(done["logistic"][label].probability()),
+        tree=lambda label: done["tree"][label].prediction(inputs[label]),
+    )
+    predictions = records.select("line_id", "split", outcomes).unpivot(
+        ["line_id", "label", "split", "actual"], ["logistic", "tree"], "model", "prediction"
     )
     outputs = write_outputs(
         output_dir,

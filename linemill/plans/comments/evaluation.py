@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
-from itertools import product
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.concurrency import run_together
-from linemill.functions.literals import choose
-from linemill.models.logistic import fit_logistic
+from linemill.models.logistic import fit_logistic_models
 from linemill.models.metrics import rate_probabilities, threshold_sweep, with_empty_groups
 from linemill.models.splits import TEST, TRAIN, fold_of, is_test, is_train
-from linemill.plans.comments.classifiers import fit_per_label, label_probability, score
+from linemill.models.tuning import cross_validate
+from linemill.plans.comments.classifiers import score_per_label
 from linemill.plans.comments.features import comment_features
 from linemill.plans.comments.records import LABELS
 from linemill.sources.inline import literal_table
@@ -33,11 +30,12 @@ _SEARCH_REPORT = (
 def comment_overfit_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training beside test quality for each label's model, with and without the other labels."""
     features = comment_features(spark, data_dir)
+    records = features.records
 
     def scored_with(feature_set: str) -> DataFrame:
-        examples = features.examples(with_labels=FEATURE_SETS[feature_set])
-        models = fit_per_label(examples.where(is_train()))
-        return score(examples, label_probability(models), F.lit(feature_set).alias("feature_set"))
+        inputs = features.per_label(with_labels=FEATURE_SETS[feature_set])
+        models = fit_logistic_models(records.where(is_train()), inputs)
+        return score_per_label(records, models).withColumn("feature_set", F.lit(feature_set))
 
     scored = DataFrame.unionByName(*map(scored_with, FEATURE_SETS))
     groups = {"label": LABELS, "feature_set": list(FEATURE_SETS), "split": [TRAIN, TEST]}
@@ -46,44 +44,22 @@ def comment_overfit_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test precision and recall of each text-only model at every threshold from 0% to 100%."""
-    examples = comment_features(spark, data_dir).examples(with_labels=False)
-    models = fit_per_label(examples.where(is_train()))
-    scored = score(examples.where(is_test()), label_probability(models))
+    features = comment_features(spark, data_dir)
+    records = features.records
+    models = fit_logistic_models(records.where(is_train()), features.per_label(with_labels=False))
+    scored = score_per_label(records.where(is_test()), models)
     return threshold_sweep(with_empty_groups(scored, label=LABELS), ["label"])
 
 
-def cross_validate(examples: DataFrame, penalties: tuple[float, ...], n_folds: int) -> DataFrame:
-    """The held-out quality of a logistic model for each ``penalty`` and ``fold``.
-
-    All penalties share the same folds, and one pass scores every example with all its models.
-    """
-    examples = examples.withColumn("fold", fold_of("line_id", n_folds))
-    folds = range(n_folds)
-    models = run_together(
-        examples.sparkSession,
-        {
-            (penalty, fold): partial(fit_logistic, examples.where(F.col("fold") != fold), penalty)
-            for penalty, fold in product(penalties, folds)
-        },
-    )
-    held_out = (
-        F.struct(
-            F.lit(penalty).alias("penalty"),
-            choose("fold", {f: models[penalty, f].probability() for f in folds}).alias("probability"),
-        )
-        for penalty in penalties
-    )
-    scored = examples.select("fold", F.col("target").alias("actual"), F.inline(F.array(*held_out)))
-    return rate_probabilities(scored, ["penalty", "fold"])
-
-
 def comment_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated area under the ROC curve of the toxic text model for each penalty.
 
     ``is_best`` marks the highest mean; a tie goes to the larger penalty, the simpler model.
     """
-    examples = comment_features(spark, data_dir).examples(with_labels=False)
-    results = cross_validate(examples.where(F.col("label") == "toxic"), PENALTIES, N_FOLDS).collect()
+    features = comment_features(spark, data_dir)
+    inputs = features.per_label(with_labels=False)["toxic"]
+    records = features.records.withColumn("fold", fold_of("line_id", N_FOLDS))
+    results = cross_validate(records, "toxic", inputs, PENALTIES, N_FOLDS).collect()
 
     summaries = {}
     for penalty in PENALTIES:

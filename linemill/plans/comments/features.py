@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.functions.vectors import array_sum, dot, stored_values, value_at
+from linemill.functions.vectors import array_sum, stored_values
+from linemill.models.features import FeatureSet
 from linemill.models.tfidf import TermWeights, explode_counts, hash_terms
 from linemill.plans.comments.cleaning import cleaned_comments
 from linemill.plans.comments.records import LABELS, with_split
@@ -18,8 +19,6 @@ N_BUCKETS = 1000
 # The compact form of the features, small enough to read every coefficient.
 COMPACT_BUCKETS = 20
 
-_OTHER_LABELS = [f"other_{index}" for index in range(len(LABELS) - 1)]
-
 
 @dataclass(frozen=True)
 class CommentFeatures:
@@ -38,29 +37,47 @@ class CommentFeatures:
         counts = checkpoint(hashed)
         return cls(counts, TermWeights.fit(counts, n_buckets))
 
-    def examples(self, with_labels: bool) -> DataFrame:
-        """One row per record and ``label``, with its ``split``, ``target`` and ``features``.
+    @property
+    def records(self) -> DataFrame:
+        """Each record's ``line_id``, labels, ``split`` and the vector ``tfidf``."""
+        return with_split(self.weights.rescale(self.counts))
+
+    def per_label(self, with_labels: bool) -> dict[str, FeatureSet]:
+        """Each label's features: the TF-IDF weights, then the other five labels if ``with_labels``.
 
-        The features are the TF-IDF weights, followed by the other five labels if ``with_labels``.
         Those help to check existing labels, but a model for new comments must do without them.
         """
-        records = with_split(self.weights.rescale(self.counts))
-        rows = records.select("*", F.inline(F.array(*map(_label_view, LABELS))))
-        if with_labels:
-            assembler = VectorAssembler(inputCols=["tfidf", *_OTHER_LABELS], outputCol="features")
-            rows = assembler.transform(rows).withMetadata("features", {})
-        else:
-            rows = rows.withColumnRenamed("tfidf", "features")
-        return rows.select("line_id", "label", "split", "target", "features")
-
-
-def _label_view(label: str) -> Column:
-    others = (F.col(other) for other in LABELS if other != label)
-    return F.struct(
-        F.lit(label).alias("label"),
-        F.col(label).alias("target"),
-        *(other.alias(name) for other, name in zip(others, _OTHER_LABELS)),
+        width = self.weights.n_buckets
+        return {
+            label: FeatureSet("tfidf", width, _others(label) if with_labels else ())
+            for label in LABELS
+        }
+
+    def labelled_sets(self) -> DataFrame:
+        """One row per record and ``label`` with its ``target`` and one vector of all ``features``.
+
+        This is the form that any MLlib estimator takes.
+        """
+        others = {
+            f"other_{index}": lambda label, index=index: F.col(_others(label)[index])
+            for index in range(len(LABELS) - 1)
+        }
+        rows = self.records.select("line_id", "split", "tfidf", by_label(target=F.col, **others))
+        assembled = FeatureSet("tfidf", self.weights.n_buckets, tuple(others)).assemble(rows)
+        return assembled.select("line_id", "label", "split", "target", "features")
+
+
+def _others(label: str) -> tuple[str, ...]:
+    return tuple(other for other in LABELS if other != label)
+
+
+def by_label(**columns: Callable[[str], Column]) -> Column:
+    """A generator of one row per ``label``, with the value that each function gives for it."""
+    rows = (
+        F.struct(F.lit(label).alias("label"), *(columns[name](label).alias(name) for name in columns))
+        for label in LABELS
     )
+    return F.inline(F.array(*rows))
 
 
 def comment_features(
@@ -88,17 +105,17 @@ def comment_label_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The sets themselves stay available for training as the view ``comment_examples``.
     """
-    examples = comment_features(spark, data_dir).examples(with_labels=True)
+    examples = comment_features(spark, data_dir).labelled_sets()
     examples.createOrReplaceTempView("comment_examples")
+    features = FeatureSet("features", N_BUCKETS + len(LABELS) - 1)
     values = stored_values("features")
-    width = N_BUCKETS + len(_OTHER_LABELS)
-    digits = (value_at("features", at).cast("int").cast("string") for at in range(N_BUCKETS, width))
+    flags = (features.value_at(at).cast("int") for at in range(N_BUCKETS, len(features)))
     return examples.select(
         "line_id",
         "label",
         "target",
         F.size(F.array_remove(values, 0.0)).alias("n_nonzero"),
         array_sum(values).alias("feature_sum"),
-        dot("features", range(1, width + 1)).alias("position_sum"),
-        F.concat(*digits).alias("other_labels"),
+        features.dot(range(1, len(features) + 1)).alias("position_sum"),
+        F.concat_ws("", *flags).alias("other_labels"),
     )

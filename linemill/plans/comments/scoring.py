@@ -8,10 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.models.logistic import LogisticModel, models_from_table, models_to_table, predict
+from linemill.models.logistic import (
+    LogisticModel,
+    fit_logistic_models,
+    models_from_table,
+    models_to_table,
+    with_prediction,
+)
 from linemill.models.tfidf import TermWeights, hash_terms
 from linemill.operators.cleaning import TextCleaner
-from linemill.plans.comments.classifiers import fit_per_label
 from linemill.plans.comments.features import CommentFeatures
 from linemill.plans.comments.feed import distinct_comments
 from linemill.plans.comments.records import LABELS, check_comments, comment_records
@@ -35,7 +40,9 @@ class CommentScorer:
     ) -> CommentScorer:
         """Learn from all labelled records, using nothing but their text."""
         features = CommentFeatures.build(cleaner.clean(records, "line_id"))
-        return cls(features.weights, fit_per_label(features.examples(with_labels=False), labels))
+        inputs = features.per_label(with_labels=False)
+        models = fit_logistic_models(features.records, {label: inputs[label] for label in labels})
+        return cls(features.weights, models)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the two small tables ``term_weights`` and ``models``."""
@@ -61,11 +68,11 @@ class CommentScorer:
         others = [name for name in cleaned.columns if name != "lemmas"]
         counted = cleaned.withColumn("n_tokens", F.size("lemmas"))
         weighted = self.weights.rescale(hash_terms(counted, "lemmas", self.weights.n_buckets))
-        chances = {label: model.probability("tfidf") for label, model in self.models.items()}
+        chances = {label: model.probability() for label, model in self.models.items()}
         scores = weighted.withColumns(chances).unpivot(
             [*others, "n_tokens"], list(chances), "label", "probability"
         )
-        return scores.select(*others, "label", "n_tokens", "probability", predict().alias("prediction"))
+        return with_prediction(scores.select(*others, "label", "n_tokens", "probability"))
 
 
 def score_comments(

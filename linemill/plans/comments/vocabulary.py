@@ -9,6 +9,7 @@ from linemill.functions.statistics import flag_correlation
 from linemill.models.tfidf import inverse_frequency, with_bucket
 from linemill.operators.joins import join_lookup
 from linemill.operators.ordering import top_per_group
+from linemill.operators.subtotals import regroup_by_level
 from linemill.operators.words import frequent_words, term_counts
 from linemill.plans.comments.cleaning import cleaned_comments
 from linemill.plans.comments.features import N_BUCKETS
@@ -88,12 +89,10 @@ def approx_page_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("page_id")
         .agg(F.count("term").alias("n"), F.hll_sketch_agg("term", _SKETCH_BITS).alias("sketch"))
     )
-    levels = pages.rollup("page_id").agg(
-        F.when(F.grouping("page_id") == 1, "all").otherwise("page").alias("level"),
-        F.sum("n").alias("n_tokens"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_terms"),
+    return regroup_by_level(pages, {"page": ["page_id"]}).agg(
+        F.zeroifnull(F.sum("n")).alias("n_tokens"),
+        F.zeroifnull(F.hll_sketch_estimate(F.hll_union_agg("sketch"))).alias("approx_terms"),
     )
-    return levels.select("level", "page_id", "n_tokens", "approx_terms")
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:

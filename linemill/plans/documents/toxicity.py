@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.text import count_words
-from linemill.models.logistic import fit_logistic, predict
+from linemill.models.features import FeatureSet
+from linemill.models.logistic import fit_logistic, with_prediction
 from linemill.models.splits import is_train, train_test_split
 from linemill.models.tfidf import TermWeights, hash_terms
 from linemill.operators.cleaning import TextCleaner
@@ -46,16 +47,10 @@ def document_toxicity_classifier(spark: SparkSession, data_dir: str) -> DataFram
     labels = scan_table(spark, data_dir, "labels").where(F.col("toxic").isin(0, 1))
     counts = checkpoint(hashed.join(labels, "doc_id", "left"))
 
-    side = train_test_split("doc_id", TEST_SHARE)
-    examples = TermWeights.fit(counts, N_BUCKETS).rescale(counts)
-    examples = examples.withColumnsRenamed({"toxic": "target", "tfidf": "features"}).withColumn(
-        "split", F.when(F.isnull("target"), "unlabelled").otherwise(side)
+    side = F.when(F.isnull("toxic"), "unlabelled").otherwise(train_test_split("doc_id", TEST_SHARE))
+    examples = TermWeights.fit(counts, N_BUCKETS).rescale(counts).withColumn("split", side)
+    model = fit_logistic(examples.where(is_train()), "toxic", FeatureSet("tfidf", N_BUCKETS))
+    probability = model.probability().alias("probability")
+    return with_prediction(
+        examples.select("doc_id", "split", F.col("toxic").alias("actual"), "n_tokens", probability)
     )
-    model = fit_logistic(examples.where(is_train()))
-    return examples.select(
-        "doc_id",
-        "split",
-        F.col("target").alias("actual"),
-        "n_tokens",
-        model.probability().alias("probability"),
-    ).withColumn("prediction", predict())

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linemill.functions.text import first_word
+from linemill.models.features import FeatureSet
 from linemill.models.least_squares import LeastSquares
 from linemill.models.metrics import r_squared
 from linemill.models.splits import is_test, is_train, train_test_split
@@ -62,8 +62,7 @@ def model_fuel_economy(lines: DataFrame, output_dir: str) -> DataFrame:
         *(F.lit(model[name]).cast("double").alias(name) for name in MPG_MODEL.parameters),
         r_squared("label", "prediction", is_test()).alias("test_r2"),
     )
-    assembler = VectorAssembler(inputCols=list(MPG_MODEL.features), outputCol="features")
-    held_out = assembler.transform(scored.where(is_test()))
+    held_out = FeatureSet(columns=MPG_MODEL.features).assemble(scored.where(is_test()))
     outputs = write_outputs(
         output_dir,
         report=report,

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _LOCAL_SETTINGS = {
@@ -16,7 +18,12 @@ _LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "8g",
     # Batch work wants throughput, and a fixed young generation keeps the footprint small.
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xms1536m -Xmn768m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    ),
+    # By default every sorting or grouping task zeroes 64 MB, and every broadcast 4 MB.
+    "spark.buffer.pageSize": "2m",
+    "spark.broadcast.blockSize": "256k",
 }
 
 

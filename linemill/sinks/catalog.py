@@ -52,7 +52,8 @@ class Database:
         r"""Declare a typed table over delimited files, which stay where they are.
 
         Each file's first line is skipped and quotes mean nothing. ``\N``, empty or missing fields
-        and unreadable numbers are null; extra fields and blank lines are ignored.
+        and unreadable numbers are null; extra fields and blank lines are ignored. As in a Hive text
+        table, a number with spaces around it is unreadable.
         """
         options = {"sep": separator, "header": "true", "nullValue": r"\N", "quote": ""}
         self.spark.catalog.createTable(self.qualified(table), path, "csv", schema, **options)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -23,6 +25,13 @@ def values(df: DataFrame, column: str, order_by: str) -> list:
     return [value for _, value in rows(df, order_by, column)]
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as output:
+        df.explain("formatted")
+    return output.getvalue()
+
+
 def run_sql(statement: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """A statement's result over the tables of a data folder."""
     connection = duckdb.connect()

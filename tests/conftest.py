@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -44,3 +44,26 @@ def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Sets session options for one test."""
+    earlier = {}
+
+    def set_option(key: str, value: object) -> None:
+        earlier.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+
+    yield set_option
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def many_tasks(configure: Callable[[str, object], None]) -> None:
+    """Keeps small shuffles apart, as they would be on large data."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
