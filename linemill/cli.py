@@ -1,4 +1,4 @@
-"""The command line: one command per job that goes from delivered files to its results."""
+"""Run Linemill's jobs on folders of delivered files or on stored tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import inspect
 from collections.abc import Sequence
 
 from linemill.plans.ads.responses import extract_purchases_from_files
-from linemill.plans.cars.specs import list_powerful_cars_from_files
+from linemill.plans.cars.specs import list_powerful_cars_from_files, load_cars_from_files
 from linemill.plans.comments.classifiers import classify_comments_from_files
 from linemill.plans.comments.cleaning import clean_comments_from_files
 from linemill.plans.comments.scoring import score_comments_from_files, train_scorer_from_files
@@ -15,12 +15,15 @@ from linemill.plans.documents.words import count_words_from_files
 from linemill.plans.films.tables import load_database_from_files
 from linemill.plans.fuel.regression import model_fuel_economy_from_files
 from linemill.plans.staff.departments import report_departments_from_files
+from linemill.queries import run_query
 from linemill.session import cluster_session, local_session
 from linemill.sources.lexicon import import_lexicon
+from linemill.streaming.launch import catch_up_job
 
 COMMANDS = {
     "count-words": count_words_from_files,
     "extract-purchases": extract_purchases_from_files,
+    "load-cars": load_cars_from_files,
     "list-powerful-cars": list_powerful_cars_from_files,
     "report-departments": report_departments_from_files,
     "load-films": load_database_from_files,
@@ -30,6 +33,8 @@ COMMANDS = {
     "classify-comments": classify_comments_from_files,
     "train-scorer": train_scorer_from_files,
     "score-comments": score_comments_from_files,
+    "query": run_query,
+    "catch-up": catch_up_job,
 }
 
 
@@ -41,18 +46,23 @@ def build_parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        about = inspect.getdoc(job)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
-            command.add_argument(
-                "--" + parameter.name.replace("_", "-"),
-                required=parameter.default is parameter.empty,
-                default=parameter.default,
-            )
+            command.add_argument("--" + parameter.name.replace("_", "-"), **_option(parameter))
     return parser
 
 
+def _option(parameter: inspect.Parameter) -> dict:
+    default = parameter.default
+    if default is parameter.empty:
+        return {"required": True}
+    if isinstance(default, bool):
+        return {"default": default, "action": argparse.BooleanOptionalAction}
+    return {"default": default, "type": int if isinstance(default, int) else str}
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
     options = vars(build_parser().parse_args(argv))

@@ -18,6 +18,11 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def has_expected_sql(name: str) -> bool:
+    """Whether there is a statement called ``name``."""
+    return name in _files()
+
+
 def with_subqueries(statement: str) -> str:
     """A statement with every ``{{name}}`` written out."""
     return _SUBQUERY.sub(lambda match: f"(\n{expected_sql(match[1])})", statement)

@@ -30,7 +30,8 @@ def entries(vector: Column | str) -> Column:
 
 def value_at(vector: Column | str, position: int) -> Column:
     """The value at one position."""
-    slot = F.array_position(stored_positions(vector), position).cast("int") - 1
+    sparse_slot = F.array_position(F.unwrap_udt(vector)["indices"], position) - 1
+    slot = F.coalesce(sparse_slot.cast("int"), F.lit(position))
     return F.coalesce(F.get(stored_values(vector), slot), F.lit(0.0))
 
 

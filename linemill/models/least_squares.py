@@ -140,7 +140,8 @@ class LeastSquares:
         """
         y = self._y
         slopes = [f"`{name}`" for name in self.parameters[1:]]
-        mean_prediction = " + ".join(["intercept", *(f"{b} * mean_{i}" for i, b in enumerate(slopes))])
+        terms = (f"{slope} * mean_{i}" for i, slope in enumerate(slopes))
+        mean_prediction = " + ".join(["intercept", *terms])
         weights = [*slopes, "-1"]
         scatter = " + ".join(
             f"{1 if i == j else 2} * {weights[i]} * {weights[j]} * {_product(i, j)}"

@@ -82,7 +82,8 @@ def fit_logistic(
         F.count("*"), F.zeroifnull(F.sum(weight)), F.zeroifnull(F.sum(weight * F.col(target)))
     ).first()
     if n_positive in (0, n_examples):
-        return LogisticModel(features, n_examples, n_positive, math.inf if n_positive else -math.inf)
+        certainty = math.inf if n_positive else -math.inf
+        return LogisticModel(features, n_examples, n_positive, certainty)
 
     learner = LogisticRegression(
         weightCol="weight", regParam=penalty, tol=tolerance, maxIter=max_iterations
@@ -105,7 +106,7 @@ def fit_logistic_models(
 
 def models_to_table(spark: SparkSession, models: Mapping[str, LogisticModel]) -> DataFrame:
     """One row per label with its model: the form in which models are reported and saved."""
-    rows = [(label, *astuple(model.features), *astuple(model)[1:]) for label, model in models.items()]
+    rows = [(label, *astuple(fit.features), *astuple(fit)[1:]) for label, fit in models.items()]
     return literal_table(spark, rows, _MODEL_SCHEMA)
 
 

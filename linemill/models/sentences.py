@@ -81,7 +81,8 @@ class SentenceModel:
             F.col("_closes").alias("role"),
             F.slice("_opens", 2, F.size(pieces)).alias("next_role"),
         )
-        table = with_columns_once(table, {"_ends": F.array_compact(F.transform(described, end_after))})
+        boundaries = F.array_compact(F.transform(described, end_after))
+        table = with_columns_once(table, {"_ends": boundaries})
         others = [name for name in df.columns if name != text]
         return table.select(*others, F.transform(ends, sentence).alias("sentences"))
 
@@ -96,7 +97,9 @@ def _stem(word: Column) -> Column:
 
 
 def _abbreviation_key(word: Column) -> Column:
-    return F.when(word.rlike(_ENDS_IN_STOP), F.concat(F.lower(_stem(word)), F.lit("."))).otherwise("")
+    """The word as the model would list it as an abbreviation; empty without a full stop."""
+    key = F.concat(F.lower(_stem(word)), F.lit("."))
+    return F.when(word.rlike(_ENDS_IN_STOP), key).otherwise("")
 
 
 def _word_statistics(df: DataFrame, text: str) -> DataFrame:

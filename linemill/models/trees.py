@@ -7,7 +7,7 @@ Here one aggregation per tree level counts the non-zero values for all labels to
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -42,26 +42,35 @@ class Tree:
 
     @property
     def num_nodes(self) -> int:
-        return 1 if self.is_leaf else 1 + self.left.num_nodes + self.right.num_nodes
+        return 2 * len(self.leaves()) - 1
 
     @property
     def depth(self) -> int:
-        return 0 if self.is_leaf else 1 + max(self.left.depth, self.right.depth)
+        return max(map(len, self.leaves()))
 
     @property
     def n_correct(self) -> int:
         """The number of training examples that the tree predicts rightly."""
+        leaves = self.leaves().values()
+        return sum(max(leaf.n_positive, leaf.n_examples - leaf.n_positive) for leaf in leaves)
+
+    def leaves(self, path: str = "") -> dict[str, Tree]:
+        """The leaves by their path, which has one ``L`` or ``R`` per split passed."""
         if self.is_leaf:
-            return max(self.n_positive, self.n_examples - self.n_positive)
-        return self.left.n_correct + self.right.n_correct
+            return {path: self}
+        return self.left.leaves(path + "L") | self.right.leaves(path + "R")
 
-    def leaf(self, features: FeatureSet) -> Column:
-        """A row's path as one ``L`` or ``R`` per split passed."""
-        return self._route(features, lambda path, node: path)
+    def route(self, features: FeatureSet, path: str = "") -> Column:
+        """The path of the leaf that a row falls into."""
+        if self.is_leaf:
+            return F.lit(path)
+        goes_left = features.value_at(self.feature) <= self.threshold
+        left = self.left.route(features, path + "L")
+        return F.when(goes_left, left).otherwise(self.right.route(features, path + "R"))
 
-    def prediction(self, features: FeatureSet) -> Column:
-        """The majority class of a row's leaf."""
-        return self._route(features, lambda path, node: node.majority)
+    def predict(self, path: Column) -> Column:
+        """The majority class of the leaf at a path."""
+        return path.isin([key for key, leaf in self.leaves().items() if leaf.majority]).cast("int")
 
     def pruned(self) -> Tree:
         """The tree without the splits whose leaves all predict the same class."""
@@ -79,15 +88,6 @@ class Tree:
         left = self.left.grafted(branches, path + "L")
         return replace(self, left=left, right=self.right.grafted(branches, path + "R"))
 
-    def _route(
-        self, features: FeatureSet, outcome: Callable[[str, Tree], object], path: str = ""
-    ) -> Column:
-        if self.is_leaf:
-            return F.lit(outcome(path, self))
-        goes_left = features.value_at(self.feature) <= self.threshold
-        left = self.left._route(features, outcome, path + "L")
-        return F.when(goes_left, left).otherwise(self.right._route(features, outcome, path + "R"))
-
 
 def fit_trees(
     examples: DataFrame, features: Mapping[str, FeatureSet], max_depth: int = 2
@@ -100,7 +100,7 @@ def fit_trees(
     """
     trees = dict.fromkeys(features, Tree())
     for depth in range(max_depth):
-        paths = {f"path_{label}": tree.leaf(features[label]) for label, tree in trees.items()}
+        paths = {f"path_{label}": tree.route(features[label]) for label, tree in trees.items()}
         counts = _value_counts(examples.withColumns(paths), features)
         nodes = _best_splits(counts.where(F.length("path") == depth)).collect()
         trees = {

@@ -27,13 +27,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after its lowest node. A node linked only to itself is a component of one.
 
-    Each pass contracts the graph: tasks merge the links they hold into clusters, and the clusters
+    Each pass shrinks the graph: tasks merge the links they hold into clusters, and the clusters
     become the nodes of the next pass, linked wherever they share a node. A cluster is named after
     a member drawn at random, so that even a long chain shrinks by a constant factor per pass.
     """
     passes = []
     for seed in count():
-        memberships = checkpoint(_contract(links, seed))
+        memberships = checkpoint(_assign_clusters(links, seed))
         is_home = F.col("cluster") == F.col("home")
         passes.append(memberships.where(is_home).select("node", "cluster"))
         links = memberships.where(~is_home).select("cluster", "home").toDF("a", "b")
@@ -55,16 +55,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     return join_lookup(labels, components, ["cluster"]).select("node", "component", "size")
 
 
-def _contract(links: DataFrame, seed: int) -> DataFrame:
+def _assign_clusters(links: DataFrame, seed: int) -> DataFrame:
     """``(node, cluster, home)``: the clusters a node is in, and the one chosen to stand for it.
 
     A chunk of links reports a node once, so a hub adds one row per chunk and not one per link.
+    The links are sorted first, so that a retried task cuts them into the same chunks again.
     """
     node_type = links.schema["a"].dataType.simpleString()
     ranked = links.select(
         "a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in "ab")
     )
-    memberships = ranked.mapInArrow(
+    memberships = ranked.sortWithinPartitions("rank_a", "rank_b").mapInArrow(
         partial(_cluster_chunks, chunk_size=LINKS_PER_CHUNK),
         f"node {node_type}, cluster {node_type}",
     )

@@ -54,10 +54,11 @@ def lemma_table(noun_forms: DataFrame) -> DataFrame:
 
 def _regular_plurals(nouns: DataFrame) -> DataFrame:
     """``(form, lemma)`` for every word that one ending swap turns into a noun."""
+    endings = nested_literal(PLURAL_ENDINGS, "array<array<string>>")
     lemma, plural, singular = F.col("lemma"), F.col("ending")[0], F.col("ending")[1]
     stem = F.left(lemma, F.length(lemma) - F.length(singular))
     return (
-        nouns.withColumn("ending", F.explode(nested_literal(PLURAL_ENDINGS, "array<array<string>>")))
+        nouns.withColumn("ending", F.explode(endings))
         .where(lemma.endswith(singular))
         .select(F.concat(stem, plural).alias("form"), lemma)
     )

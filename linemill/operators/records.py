@@ -121,6 +121,11 @@ def skip_first_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") != 1)
 
 
+def drop_header_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Drop every line that contains the layout's header marker, wherever in a file it stands."""
+    return lines.where(~layout.is_header(F.col("line")))
+
+
 def parse_fields(lines: DataFrame, layout: Layout) -> DataFrame:
     """Parse leniently: every line stays, and a missing or invalid field is null."""
     values = {field.name: layout.value(field, F.col("_pieces")) for field in layout.fields}
@@ -162,7 +167,7 @@ def parse_quoted_csv(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     Empty and missing fields are null. Fields after the last column are ignored.
     """
     schema = ", ".join(f"`{name}` string" for name in columns)
-    # Spark's CSV parser fails the job on a line with tens of thousands of fields, even surplus ones.
+    # Spark's CSV parser fails the job on a line with too many fields, even if they are surplus.
     field = r'(?:(?:"[^"]*+")++)?[^,]*+'
     wanted_fields = F.regexp_extract("line", rf"\A(?:{field},?){{{len(columns)}}}", 0)
     line = F.when(F.octet_length("line") < _MAX_CSV_FIELDS, F.col("line")).otherwise(wanted_fields)

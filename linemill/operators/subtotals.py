@@ -19,10 +19,8 @@ def regroup_by_level(groups: DataFrame, levels: Mapping[str, Sequence[str]]) ->
     even if there are no rows, for which it adds one row of nulls that aggregates must ignore.
     """
     keys = dict.fromkeys(key for used in levels.values() for key in used)
-    masked = {
-        key: F.when(F.col("level").isin([name for name in levels if key in levels[name]]), F.col(key))
-        for key in keys
-    }
+    users = {key: [level for level in levels if key in levels[level]] for key in keys}
+    masked = {key: F.when(F.col("level").isin(users[key]), F.col(key)) for key in keys}
     repeated = groups.withColumn("level", F.explode(F.lit([*levels, GRAND_TOTAL])))
     placeholder = literal_table(groups.sparkSession, [(GRAND_TOTAL,)], "level string")
     rows = repeated.withColumns(masked).unionByName(placeholder, allowMissingColumns=True)

@@ -13,6 +13,7 @@ from linemill.operators.records import (
     Field,
     Layout,
     check_lines,
+    drop_header_lines,
     parse_quoted_csv,
     skip_first_lines,
 )
@@ -48,10 +49,15 @@ POWER_LAYOUT = Layout(
 )
 
 
-def car_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_specs(lines: DataFrame) -> DataFrame:
     """The ``line_id`` and twelve text columns of every line but headers and blank lines."""
-    lines = skip_first_lines(read_table(spark, data_dir, "car_lines")).where(F.trim("line") != "")
-    return parse_quoted_csv(lines, COLUMNS).select("line_id", *COLUMNS)
+    data_lines = skip_first_lines(lines).where(F.trim("line") != "")
+    return parse_quoted_csv(data_lines, COLUMNS).select("line_id", *COLUMNS)
+
+
+def car_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored specifications with their ``line_id``."""
+    return parse_specs(read_table(spark, data_dir, "car_lines"))
 
 
 def car_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +65,11 @@ def car_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return car_specs(spark, data_dir).drop("line_id")
 
 
+def load_cars_from_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Load a folder of CSV specification files with headers into a table of text columns."""
+    return write_table(parse_specs(read_lines(spark, input_dir)), f"{output_dir}/cars")
+
+
 def check_cars(lines: DataFrame) -> CheckedLines:
     """Specification lines, checked for a make, a body and an integer horsepower."""
     return check_lines(lines, POWER_LAYOUT)
@@ -73,10 +84,12 @@ def car_power_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_powerful_cars(lines: DataFrame, output_dir: str, min_hp: int = 200) -> DataFrame:
     """The cars with more than ``min_hp`` horsepower.
 
-    All parsed cars stay available to SQL as ``autos``. Writes ``quarantine`` and ``line_counts``.
+    All parsed cars stay available to SQL as ``autos``. Writes ``quarantine`` and ``line_count``,
+    the number of lines that are not headers.
     """
     checked = check_cars(lines)
-    write_outputs(output_dir, quarantine=checked.rejects, line_counts=checked.counts())
+    line_count = drop_header_lines(lines, POWER_LAYOUT).agg(F.count("*").alias("n_data_lines"))
+    write_outputs(output_dir, quarantine=checked.rejects, line_count=line_count)
     cars = checked.records.select("line_id", *POWER_LAYOUT.names)
     return sql_over_view(cars, "autos", "SELECT * FROM autos WHERE hp > :min_hp", min_hp=min_hp)
 

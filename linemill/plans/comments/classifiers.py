@@ -21,6 +21,7 @@ from linemill.models.trees import Tree, fit_trees
 from linemill.operators.cleaning import TextCleaner
 from linemill.plans.comments.features import (
     COMPACT_BUCKETS,
+    N_BUCKETS,
     CommentFeatures,
     by_label,
     comment_features,
@@ -101,12 +102,13 @@ def comment_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     features = comment_features(spark, data_dir)
     records, inputs = features.records, features.per_label(with_labels=True)
     trees = fit_trees(records.where(is_train()), inputs)
+    leaves = {f"leaf_{label}": tree.route(inputs[label]) for label, tree in trees.items()}
     outcomes = by_label(
         actual=F.col,
-        leaf=lambda label: trees[label].leaf(inputs[label]),
-        prediction=lambda label: trees[label].prediction(inputs[label]),
+        leaf=lambda label: F.col(f"leaf_{label}"),
+        prediction=lambda label: trees[label].predict(F.col(f"leaf_{label}")),
     )
-    scored = records.select("line_id", "split", outcomes)
+    scored = records.withColumns(leaves).select("line_id", "split", outcomes)
     return scored.select("line_id", "label", "split", "actual", "leaf", "prediction")
 
 
@@ -115,17 +117,24 @@ def comment_tree_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion_matrix(comment_tree_predictions(spark, data_dir), "label", "split")
 
 
-def classify_comments(lines: DataFrame, cleaner: TextCleaner, output_dir: str) -> DataFrame:
+def classify_comments(
+    lines: DataFrame,
+    cleaner: TextCleaner,
+    output_dir: str,
+    n_buckets: int = N_BUCKETS,
+    with_labels: bool = True,
+) -> DataFrame:
     """Clean and weigh labelled comments, then fit and rate both kinds of model for each label.
 
+    The features are ``n_buckets`` hashed terms and, if ``with_labels``, the other five labels.
     Returns ``report``, one row per label and model. Its metric is the area under the ROC curve of
     the 0/1 predictions for a logistic model, and the accuracy for a tree. Also writes
     ``quarantine``, ``label_correlations``, ``logistic_models``, ``trees`` and ``test_predictions``.
     """
     spark = lines.sparkSession
     checked = check_comments(lines)
-    features = CommentFeatures.build(cleaner.clean(checked.records, "line_id"))
-    records, inputs = features.records, features.per_label(with_labels=True)
+    features = CommentFeatures.build(cleaner.clean(checked.records, "line_id"), n_buckets)
+    records, inputs = features.records, features.per_label(with_labels)
     training = records.where(is_train())
     done = run_together(
         spark,
@@ -139,10 +148,11 @@ def classify_comments(lines: DataFrame, cleaner: TextCleaner, output_dir: str) -
             ),
         },
     )
+    models, trees = done["logistic"], done["tree"]
     outcomes = by_label(
         actual=F.col,
-        logistic=lambda label: predict(done["logistic"][label].probability()),
-        tree=lambda label: done["tree"][label].prediction(inputs[label]),
+        logistic=lambda label: predict(models[label].probability()),
+        tree=lambda label: trees[label].predict(trees[label].route(inputs[label])),
     )
     predictions = records.select("line_id", "split", outcomes).unpivot(
         ["line_id", "label", "split", "actual"], ["logistic", "tree"], "model", "prediction"
@@ -150,8 +160,8 @@ def classify_comments(lines: DataFrame, cleaner: TextCleaner, output_dir: str) -
     outputs = write_outputs(
         output_dir,
         report=_rate_models(predictions),
-        logistic_models=models_to_table(spark, done["logistic"]),
-        trees=_describe_trees(spark, done["tree"]),
+        logistic_models=models_to_table(spark, models),
+        trees=_describe_trees(spark, trees),
         test_predictions=predictions.where(is_test()).drop("split"),
     )
     return outputs["report"]
@@ -190,8 +200,14 @@ def toxic_comment_classification(
 
 
 def classify_comments_from_files(
-    spark: SparkSession, input_dir: str, lexicon_dir: str, output_dir: str
+    spark: SparkSession,
+    input_dir: str,
+    lexicon_dir: str,
+    output_dir: str,
+    n_buckets: int = N_BUCKETS,
+    with_labels: bool = True,
 ) -> DataFrame:
     """Train and rate the twelve classifiers on a folder of labelled comment files."""
     cleaner = TextCleaner(*read_lexicon(spark, lexicon_dir))
-    return classify_comments(read_lines(spark, input_dir), cleaner, output_dir)
+    lines = read_lines(spark, input_dir)
+    return classify_comments(lines, cleaner, output_dir, n_buckets, with_labels)

@@ -13,6 +13,7 @@ from linemill.models.features import FeatureSet
 from linemill.models.tfidf import TermWeights, explode_counts, hash_terms
 from linemill.plans.comments.cleaning import cleaned_comments
 from linemill.plans.comments.records import LABELS, with_split
+from linemill.sinks.outputs import write_table
 from linemill.workspace import checkpoint
 
 N_BUCKETS = 1000
@@ -73,11 +74,12 @@ def _others(label: str) -> tuple[str, ...]:
 
 def by_label(**columns: Callable[[str], Column]) -> Column:
     """A generator of one row per ``label``, with the value that each function gives for it."""
-    rows = (
-        F.struct(F.lit(label).alias("label"), *(columns[name](label).alias(name) for name in columns))
-        for label in LABELS
-    )
-    return F.inline(F.array(*rows))
+
+    def row(label: str) -> Column:
+        values = (value_of(label).alias(name) for name, value_of in columns.items())
+        return F.struct(F.lit(label).alias("label"), *values)
+
+    return F.inline(F.array(*map(row, LABELS)))
 
 
 def comment_features(
@@ -100,12 +102,17 @@ def comment_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_counts(features.counts, "line_id").withColumn("weight", weight)
 
 
-def comment_label_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_label_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A summary of every feature vector of the six labelled sets.
 
-    The sets themselves stay available for training as the view ``comment_examples``.
+    The sets themselves are ready for training in the view ``comment_examples``. They hold six
+    copies of each text's weights, so they are stored, one folder per label, only on request.
     """
     examples = comment_features(spark, data_dir).labelled_sets()
+    if output_dir:
+        examples = write_table(examples, f"{output_dir}/comment_examples", partition_by="label")
     examples.createOrReplaceTempView("comment_examples")
     features = FeatureSet("features", N_BUCKETS + len(LABELS) - 1)
     values = stored_values("features")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linemill.operators.ordering import with_row_number
 from linemill.operators.words import word_counts
-from linemill.sources.tables import read_table
+from linemill.sources.tables import scan_table
 
 
 def distinct_comments(feed: DataFrame) -> DataFrame:
@@ -16,5 +16,5 @@ def distinct_comments(feed: DataFrame) -> DataFrame:
 
 def sorted_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary of the new comments: each word's count and its place in code point order."""
-    counts = word_counts(distinct_comments(read_table(spark, data_dir, "comment_feed")), "text")
+    counts = word_counts(distinct_comments(scan_table(spark, data_dir, "comment_feed")), "text")
     return with_row_number(counts, ["word"], "position", start=1)

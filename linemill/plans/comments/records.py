@@ -12,13 +12,19 @@ from linemill.sinks.outputs import write_outputs
 from linemill.sources.tables import read_table
 from linemill.workspace import new_folder
 
-# The labels and their positions in a line. Fields 1 and 5 are bookkeeping and are not read.
-_LABEL_POSITIONS = {"hate": 2, "insult": 3, "obscene": 4, "severe_toxic": 6, "threat": 7, "toxic": 8}
-
-LABELS = tuple(_LABEL_POSITIONS)
+# Fields 1 and 5 are bookkeeping and are not read.
 LAYOUT = Layout(
-    (Field("text", 0), *(Field(label, at, parse_flag) for label, at in _LABEL_POSITIONS.items()))
+    (
+        Field("text", 0),
+        Field("hate", 2, parse_flag),
+        Field("insult", 3, parse_flag),
+        Field("obscene", 4, parse_flag),
+        Field("severe_toxic", 6, parse_flag),
+        Field("threat", 7, parse_flag),
+        Field("toxic", 8, parse_flag),
+    )
 )
+LABELS = tuple(LAYOUT.names[1:])
 TEST_SHARE = 0.25
 
 

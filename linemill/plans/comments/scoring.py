@@ -23,7 +23,7 @@ from linemill.plans.comments.records import LABELS, check_comments, comment_reco
 from linemill.sinks.outputs import write_outputs, write_table
 from linemill.sources.files import read_lines
 from linemill.sources.lexicon import read_lexicon
-from linemill.sources.tables import read_table
+from linemill.sources.tables import scan_table
 from linemill.workspace import new_folder
 
 
@@ -48,8 +48,8 @@ class CommentScorer:
         """Write the two small tables ``term_weights`` and ``models``."""
         write_outputs(
             folder,
-            term_weights=self.weights.to_table(spark).coalesce(1),
-            models=models_to_table(spark, self.models).coalesce(1),
+            term_weights=self.weights.to_table(spark),
+            models=models_to_table(spark, self.models),
         )
 
     @classmethod
@@ -87,12 +87,12 @@ def score_comments(
 def new_comment_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train on the labelled comments, save the models to ``model`` and score the feed from there."""
+    """Train on the labelled comments, save to ``model``, and score the feed from there."""
     output_dir = output_dir or new_folder(spark, "comment-scoring")
     model_dir = f"{output_dir}/model"
     cleaner = TextCleaner(*read_lexicon(spark, data_dir))
     CommentScorer.train(comment_records(spark, data_dir), cleaner).save(spark, model_dir)
-    feed = read_table(spark, data_dir, "comment_feed")
+    feed = scan_table(spark, data_dir, "comment_feed")
     return score_comments(feed, cleaner, model_dir, output_dir)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.statistics import flag_correlation
@@ -20,6 +20,11 @@ from linemill.workspace import checkpoint
 _SKETCH_BITS = 14
 
 
+def _highest_first(column: str, decimals: int) -> Column:
+    """Descending order at a limited precision, without slow decimal arithmetic."""
+    return F.rint(F.col(column) * 10**decimals).desc()
+
+
 def page_keywords(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The lemmas with the highest TF-IDF score on each page.
 
@@ -34,7 +39,7 @@ def page_keywords(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
         "n",
         (F.col("n") * inverse_frequency(n_records, F.col("doc_freq"))).alias("score"),
     )
-    best = top_per_group(scored, n, ["page_id"], [F.round("score", 6).desc(), "term"])
+    best = top_per_group(scored, n, ["page_id"], [_highest_first("score", 6), "term"])
     return best.select("page_id", "position", "term", "n", "score")
 
 
@@ -56,7 +61,7 @@ def label_top_terms(spark: SparkSession, data_dir: str, n: int = 25) -> DataFram
         for label in LABELS
     )
     pairs = counts.select("term", "n_records", F.inline(F.array(*per_label))).dropna()
-    best = top_per_group(pairs, n, ["label"], [F.round("correlation", 9).desc(), "term"])
+    best = top_per_group(pairs, n, ["label"], [_highest_first("correlation", 9), "term"])
     return best.select("label", "position", "term", "n_records", "n_positive", "correlation")
 
 

@@ -19,7 +19,8 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_words_from_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Count the words in a folder of text files."""
-    return write_table(word_counts(read_text(spark, input_dir), "text"), f"{output_dir}/word_counts")
+    counts = word_counts(read_text(spark, input_dir), "text")
+    return write_table(counts, f"{output_dir}/word_counts")
 
 
 def document_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ RATING_COLUMNS = ("averagerating", "numvotes")
 
 
 def latest_per_title(rows: DataFrame, *columns: str) -> DataFrame:
-    """Each title's given columns and version from its latest row. Rows without a key are left out."""
+    """The given columns and version of each title's latest row. Rows without a key are ignored."""
     keyed = rows.where(F.col("tconst") != "").select("tconst", *columns, *VERSION)
     return latest_per_key(keyed, "tconst", VERSION)
 

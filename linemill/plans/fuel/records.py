@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linemill.functions.numbers import impute_sentinel, parse_number
 from linemill.operators.joins import join_lookup
 from linemill.operators.profiling import correlate_with, describe_columns
-from linemill.operators.records import CheckedLines, Field, Layout, check_lines
+from linemill.operators.records import CheckedLines, Field, Layout, check_lines, drop_header_lines
 from linemill.sinks.outputs import write_outputs, write_table
 from linemill.sources.tables import read_table, scan_table
 from linemill.workspace import checkpoint, new_folder
@@ -47,7 +47,7 @@ def fuel_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuel_data_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines that are left once headers are dropped, wherever in a file they stand."""
     lines = scan_table(spark, data_dir, "fuel_lines")
-    return lines.where(~LAYOUT.is_header(F.col("line"))).select("line_id", "line")
+    return drop_header_lines(lines, LAYOUT).select("line_id", "line")
 
 
 def fuel_records_load(

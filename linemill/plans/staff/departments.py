@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from linemill.operators.joins import join_lookup
 from linemill.operators.ordering import with_running_totals
-from linemill.plans.staff.records import check_staff, discover_schema, staff_records, with_numbers
+from linemill.plans.staff.records import KEYS, check_staff, staff_records, with_numbers
 from linemill.sinks.outputs import write_outputs, write_table
 from linemill.sources.files import read_json, read_lines
+from linemill.sources.inline import literal_table
 from linemill.sources.tables import SCHEMAS, read_table, scan_table
 from linemill.workspace import checkpoint, new_folder
 
@@ -45,10 +46,12 @@ def keep_listed(summary: DataFrame, depts: DataFrame) -> DataFrame:
 def report_departments(lines: DataFrame, depts: DataFrame, output_dir: str) -> DataFrame:
     """Mean salary and highest age of the employees over 30 in each listed department.
 
-    Writes ``quarantine`` and ``record_schema``, the keys and types found in the lines.
+    Writes ``quarantine`` and ``record_schema``, the names and types of the columns that were read.
     """
     checked = check_staff(lines)
-    write_outputs(output_dir, quarantine=checked.rejects, record_schema=discover_schema(lines))
+    columns = checked.records.select(*KEYS).dtypes
+    schema = literal_table(lines.sparkSession, columns, "column_name string, data_type string")
+    write_outputs(output_dir, quarantine=checked.rejects, record_schema=schema)
     return keep_listed(summarize_older_staff(checked.records), depts).drop("n_employees")
 
 

@@ -22,7 +22,8 @@ def check_staff(lines: DataFrame) -> CheckedLines:
 
 def staff_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored records: ``line_id`` and the five text columns."""
-    return check_staff(read_table(spark, data_dir, "employee_lines")).records.select("line_id", *KEYS)
+    checked = check_staff(read_table(spark, data_dir, "employee_lines"))
+    return checked.records.select("line_id", *KEYS)
 
 
 def with_numbers(records: DataFrame) -> DataFrame:
@@ -39,15 +40,13 @@ def employee_json_load(
     return checked.records.select("line_id", *KEYS)
 
 
-def discover_schema(lines: DataFrame) -> DataFrame:
-    """Every top-level key and kind of value, with the number of records and files that have it."""
+def employee_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every top-level key and kind of value, with the number of records and files that have it.
+
+    This shows keys that the load ignores and keys whose type is mixed.
+    """
     return (
-        explode_json_keys(lines)
+        explode_json_keys(read_table(spark, data_dir, "employee_lines"))
         .groupBy("field", "json_type")
         .agg(F.count("*").alias("n_records"), F.count_distinct("file_name").alias("n_files"))
     )
-
-
-def employee_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys found in the staff files, which shows extra keys and keys of mixed type."""
-    return discover_schema(read_table(spark, data_dir, "employee_lines"))

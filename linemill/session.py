@@ -19,7 +19,8 @@ _LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
     # Batch work wants throughput, and a fixed young generation keeps the footprint small.
     "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -Xms1536m -Xmn768m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+        "-XX:+UseParallelGC -Xms1536m -Xmn768m "
+        "-XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
     ),
     # By default every sorting or grouping task zeroes 64 MB, and every broadcast 4 MB.
     "spark.buffer.pageSize": "2m",

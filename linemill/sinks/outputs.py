@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from linemill.concurrency import run_together
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new Parquet table and return its stored rows. An existing path is an error."""
-    df.write.parquet(path)
+    rows = df.coalesce(1) if df.isLocal() else df
+    rows.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

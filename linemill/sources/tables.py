@@ -47,13 +47,13 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table, partitioned so that parsing it keeps all cores busy.
 
-    Parquet is split between tasks only at row groups. A table with fewer of them than there are
-    cores is shuffled by its key; a large table or one of many files is left as it is stored.
+    Parquet is split between tasks only at row groups, so a table of a few modest files is dealt out
+    again, row by row. A large table or one of many files is left as it is stored.
     """
     table = scan_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
     stored_bytes = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    tasks = min(cores, stored_bytes // _SMALLEST_TASK_BYTES)
-    if 2 * stored_bytes > tasks * _ROW_GROUP_BYTES or 2 * len(table.inputFiles()) > tasks:
-        return table
-    return table.repartition(tasks, table.columns[0]) if tasks else table
+    wanted_tasks = min(spark.sparkContext.defaultParallelism, stored_bytes // _SMALLEST_TASK_BYTES)
+    too_few = wanted_tasks // 2
+    if stored_bytes < too_few * _ROW_GROUP_BYTES and len(table.inputFiles()) <= too_few:
+        return table.repartition(wanted_tasks, "_metadata.row_index")
+    return table

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linemill.functions.text import count_words
 from linemill.operators.cleaning import TextCleaner, clean_text_columns
+from linemill.operators.copies import drop_nearby_copies
 from linemill.operators.words import word_counts
 from linemill.plans.comments.records import comment_records
 from linemill.plans.comments.scoring import CommentScorer
@@ -33,6 +34,7 @@ class FeedJob(StreamJob):
     horizon: str | None = None
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        stream = drop_nearby_copies(stream, "comment_id")
         if self.horizon is None:
             return stream.dropDuplicates(["comment_id"])
         timed = stream.withColumn("_time", F.col("received_at").cast("timestamp"))
@@ -83,7 +85,8 @@ class HourlyCountJob(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.counts = VersionedTable(spark, f"{folder}/hourly_counts", sum_by("page_id", "hour_start"))
+        per_hour = sum_by("page_id", "hour_start")
+        self.counts = VersionedTable(spark, f"{folder}/hourly_counts", per_hour)
         self.late_comments = VersionedTable(spark, f"{folder}/late_comments")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -121,7 +124,8 @@ class ModerationJob(FeedJob):
         self.totals = VersionedTable(spark, f"{folder}/page_totals", sum_by("page_id"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        cleaned = self.cleaner.clean(batch.withColumn("_text", F.col("text")), "comment_id", "_text")
+        with_copy = batch.withColumn("working_text", F.col("text"))
+        cleaned = self.cleaner.clean(with_copy, "comment_id", "working_text")
         with reused(self.scorer.score(cleaned)) as scored:
             totals = scored.groupBy("page_id").agg(
                 F.count("*").alias("n_comments"),
@@ -154,7 +158,7 @@ def stream_page_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_comment_moderation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the toxic model, then replay the stored feed through :class:`ModerationJob`."""
+    """Train and save the toxic model, then replay the feed through :class:`ModerationJob`."""
     folder = new_folder(spark, "moderation-stream")
     cleaner = TextCleaner(*read_lexicon(spark, data_dir))
     scorer = CommentScorer.train(comment_records(spark, data_dir), cleaner, ["toxic"])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import ClassVar
 
@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linemill.sources.tables import SCHEMAS, scan_table
+from linemill.sources.tables import SCHEMAS, read_table, scan_table
+from linemill.workspace import is_local
 
 _STREAM_DEFAULTS = {
     # State on disk rather than on the heap, so that it can outgrow an executor's memory.
@@ -63,7 +64,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.write_batch)
         )
-        with _defaults(self.spark, _STREAM_DEFAULTS):
+        with _stream_defaults(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, inbox: str, **options: str) -> None:
@@ -71,8 +72,8 @@ class StreamJob(ABC):
 
         ``options`` go to the file source; ``maxBytesPerTrigger`` bounds the size of a batch.
         """
-        stream = self.spark.readStream.schema(SCHEMAS[self.source]).options(**options).parquet(inbox)
-        self.start(stream, availableNow=True).awaitTermination()
+        reader = self.spark.readStream.schema(SCHEMAS[self.source]).options(**options)
+        self.start(reader.parquet(inbox), availableNow=True).awaitTermination()
 
     def replay(self, data_dir: str, deliveries: int = 3) -> DataFrame:
         """Backfill a new job from the stored source table and return the final result.
@@ -80,9 +81,10 @@ class StreamJob(ABC):
         The table's history is cut into periods of equal length. Each period lands in the job's
         ``inbox`` in turn and the job is restarted on the whole inbox, as a scheduler would do.
         """
-        table = scan_table(self.spark, data_dir, self.source)
+        periods = _periods(scan_table(self.spark, data_dir, self.source), self.arrival, deliveries)
+        table = read_table(self.spark, data_dir, self.source)
         inbox = f"{self.folder}/inbox"
-        for index, period in enumerate(_periods(table, self.arrival, deliveries)):
+        for index, period in enumerate(periods):
             table.where(period).write.parquet(inbox, mode="append" if index else "errorifexists")
             self.catch_up(inbox)
         return self.result()
@@ -99,8 +101,12 @@ def _periods(table: DataFrame, time: str, n: int) -> list[Column]:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open while a query starts and copies them."""
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open while a query starts and copies them."""
+    settings = dict(_STREAM_DEFAULTS)
+    if is_local(spark):
+        # Spark never merges the partitions of a stream's state, and one machine has no use for 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

@@ -17,7 +17,7 @@ from linemill.sinks.versioned import VersionedTable, sum_by
 from linemill.sources.lexicon import read_lexicon
 from linemill.sources.tables import scan_table
 from linemill.streaming.job import StreamJob
-from linemill.workspace import new_folder
+from linemill.workspace import checkpoint, new_folder
 
 
 class TermWeightJob(StreamJob):
@@ -56,14 +56,15 @@ class DepartmentReportJob(StreamJob):
         return summarize_older_staff(check_staff(stream).records)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.report.replace(batch, batch_id)
+        # A join may skip one side, but Spark only saves the state of a batch that is read in full.
+        self.report.replace(keep_listed(checkpoint(batch), self.depts), batch_id)
 
     def result(self) -> DataFrame:
-        return keep_listed(self.report.read(), self.depts)
+        return self.report.read()
 
 
 class FuelModelJob(StreamJob):
-    """Keeps the ``history`` of the fuel-economy model: its fit as of each day on which tests landed.
+    """Keeps the ``history`` of the fuel-economy model: its fit as of each day with new tests.
 
     The state is one row of statistics per day, so no earlier test is ever read again.
     """

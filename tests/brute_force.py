@@ -36,12 +36,19 @@ def logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.0) -> np.ndarray:
     scale = np.r_[1, np.std(x, axis=0, ddof=1)]
     design = with_intercept(x) / scale
     ridge = np.r_[0, np.full(x.shape[1], penalty)]
+
+    def objective(w: np.ndarray) -> float:
+        return log_loss(x, y, w / scale) + ridge @ w**2 / 2
+
     w = np.zeros(len(scale))
     for _ in range(25):
         p = chance(x, w / scale)
         gradient = design.T @ (p - y) / len(y) + ridge * w
         hessian = (design.T * (p * (1 - p))) @ design / len(y) + np.diag(ridge + 1e-12)
-        w -= np.linalg.solve(hessian, gradient)
+        step = np.linalg.solve(hessian, gradient)
+        while objective(w - step) > objective(w) + 1e-12:
+            step /= 2
+        w -= step
     return w / scale
 
 
@@ -63,7 +70,7 @@ def best_gini_gain(x: np.ndarray, y: np.ndarray) -> float:
 
 
 class CommentMatrix:
-    """The comments of a data folder as dense arrays in ``line_id`` order, computed without Spark."""
+    """The stored comments as dense arrays in ``line_id`` order, computed without Spark."""
 
     def __init__(self, data_dir: str, counts_sql: str, n_buckets: int) -> None:
         records = run_sql(expected_sql("comment_records_load"), data_dir).df()

@@ -14,8 +14,12 @@ from tests.tables import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    warehouse = tmp_path_factory.mktemp("warehouse")
-    session = local_session(8, {"spark.sql.warehouse.dir": str(warehouse)})
+    settings = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # On inputs this small the optimising JIT compiler costs more time than it saves.
+        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
+    }
+    session = local_session(8, settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -40,7 +40,8 @@ def fuel_line(random: Random, name: str, year: int) -> str:
     weight, displacement = random.randint(1800, 4800), random.randint(70, 450)
     acceleration = random.randint(90, 220) / 10
     mpg = 48 - weight / 160 - displacement / 90 + acceleration / 8 + random.gauss(0, 1.5)
-    return f"{mpg:.1f},{random.choice([4, 6, 8])},{displacement},95,{weight},{acceleration},{year},{name}"
+    cylinders = random.choice([4, 6, 8])
+    return f"{mpg:.1f},{cylinders},{displacement},95,{weight},{acceleration},{year},{name}"
 
 
 def _comment_lines() -> list[tuple]:
@@ -202,8 +203,8 @@ def _title_lines() -> list[tuple]:
         header,
         "",
     ]
-    corrections = [header.upper(), title("t1", "Newer", "2001", "War"), title("t1", r"\N", "", "War")]
-    return [*delivery("t2.tsv", corrections, exported=5), *delivery("t1.tsv", first, landed=20)]
+    resent = [header.upper(), title("t1", "Newer", "2001", "War"), title("t1", r"\N", "", "War")]
+    return [*delivery("t2.tsv", resent, exported=5), *delivery("t1.tsv", first, landed=20)]
 
 
 def _crew_lines() -> list[tuple]:

@@ -25,7 +25,8 @@ def test_frequent_words(spark, data_dir):
     counts = Counter(word for (text,) in texts for word in text.split())
     total = counts.total()
     reported = approx_frequent_words(spark, data_dir).collect()
-    assert {row.word for row in reported} >= {word for word, n in counts.items() if n >= total / 1000}
+    frequent = {word for word, n in counts.items() if n >= total / 1000}
+    assert frequent <= {row.word for row in reported}
     for word, estimate, total_words in reported:
         assert total_words == total
         assert counts[word] >= 0.0005 * total

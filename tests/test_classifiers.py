@@ -67,7 +67,7 @@ def test_trees_predict_like_those_of_mllib(examples, depth):
     assembled = FEATURES.assemble(examples)
     for label, tree in trees.items():
         theirs = DecisionTreeClassifier(labelCol=label, maxDepth=depth).fit(assembled)
-        both = theirs.transform(assembled).withColumn("ours", tree.prediction(FEATURES))
+        both = theirs.transform(assembled).withColumn("ours", tree.predict(tree.route(FEATURES)))
         assert (tree.num_nodes, tree.depth) == (theirs.numNodes, theirs.depth)
         assert both.where("ours != prediction").isEmpty()
         assert both.where(F.col("ours") == F.col(label)).count() == tree.n_correct
@@ -77,7 +77,7 @@ def test_a_tree_finds_thresholds_on_both_sides_of_zero(examples):
     tree = fit_trees(examples, {"z": FEATURES})["z"]
     assert (tree.feature, tree.threshold) == (4, 0.75)
     assert (tree.left.feature, tree.left.threshold) == (2, -0.75)
-    assert rows(examples.select(tree.leaf(FEATURES), "z").distinct()) == [
+    assert rows(examples.select(tree.route(FEATURES), "z").distinct()) == [
         ("LL", 1),
         ("LR", 0),
         ("R", 1),

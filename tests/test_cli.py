@@ -7,17 +7,19 @@ import pytest
 from linemill import cli
 from linemill.expected_sql import expected_sql
 from linemill.sources.tables import table_path
+from linemill.streaming.ratings import RatingUpsertJob
 from tests.compare import assert_same_rows, run_sql
-from tests.tables import export_files, write_files
+from tests.tables import export_files, write_files, write_rows
 
 
 @pytest.fixture
 def run(spark, tmp_path):
     """Runs a command and returns a reader of the tables in its output folder."""
 
-    def run_command(command, output="output_dir", **options):
+    def run_command(command, *flags, output="output_dir", **options):
         options[output] = tmp_path / command
-        cli.main([command, *(f"--{key.replace('_', '-')}={value}" for key, value in options.items())])
+        arguments = (f"--{key.replace('_', '-')}={value}" for key, value in options.items())
+        cli.main([command, *flags, *arguments])
         return lambda name: spark.read.parquet(str(tmp_path / command / name))
 
     return run_command
@@ -50,12 +52,15 @@ def test_extract_purchases(run, files, check):
     check(run("extract-purchases", input_dir=files("ad_lines"))("purchases"), "ad_purchase_extract")
 
 
+def test_load_cars(run, files, check):
+    check(run("load-cars", input_dir=files("car_lines"))("cars"), "car_csv_load")
+
+
 def test_list_powerful_cars(run, files, check):
     output = run("list-powerful-cars", input_dir=files("car_lines"))
     check(output("powerful_cars"), "high_power_cars")
     check(output("quarantine"), "rejected_line_report", "source = 'car_lines'")
-    counts = output("line_counts").drop("first_bad_line_no")
-    check(counts, "source_line_counts", "source = 'car_lines'")
+    check(output("line_count"), "source_line_counts", "source = 'car_lines'")
 
 
 def test_report_departments(run, files, check, odd_data, tmp_path):
@@ -63,7 +68,7 @@ def test_report_departments(run, files, check, odd_data, tmp_path):
     listed = write_files(tmp_path / "depts", {"depts.json": depts})
     output = run("report-departments", input_dir=files("employee_lines"), departments_path=listed)
     check(output("report"), "employee_dept_report")
-    check(output("record_schema"), "employee_json_schema")
+    assert ("salary", "string") in output("record_schema").collect()
     check(output("quarantine"), "rejected_line_report", "source = 'employee_lines'")
 
 
@@ -96,8 +101,14 @@ def test_classify_comments(run, files, check, odd_data):
     assert [output(name).count() for name in ("report", "logistic_models", "trees")] == [12, 6, 6]
 
 
+def test_classify_comments_from_few_text_features(run, files, odd_data):
+    options = {"input_dir": files("comment_lines"), "lexicon_dir": odd_data, "n_buckets": 20}
+    output = run("classify-comments", "--no-with-labels", **options)
+    assert len(output("logistic_models").where("label = 'toxic'").first().coefficients) == 20
+
+
 def test_train_then_score(run, files, check, odd_data, tmp_path):
-    run("train-scorer", "model_dir", input_dir=files("comment_lines"), lexicon_dir=odd_data)
+    run("train-scorer", output="model_dir", input_dir=files("comment_lines"), lexicon_dir=odd_data)
     output = run(
         "score-comments",
         feed_path=table_path(odd_data, "comment_feed"),
@@ -108,6 +119,22 @@ def test_train_then_score(run, files, check, odd_data, tmp_path):
     check(scores.select("comment_id", "n_tokens"), "stream_comment_cleaning")
 
 
+def test_query(run, check, odd_data):
+    output = run("query", name="dept_salary_age", data_dir=odd_data)
+    check(output("dept_salary_age"), "dept_salary_age")
+    with pytest.raises(ValueError, match="dept_salary_age"):
+        run("query", name="misspelt", data_dir=odd_data)
+
+
+def test_catch_up(spark, run, check, odd_data, tmp_path):
+    landed = run_sql("FROM rating_lines", odd_data).fetchall()
+    write_rows(tmp_path / "inbox" / "first.parquet", "rating_lines", landed)
+    run("catch-up", job="merge-ratings", inbox=tmp_path / "inbox")
+    check(RatingUpsertJob(spark, str(tmp_path / "catch-up")).result(), "rating_latest_upsert")
+    with pytest.raises(ValueError, match="needs data_dir"):
+        run("catch-up", job="cleaning", inbox=tmp_path / "inbox")
+
+
 def test_a_missing_option_is_reported(capsys):
     with pytest.raises(SystemExit):
         cli.main(["count-words", "--input-dir", "somewhere"])

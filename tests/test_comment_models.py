@@ -112,7 +112,8 @@ def test_a_penalty_beats_none_on_so_few_comments(spark, sample_data, matrix):
 def test_trees_take_the_best_splits_and_predict_their_leaves_majority(
     spark, sample_data, matrix, is_train
 ):
-    trees = {row.label: row for row in classifiers.comment_tree_models(spark, sample_data).collect()}
+    described = classifiers.comment_tree_models(spark, sample_data).collect()
+    trees = {row.label: row for row in described}
     assert trees["toxic"].depth > 0
     for label, scored in per_label(classifiers.comment_tree_predictions(spark, sample_data)):
         tree, x, y = trees[label], matrix.with_other_labels(label), matrix.target(label)

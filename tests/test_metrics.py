@@ -11,9 +11,8 @@ from tests.compare import rows
 
 _random = np.random.default_rng(0)
 _ON_THRESHOLDS = np.arange(101) / 100
-CHANCES = np.r_[
-    _ON_THRESHOLDS, np.nextafter(_ON_THRESHOLDS, 1), [0.3] * 150, 10.0 ** -_random.integers(5, 99, 50)
-]
+_TINY = 10.0 ** -_random.integers(5, 99, 50)
+CHANCES = np.r_[_ON_THRESHOLDS, np.nextafter(_ON_THRESHOLDS, 1), [0.3] * 150, _TINY]
 ACTUAL = (_random.random(len(CHANCES)) < 0.1 + 0.8 * CHANCES).astype(int)
 
 

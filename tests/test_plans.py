@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from linemill.queries import all_queries
 from tests.compare import plan_of
-from tests.queries import QUERIES
+
+QUERIES = all_queries()
 
 # Reports with a fixed set of rows. All other queries return nothing when there is no input.
 ROWS_WITHOUT_INPUT = {
@@ -47,10 +49,10 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_data):
 
 @pytest.mark.parametrize(
     ("name", "parser"),
-    [("fuel_describe", "split("), ("ad_purchase_rates", "split("), ("dept_salary_age", "from_json(")],
+    [("fuel_describe", "split"), ("ad_purchase_rates", "split"), ("dept_salary_age", "from_json")],
 )
 def test_a_line_is_parsed_once(spark, small_data, name, parser):
-    assert plan_of(QUERIES[name](spark, small_data)).count(parser) == 1
+    assert plan_of(QUERIES[name](spark, small_data)).count(f"{parser}(") == 1
 
 
 @pytest.mark.parametrize("name", ["top_titles_per_genre", "label_top_terms", "page_keywords"])

@@ -7,7 +7,8 @@ from tests.compare import assert_same_rows, rows
 
 def test_correlations_skip_text_and_nulls_and_are_null_for_constants(spark):
     data = [(float(n), None if n == 3 else -2.0 * n, 0.1, "text") for n in range(30)]
-    table = literal_table(spark, data, "x double, y double, flat double, name string").repartition(7)
+    schema = "x double, y double, flat double, name string"
+    table = literal_table(spark, data, schema).repartition(7)
     expected = [("x", 1.0), ("y", -1.0), ("flat", None)]
     assert_same_rows(profiling.correlate_with(table, "x").collect(), expected)
     with pytest.raises(ValueError, match="name"):

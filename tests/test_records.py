@@ -74,13 +74,13 @@ def test_quoted_csv(spark):
 
 
 def test_json_values_are_read_as_text(spark):
-    lines = ['{"a": "\\u00e9 "}', '{"a": 12345678901234567890123}', '{"a": null}', '{"b": {"a": 1}}']
+    lines = ['{"a": "\\u00e9 "}', '{"a": 98765432109876543210}', '{"a": null}', '{"b": {"a": 1}}']
     records = check_json_lines(line_frame(spark, lines), ["a"]).records
-    assert values(records, "a", "line_no") == ["é ", "12345678901234567890123", None, None]
+    assert values(records, "a", "line_no") == ["é ", "98765432109876543210", None, None]
 
 
 def test_a_json_record_is_exactly_one_object(spark):
-    lines = ["null", "[{}]", "{} x", "{}{}", "{},{}", "{}]}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}']
+    lines = ["null", "[{}]", "{} x", "{}{}", "{},{}", "{}]}", '{"a":NaN}', '{"a":01}', '{"a":1,}']
     table = line_frame(spark, lines)
     assert check_json_lines(table, ["a"]).rejects.count() == len(lines)
     assert explode_json_keys(table).isEmpty()

@@ -13,7 +13,7 @@ from linemill.sources.inline import literal_table
 from tests.compare import rows, values
 
 OPENERS = "the we this it they".split()
-WORDS = [*OPENERS, *"saw a cat go to town garden letter morning river slowly painted window".split()]
+WORDS = OPENERS + "saw a cat go to town garden letter morning river slowly painted window".split()
 PHRASES = ["Dr. Alder", "Mrs. Birch", "e.g. bread", "etc. and", "J. Cedar", "well... maybe", "3.5"]
 
 

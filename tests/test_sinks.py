@@ -3,16 +3,20 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linemill.expected_sql import expected_sql
 from linemill.plans.cars.specs import car_power_records, high_power_cars
+from linemill.plans.comments.features import comment_label_features
+from linemill.plans.comments.records import comment_records_load
 from linemill.plans.films.catalogue import movie_catalog_build
 from linemill.plans.films.tables import crew_table_load, movie_database_load, new_database
+from linemill.plans.fuel.records import fuel_records_load
 from linemill.plans.staff.people import high_salary_employees
-from linemill.plans.staff.records import staff_records
+from linemill.plans.staff.records import employee_json_load, staff_records
 from linemill.sinks.catalog import Database
 from linemill.sinks.outputs import write_table
 from linemill.sinks.versioned import VersionedTable, sum_by
 from linemill.sources.inline import literal_table
-from tests.compare import rows
+from tests.compare import assert_matches_sql, rows
 from tests.tables import write_files
 
 
@@ -58,6 +62,32 @@ def test_a_new_catalogue_replaces_the_earlier_one(spark, small_data, odd_data, t
     assert rows(replaced) == rows(movie_catalog_build(spark, odd_data))
 
 
+def test_the_labelled_sets_are_stored_on_request(spark, odd_data, tmp_path):
+    summary = comment_label_features(spark, odd_data, str(tmp_path))
+    assert_matches_sql(summary, expected_sql("comment_label_features"), odd_data)
+    toxic = spark.read.parquet(f"{tmp_path}/comment_examples/label=toxic")
+    assert {row.features.size for row in toxic.collect()} == {1005}
+    assert spark.table("comment_examples").count() == 6 * toxic.count()
+
+
+@pytest.mark.parametrize(
+    ("load", "source"),
+    [
+        (comment_records_load, "comment_lines"),
+        (employee_json_load, "employee_lines"),
+        (fuel_records_load, "fuel_lines"),
+    ],
+)
+def test_a_load_keeps_its_rejected_lines(spark, odd_data, tmp_path, load, source):
+    load(spark, odd_data, str(tmp_path))
+    rejected = f"""
+        SELECT report.* EXCLUDE (source), line
+        FROM ({expected_sql("rejected_line_report")}) AS report JOIN {source} USING (line_id)
+        WHERE source = '{source}'
+    """
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/quarantine"), rejected, odd_data)
+
+
 def test_loading_twice_appends(spark, odd_data):
     database = new_database(spark)
     once = rows(crew_table_load(spark, odd_data, database))

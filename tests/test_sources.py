@@ -54,8 +54,8 @@ def test_json_schemas_are_inferred_and_quoted_numbers_stay_text(spark, tmp_path)
 
 
 def test_a_lexicon_from_word_lists(spark, tmp_path):
-    lists = {"nouns": ["  a remark", "goose n 1", "", "ax"], "forms": ["geese goose", "axes ax axis", ""]}
-    folder = write_files(tmp_path / "in", lists)
+    nouns, forms = ["  a remark", "goose n 1", "", "ax"], ["geese goose", "axes ax axis", ""]
+    folder = write_files(tmp_path / "in", {"nouns": nouns, "forms": forms})
     import_lexicon(spark, f"{folder}/nouns", f"{folder}/forms", str(tmp_path))
     lexicon = read_lexicon(spark, str(tmp_path))
     assert ("the",) in rows(lexicon.stop_words)
@@ -69,7 +69,7 @@ def test_a_lexicon_from_word_lists(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("n_files", "is_shuffled"), [(1, True), (8, False)])
-def test_only_a_table_of_too_few_files_is_shuffled(spark, data_root, tmp_path, n_files, is_shuffled):
+def test_only_a_table_of_few_files_is_shuffled(spark, data_root, tmp_path, n_files, is_shuffled):
     stored = tables.scan_table(spark, str(data_root / "sf0.1"), "comment_feed")
     stored.repartition(n_files).write.parquet(tables.table_path(str(tmp_path), "comment_feed"))
     plan = plan_of(tables.read_table(spark, str(tmp_path), "comment_feed"))

@@ -4,32 +4,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from linemill.expected_sql import expected_sql
-from linemill.operators.cleaning import TextCleaner
-from linemill.sources.lexicon import read_lexicon
-from linemill.sources.tables import scan_table
-from linemill.streaming import feed, ratings, refresh
+from linemill.operators.copies import drop_nearby_copies
+from linemill.streaming import feed, ratings
+from linemill.streaming.launch import build_job
 from tests.compare import assert_matches_sql, rows, run_sql
 from tests.tables import day, write_rows, write_tables
 
+# Each job and the statement that says what its table must hold in the end.
 JOBS = {
-    "stream_word_count": feed.WordCountJob,
-    "stream_comment_cleaning": feed.CleaningJob,
-    "stream_idf_refresh": refresh.TermWeightJob,
-    "stream_dept_report": refresh.DepartmentReportJob,
-    "stream_fuel_regression": refresh.FuelModelJob,
-    "rating_latest_upsert": ratings.RatingUpsertJob,
-    "rating_table_load": ratings.RatingAppendJob,
+    "word-counts": "stream_word_count",
+    "cleaning": "stream_comment_cleaning",
+    "term-weights": "stream_idf_refresh",
+    "departments": "stream_dept_report",
+    "fuel-model": "stream_fuel_regression",
+    "merge-ratings": "rating_latest_upsert",
+    "append-ratings": "rating_table_load",
 }
 
 
-def new_job(job_class, spark, data_dir, folder):
-    if job_class in (feed.CleaningJob, refresh.TermWeightJob):
-        return job_class(spark, folder, TextCleaner(*read_lexicon(spark, data_dir)))
-    if job_class is refresh.DepartmentReportJob:
-        return job_class(spark, folder, scan_table(spark, data_dir, "depts"))
-    return job_class(spark, folder)
-
-
 def crash(job, inbox, after_writing):
     """Run the job until it dies in its next batch, before Spark has recorded that batch as done."""
     write = job.write_batch
@@ -46,7 +38,7 @@ def crash(job, inbox, after_writing):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_job_survives_disorder_and_crashes(spark, odd_data, tmp_path, name):
-    job = new_job(JOBS[name], spark, odd_data, str(tmp_path / "job"))
+    job = build_job(spark, name, str(tmp_path / "job"), odd_data)
     inbox = str(tmp_path / "inbox")
     source_rows = run_sql(f"FROM {job.source}", odd_data).fetchall()
 
@@ -60,13 +52,20 @@ def test_a_job_survives_disorder_and_crashes(spark, odd_data, tmp_path, name):
     assert rows(job.result()) == halfway
     crash(job, inbox, after_writing=True)
     job.catch_up(inbox)
-    assert_matches_sql(job.result().drop("file_name"), expected_sql(name), odd_data)
+    assert_matches_sql(job.result().drop("file_name"), expected_sql(JOBS[name]), odd_data)
 
     stored_files = sorted(job.result().inputFiles())
     job.catch_up(inbox)
     assert sorted(job.result().inputFiles()) == stored_files
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    flood = spark.range(0, 30_000, numPartitions=3).selectExpr("IF(id % 3 = 0, 0, id) AS id")
+    thinned = rows(drop_nearby_copies(flood, "id"))
+    assert set(thinned) == set(rows(flood))
+    assert thinned.count((0,)) == 3
+
+
 def test_merging_the_same_ratings_again_changes_nothing(spark, odd_data, tmp_path):
     job = ratings.RatingUpsertJob(spark, str(tmp_path))
     merged = rows(job.replay(odd_data, deliveries=2))
