@@ -63,13 +63,17 @@ def strip_punctuation(words: Column | str) -> Column:
     return F.array_remove(F.split(stripped, " "), "")
 
 
-def split_lines(text: Column) -> Column:
-    """The lines of a text, cut at CRLF, LF or CR; null for a null or empty text.
+def sentence_words(sentences: Column | str) -> Column:
+    """The words of an array of sentences, in order."""
+    return F.flatten(F.transform(sentences, tokenize))
+
+
+def split_lines(text: Column | str) -> Column:
+    """The lines of a text, cut at CRLF, LF or CR. A null or empty text has none.
 
     A break at the very end closes the last line and does not start another.
     """
-    line_break = r"(?:\r\n|\n|\r)"
-    return F.when(text != "", F.split(F.regexp_replace(text, line_break + r"\z", ""), line_break))
+    return F.regexp_extract_all(or_empty(text), F.lit(r"(?!\z)([^\r\n]*)(?:\r\n|\n|\r|\z)"), 1)
 
 
 def split_sentences(text: Column | str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions import vectors
+from linemill.functions.literals import nested_literal
 
 
 @dataclass(frozen=True)
@@ -24,9 +25,28 @@ class FeatureSet:
     width: int = 0
     columns: tuple[str, ...] = ()
 
+    @classmethod
+    def union(cls, sets: Collection[FeatureSet]) -> FeatureSet:
+        """The features that occur in any of several sets with the same vector."""
+        vector, *others = {(one.vector, one.width) for one in sets}
+        if others:
+            raise ValueError("The feature sets do not share their vector.")
+        return cls(*vector, tuple(dict.fromkeys(name for one in sets for name in one.columns)))
+
     def __len__(self) -> int:
         return self.width + len(self.columns)
 
+    def position_of(self, column: str) -> int | None:
+        """The position of a numeric column, or None if it is no feature."""
+        return self.width + self.columns.index(column) if column in self.columns else None
+
+    def entries(self) -> Column:
+        """An array of ``(position, value)`` that holds at least the non-zero features."""
+        positions = nested_literal(list(range(self.width, len(self))), "array<int>")
+        values = F.array(*self.columns).cast("array<double>")
+        own = F.arrays_zip(positions.alias("position"), values.alias("value"))
+        return F.concat(vectors.entries(self.vector), own) if self.vector else own
+
     def value_at(self, position: int) -> Column:
         """The feature at one position."""
         if position < self.width:

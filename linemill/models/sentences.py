@@ -33,6 +33,8 @@ _MIN_ABBREVIATION_SCORE = 0.3
 # Words with up to this many letters are too likely to be abbreviations to vouch for a boundary.
 _SHORT_WORD = 4
 _MIN_OPENINGS = 5
+# Rarer words are not learned as openers, so the model does not grow with the corpus.
+_MIN_OPENER_SHARE = 1e-5
 
 
 class SentenceModel:
@@ -49,9 +51,10 @@ class SentenceModel:
     def fit(cls, df: DataFrame, text: str = "text") -> SentenceModel:
         """Learn from one pass over the texts; the rest works on the counts per word."""
         counts = checkpoint(_word_statistics(df, text))
-        n_words, n_stops = counts.agg(F.sum("n"), F.sum("n_stops")).first()
-        chance = ((n_stops or 0) + 1) / ((n_words or 0) + 2)
-        return cls(_abbreviations(counts, chance).unionByName(_openers(counts)))
+        n_words, n_stops = counts.agg(F.sum("n"), F.sum("n_stops")).fillna(0).first()
+        abbreviations = _abbreviations(counts, chance=(n_stops + 1) / (n_words + 2))
+        common = counts.where(F.col("n") >= n_words * _MIN_OPENER_SHARE)
+        return cls(abbreviations.unionByName(_openers(common)))
 
     def split(self, df: DataFrame, key: str, text: str = "text") -> DataFrame:
         """Replace ``text`` by the array of its trimmed ``sentences``; no word is lost or cut."""

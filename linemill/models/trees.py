@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from linemill.functions.vectors import entries
+from linemill.functions.literals import nested_literal
 from linemill.models.features import FeatureSet
 
 # A made-up feature that every example has, so that the same aggregation yields each node's totals.
@@ -113,45 +113,38 @@ def fit_trees(
 def _value_counts(examples: DataFrame, features: Mapping[str, FeatureSet]) -> DataFrame:
     """The number ``n`` of examples, and of ``positive`` ones, per node and non-zero feature value.
 
-    The shared vector is counted once per combination of labels and paths. Only those counts are
-    then repeated for each label and completed with the label's other feature columns.
+    The features of all trees are counted once per combination of labels and paths. Only those
+    counts are then repeated for each label, under the positions that its own tree uses.
     """
-    vector, *others = {inputs.vector for inputs in features.values()}
-    if others:
-        raise ValueError("Trees that are grown together must share their vector column.")
-    marker = F.array(_entry(_EVERY_EXAMPLE, F.lit(1.0)))
-    columns = {name for label, inputs in features.items() for name in (label, *inputs.columns)}
-    keys = [*sorted(columns), *(f"path_{label}" for label in features)]
-    shared = (
-        examples.select(*keys, F.inline(F.concat(entries(vector), marker) if vector else marker))
-        .groupBy(*keys, "position", "value")
+    shared = FeatureSet.union(features.values())
+    marker = F.struct(F.lit(_EVERY_EXAMPLE).alias("position"), F.lit(1.0).alias("value"))
+    keys = [*features, *(f"path_{label}" for label in features)]
+    position = F.col("position")
+    counts = (
+        examples.select(*keys, F.inline(F.array_append(shared.entries(), marker)))
+        .where(F.col("value") != 0)
+        .groupBy(*keys, position, "value")
         .count()
     )
 
-    def for_label(label: str, inputs: FeatureSet) -> Column:
-        own = [_entry(at, inputs.value_at(at)) for at in range(inputs.width, len(inputs))]
-        entry = F.struct("position", "value")
-        values = F.when(F.col("position") == _EVERY_EXAMPLE, F.array(entry, *own))
+    def for_label(label: str) -> Column:
+        places = [features[label].position_of(name) for name in shared.columns]
+        place = F.get(nested_literal(places, "array<int>"), position - shared.width)
         return F.struct(
             F.lit(label).alias("label"),
             F.col(f"path_{label}").alias("path"),
-            (F.col(label) * F.col("count")).alias("positive"),
-            values.otherwise(F.array(entry)).alias("entries"),
+            F.when(position < shared.width, position).otherwise(place).alias("position"),
+            F.col(label).alias("target"),
         )
 
     return (
-        shared.select("count", F.inline(F.array(*(for_label(*item) for item in features.items()))))
-        .select("label", "path", "count", "positive", F.inline("entries"))
-        .where(F.col("value") != 0)
-        .groupBy("label", "path", "position", "value")
-        .agg(F.sum("count").alias("n"), F.sum("positive").alias("positive"))
+        counts.select("value", "count", F.inline(F.array(*map(for_label, features))))
+        .where(position.isNotNull())
+        .groupBy("label", "path", position, "value")
+        .agg(F.sum("count").alias("n"), F.sum(F.col("target") * F.col("count")).alias("positive"))
     )
 
 
-def _entry(position: int, value: Column) -> Column:
-    return F.struct(F.lit(position).alias("position"), value.alias("value"))
-
-
 def _best_splits(counts: DataFrame) -> DataFrame:
     """One row per node with its totals and its ``best`` split, null if none gains anything.
 

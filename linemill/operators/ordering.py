@@ -44,7 +44,8 @@ def with_row_number(df: DataFrame, order_by: Order, name: str, start: int = 0) -
     """Number all rows without gaps, from ``start``, in an order that has no ties.
 
     The rows are sorted into ranges and stored. Each range numbers its own rows and adds the sizes
-    of the ranges before it, of which there is one per shuffle partition.
+    of the ranges before it, of which there is one per shuffle partition. Spark reads the input
+    twice to choose the ranges, so checkpoint one that is costly to compute.
     """
     ranges = checkpoint(
         df.repartitionByRange(*order_by)

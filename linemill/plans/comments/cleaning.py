@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.functions.text import join_tokens, split_sentences, strip_punctuation, tokenize
+from linemill.functions.text import join_tokens, sentence_words, split_sentences, strip_punctuation
 from linemill.models.sentences import SentenceModel
 from linemill.operators.cleaning import TextCleaner, clean_text_columns
 from linemill.operators.lemmas import lemma_table
@@ -59,7 +59,7 @@ def comment_cleaning_steps(spark: SparkSession, data_dir: str) -> DataFrame:
         comment_records(spark, data_dir)
         .select("line_id", split_sentences(F.lower("text")).alias("sentences"))
         .withColumn("n_sentences", F.size("sentences"))
-        .withColumn("words", F.flatten(F.transform("sentences", tokenize)))
+        .withColumn("words", sentence_words("sentences"))
         .withColumn("lower_case", snapshot)
         .transform(cleaner.remove_stop_words, "line_id")
         .withColumn("without_stop_words", snapshot)

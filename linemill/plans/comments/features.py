@@ -16,8 +16,8 @@ from linemill.plans.comments.records import LABELS, with_split
 from linemill.sinks.outputs import write_table
 from linemill.workspace import checkpoint
 
+# The number of hashed terms in the full features, and in a form small enough to read.
 N_BUCKETS = 1000
-# The compact form of the features, small enough to read every coefficient.
 COMPACT_BUCKETS = 20
 
 

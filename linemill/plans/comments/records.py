@@ -10,7 +10,7 @@ from linemill.operators.ordering import with_row_number
 from linemill.operators.records import CheckedLines, Field, Layout, check_lines
 from linemill.sinks.outputs import write_outputs
 from linemill.sources.tables import read_table
-from linemill.workspace import new_folder
+from linemill.workspace import checkpoint, new_folder
 
 # Fields 1 and 5 are bookkeeping and are not read.
 LAYOUT = Layout(
@@ -55,7 +55,7 @@ def comment_records_load(
 def comment_row_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gapless ``row_id`` from 0 in file order, the same however the lines are partitioned."""
     order = ["file_name", "line_no"]
-    places = comment_records(spark, data_dir).select("line_id", *order)
+    places = checkpoint(comment_records(spark, data_dir).select("line_id", *order))
     return with_row_number(places, order, "row_id").select("line_id", "row_id")
 
 

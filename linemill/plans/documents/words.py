@@ -31,7 +31,7 @@ def document_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each line of each document, joined by single spaces. Blank lines stay."""
     lines = read_table(spark, data_dir, "documents").select(
-        "doc_id", F.posexplode(split_lines(F.col("text"))).alias("index", "line")
+        "doc_id", F.posexplode(split_lines("text")).alias("index", "line")
     )
     return lines.withColumn("words", tokenize("line")).select(
         "doc_id",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import pkgutil
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,8 +45,15 @@ def _is_query(function: Callable) -> bool:
 def run_query(
     spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run a query on a folder of stored tables, and write its result if a folder is given."""
-    if name not in all_queries():
+    """Run a query on a folder of stored tables.
+
+    With ``output_dir``, the result is written there under the query's name, with its other tables.
+    """
+    query = all_queries().get(name)
+    if query is None:
         raise ValueError(f"There is no query {name!r}. Choose from: {', '.join(all_queries())}.")
-    result = all_queries()[name](spark, data_dir)
-    return write_table(result, f"{output_dir}/{name}") if output_dir else result
+    if output_dir is None:
+        return query(spark, data_dir)
+    if "output_dir" in inspect.signature(query).parameters:
+        query = partial(query, output_dir=output_dir)
+    return write_table(query(spark, data_dir), f"{output_dir}/{name}")

@@ -7,24 +7,31 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from linemill.storage import absolute_path
+
 
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 @dataclass(frozen=True)
 class Database:
     """A namespace of tables. It works with or without a Hive metastore."""
 
     spark: SparkSession
     name: str
+    location: str
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, location: str) -> Database:
         """Open the database, first creating it at ``location`` if it does not exist."""
-        escaped = location.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(name)} LOCATION '{escaped}'")
-        return cls(spark, name)
+        location = absolute_path(spark, location)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(name)} LOCATION {_text(location)}")
+        return cls(spark, name, location)
 
     def use(self) -> None:
         """Make this the database in which the session looks up unqualified table names."""
@@ -40,10 +47,14 @@ class Database:
         return f"{_quoted(self.name)}.{_quoted(table)}"
 
     def create_table(self, table: str, schema: StructType) -> None:
-        """Create an empty Parquet table unless it exists."""
-        columns = schema.toNullable().toDDL()
+        """Declare a Parquet table in the database's folder unless the catalog knows it.
+
+        A session without a metastore thereby finds the rows that an earlier one loaded.
+        """
+        folder = f"{self.location}/{table}"
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns}) USING parquet"
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({schema.toNullable().toDDL()}) "
+            f"USING parquet LOCATION {_text(folder)}"
         )
 
     def attach_delimited(
@@ -56,7 +67,8 @@ class Database:
         table, a number with spaces around it is unreadable.
         """
         options = {"sep": separator, "header": "true", "nullValue": r"\N", "quote": ""}
-        self.spark.catalog.createTable(self.qualified(table), path, "csv", schema, **options)
+        folder = absolute_path(self.spark, path)
+        self.spark.catalog.createTable(self.qualified(table), folder, "csv", schema, **options)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table, matching columns by name. Earlier rows stay."""

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from posixpath import basename, dirname
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.storage import glob
+
 
 class _Part(NamedTuple):
     version: int
@@ -65,13 +68,11 @@ class VersionedTable:
         writer.parquet(f"{self.path}/{version:010d}-{kind}-{uuid4().hex}")
 
     def _parts(self) -> list[_Part]:
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/*-*-*/_SUCCESS")
-        file_system = markers.getFileSystem(self.spark._jsc.hadoopConfiguration())
         parts = []
-        for marker in file_system.globStatus(markers) or []:
-            folder = marker.getPath().getParent()
-            version, kind, _ = folder.getName().split("-")
-            parts.append(_Part(int(version), kind == "full", folder.toString()))
+        for marker in glob(self.spark, f"{self.path}/*-*-*/_SUCCESS"):
+            folder = dirname(marker)
+            version, kind, _ = basename(folder).split("-")
+            parts.append(_Part(int(version), kind == "full", folder))
         return sorted(parts)
 
     @staticmethod

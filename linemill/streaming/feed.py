@@ -141,25 +141,36 @@ class ModerationJob(FeedJob):
         return self.totals.read().select("page_id", "n_comments", "n_flagged", mean)
 
 
-def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_word_count(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The word counts after the stored feed has been replayed through :class:`WordCountJob`."""
-    return WordCountJob(spark, new_folder(spark, "word-stream")).replay(data_dir)
+    folder = output_dir or new_folder(spark, "word-stream")
+    return WordCountJob(spark, folder).replay(data_dir)
 
 
-def stream_comment_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_comment_cleaning(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The cleaned comments after the stored feed has been replayed through :class:`CleaningJob`."""
     cleaner = TextCleaner(*read_lexicon(spark, data_dir))
-    return CleaningJob(spark, new_folder(spark, "cleaning-stream"), cleaner).replay(data_dir)
+    folder = output_dir or new_folder(spark, "cleaning-stream")
+    return CleaningJob(spark, folder, cleaner).replay(data_dir)
 
 
-def stream_page_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_page_hourly_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The counts after the stored feed has been replayed through :class:`HourlyCountJob`."""
-    return HourlyCountJob(spark, new_folder(spark, "hourly-stream")).replay(data_dir)
+    folder = output_dir or new_folder(spark, "hourly-stream")
+    return HourlyCountJob(spark, folder).replay(data_dir)
 
 
-def stream_comment_moderation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_comment_moderation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train and save the toxic model, then replay the feed through :class:`ModerationJob`."""
-    folder = new_folder(spark, "moderation-stream")
+    folder = output_dir or new_folder(spark, "moderation-stream")
     cleaner = TextCleaner(*read_lexicon(spark, data_dir))
     scorer = CommentScorer.train(comment_records(spark, data_dir), cleaner, ["toxic"])
     scorer.save(spark, f"{folder}/model")

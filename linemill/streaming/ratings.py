@@ -54,9 +54,12 @@ class RatingUpsertJob(StreamJob):
         return self.ratings.read()
 
 
-def rating_append_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_append_restart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rows, ratings and votes per file in the table that a twice restarted append leaves."""
-    stored = RatingAppendJob(spark, new_folder(spark, "rating-append")).replay(data_dir)
+    folder = output_dir or new_folder(spark, "rating-append")
+    stored = RatingAppendJob(spark, folder).replay(data_dir)
     return stored.groupBy("file_name").agg(
         F.count("*").alias("n_rows"),
         F.count("averagerating").alias("n_rated"),
@@ -64,6 +67,9 @@ def rating_append_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rating_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_latest_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each title's current rating after the files have been merged in the order they landed."""
-    return RatingUpsertJob(spark, new_folder(spark, "rating-upsert")).replay(data_dir)
+    folder = output_dir or new_folder(spark, "rating-upsert")
+    return RatingUpsertJob(spark, folder).replay(data_dir)

@@ -88,18 +88,27 @@ class FuelModelJob(StreamJob):
         return self.history.read()
 
 
-def stream_idf_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_idf_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The weights after the comment lines have been replayed through :class:`TermWeightJob`."""
     cleaner = TextCleaner(*read_lexicon(spark, data_dir))
-    return TermWeightJob(spark, new_folder(spark, "weight-stream"), cleaner).replay(data_dir)
+    folder = output_dir or new_folder(spark, "weight-stream")
+    return TermWeightJob(spark, folder, cleaner).replay(data_dir)
 
 
-def stream_dept_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dept_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The report after the staff lines have been replayed through :class:`DepartmentReportJob`."""
     depts = scan_table(spark, data_dir, "depts")
-    return DepartmentReportJob(spark, new_folder(spark, "staff-stream"), depts).replay(data_dir)
+    folder = output_dir or new_folder(spark, "staff-stream")
+    return DepartmentReportJob(spark, folder, depts).replay(data_dir)
 
 
-def stream_fuel_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fuel_regression(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The history after the fuel lines have been replayed through :class:`FuelModelJob`."""
-    return FuelModelJob(spark, new_folder(spark, "fuel-stream")).replay(data_dir)
+    folder = output_dir or new_folder(spark, "fuel-stream")
+    return FuelModelJob(spark, folder).replay(data_dir)

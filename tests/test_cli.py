@@ -1,11 +1,14 @@
 """Each command goes from a folder of files to the result that the stored tables give."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from linemill import cli
 from linemill.expected_sql import expected_sql
+from linemill.queries import all_queries
 from linemill.sources.tables import table_path
 from linemill.streaming.ratings import RatingUpsertJob
 from tests.compare import assert_same_rows, run_sql
@@ -120,8 +123,9 @@ def test_train_then_score(run, files, check, odd_data, tmp_path):
 
 
 def test_query(run, check, odd_data):
-    output = run("query", name="dept_salary_age", data_dir=odd_data)
-    check(output("dept_salary_age"), "dept_salary_age")
+    output = run("query", name="fuel_records_load", data_dir=odd_data)
+    check(output("fuel_records_load"), "fuel_records_load")
+    check(output("quarantine"), "rejected_line_report", "source = 'fuel_lines'")
     with pytest.raises(ValueError, match="dept_salary_age"):
         run("query", name="misspelt", data_dir=odd_data)
 
@@ -135,6 +139,14 @@ def test_catch_up(spark, run, check, odd_data, tmp_path):
         run("catch-up", job="cleaning", inbox=tmp_path / "inbox")
 
 
+def test_every_command_and_query_is_documented():
+    root = Path(__file__).parents[1]
+    readme = (root / "README.md").read_text(encoding="utf-8")
+    listing = (root / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in cli.COMMANDS if name not in readme] == []
+    assert set(re.findall(r"(?m)^\| `(\w+)`", listing)) == set(all_queries())
+
+
 def test_a_missing_option_is_reported(capsys):
     with pytest.raises(SystemExit):
         cli.main(["count-words", "--input-dir", "somewhere"])

@@ -49,7 +49,7 @@ def test_sentences_end_at_a_mark_before_white_space(spark, texts):
 @on_many_texts
 @example(["\n", "a\r\n", "a\n\r", "a\r\r\n", "a\u2028b\x0bc"])
 def test_lines_end_only_at_cr_and_lf(spark, texts):
-    expected = [[line.decode() for line in t.encode().splitlines()] or None for t in texts]
+    expected = [[line.decode() for line in t.encode().splitlines()] for t in texts]
     assert evaluate(spark, text.split_lines, texts) == expected
 
 

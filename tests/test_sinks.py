@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
@@ -94,6 +96,14 @@ def test_loading_twice_appends(spark, odd_data):
     assert rows(crew_table_load(spark, odd_data, database)) == [row for row in once for _ in "12"]
 
 
+def test_a_database_at_a_relative_path_outlives_its_catalog_entry(spark, odd_data, tmp_path):
+    folder = os.path.relpath(tmp_path / "o'brien films")
+    once = crew_table_load(spark, odd_data, Database.create(spark, "first_session", folder)).count()
+    assert os.listdir(folder) == ["crew"]
+    reopened = Database.create(spark, "second_session", folder)
+    assert crew_table_load(spark, odd_data, reopened).count() == 2 * once
+
+
 def test_loaded_tables_and_views_are_readable_by_name(spark, odd_data):
     for table, n_rows in set(rows(movie_database_load(spark, odd_data), "table_name", "n_rows")):
         assert spark.sql(f"SELECT * FROM {table}").count() == n_rows
@@ -106,7 +116,7 @@ def test_loaded_tables_and_views_are_readable_by_name(spark, odd_data):
 def test_a_typed_table_over_tab_separated_files(spark, tmp_path):
     lines = ["key\tn", "a\t1", "\\N\tzz", "short", '"quote\t2\textra']
     folder = write_files(tmp_path / "in", {"one.tsv": lines, "two.tsv": lines[:2]})
-    database = Database.create(spark, "delimited", str(tmp_path / "o'brien"))
+    database = Database.create(spark, "delimited", str(tmp_path / "database"))
     database.attach_delimited("pairs", StructType.fromDDL("key string, n int"), folder)
     database.use()
     try:
