@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill.functions.text import empty_to_null
+from linemill.functions.fields import split_fields, split_quoted_fields
 from linemill.operators.projection import with_columns_once
 from linemill.workspace import checkpoint
 
 RECORD = "record"
 HEADER = "header"
 
-_MAX_CSV_FIELDS = 20_480
-
 
 @dataclass(frozen=True)
 class Field:
@@ -34,7 +31,7 @@ class Field:
 
 @dataclass(frozen=True)
 class Layout:
-    """How a source writes its lines. Quotes mean nothing and empty fields count.
+    """How a source writes its lines. Empty fields count, and quotes only if ``quoted``.
 
     A line that contains ``header_marker`` anywhere is a header. A field that equals
     ``null_marker`` is missing.
@@ -44,6 +41,7 @@ class Layout:
     separator: str = ","
     header_marker: str | None = None
     null_marker: str | None = None
+    quoted: bool = False
 
     @property
     def names(self) -> list[str]:
@@ -52,6 +50,9 @@ class Layout:
     def is_header(self, line: Column) -> Column:
         return line.contains(self.header_marker) if self.header_marker else F.lit(False)
 
+    def split(self, line: Column) -> Column:
+        return (split_quoted_fields if self.quoted else split_fields)(line, self.separator)
+
     def value(self, field: Field, pieces: Column) -> Column:
         """The field's value among the pieces of a split line; null if missing or not valid."""
         text = F.get(pieces, field.position)
@@ -111,11 +112,6 @@ def _is_rejected() -> Column:
     return ~F.col("status").isin(RECORD, HEADER)
 
 
-def split_fields(line: Column | str, separator: str = ",") -> Column:
-    """The pieces of a line between separators, with empty ones kept, also at the end."""
-    return F.split(line, re.escape(separator), -1)
-
-
 def skip_first_lines(lines: DataFrame) -> DataFrame:
     """Drop the first line of each file, whatever it holds."""
     return lines.where(F.col("line_no") != 1)
@@ -129,7 +125,7 @@ def drop_header_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 def parse_fields(lines: DataFrame, layout: Layout) -> DataFrame:
     """Parse leniently: every line stays, and a missing or invalid field is null."""
     values = {field.name: layout.value(field, F.col("_pieces")) for field in layout.fields}
-    split = with_columns_once(lines, {"_pieces": split_fields("line", layout.separator)})
+    split = with_columns_once(lines, {"_pieces": layout.split(F.col("line"))})
     return split.withColumns(values).drop("_pieces", "line")
 
 
@@ -142,7 +138,7 @@ def check_lines(lines: DataFrame, layout: Layout) -> CheckedLines:
     line, pieces, bad_field = F.col("line"), F.col("_pieces"), F.col("bad_field")
     fields = sorted(layout.fields, key=lambda field: field.position)
     parsed = with_columns_once(
-        lines.withColumn("_pieces", split_fields(line, layout.separator)),
+        lines.withColumn("_pieces", layout.split(line)),
         {field.name: layout.value(field, pieces) for field in layout.fields},
     )
     first_missing = F.coalesce(*(F.when(F.isnull(field.name), field.position) for field in fields))
@@ -159,19 +155,3 @@ def check_lines(lines: DataFrame, layout: Layout) -> CheckedLines:
         .withColumn("bad_text", F.get(pieces, bad_field))
         .drop("_pieces")
     )
-
-
-def parse_quoted_csv(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Read lines as CSV into text columns: a field in double quotes may hold commas.
-
-    Empty and missing fields are null. Fields after the last column are ignored.
-    """
-    schema = ", ".join(f"`{name}` string" for name in columns)
-    # Spark's CSV parser fails the job on a line with too many fields, even if they are surplus.
-    field = r'(?:(?:"[^"]*+")++)?[^,]*+'
-    wanted_fields = F.regexp_extract("line", rf"\A(?:{field},?){{{len(columns)}}}", 0)
-    line = F.when(F.octet_length("line") < _MAX_CSV_FIELDS, F.col("line")).otherwise(wanted_fields)
-    options = {"escape": '"', "maxColumns": str(_MAX_CSV_FIELDS)}
-    parsed = with_columns_once(lines, {"_csv": F.from_csv(line, schema, options)})
-    values = {name: empty_to_null(F.col("_csv")[name]) for name in columns}
-    return parsed.withColumns(values).drop("_csv", "line")

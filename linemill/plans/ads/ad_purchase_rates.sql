@@ -1,5 +1,5 @@
 SELECT lower(gender) AS gender,
-       (floor(age / 10) * 10)::INTEGER AS age_band,
+       TRY_CAST(floor(age / 10) * 10 AS INTEGER) AS age_band,
        count(*) AS n_responses,
        sum(purchased)::BIGINT AS n_purchases,
        avg(purchased) AS purchase_rate,

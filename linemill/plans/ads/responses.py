@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.functions.fields import split_fields
 from linemill.functions.numbers import parse_integer
 from linemill.functions.text import empty_to_null
 from linemill.operators.ordering import first_rows
-from linemill.operators.records import Field, Layout, parse_fields, skip_first_lines, split_fields
+from linemill.operators.records import Field, Layout, parse_fields, skip_first_lines
 from linemill.sinks.outputs import write_table
 from linemill.sources.files import read_lines
 from linemill.sources.tables import read_table, scan_table

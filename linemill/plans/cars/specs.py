@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.numbers import parse_integer
+from linemill.functions.text import empty_to_null
 from linemill.operators.records import (
     CheckedLines,
     Field,
     Layout,
     check_lines,
     drop_header_lines,
-    parse_quoted_csv,
+    parse_fields,
     skip_first_lines,
 )
 from linemill.sinks.catalog import sql_over_view
@@ -38,6 +39,10 @@ COLUMNS = (
     "mpg_hwy",
     "price",
 )
+CSV_LAYOUT = Layout(
+    tuple(Field(name, position, empty_to_null) for position, name in enumerate(COLUMNS)),
+    quoted=True,
+)
 
 POWER_LAYOUT = Layout(
     (
@@ -52,7 +57,7 @@ POWER_LAYOUT = Layout(
 def parse_specs(lines: DataFrame) -> DataFrame:
     """The ``line_id`` and twelve text columns of every line but headers and blank lines."""
     data_lines = skip_first_lines(lines).where(F.trim("line") != "")
-    return parse_quoted_csv(data_lines, COLUMNS).select("line_id", *COLUMNS)
+    return parse_fields(data_lines, CSV_LAYOUT).select("line_id", *COLUMNS)
 
 
 def car_specs(spark: SparkSession, data_dir: str) -> DataFrame:

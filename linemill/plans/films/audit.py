@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linemill.operators.records import split_fields
+from linemill.functions.fields import split_fields
 from linemill.plans.films.tables import SOURCES, TITLES, FilmSource
 
 

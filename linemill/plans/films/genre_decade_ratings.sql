@@ -3,7 +3,7 @@ WITH titles AS (
     FROM {{movie_catalog_build}}
 )
 SELECT genre,
-       (floor(startyear / 10) * 10)::INTEGER AS decade,
+       TRY_CAST(floor(startyear / 10) * 10 AS INTEGER) AS decade,
        count(*) AS n_titles,
        count(averagerating) AS n_rated,
        coalesce(sum(numvotes), 0)::BIGINT AS total_votes,

@@ -66,7 +66,8 @@ class Database:
         and unreadable numbers are null; extra fields and blank lines are ignored. As in a Hive text
         table, a number with spaces around it is unreadable.
         """
-        options = {"sep": separator, "header": "true", "nullValue": r"\N", "quote": ""}
+        # Spark always has a quote character, so give it one that no line can hold.
+        options = {"sep": separator, "header": "true", "nullValue": r"\N", "quote": "\r"}
         folder = absolute_path(self.spark, path)
         self.spark.catalog.createTable(self.qualified(table), folder, "csv", schema, **options)
 

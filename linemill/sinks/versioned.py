@@ -15,8 +15,10 @@ from linemill.storage import glob
 
 
 class _Part(NamedTuple):
-    version: int
-    is_full: bool
+    """A complete folder that stands for the versions ``first`` to ``last``."""
+
+    first: int
+    last: int
     path: str
 
 
@@ -29,8 +31,9 @@ class VersionedTable:
     that runs again after a restart is not counted twice.
 
     ``merge`` combines rows that share a key, for instance by summing them. With it, a batch writes
-    only its own changes and readers merge them; every ``compact_every`` batches the merged table
-    is written out in full, which keeps reads short.
+    only its own changes and readers merge them. To keep reads short, every ``compact_every``
+    batches are merged into one folder, every ``compact_every`` of those again, and so on. A row is
+    thus rewritten only a few times, however long the table lives.
     """
 
     spark: SparkSession
@@ -38,48 +41,62 @@ class VersionedTable:
     merge: Callable[[DataFrame], DataFrame] | None = None
     compact_every: int = 16
 
+    def __post_init__(self) -> None:
+        if self.compact_every < 2:
+            raise ValueError("Compaction needs at least two batches.")
+
     def add(self, rows: DataFrame, version: int) -> None:
         """Append the rows of one version, or merge them into the table if it has a merge rule."""
-        self._write(rows, version, "delta")
-        if self.merge and (version + 1) % self.compact_every == 0:
-            self._write(self.read(), version, "full")
+        self._write(rows, version, version)
+        span = 1
+        while (version + 1) % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        if self.merge and span > 1:
+            recent = [part for part in _live(self._parts()) if part.last > version - span]
+            self._write(self._read(recent), recent[-1].first, recent[0].last)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table, by default as the version after the latest."""
         if version is None:
-            version = max((part.version for part in self._parts()), default=-1) + 1
-        self._write(rows, version, "full")
+            version = max((part.last for part in self._parts()), default=-1) + 1
+        self._write(rows, 0, version)
 
     def read(self) -> DataFrame:
         """The table as of its last complete write."""
-        parts = self._live(self._parts())
+        parts = _live(self._parts())
         if not parts:
             raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
-        rows = self.spark.read.parquet(*(part.path for part in parts))
-        return self.merge(rows) if self.merge and not parts[-1].is_full else rows
+        return self._read(parts)
 
     def superseded_folders(self) -> list[str]:
         """Complete folders that new readers no longer use, for a retention job to remove."""
         parts = self._parts()
-        return sorted(part.path for part in set(parts) - set(self._live(parts)))
+        return sorted(part.path for part in set(parts) - set(_live(parts)))
+
+    def _read(self, parts: list[_Part]) -> DataFrame:
+        rows = self.spark.read.parquet(*(part.path for part in parts))
+        return self.merge(rows) if self.merge else rows
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{version:010d}-{kind}-{uuid4().hex}")
+        writer.parquet(f"{self.path}/{first:010d}-{last:010d}-{uuid4().hex}")
 
     def _parts(self) -> list[_Part]:
         parts = []
         for marker in glob(self.spark, f"{self.path}/*-*-*/_SUCCESS"):
             folder = dirname(marker)
-            version, kind, _ = basename(folder).split("-")
-            parts.append(_Part(int(version), kind == "full", folder))
-        return sorted(parts)
-
-    @staticmethod
-    def _live(parts: list[_Part]) -> list[_Part]:
-        """The last full copy and one folder for each later version."""
-        start = max((part.version for part in parts if part.is_full), default=0)
-        return list({part.version: part for part in parts if part.version >= start}.values())
+            first, last, _ = basename(folder).split("-")
+            parts.append(_Part(int(first), int(last), folder))
+        return parts
+
+
+def _live(parts: list[_Part]) -> list[_Part]:
+    """The fewest folders that cover every version once, newest first."""
+    live: list[_Part] = []
+    for part in sorted(parts, key=lambda part: (-part.last, part.first, part.path)):
+        if not live or part.last < live[-1].first:
+            live.append(part)
+    return live
 
 
 def sum_by(*keys: str) -> Callable[[DataFrame], DataFrame]:

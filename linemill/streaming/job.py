@@ -72,6 +72,8 @@ class StreamJob(ABC):
 
         ``options`` go to the file source; ``maxBytesPerTrigger`` bounds the size of a batch.
         """
+        # By default Spark ignores a file that is dated over a week before the newest one.
+        options = {"maxFileAge": "36500d", **options}
         reader = self.spark.readStream.schema(SCHEMAS[self.source]).options(**options)
         self.start(reader.parquet(inbox), availableNow=True).awaitTermination()
 

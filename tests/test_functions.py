@@ -1,3 +1,5 @@
+import csv
+import io
 import re
 import string
 import sys
@@ -8,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from linemill.functions import numbers, text, vectors
+from linemill.functions import fields, numbers, text, vectors
 from linemill.sources.inline import literal_table
 from tests.compare import values
 
@@ -53,6 +55,14 @@ def test_lines_end_only_at_cr_and_lf(spark, texts):
     assert evaluate(spark, text.split_lines, texts) == expected
 
 
+@briefly
+@given(st.lists(st.lists(st.text('ab ,"\\\uffff', max_size=5), min_size=1), min_size=20))
+def test_quoted_fields_read_back_what_a_csv_writer_wrote(spark, records):
+    written = io.StringIO()
+    csv.writer(written).writerows(records)
+    assert evaluate(spark, fields.split_quoted_fields, written.getvalue().splitlines()) == records
+
+
 def test_a_null_text_has_no_words_and_no_items(spark):
     assert evaluate(spark, text.count_words, [None]) == [0]
     assert evaluate(spark, text.first_word, [None, " ", "\u00a0a b"]) == [None, None, "a"]

@@ -4,8 +4,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from linemill.functions.numbers import parse_integer
+from linemill.functions.text import empty_to_null
 from linemill.operators.json_lines import check_json_lines, explode_json_keys
-from linemill.operators.records import Field, Layout, check_lines, parse_fields, parse_quoted_csv
+from linemill.operators.records import Field, Layout, check_lines, parse_fields
 from tests.compare import rows, values
 from tests.tables import line_frame
 
@@ -65,11 +66,15 @@ def test_lenient_parsing_keeps_every_line(spark):
 
 def test_quoted_csv(spark):
     lines = ['"a,b", c ,""', '"say ""hi"""', '#x,"1,2",z' + ",surplus" * 30_000]
-    parsed = parse_quoted_csv(line_frame(spark, lines), ["a", "b", "c"])
+    lines += ['"\uffff",stray","', "next"]
+    fields = tuple(Field(name, at, empty_to_null) for at, name in enumerate("abc"))
+    parsed = parse_fields(line_frame(spark, lines), Layout(fields, quoted=True))
     assert rows(parsed, "line_no", "a", "b", "c") == [
         (1, "a,b", " c ", None),
         (2, 'say "hi"', None, None),
         (3, "#x", "1,2", "z"),
+        (4, "\uffff", 'stray"', '"'),
+        (5, "next", None, None),
     ]
 
 

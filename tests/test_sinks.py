@@ -46,6 +46,15 @@ def test_a_version_counts_once_however_often_it_is_written(spark, tmp_path, comp
     assert in_use == {folder.name for folder in tmp_path.iterdir()} - superseded
 
 
+def test_compaction_leaves_older_folders_alone(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), sum_by("key"), compact_every=2)
+    for version in range(7):
+        table.add(counts(spark, a=2**version), version)
+    spans = {path.rsplit("/", 2)[1].rpartition("-")[0] for path in table.read().inputFiles()}
+    assert sorted(tuple(map(int, span.split("-"))) for span in spans) == [(0, 3), (4, 5), (6, 6)]
+    assert rows(table.read()) == [("a", 127)]
+
+
 def test_a_write_that_fails_leaves_the_last_table_readable(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "table"))
     with pytest.raises(FileNotFoundError):
@@ -114,7 +123,7 @@ def test_loaded_tables_and_views_are_readable_by_name(spark, odd_data):
 
 
 def test_a_typed_table_over_tab_separated_files(spark, tmp_path):
-    lines = ["key\tn", "a\t1", "\\N\tzz", "short", '"quote\t2\textra']
+    lines = ["key\tn", "a\t1", "\\N\tzz", "short", '"quote\t2\textra', "\0\t3"]
     folder = write_files(tmp_path / "in", {"one.tsv": lines, "two.tsv": lines[:2]})
     database = Database.create(spark, "delimited", str(tmp_path / "database"))
     database.attach_delimited("pairs", StructType.fromDDL("key string, n int"), folder)
@@ -123,4 +132,4 @@ def test_a_typed_table_over_tab_separated_files(spark, tmp_path):
         stored = rows(spark.sql("SELECT * FROM pairs"))
     finally:
         spark.catalog.setCurrentDatabase("default")
-    assert stored == [(None, None), ('"quote', 2), ("a", 1), ("a", 1), ("short", None)]
+    assert stored == [(None, None), ("\0", 3), ('"quote', 2), ("a", 1), ("a", 1), ("short", None)]

@@ -1,5 +1,7 @@
 """Restarts, crashes and the order of arrival do not change what the streaming jobs store."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -48,6 +50,7 @@ def test_a_job_survives_disorder_and_crashes(spark, odd_data, tmp_path, name):
     assert halfway
 
     write_rows(f"{inbox}/even.parquet", job.source, source_rows[::2])
+    os.utime(f"{inbox}/even.parquet", (0, day(1).timestamp()))
     crash(job, inbox, after_writing=False)
     assert rows(job.result()) == halfway
     crash(job, inbox, after_writing=True)
