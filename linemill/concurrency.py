@@ -9,12 +9,14 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+AT_ONCE = 6
+
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 
 def run_together(
-    spark: SparkSession, actions: Mapping[Key, Callable[[], Result]], at_once: int = 6
+    spark: SparkSession, actions: Mapping[Key, Callable[[], Result]], at_once: int = AT_ONCE
 ) -> dict[Key, Result]:
     """Run the actions concurrently and return their results under the same keys.
 

@@ -8,6 +8,7 @@ row, so any number of groups can be fitted at once.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -34,6 +35,12 @@ def _noise(i: int) -> str:
     return f"{_CONSTANT} * n_records * mean_{i} * mean_{i}"
 
 
+def _other_columns(summaries: DataFrame) -> list[str]:
+    """The quoted names of the columns that are not sufficient statistics."""
+    statistic = re.compile(r"n_records|mean_\d+|product_\d+_\d+")
+    return [f"`{name}`" for name in summaries.columns if not statistic.fullmatch(name)]
+
+
 @dataclass(frozen=True)
 class LeastSquares:
     """A linear model of ``target`` on ``features``, with an intercept and no penalty.
@@ -84,7 +91,7 @@ class LeastSquares:
         n = f"sum(n_records) {so_far}"
         moment = [f"sum(n_records * shift_{i}) {so_far}" for i in variables]
         return shifted.selectExpr(
-            f"`{period}`",
+            *_other_columns(summaries),
             f"{n} AS n_records",
             *(f"first(mean_{i}) {so_far} + {moment[i]} / {n} AS mean_{i}" for i in variables),
             *(
@@ -101,7 +108,6 @@ class LeastSquares:
         records; ``r2`` is also null for a constant target.
         """
         y, features = self._y, range(self._y)
-        kept = [f"`{c}`" for c in summaries.columns if not c.startswith(("mean_", "product_"))]
         enough = f"n_records >= {max(min_records, y + 1)}"
         table = summaries.selectExpr(
             "*",
@@ -117,7 +123,8 @@ class LeastSquares:
         explained = " + ".join(f"{_product(i, y)} * mean_{i}" for i in features)
         sse = f"abs({_product(y, y)})"
         return table.selectExpr(
-            *kept,
+            *_other_columns(summaries),
+            "n_records",
             f"mean_{y} - ({explained}) AS intercept",
             *(f"{_product(i, y)} AS `{name}`" for i, name in enumerate(self.parameters[1:])),
             f"1 - {sse} / sst AS r2",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import astuple, dataclass
 from functools import partial
 
@@ -11,10 +11,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.concurrency import run_together
+from linemill.concurrency import AT_ONCE, Key, run_together
 from linemill.models.features import FeatureSet
 from linemill.sources.inline import literal_table
 
+MAX_ITERATIONS = 100
+
 # Every iteration is a Spark job, so partitions with fewer rows than this cost more than they save.
 _ROWS_PER_TASK = 100_000
 
@@ -69,7 +71,7 @@ def fit_logistic(
     features: FeatureSet,
     penalty: float = 0.0,
     tolerance: float = 1e-6,
-    max_iterations: int = 100,
+    max_iterations: int = MAX_ITERATIONS,
     repeats: str | None = None,
 ) -> LogisticModel:
     """Minimise the mean log loss of a 0/1 ``target``, with a free intercept.
@@ -97,11 +99,28 @@ def fit_logistic(
 
 
 def fit_logistic_models(
-    examples: DataFrame, features: Mapping[str, FeatureSet]
+    examples: DataFrame, features: Mapping[str, FeatureSet], max_iterations: int = MAX_ITERATIONS
 ) -> dict[str, LogisticModel]:
-    """Fit an independent, unpenalised model for each label column, several at a time."""
-    fits = {label: partial(fit_logistic, examples, label, features[label]) for label in features}
-    return run_together(examples.sparkSession, fits)
+    """Fit an independent, unpenalised model for each label column."""
+    fits = {
+        label: partial(fit_logistic, examples, label, inputs, max_iterations=max_iterations)
+        for label, inputs in features.items()
+    }
+    return run_fits(examples, fits)
+
+
+def run_fits(
+    examples: DataFrame, fits: Mapping[Key, Callable[[], LogisticModel]]
+) -> dict[Key, LogisticModel]:
+    """Run several fits on the same examples, as many at a time as it takes to fill the cores.
+
+    MLlib caches a copy of the examples for each running fit. Large fits therefore run one after
+    the other, so that they do not push each other's copies out of memory.
+    """
+    spark = examples.sparkSession
+    rows_to_fill_cores = 2 * spark.sparkContext.defaultParallelism * _ROWS_PER_TASK
+    at_once = math.ceil(rows_to_fill_cores / max(examples.count(), 1))
+    return run_together(spark, fits, min(at_once, AT_ONCE))
 
 
 def models_to_table(spark: SparkSession, models: Mapping[str, LogisticModel]) -> DataFrame:

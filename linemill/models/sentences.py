@@ -19,19 +19,21 @@ from linemill.workspace import checkpoint
 ABBREVIATION = "an abbreviation"
 OPENER = "a sentence opener"
 
-_CLOSERS = "[\"')\\]”’]{0,3}"
+# Quotes and brackets may follow the mark that closes a sentence.
+_CLOSERS = r"""["')\]”’]{0,3}"""
 _AFTER_MARK = f"(?={SPACE})(?<=[.!?…]{_CLOSERS})"
-_ENDS_IN_MARK = f"[.!?]{_CLOSERS}\\z"
-_ENDS_IN_STOP = f"(?<!\\.)\\.{_CLOSERS}[,;:]?\\z"
-_ELLIPSIS_OR_INITIAL = f"(?:\\.\\.|…|(?<![\\p{{L}}\\p{{N}}'’])\\p{{Lu}}\\.){_CLOSERS}\\z"
+_ENDS_IN_MARK = rf"[.!?]{_CLOSERS}\z"
+_ENDS_IN_STOP = rf"(?<!\.)\.{_CLOSERS}[,;:]?\z"
+# A word of five letters or more is rarely an abbreviation, so its full stop can be trusted.
+_ENDS_FOR_CERTAIN = r"(?:[!?]|\p{L}{5}\.)" + rf"{_CLOSERS}\z"
+_INITIAL = r"(?<![\p{L}\p{N}'’])\p{Lu}\."
+_ELLIPSIS_OR_INITIAL = rf"(?:\.\.|…|{_INITIAL}){_CLOSERS}\z"
 _STEM = r"[\p{L}\p{N}](?:.*[\p{L}\p{N}\p{M}])?"
-_LAST_WORD = f"(?<!{NON_SPACE}){NON_SPACE}++\\z"
+_LAST_WORD = rf"(?<!{NON_SPACE}){NON_SPACE}++\z"
 
 # An abbreviation is assumed to carry its full stop this often.
 _STOP_RATE = 0.99
 _MIN_ABBREVIATION_SCORE = 0.3
-# Words with up to this many letters are too likely to be abbreviations to vouch for a boundary.
-_SHORT_WORD = 4
 _MIN_OPENINGS = 5
 # Rarer words are not learned as openers, so the model does not grow with the corpus.
 _MIN_OPENER_SHARE = 1e-5
@@ -57,7 +59,11 @@ class SentenceModel:
         return cls(abbreviations.unionByName(_openers(common)))
 
     def split(self, df: DataFrame, key: str, text: str = "text") -> DataFrame:
-        """Replace ``text`` by the array of its trimmed ``sentences``; no word is lost or cut."""
+        """Replace ``text`` by the array of its trimmed ``sentences``; no word is lost or cut.
+
+        The text is cut into pieces at every closing mark. The model looks up the last word of each
+        piece and the first of the next, and pieces are joined again where no sentence ends.
+        """
         pieces, tails, ends = F.col("_pieces"), F.col("_tails"), F.col("_ends")
         table = with_columns_once(
             df, {"_pieces": F.array_remove(F.split(trim_space(text), _AFTER_MARK), "")}
@@ -109,13 +115,14 @@ def _word_statistics(df: DataFrame, text: str) -> DataFrame:
     """Per spelling: occurrences, those with a full stop, and where in a sentence they stand."""
     token, before = F.col("token"), F.col("before")
     after_mark = before.rlike(_ENDS_IN_MARK)
-    is_certain = before.rlike(f"(?:[!?]|\\p{{L}}{{{_SHORT_WORD + 1}}}\\.){_CLOSERS}\\z")
+    is_certain = before.rlike(_ENDS_FOR_CERTAIN)
     place = (
         F.when(before.isNull(), "opening").when(~after_mark, "inside").when(is_certain, "opening")
     )
     tokens = (
         df.select(tokenize(text).alias("tokens"))
-        .select("tokens", F.posexplode("tokens").alias("index", "token"))
+        .select("tokens", F.posexplode_outer("tokens").alias("index", "token"))
+        .where(token.isNotNull())
         .select(token, F.get("tokens", F.col("index") - 1).alias("before"))
         .groupBy(token, place.alias("place"))
         .count()

@@ -9,9 +9,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill.concurrency import run_together
 from linemill.models.features import FeatureSet
-from linemill.models.logistic import fit_logistic
+from linemill.models.logistic import fit_logistic, run_fits
 from linemill.models.metrics import rate_probabilities
 
 
@@ -27,7 +26,7 @@ def cross_validate(
         (penalty, k): partial(fit_logistic, examples.where(fold != k), target, features, penalty)
         for penalty, k in product(penalties, range(n_folds))
     }
-    models = run_together(examples.sparkSession, fits)
+    models = run_fits(examples, fits)
 
     def held_out(penalty: float) -> Column:
         chances = (F.when(fold == k, models[penalty, k].probability()) for k in range(n_folds))

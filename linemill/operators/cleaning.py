@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,18 +20,15 @@ class TextCleaner:
     of its words. ``key`` names a column that identifies a row.
     """
 
-    def __init__(self, stop_words: DataFrame, noun_forms: DataFrame) -> None:
+    def __init__(self, stop_words: DataFrame, noun_forms: DataFrame | None = None) -> None:
         blanked = stop_words.select("word", F.lit("").alias("replacement")).distinct()
-        changed = (
-            lemma_table(noun_forms)
-            .where(F.col("form") != F.col("lemma"))
-            .select(F.col("form").alias("word"), F.col("lemma").alias("replacement"))
-        )
-        maps = run_together(
-            stop_words.sparkSession,
-            {"stop_words": lambda: WordMap(blanked), "lemmas": lambda: WordMap(changed)},
-        )
-        self._stop_words, self._lemmas = maps["stop_words"], maps["lemmas"]
+        tables = {"stop_words": blanked}
+        if noun_forms is not None:
+            changed = lemma_table(noun_forms).where(F.col("form") != F.col("lemma"))
+            tables["lemmas"] = changed.select("form", "lemma").toDF("word", "replacement")
+        loads = {name: partial(WordMap, table) for name, table in tables.items()}
+        maps = run_together(stop_words.sparkSession, loads)
+        self._stop_words, self._lemmas = maps["stop_words"], maps.get("lemmas")
 
     def remove_stop_words(self, df: DataFrame, key: str) -> DataFrame:
         """Drop the words that equal a stop word exactly."""
@@ -37,8 +36,8 @@ class TextCleaner:
         return blanked.withColumn("words", F.array_remove("words", ""))
 
     def lemmatize(self, df: DataFrame, key: str) -> DataFrame:
-        """Replace each word by its noun lemma; a word without one stays."""
-        return self._lemmas.replace(df, "words", key)
+        """Replace each word by its noun lemma; a word that the dictionary lacks stays."""
+        return self._lemmas.replace(df, "words", key) if self._lemmas else df
 
     def word_forms(self, df: DataFrame, key: str, text: str = "text") -> DataFrame:
         """Replace ``text`` by its lower-case ``words`` without stop words and punctuation.

@@ -11,7 +11,8 @@ from pyspark.sql.types import NumericType
 from linemill.workspace import checkpoint
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-ROWS_PER_SALT = 1_000_000
+ROWS_PER_SALT = 20_000
+MAX_SALTS = 50_000
 MAX_SALTED_KEYS = 10_000
 
 
@@ -43,15 +44,15 @@ def join_lookup(
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that spreads each frequent key of ``rows`` over several tasks.
 
-    A key gets one salt per ``ROWS_PER_SALT`` rows and its lookup rows are copied once per salt.
-    Only the ``MAX_SALTED_KEYS`` most frequent keys are salted, which bounds what is broadcast;
-    all others join as usual. The salt is a hash of the whole row, so a retried task sends each row
-    to the same place again, and rows should carry an id that tells copies apart.
+    A key gets one salt per ``ROWS_PER_SALT`` rows, up to ``MAX_SALTS``, and its lookup rows are
+    copied once per salt. Only the ``MAX_SALTED_KEYS`` most frequent keys are salted, which bounds
+    what is broadcast; all others join as usual. The salt is a hash of the whole row, so a retried
+    task sends each row to the same place again. Rows should carry an id that tells copies apart.
     """
     keys = list(on)
     frequent = (
         rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+        .agg(F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(MAX_SALTED_KEYS)

@@ -1,4 +1,4 @@
-"""Adding columns that are costly to compute."""
+"""Keeping Spark from computing a costly column more than once."""
 
 from __future__ import annotations
 
@@ -17,3 +17,11 @@ def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return df.select("*", F.inline(F.array(values)))
+
+
+def explode_once(df: DataFrame, array: str, name: str) -> DataFrame:
+    """Replace a costly array column by one row per non-null element.
+
+    For a plain ``explode`` Spark first filters out empty arrays, and computes them twice to do so.
+    """
+    return df.withColumn(name, F.explode_outer(array)).drop(array).dropna(subset=name)

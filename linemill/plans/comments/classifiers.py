@@ -35,6 +35,9 @@ from linemill.sources.lexicon import read_lexicon
 from linemill.sources.tables import read_table
 from linemill.workspace import new_folder
 
+# Predictions settle early, but coefficients that people will read need the minimum itself.
+_ITERATIONS_TO_CONVERGE = 1000
+
 _TREE_REPORT = (
     "label string, num_nodes int, depth int, root_feature int, root_threshold double, "
     "left_feature int, left_threshold double, right_feature int, right_threshold double, "
@@ -77,7 +80,8 @@ def comment_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFra
     """
     features = comment_features(spark, data_dir, COMPACT_BUCKETS)
     records = features.records
-    models = fit_logistic_models(records, features.per_label(with_labels=True))
+    inputs = features.per_label(with_labels=True)
+    models = fit_logistic_models(records, inputs, _ITERATIONS_TO_CONVERGE)
     scored = records.select(by_label(actual=F.col, margin=lambda label: models[label].margin()))
     losses = dict(scored.groupBy("label").agg(log_loss("actual", "margin")).collect())
 

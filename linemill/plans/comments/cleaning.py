@@ -9,6 +9,7 @@ from linemill.functions.text import join_tokens, sentence_words, split_sentences
 from linemill.models.sentences import SentenceModel
 from linemill.operators.cleaning import TextCleaner, clean_text_columns
 from linemill.operators.lemmas import lemma_table
+from linemill.operators.projection import explode_once
 from linemill.operators.words import explode_sentences
 from linemill.plans.comments.records import check_comments, comment_records
 from linemill.sinks.outputs import write_outputs, write_table
@@ -77,8 +78,8 @@ def comment_lemma_table(spark: SparkSession, data_dir: str) -> DataFrame:
     The share of origin ``unknown`` shows how much of the text the dictionary does not cover.
     """
     lexicon = read_lexicon(spark, data_dir)
-    forms = TextCleaner(*lexicon).word_forms(comment_records(spark, data_dir), "line_id")
-    counts = forms.select(F.explode("words").alias("form")).groupBy("form").count()
+    forms = TextCleaner(lexicon.stop_words).word_forms(comment_records(spark, data_dir), "line_id")
+    counts = explode_once(forms, "words", "form").groupBy("form").count()
     return counts.join(lemma_table(lexicon.noun_forms), "form", "left").select(
         "form",
         F.coalesce("lemma", "form").alias("lemma"),

@@ -9,6 +9,7 @@ from linemill.functions.statistics import flag_correlation
 from linemill.models.tfidf import inverse_frequency, with_bucket
 from linemill.operators.joins import join_lookup
 from linemill.operators.ordering import top_per_group
+from linemill.operators.projection import explode_once
 from linemill.operators.subtotals import regroup_by_level
 from linemill.operators.words import frequent_words, term_counts
 from linemill.plans.comments.cleaning import cleaned_comments
@@ -67,7 +68,7 @@ def label_top_terms(spark: SparkSession, data_dir: str, n: int = 25) -> DataFram
 
 def bucket_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each hashed feature stands for: how many lemmas share it, and its most frequent one."""
-    terms = cleaned_comments(spark, data_dir).select(F.explode("lemmas").alias("term"))
+    terms = explode_once(cleaned_comments(spark, data_dir), "lemmas", "term")
     counts = with_bucket(terms.groupBy("term").count(), "term", N_BUCKETS)
     every_bucket = spark.range(N_BUCKETS, numPartitions=1).select(F.col("id").cast("int"))
     top = F.min(F.when(F.isnotnull("term"), F.struct(-F.col("count"), "term")))

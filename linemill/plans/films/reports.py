@@ -9,6 +9,7 @@ from linemill.functions.numbers import floor_to_multiple
 from linemill.functions.text import list_items
 from linemill.operators.components import connected_components
 from linemill.operators.ordering import top_per_group
+from linemill.operators.projection import explode_once
 from linemill.plans.films.catalogue import RATING_COLUMNS, current_crew, rated_titles
 
 
@@ -71,5 +72,5 @@ def crew_collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     crews = current_crew(spark, data_dir, "directors", "writers").select(
         list_items(F.concat_ws(",", "directors", "writers")).alias("people")
     )
-    links = crews.withColumn("a", F.get("people", 0)).select("a", F.explode("people").alias("b"))
+    links = explode_once(crews.withColumn("a", F.get("people", 0)), "people", "b")
     return connected_components(links).toDF("person", "group_id", "group_size")

@@ -14,7 +14,7 @@ from linemill.plans.fuel.records import check_fuel, correlate_with_mpg, describe
 from linemill.sinks.outputs import write_outputs
 from linemill.sources.files import read_lines
 from linemill.sources.tables import read_table
-from linemill.workspace import checkpoint, new_folder
+from linemill.workspace import new_folder
 
 MPG_MODEL = LeastSquares("mpg", ("acceleration", "displacement", "weight"))
 TEST_SHARE = 0.1
@@ -106,13 +106,14 @@ def fuel_model_year_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The tests are read once: every fit and every error comes from the statistics per year.
     """
-    years = checkpoint(MPG_MODEL.summarize(fuel_records(spark, data_dir), "modelyear"))
+    years = MPG_MODEL.summarize(fuel_records(spark, data_dir), "modelyear")
+    so_far = MPG_MODEL.accumulate(years.withColumn("this_year", F.struct("*")), "modelyear")
     by_year = Window.orderBy("modelyear")
-    earlier_models = MPG_MODEL.solve(MPG_MODEL.accumulate(years, "modelyear")).select(
-        "modelyear",
+    with_earlier_model = MPG_MODEL.solve(so_far).select(
+        "this_year.*",
         F.lag("n_records", default=0).over(by_year).alias("n_train"),
         *(F.lag(name).over(by_year).alias(name) for name in MPG_MODEL.parameters),
     )
-    return MPG_MODEL.evaluate(years.join(earlier_models, "modelyear")).select(
+    return MPG_MODEL.evaluate(with_earlier_model).select(
         "modelyear", "n_train", F.col("n_records").alias("n_test"), "rmse", "mean_prediction", "r2"
     )

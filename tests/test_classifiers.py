@@ -1,3 +1,6 @@
+import threading
+import time
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -50,6 +53,16 @@ def test_one_class_is_predicted_with_certainty(spark, examples, condition, proba
     assert logistic.models_from_table(logistic.models_to_table(spark, {"y": model})) == {"y": model}
 
 
+@pytest.mark.parametrize(("n_rows", "together"), [(0, True), (1000, True), (10**7, False)])
+def test_only_small_fits_run_side_by_side(spark, n_rows, together):
+    def fit():
+        time.sleep(0.3)
+        return threading.get_ident()
+
+    threads = logistic.run_fits(spark.range(n_rows), dict.fromkeys(range(6), fit))
+    assert (len(set(threads.values())) > 1) == together
+
+
 def test_cross_validation_scores_each_fold_with_the_model_of_the_others(examples):
     folded = examples.withColumn("fold", F.col("id") % 2)
     results = cross_validate(folded, "y", FEATURES, [0.0, 10.0], 2).collect()

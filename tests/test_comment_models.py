@@ -54,16 +54,23 @@ def test_a_quarter_of_all_and_of_the_toxic_comments_is_held_out(matrix, is_train
         assert abs(np.sum(~chosen) - len(chosen) / 4) <= 2.2 * math.sqrt(len(chosen))
 
 
-def test_the_compact_models_reach_the_lowest_loss(spark, sample_data):
-    matrix = brute_force.CommentMatrix(sample_data, "comment_term_counts", 20)
-    report = classifiers.comment_logistic_coefficients(spark, sample_data).toPandas()
+@pytest.mark.parametrize("data", ["sample_data", "small_data"])
+def test_the_compact_models_reach_the_lowest_loss(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    matrix = brute_force.CommentMatrix(data_dir, "comment_term_counts", 20)
+    report = classifiers.comment_logistic_coefficients(spark, data_dir).toPandas()
     assert len(report) == 156
     for label, model in report.sort_values("position").groupby("label"):
         x, y = matrix.with_other_labels(label), matrix.target(label)
         loss = brute_force.log_loss(x, y, model.coefficient.to_numpy())
         assert set(model.n_positive) == {y.sum()}
         assert model.log_loss.to_numpy() == approx(loss)
-        assert loss == approx(brute_force.log_loss(x, y, brute_force.logistic(x, y)), rel=1e-3)
+        best = brute_force.logistic(x, y)
+        if np.array_equal(brute_force.chance(x, best) > 0.5, y):
+            # The classes are separable, so the loss only approaches zero.
+            assert np.isfinite(model.coefficient).all() and loss < 1e-6
+        else:
+            assert loss == approx(brute_force.log_loss(x, y, best), rel=1e-3)
 
 
 def test_logistic_predictions_are_calibrated_and_match_the_overfit_check(

@@ -55,6 +55,14 @@ def test_a_line_is_parsed_once(spark, small_data, name, parser):
     assert plan_of(QUERIES[name](spark, small_data)).count(f"{parser}(") == 1
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["comment_text_cleaning", "comment_lemma_table", "bucket_term_report", "comment_term_counts"],
+)
+def test_a_text_is_cleaned_once(spark, odd_data, name):
+    assert plan_of(QUERIES[name](spark, odd_data)).count("lower(") == 1
+
+
 @pytest.mark.parametrize("name", ["top_titles_per_genre", "label_top_terms", "page_keywords"])
 def test_top_rows_are_limited_before_the_shuffle(spark, small_data, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(QUERIES[name](spark, small_data)))
