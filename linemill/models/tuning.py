@@ -32,6 +32,6 @@ def cross_validate(
         chances = (F.when(fold == k, models[penalty, k].probability()) for k in range(n_folds))
         return F.struct(F.lit(penalty).alias("penalty"), F.coalesce(*chances).alias("probability"))
 
-    scores = F.inline(F.array(*map(held_out, penalties)))
-    scored = examples.select(fold, F.col(target).alias("actual"), scores)
+    scores = examples.withColumn("scores", F.array(*map(held_out, penalties)))
+    scored = scores.select(fold, F.col(target).alias("actual"), F.inline_outer("scores"))
     return rate_probabilities(scored, ["penalty", "fold"])

@@ -23,8 +23,8 @@ from linemill.plans.comments.features import (
     COMPACT_BUCKETS,
     N_BUCKETS,
     CommentFeatures,
-    by_label,
     comment_features,
+    row_per_label,
 )
 from linemill.plans.comments.labels import correlate_with_toxic
 from linemill.plans.comments.records import LABELS, check_comments
@@ -50,9 +50,7 @@ _COEFFICIENT_REPORT = (
 
 def score_per_label(records: DataFrame, models: Mapping[str, LogisticModel]) -> DataFrame:
     """One row per record and label with the ``actual`` value and the model's ``probability``."""
-    scores = by_label(actual=F.col, probability=lambda label: models[label].probability())
-    scored = records.select("line_id", "split", scores)
-    return scored.select("line_id", "label", "split", "actual", "probability")
+    return row_per_label(records, actual=F.col, probability=lambda name: models[name].probability())
 
 
 def _describe_trees(spark: SparkSession, trees: Mapping[str, Tree]) -> DataFrame:
@@ -82,7 +80,7 @@ def comment_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFra
     records = features.records
     inputs = features.per_label(with_labels=True)
     models = fit_logistic_models(records, inputs, _ITERATIONS_TO_CONVERGE)
-    scored = records.select(by_label(actual=F.col, margin=lambda label: models[label].margin()))
+    scored = row_per_label(records, actual=F.col, margin=lambda label: models[label].margin())
     losses = dict(scored.groupBy("label").agg(log_loss("actual", "margin")).collect())
 
     rows = []
@@ -106,14 +104,13 @@ def comment_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     features = comment_features(spark, data_dir)
     records, inputs = features.records, features.per_label(with_labels=True)
     trees = fit_trees(records.where(is_train()), inputs)
-    leaves = {f"leaf_{label}": tree.route(inputs[label]) for label, tree in trees.items()}
-    outcomes = by_label(
+    leaves = {label: tree.route(inputs[label]) for label, tree in trees.items()}
+    return row_per_label(
+        records,
         actual=F.col,
-        leaf=lambda label: F.col(f"leaf_{label}"),
-        prediction=lambda label: trees[label].predict(F.col(f"leaf_{label}")),
+        leaf=leaves.get,
+        prediction=lambda label: trees[label].predict(leaves[label]),
     )
-    scored = records.withColumns(leaves).select("line_id", "split", outcomes)
-    return scored.select("line_id", "label", "split", "actual", "leaf", "prediction")
 
 
 def comment_tree_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,12 +150,13 @@ def classify_comments(
         },
     )
     models, trees = done["logistic"], done["tree"]
-    outcomes = by_label(
+    outcomes = row_per_label(
+        records,
         actual=F.col,
         logistic=lambda label: predict(models[label].probability()),
         tree=lambda label: trees[label].predict(trees[label].route(inputs[label])),
     )
-    predictions = records.select("line_id", "split", outcomes).unpivot(
+    predictions = outcomes.unpivot(
         ["line_id", "label", "split", "actual"], ["logistic", "tree"], "model", "prediction"
     )
     outputs = write_outputs(

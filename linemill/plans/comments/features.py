@@ -63,7 +63,7 @@ class CommentFeatures:
             f"other_{index}": lambda label, index=index: F.col(_others(label)[index])
             for index in range(len(LABELS) - 1)
         }
-        rows = self.records.select("line_id", "split", "tfidf", by_label(target=F.col, **others))
+        rows = row_per_label(self.records, "tfidf", target=F.col, **others)
         assembled = FeatureSet("tfidf", self.weights.n_buckets, tuple(others)).assemble(rows)
         return assembled.select("line_id", "label", "split", "target", "features")
 
@@ -72,14 +72,20 @@ def _others(label: str) -> tuple[str, ...]:
     return tuple(other for other in LABELS if other != label)
 
 
-def by_label(**columns: Callable[[str], Column]) -> Column:
-    """A generator of one row per ``label``, with the value that each function gives for it."""
+def row_per_label(records: DataFrame, *keep: str, **columns: Callable[[str], Column]) -> DataFrame:
+    """One row ``(line_id, label, split, *keep, *columns)`` per record and label.
+
+    Each function gives its column's value for a label. The values are computed side by side first,
+    because a projection evaluates them faster than a generator does.
+    """
+    values = {f"{name}_of_{label}": columns[name](label) for label in LABELS for name in columns}
 
     def row(label: str) -> Column:
-        values = (value_of(label).alias(name) for name, value_of in columns.items())
-        return F.struct(F.lit(label).alias("label"), *values)
+        own = (F.col(f"{name}_of_{label}").alias(name) for name in columns)
+        return F.struct(F.lit(label).alias("label"), *own)
 
-    return F.inline(F.array(*map(row, LABELS)))
+    rows = records.withColumns(values).select("*", F.inline(F.array(*map(row, LABELS))))
+    return rows.select("line_id", "label", "split", *keep, *columns)
 
 
 def comment_features(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,8 @@ _STREAM_DEFAULTS = {
     # No job here waits for a watermark to emit rows, so a batch without data has nothing to do.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# Starting changes the session's settings for a moment, so jobs start one at a time.
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -62,10 +65,11 @@ class StreamJob(ABC):
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.write_batch)
         )
-        with _stream_defaults(self.spark):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        if trigger:
+            writer = writer.trigger(**trigger)
+        with _STARTING, _stream_defaults(self.spark):
+            return writer.foreachBatch(self.write_batch).start()
 
     def catch_up(self, inbox: str, **options: str) -> None:
         """Process the Parquet files in ``inbox`` that are new since the last run, then stop.
@@ -121,7 +125,7 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def reused(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch cached while it is written to several tables."""
+    """Keep a micro-batch cached while several actions use it."""
     try:
         yield batch.persist()
     finally:

@@ -16,8 +16,8 @@ from linemill.plans.staff.records import check_staff
 from linemill.sinks.versioned import VersionedTable, sum_by
 from linemill.sources.lexicon import read_lexicon
 from linemill.sources.tables import scan_table
-from linemill.streaming.job import StreamJob
-from linemill.workspace import checkpoint, new_folder
+from linemill.streaming.job import StreamJob, reused
+from linemill.workspace import new_folder
 
 
 class TermWeightJob(StreamJob):
@@ -56,8 +56,10 @@ class DepartmentReportJob(StreamJob):
         return summarize_older_staff(check_staff(stream).records)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # A join may skip one side, but Spark only saves the state of a batch that is read in full.
-        self.report.replace(keep_listed(checkpoint(batch), self.depts), batch_id)
+        with reused(batch) as summary:
+            # A join may skip one side, but Spark saves the state only if the batch is read in full.
+            summary.count()
+            self.report.replace(keep_listed(summary, self.depts), batch_id)
 
     def result(self) -> DataFrame:
         return self.report.read()

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import io
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -26,10 +24,8 @@ def values(df: DataFrame, column: str, order_by: str) -> list:
 
 
 def plan_of(df: DataFrame) -> str:
-    """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as output:
-        df.explain("formatted")
-    return output.getvalue()
+    """What ``df.explain("formatted")`` prints."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def run_sql(statement: str, data_dir: str) -> duckdb.DuckDBPyRelation:

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from linemill.queries import all_queries
+from tests.ahead import run_ahead
 from tests.compare import plan_of
 
 QUERIES = all_queries()
@@ -34,11 +35,20 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+@pytest.fixture(scope="module")
+def runs_without_input(request, spark, empty_data):
+    def run(name):
+        result = QUERIES[name](spark, empty_data)
+        return plan_of(result), result.collect()
+
+    yield from run_ahead(request, run)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_a_result_from_a_plan_without_slow_paths(spark, empty_data, name):
-    result = QUERIES[name](spark, empty_data)
-    assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(result))
-    assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_empty_tables_give_a_result_from_a_plan_without_slow_paths(runs_without_input, name):
+    plan, result = runs_without_input[name].result()
+    assert not re.search("Cartesian|NestedLoop|EvalPython", plan)
+    assert len(result) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, small_data):

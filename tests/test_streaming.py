@@ -10,7 +10,7 @@ from linemill.operators.copies import drop_nearby_copies
 from linemill.streaming import feed, ratings
 from linemill.streaming.launch import build_job
 from tests.compare import assert_matches_sql, rows, run_sql
-from tests.tables import day, write_rows, write_tables
+from tests.tables import day, delivery, write_rows, write_tables
 
 # Each job and the statement that says what its table must hold in the end.
 JOBS = {
@@ -91,6 +91,16 @@ def test_late_and_undated_comments_are_set_aside_once_each(spark, odd_data, tmp_
     assert rows(job.late_comments.read(), "comment_id") == [(100,), (102,), (104,), (105,)]
 
 
+def test_staff_still_count_once_their_department_is_listed(spark, odd_data, empty_data, tmp_path):
+    unlisted = build_job(spark, "departments", str(tmp_path), empty_data)
+    assert unlisted.replay(odd_data, deliveries=2).isEmpty()
+
+    listed = build_job(spark, "departments", str(tmp_path), odd_data)
+    write_rows(tmp_path / "inbox" / "next.parquet", listed.source, delivery("c.json", ["{}"]))
+    listed.catch_up(str(tmp_path / "inbox"))
+    assert_matches_sql(listed.result(), expected_sql("stream_dept_report"), odd_data)
+
+
 def test_hours_do_not_depend_on_the_sessions_time_zone(spark, configure, tmp_path):
     configure("spark.sql.session.timeZone", "America/New_York")
     in_skipped_hour = (1, 5, day(9, 2.5), day(9, 3.5), "two words")
