@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from posixpath import basename
 from threading import Lock
 from typing import ClassVar
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linemill.sources.tables import SCHEMAS, read_table, scan_table
+from linemill.storage import glob
 from linemill.workspace import is_local
 
 _STREAM_DEFAULTS = {
@@ -72,38 +74,45 @@ class StreamJob(ABC):
             return writer.foreachBatch(self.write_batch).start()
 
     def catch_up(self, inbox: str, **options: str) -> None:
-        """Process the Parquet files in ``inbox`` that are new since the last run, then stop.
+        """Process the Parquet files under ``inbox`` that are new since the last run, then stop.
 
         ``options`` go to the file source; ``maxBytesPerTrigger`` bounds the size of a batch.
         """
         # By default Spark ignores a file that is dated over a week before the newest one.
-        options = {"maxFileAge": "36500d", **options}
+        options = {"maxFileAge": "36500d", "recursiveFileLookup": "true", **options}
         reader = self.spark.readStream.schema(SCHEMAS[self.source]).options(**options)
         self.start(reader.parquet(inbox), availableNow=True).awaitTermination()
 
     def replay(self, data_dir: str, deliveries: int = 3) -> DataFrame:
-        """Backfill a new job from the stored source table and return the final result.
+        """Backfill the job from the stored source table and return the final result.
 
         The table's history is cut into periods of equal length. Each period lands in the job's
         ``inbox`` in turn and the job is restarted on the whole inbox, as a scheduler would do.
+        Replaying the same table again resumes, and changes nothing once all periods are done.
         """
         periods = _periods(scan_table(self.spark, data_dir, self.source), self.arrival, deliveries)
-        table = read_table(self.spark, data_dir, self.source)
         inbox = f"{self.folder}/inbox"
-        for index, period in enumerate(periods):
-            table.where(period).write.parquet(inbox, mode="append" if index else "errorifexists")
+        if any(basename(path) not in periods for path in glob(self.spark, f"{inbox}/period-*")):
+            raise ValueError(f"{inbox} holds the replay of another table or of other periods.")
+
+        table = read_table(self.spark, data_dir, self.source)
+        for name, period in periods.items():
+            if not glob(self.spark, f"{inbox}/{name}/_SUCCESS"):
+                table.where(period).write.parquet(f"{inbox}/{name}")
             self.catch_up(inbox)
         return self.result()
 
 
-def _periods(table: DataFrame, time: str, n: int) -> list[Column]:
-    """Conditions that cut the rows into ``n`` consecutive spans of time."""
-    first, last = table.agg(F.min(time), F.max(time)).first()
-    if first == last:
-        return [F.lit(True)]
-    edges = (first + (last - first) * index / n for index in range(1, n))
+def _periods(table: DataFrame, time: str, n: int) -> dict[str, Column]:
+    """Conditions that cut the rows into ``n`` spans of time, under names that identify the cut."""
+    n_rows, first, last = table.agg(F.count("*"), F.min(time), F.max(time)).first()
+    edges = [first + (last - first) * index / n for index in range(1, n) if first != last]
     before = [F.col(time) < F.lit(edge.isoformat()).cast("timestamp_ntz") for edge in edges]
-    return [~start & end for start, end in zip([F.lit(False), *before], [*before, F.lit(True)])]
+    spans = zip([F.lit(False), *before], [*before, F.lit(True)])
+    return {
+        f"period-{index}-of-{n}-of-{n_rows}-rows": ~start & end
+        for index, (start, end) in enumerate(spans, start=1)
+    }
 
 
 @contextmanager

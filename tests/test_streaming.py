@@ -69,6 +69,26 @@ def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
     assert thinned.count((0,)) == 3
 
 
+def test_a_backfill_resumes_after_a_stop_and_then_changes_nothing(
+    spark, odd_data, small_data, tmp_path
+):
+    class StopsMidway(ratings.RatingAppendJob):
+        def write_batch(self, batch, batch_id):
+            super().write_batch(batch, batch_id)
+            if batch_id == 1:
+                raise OSError("simulated crash")
+
+    with pytest.raises(StreamingQueryException):
+        StopsMidway(spark, str(tmp_path)).replay(odd_data)
+    resumed = ratings.rating_append_restart(spark, odd_data, str(tmp_path))
+    assert_matches_sql(resumed, expected_sql("rating_append_restart"), odd_data)
+
+    again = ratings.rating_append_restart(spark, odd_data, str(tmp_path))
+    assert sorted(again.inputFiles()) == sorted(resumed.inputFiles())
+    with pytest.raises(ValueError, match="another table"):
+        ratings.rating_append_restart(spark, small_data, str(tmp_path))
+
+
 def test_merging_the_same_ratings_again_changes_nothing(spark, odd_data, tmp_path):
     job = ratings.RatingUpsertJob(spark, str(tmp_path))
     merged = rows(job.replay(odd_data, deliveries=2))

@@ -3,24 +3,37 @@ from types import SimpleNamespace
 import pytest
 
 from linemill import workspace
+from linemill.storage import absolute_path, glob
 
 
 def unconfigured_session(master):
     chosen = []
     context = SimpleNamespace(
         master=master,
-        getCheckpointDir=lambda: chosen[0] if chosen else None,
+        getCheckpointDir=lambda: chosen[-1] if chosen else None,
         setCheckpointDir=chosen.append,
     )
     return SimpleNamespace(sparkContext=context, conf={})
 
 
-def test_scratch_folders_lie_in_the_configured_folder():
+@pytest.mark.parametrize("earlier", [None, "file:/tmp/elsewhere"])
+def test_scratch_folders_and_checkpoints_lie_in_the_configured_folder(earlier):
     session = unconfigured_session("yarn")
+    session.sparkContext.setCheckpointDir(earlier)
     session.conf[workspace.CHECKPOINT_SETTING] = "hdfs://cluster/shared/"
     first, second = (workspace.new_folder(session, "job") for _ in range(2))
     assert first.startswith("hdfs://cluster/shared/linemill/job-") and first != second
-    assert session.sparkContext.getCheckpointDir() == "hdfs://cluster/shared/"
+    assert session.sparkContext.getCheckpointDir() == "hdfs://cluster/shared"
+
+
+def test_a_checkpoint_is_written_to_the_shared_folder(spark):
+    workspace.shared_folder(spark)
+    folder = spark.sparkContext.getCheckpointDir()
+    before = set(glob(spark, f"{folder}/rdd-*"))
+    stored = workspace.checkpoint(spark.range(5))
+    assert len(set(glob(spark, f"{folder}/rdd-*")) - before) == 1
+    assert folder.startswith(absolute_path(spark, workspace.shared_folder(spark)))
+    assert stored.count() == 5
 
 
 def test_only_a_local_session_may_go_without_the_setting():
