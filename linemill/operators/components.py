@@ -97,11 +97,16 @@ def _cluster(links: pa.Table) -> pa.RecordBatch:
     by_rank = np.argsort(ranks)
     nodes = ends.dictionary.take(by_rank)
     a, b = np.argsort(by_rank)[codes].reshape(2, -1)
+    clusters = nodes.take(lowest_connected(a, b, len(nodes)))
+    return pa.record_batch({"node": nodes, "cluster": clusters})
 
-    root = np.arange(len(nodes))
+
+def lowest_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each node from 0 up to ``n_nodes``, the lowest that the links ``a``-``b`` lead to."""
+    root = np.arange(n_nodes)
     while (apart := root[a] != root[b]).any():
         a, b = root[a[apart]], root[b[apart]]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while (root != root[root]).any():
             root = root[root]
-    return pa.record_batch({"node": nodes, "cluster": nodes.take(root)})
+    return root

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,3 +40,16 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     merged = {**_SETTINGS, **_LOCAL_SETTINGS, **shuffle, **(settings or {})}
     builder = SparkSession.builder.master(f"local[{cores}]").appName("linemill")
     return builder.config(map=merged).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a ``with`` block, those settings that the session leaves open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

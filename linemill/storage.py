@@ -8,16 +8,17 @@ from pyspark.sql import SparkSession
 
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path with its scheme, resolved as Spark's readers and writers would resolve it."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The absolute paths that match a pattern."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return [found.getPath().toString() for found in file_system.globStatus(location) or []]
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
