@@ -12,9 +12,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 Batches = Iterable[pa.RecordBatch]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 # The increment and the two multipliers of the SplitMix64 generator.
 _GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -22,6 +26,15 @@ _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark pass 4 MB at a time to Python, unless the session already sets a size.
+
+    Batches of whole texts otherwise reach 64 MB, of which every task holds several copies.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The offsets of a ragged array whose items have these lengths."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.llm.arrays import bounded_slices, sizes_of
+from linemill.llm.arrays import bound_batches, bounded_slices, sizes_of
 from linemill.llm.byte_pairs import BytePairEncoder, decode, read_vocabulary
 from linemill.llm.word_cache import WordCache
 
@@ -24,6 +24,7 @@ class BytePairCodec:
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str) -> None:
+        bound_batches(spark)
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._vocabulary = spark.sparkContext.broadcast(read_vocabulary(definition))
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linemill.llm.arrays import bound_batches
 from linemill.llm.html_blocks import Block, Element, read_blocks
 
 # Sentence marks of the Latin, Arabic, Indic and East Asian scripts.
@@ -66,6 +67,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     def extract(html: pa.Array) -> pa.Array:
         return pa.array((main_text(page.as_py() or "", threshold) for page in html), pa.string())
 
+    bound_batches(pages.sparkSession)
     return pages.withColumn("text", extract("html"))
 
 

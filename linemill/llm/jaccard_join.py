@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill.llm.arrays import Batches, item_at, list_array, rebatched
+from linemill.llm.arrays import Batches, bound_batches, item_at, list_array, rebatched
 from linemill.llm.scratch import Scratch
 from linemill.llm.shingles import overlaps, shingle_sets
 from linemill.operators.components import connected_components, lowest_connected
@@ -57,6 +57,7 @@ class JaccardJoin:
         greatest of their texts; rows without an id are left out. Other columns are ignored, and an
         empty table gives an empty result.
         """
+        bound_batches(docs.sparkSession)
         docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
         with Scratch(docs.sparkSession, "jaccard-join") as scratch:
             sets = scratch.store(self._screened_sets(docs, scratch))

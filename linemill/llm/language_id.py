@@ -15,7 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.llm.arrays import bounded_slices, is_ascii_space, ragged_bytes, sizes_of
+from linemill.llm.arrays import (
+    bound_batches,
+    bounded_slices,
+    is_ascii_space,
+    ragged_bytes,
+    sizes_of,
+)
 from linemill.llm.suffix_automaton import build_automaton, count_phrases
 from linemill.operators.ordering import top_per_group
 from linemill.sources.inline import literal_table
@@ -71,6 +77,7 @@ class LanguageIdentifier:
         A text that is null or has no letter gives ``und``, 0 and null, as does any text if no
         language was learned. Every row is judged alone, repeated or not, and nothing is shuffled.
         """
+        bound_batches(docs.sparkSession)
         context = docs.sparkSession.sparkContext
         model = context.broadcast((self.languages, self.sample_bytes, self.automata))
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from linemill.llm.arrays import (
     Batches,
     binary_array,
+    bound_batches,
     bounded_slices,
     hash_slices,
     item_at,
@@ -62,6 +63,7 @@ def remove_repeats(
     """
     if length < 1:
         raise ValueError("A repeat must be at least one byte long.")
+    bound_batches(docs.sparkSession)
     long_texts = docs.where(F.octet_length("text") >= length)
     texts = long_texts.select(_text_key(F.col("text")).alias("text_key"), "text")
     with Scratch(docs.sparkSession, "repeats") as scratch:

@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from linemill.llm.arrays import Batches, bounded_slices, list_array, ragged_values, rebatched
+from linemill.llm.arrays import (
+    Batches,
+    bound_batches,
+    bounded_slices,
+    list_array,
+    ragged_values,
+    rebatched,
+)
 from linemill.llm.bit_packing import ShardReader, ShardWriter, width_for
 from linemill.llm.scratch import Scratch, store_at
 from linemill.llm.word_cache import WordCache
@@ -56,6 +63,7 @@ def write_token_files(
     table gives an empty manifest. Other columns are ignored.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     if glob(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token files.")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
