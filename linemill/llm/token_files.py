@@ -7,6 +7,7 @@ Spark commits only the manifest rows of the attempt that succeeds, so retries do
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain, islice
@@ -17,7 +18,6 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,7 +32,7 @@ from linemill.llm.arrays import (
 )
 from linemill.llm.bit_packing import ShardReader, ShardWriter, width_for
 from linemill.llm.scratch import Scratch, store_at
-from linemill.llm.word_cache import WordCache
+from linemill.llm.word_cache import Encode, WordCache, encoder_per_worker
 from linemill.operators.ordering import with_running_totals
 from linemill.storage import absolute_path, glob
 
@@ -71,8 +71,7 @@ def write_token_files(
     write = partial(
         _write_shards,
         folder=absolute_path(spark, folder),
-        definition=spark.sparkContext.broadcast(definition),
-        by_word=by_word,
+        encode=encoder_per_worker(spark, partial(_build_encoder, by_word=by_word), definition),
         end_id=end_id,
         width=width_for(highest_id + 1),
         shard_text_bytes=shard_text_bytes,
@@ -109,17 +108,29 @@ def _shard_folder(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri)
 
 
+def _build_encoder(definition: str, by_word: bool) -> Encode:
+    # A task has one core, and every further thread would only keep a cache of its own.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def encode(texts: pa.Array) -> pa.Array:
+        calls = (texts[i : i + _TEXTS_PER_CALL] for i in range(0, len(texts), _TEXTS_PER_CALL))
+        encodings = chain.from_iterable(
+            tokenizer.encode_batch_fast(call.fill_null("").to_pylist(), add_special_tokens=False)
+            for call in calls
+        )
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+
+    return WordCache(encode).encode if by_word else encode
+
+
 def _write_shards(
-    batches: Batches,
-    folder: str,
-    definition: Broadcast[str],
-    by_word: bool,
-    end_id: int,
-    width: int,
-    shard_text_bytes: int,
+    batches: Batches, folder: str, encode: Encode, end_id: int, width: int, shard_text_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     step_bytes = min(shard_text_bytes, _TEXT_BYTES_PER_STEP)
-    steps = _encoded(rebatched(batches, "text", step_bytes), definition.value, by_word, end_id)
+    steps = rebatched(batches, "text", step_bytes)
     file_system, path = _shard_folder(folder)
     for first_step in steps:
         name = f"{uuid4().hex}.tokens"
@@ -127,7 +138,9 @@ def _write_shards(
         with file_system.open_output_stream(f"{path}/{name}") as file:
             writer = ShardWriter(file, width)
             for step in chain([first_step], islice(steps, shard_text_bytes // step_bytes - 1)):
-                writer.add(*step)
+                ids, offsets = ragged_values(encode(step["text"]))
+                ended = np.insert(ids, offsets[1:], end_id)
+                writer.add(step["doc_id"].to_numpy(), ended, np.diff(offsets) + 1)
             index = writer.finish()
         yield pa.record_batch(
             {
@@ -140,28 +153,6 @@ def _write_shards(
         )
 
 
-def _encoded(
-    batches: Batches, definition: str, by_word: bool, end_id: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per batch: its document ids, their token ids in a row, and how many each document has."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_whole(texts: pa.Array) -> pa.Array:
-        calls = (texts[i : i + _TEXTS_PER_CALL] for i in range(0, len(texts), _TEXTS_PER_CALL))
-        encodings = chain.from_iterable(
-            tokenizer.encode_batch_fast(call.fill_null("").to_pylist(), add_special_tokens=False)
-            for call in calls
-        )
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-
-    encode = WordCache(encode_whole).encode if by_word else encode_whole
-    for batch in batches:
-        ids, offsets = ragged_values(encode(batch["text"]))
-        yield batch["doc_id"].to_numpy(), np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
-
-
 def _read_shards(manifest: Batches, folder: str) -> Iterator[pa.RecordBatch]:
     file_system, path = _shard_folder(folder)
     for entry in chain.from_iterable(batch.to_pylist() for batch in manifest):

@@ -1,12 +1,14 @@
-"""Tokenising each distinct word of a task only once."""
+"""Tokenising each distinct word only once."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from linemill.llm.arrays import (
     binary_array,
@@ -20,6 +22,11 @@ from linemill.llm.arrays import (
 
 CACHE_BYTES = 48 << 20
 
+Encode = Callable[[pa.Array], pa.Array]
+"""A function from an array of texts to an array of their lists of ids."""
+
+Source = TypeVar("Source")
+
 _BYTES_PER_STEP = 4 << 20
 _BYTES = np.arange(256)
 _IS_ASCII_LETTER = ((_BYTES | 0x20) >= ord("a")) & ((_BYTES | 0x20) <= ord("z"))
@@ -27,6 +34,24 @@ _IS_ASCII_LETTER = ((_BYTES | 0x20) >= ord("a")) & ((_BYTES | 0x20) <= ord("z"))
 _MAY_START_SPACE = (_BYTES <= 0x20) | np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 
 
+def encoder_per_worker(
+    spark: SparkSession, build: Callable[[Source], Encode], source: Source
+) -> Encode:
+    """An encoder for use in tasks, which each Python worker builds only once.
+
+    A worker keeps its copy of a broadcast from task to task. The encoder is put beside its
+    ``source`` in that copy, so that a cache inside it stays warm until the job is done.
+    """
+    shared = spark.sparkContext.broadcast({"source": source})
+
+    def encode(texts: pa.Array) -> pa.Array:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = build(shared.value["source"])
+        return shared.value["encoder"](texts)
+
+    return encode
+
+
 class WordCache:
     """Encodes texts word by word, and asks ``encode_words`` only about words that are new to it.
 
@@ -36,7 +61,7 @@ class WordCache:
     whenever it has grown beyond ``CACHE_BYTES``.
     """
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.Array]) -> None:
+    def __init__(self, encode_words: Encode) -> None:
         self._encode_words = encode_words
         self._forget()
 
