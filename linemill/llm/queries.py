@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
-import zlib
-from collections.abc import Callable
+from hashlib import sha256
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.llm.arrays import ragged_values
@@ -73,11 +70,11 @@ def packed_token_index(
     docs = corpus_table(spark, data_dir, "documents")
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
     write_token_files(docs, folder, tokenizer, END_ID, by_word=True)
-    return read_token_files(spark, folder).select(
+    return read_token_files(spark, folder, as_bytes=True).select(
         "doc_id",
         "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(zlib.crc32, "long").alias("ids_crc32"),
+        F.expr("length(ids) div 4").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 
@@ -121,7 +118,7 @@ def bpe_round_trip(
     return docs.select("doc_id", codec.encode("text").alias("ids")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),
+        F.arrow_udf(_sha256_of_ids, "string")("ids").alias("ids_sha256"),
         F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
     )
 
@@ -143,12 +140,7 @@ def _every_nth(vectors: DataFrame, n: int) -> DataFrame:
     return vectors.where(F.col("vec_id") % n == 0).withColumnRenamed("vec_id", "query_id")
 
 
-def _digest_of_ids(digest: Callable[[np.ndarray], object], result_type: str) -> Column:
-    """A digest of the column ``ids``, taken as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf(result_type)
-    def digest_ids(id_lists: pa.Array) -> pa.Array:
-        ids, offsets = ragged_values(id_lists)
-        return pa.array([digest(ids[a:b].astype("<u4")) for a, b in pairwise(offsets.tolist())])
-
-    return digest_ids("ids")
+def _sha256_of_ids(id_lists: pa.Array) -> pa.Array:
+    ids, offsets = ragged_values(id_lists)
+    ids = ids.astype("<u4")
+    return pa.array([sha256(ids[a:b]).hexdigest() for a, b in pairwise(offsets.tolist())])

@@ -24,6 +24,7 @@ from tokenizers import Tokenizer
 
 from linemill.llm.arrays import (
     Batches,
+    binary_array,
     bound_batches,
     bounded_slices,
     list_array,
@@ -37,7 +38,6 @@ from linemill.operators.ordering import with_running_totals
 from linemill.storage import absolute_path, glob
 
 _SHARDS = "shard string, first_doc_id long, last_doc_id long, n_docs long, n_tokens long"
-_DOCUMENTS = "doc_id long, start long, ids array<int>"
 _TEXT_BYTES_PER_STEP = 4 << 20
 _IDS_PER_STEP = 1 << 20
 _TEXTS_PER_CALL = 4096
@@ -90,16 +90,21 @@ def write_token_files(
         return store_at(manifest, f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, folder: str, where: Column | None = None, as_bytes: bool = False
+) -> DataFrame:
     """``(doc_id, start, ids)`` of every document, where ``start`` counts all ids before it.
 
-    ``where`` is a condition on the manifest that picks the shards to read.
+    ``where`` is a condition on the manifest that picks the shards to read. The ids are an array
+    or, with ``as_bytes``, one binary value of little-endian unsigned 32-bit integers.
     """
     manifest = spark.read.parquet(f"{folder}/manifest")
     shards = manifest if where is None else manifest.where(where)
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = shards.select("shard", "start").repartitionByRange(n_tasks, "start")
-    return dealt.mapInArrow(partial(_read_shards, folder=absolute_path(spark, folder)), _DOCUMENTS)
+    read = partial(_read_shards, folder=absolute_path(spark, folder), as_bytes=as_bytes)
+    ids_type = "binary" if as_bytes else "array<int>"
+    return dealt.mapInArrow(read, f"doc_id long, start long, ids {ids_type}")
 
 
 def _shard_folder(folder: str) -> tuple[FileSystem, str]:
@@ -153,13 +158,17 @@ def _write_shards(
         )
 
 
-def _read_shards(manifest: Batches, folder: str) -> Iterator[pa.RecordBatch]:
+def _read_shards(manifest: Batches, folder: str, as_bytes: bool) -> Iterator[pa.RecordBatch]:
     file_system, path = _shard_folder(folder)
     for entry in chain.from_iterable(batch.to_pylist() for batch in manifest):
         with file_system.open_input_file(f"{path}/{entry['shard']}") as file:
             shard = ShardReader(file)
             for step in bounded_slices(shard.index["n_tokens"], _IDS_PER_STEP):
                 offsets = shard.token_offsets[step.start : step.stop + 1]
-                ids = list_array(shard.blocks(step.start, step.stop), offsets - offsets[0])
+                values = shard.blocks(step.start, step.stop)
+                if as_bytes:
+                    ids = binary_array(values.astype("<u4"), 4 * (offsets - offsets[0]))
+                else:
+                    ids = list_array(values, offsets - offsets[0])
                 doc_ids, starts = shard.index["doc_id"][step], entry["start"] + offsets[:-1]
                 yield pa.record_batch({"doc_id": doc_ids, "start": starts, "ids": ids})
