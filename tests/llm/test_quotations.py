@@ -13,12 +13,15 @@ from tests.llm.corpus import prose, with_clashing
 MESSAGES = "message_id long, sent_at long, role string, text string"
 QUESTION = "How do I bleed a radiator? It stays cold at the top."
 
+NESTED = f"It hisses.\r\n\r\n> Ann wrote:\r\n> > {QUESTION}\r\n>\r\n> Open the valve slowly."
+INLINE = "> IT STAYS COLD\n> at the top\nThat is air.\n\n> it stays cold at the top!\n\nSurely."
+
 ARCHIVE = [
     (1, 10, "user", QUESTION),
     (2, 20, "assistant", f"On Monday, Ann wrote:\n> {QUESTION}\n\nOpen the valve slowly."),
     (2, 20, "assistant", f"On Monday, Ann wrote:\n> {QUESTION}\n\nOpen the valve slowly."),
-    (3, 30, "user", f"It hisses.\r\n\r\n> Ann wrote:\r\n> > {QUESTION}\r\n>\r\n> Open the valve slowly."),
-    (4, 40, None, "> IT STAYS COLD\n> at the top\nThat is air.\n\n> it stays cold at the top!\n\nSurely."),
+    (3, 30, "user", NESTED),
+    (4, 40, None, INLINE),
     (5, 50, "user", f">> {QUESTION}\n> This answer was never archived.\nI doubt it."),
     (6, 5, "user", f"> {QUESTION}\nSent before the question."),
     (7, 60, "user", "> Surely. But nobody here wrote all the rest of this.\nWho said that?"),

@@ -18,6 +18,8 @@ from linemill.sources.inline import literal_table
 from tests.compare import rows
 from tests.llm.corpus import ODD_TEXTS, prose, text_frame, with_clashing
 
+PIECES = st.sampled_from([b"\x00", b"a", b"\xff", b"a" * 63])
+
 
 def brute_force(texts: list[str | None], length: int) -> list[tuple[list[tuple], bytes]]:
     """Each text's removed spans and remaining bytes."""
@@ -55,7 +57,7 @@ def corpus(random: Random, length: int) -> list[str | None]:
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from([b"\x00", b"a", b"\xff", b"a" * 63]), max_size=5).map(b"".join)))
+@given(st.lists(st.lists(PIECES, max_size=5).map(b"".join)))
 def test_multikey_quicksort_ranks_like_sorted(strings):
     data, offsets = ragged_bytes(pa.array(strings, pa.binary()))
     ranks = multikey_quicksort(data, offsets[:-1], np.diff(offsets))
