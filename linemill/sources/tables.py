@@ -30,8 +30,7 @@ SCHEMAS = {
     "stop_words": "word string",
 }
 
-_SMALLEST_TASK_BYTES = 512 * 1024
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+READ_TASKS_SETTING = "spark.linemill.readTasks"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -45,15 +44,11 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table, partitioned so that parsing it keeps all cores busy.
+    """A table that is about to be parsed: as stored, unless the session asks for more tasks.
 
-    Parquet is split between tasks only at row groups, so a table of a few modest files is dealt out
-    again, row by row. A large table or one of many files is left as it is stored.
+    Parquet is split between tasks only at row groups. Where tables are single small files, setting
+    ``spark.linemill.readTasks`` deals their rows out to that many tasks, at the cost of a shuffle.
     """
     table = scan_table(spark, data_dir, name)
-    stored_bytes = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    wanted_tasks = min(spark.sparkContext.defaultParallelism, stored_bytes // _SMALLEST_TASK_BYTES)
-    too_few = wanted_tasks // 2
-    if stored_bytes < too_few * _ROW_GROUP_BYTES and len(table.inputFiles()) <= too_few:
-        return table.repartition(wanted_tasks, "_metadata.row_index")
-    return table
+    n_tasks = spark.conf.get(READ_TASKS_SETTING, None)
+    return table.repartition(int(n_tasks), "_metadata.row_index") if n_tasks else table
