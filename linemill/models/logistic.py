@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import astuple, dataclass
 from functools import partial
 
@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 from linemill.concurrency import AT_ONCE, Key, run_together
 from linemill.models.features import FeatureSet
 from linemill.sources.inline import literal_table
+from linemill.workspace import checkpoint
 
 MAX_ITERATIONS = 100
+TOLERANCE = 1e-6
 
 # Every iteration is a Spark job, so partitions with fewer rows than this cost more than they save.
 _ROWS_PER_TASK = 100_000
 
 _MODEL_SCHEMA = (
     "label string, vector string, width int, columns array<string>, "
-    "n_examples bigint, n_positive bigint, intercept double, coefficients array<double>"
+    "n_examples bigint, n_positive bigint, intercept double, coefficients array<double>, "
+    "n_iterations int, loss double"
 )
 
 
@@ -32,6 +35,9 @@ class LogisticModel:
 
     Examples of one class only give a model without coefficients whose infinite intercept always
     predicts that class. No examples at all count as class 0.
+
+    ``n_iterations`` and ``loss`` say where the solver stopped, which shows a fit that stalled or
+    ran out of iterations.
     """
 
     features: FeatureSet
@@ -39,6 +45,8 @@ class LogisticModel:
     n_positive: int
     intercept: float
     coefficients: tuple[float, ...] = ()
+    n_iterations: int = 0
+    loss: float = 0.0
 
     @property
     def saw_both_classes(self) -> bool:
@@ -65,61 +73,96 @@ def with_prediction(scored: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", predict(F.col("probability")))
 
 
+@dataclass(frozen=True)
+class TrainingSet:
+    """Examples that are counted and stored once for any number of fits."""
+
+    rows: DataFrame
+    n_rows: int
+    n_examples: int
+    n_positive: Mapping[str, int]
+
+    @classmethod
+    def prepare(
+        cls, examples: DataFrame, targets: Collection[str], repeats: str | None = None
+    ) -> TrainingSet:
+        """Count all 0/1 ``targets`` in one pass, and deal the rows into tasks of a useful size.
+
+        That is a shuffle, so the scan and the filter that yield the examples keep all their tasks
+        however few rows pass. ``repeats`` names a column of how many examples a row stands for.
+        """
+        weight = F.col(repeats) if repeats else F.lit(1)
+        sums = (F.sum(weight * value) for value in (F.lit(1), *map(F.col, targets)))
+        totals = examples.agg(F.count("*"), *map(F.zeroifnull, sums))
+        n_rows, n_examples, *n_positive = totals.first()
+        n_tasks = max(math.ceil(n_rows / _ROWS_PER_TASK), 1)
+        rows = checkpoint(examples.withColumn("_weight", weight).repartition(n_tasks))
+        return cls(rows, n_rows, n_examples, dict(zip(targets, n_positive)))
+
+    def fit(
+        self,
+        target: str,
+        features: FeatureSet,
+        penalty: float = 0.0,
+        tolerance: float = TOLERANCE,
+        max_iterations: int = MAX_ITERATIONS,
+    ) -> LogisticModel:
+        """Minimise the mean log loss of one target, with a free intercept.
+
+        ``penalty`` adds half its value times the squared coefficients of the features scaled to
+        unit variance.
+        """
+        counts = self.n_examples, self.n_positive[target]
+        if self.n_positive[target] in (0, self.n_examples):
+            certainty = math.inf if self.n_positive[target] else -math.inf
+            return LogisticModel(features, *counts, certainty)
+
+        learner = LogisticRegression(
+            weightCol="_weight", regParam=penalty, tol=tolerance, maxIter=max_iterations
+        )
+        points = features.assemble(self.rows)
+        fitted = learner.fit(points.select("features", F.col(target).alias("label"), "_weight"))
+        coefficients = tuple(fitted.coefficients.toArray().tolist())
+        progress = fitted.summary.totalIterations, fitted.summary.objectiveHistory[-1]
+        return LogisticModel(features, *counts, fitted.intercept, coefficients, *progress)
+
+
 def fit_logistic(
     examples: DataFrame,
     target: str,
     features: FeatureSet,
     penalty: float = 0.0,
-    tolerance: float = 1e-6,
-    max_iterations: int = MAX_ITERATIONS,
+    tolerance: float = TOLERANCE,
     repeats: str | None = None,
 ) -> LogisticModel:
-    """Minimise the mean log loss of a 0/1 ``target``, with a free intercept.
-
-    ``penalty`` adds half its value times the squared coefficients of the features scaled to unit
-    variance. ``repeats`` names a column that says how many examples a row stands for.
-    """
-    weight = F.col(repeats) if repeats else F.lit(1)
-    n_rows, n_examples, n_positive = examples.agg(
-        F.count("*"), F.zeroifnull(F.sum(weight)), F.zeroifnull(F.sum(weight * F.col(target)))
-    ).first()
-    if n_positive in (0, n_examples):
-        certainty = math.inf if n_positive else -math.inf
-        return LogisticModel(features, n_examples, n_positive, certainty)
-
-    learner = LogisticRegression(
-        weightCol="weight", regParam=penalty, tol=tolerance, maxIter=max_iterations
-    )
-    points = features.assemble(examples).select(
-        "features", F.col(target).alias("label"), weight.alias("weight")
+    """Fit a single model; see :class:`TrainingSet`."""
+    return TrainingSet.prepare(examples, [target], repeats).fit(
+        target, features, penalty, tolerance
     )
-    fitted = learner.fit(points.coalesce(math.ceil(n_rows / _ROWS_PER_TASK)))
-    coefficients = tuple(fitted.coefficients.toArray().tolist())
-    return LogisticModel(features, n_examples, n_positive, fitted.intercept, coefficients)
 
 
 def fit_logistic_models(
     examples: DataFrame, features: Mapping[str, FeatureSet], max_iterations: int = MAX_ITERATIONS
 ) -> dict[str, LogisticModel]:
     """Fit an independent, unpenalised model for each label column."""
+    training = TrainingSet.prepare(examples, features)
     fits = {
-        label: partial(fit_logistic, examples, label, inputs, max_iterations=max_iterations)
+        label: partial(training.fit, label, inputs, max_iterations=max_iterations)
         for label, inputs in features.items()
     }
-    return run_fits(examples, fits)
+    return run_fits(examples.sparkSession, training.n_rows, fits)
 
 
 def run_fits(
-    examples: DataFrame, fits: Mapping[Key, Callable[[], LogisticModel]]
+    spark: SparkSession, n_rows: int, fits: Mapping[Key, Callable[[], LogisticModel]]
 ) -> dict[Key, LogisticModel]:
-    """Run several fits on the same examples, as many at a time as it takes to fill the cores.
+    """Run several fits on ``n_rows`` each, as many at a time as it takes to fill the cores.
 
     MLlib caches a copy of the examples for each running fit. Large fits therefore run one after
     the other, so that they do not push each other's copies out of memory.
     """
-    spark = examples.sparkSession
     rows_to_fill_cores = 2 * spark.sparkContext.defaultParallelism * _ROWS_PER_TASK
-    at_once = math.ceil(rows_to_fill_cores / max(examples.count(), 1))
+    at_once = math.ceil(rows_to_fill_cores / max(n_rows, 1))
     return run_together(spark, fits, min(at_once, AT_ONCE))
 
 
@@ -138,6 +181,8 @@ def models_from_table(table: DataFrame) -> dict[str, LogisticModel]:
             row.n_positive,
             row.intercept,
             tuple(row.coefficients),
+            row.n_iterations,
+            row.loss,
         )
         for row in sorted(table.collect())
     }

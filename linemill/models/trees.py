@@ -7,7 +7,7 @@ Here one aggregation per tree level counts the non-zero values for all labels to
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from linemill.functions.literals import nested_literal
 from linemill.models.features import FeatureSet
+from linemill.workspace import checkpoint
 
 # A made-up feature that every example has, so that the same aggregation yields each node's totals.
 _EVERY_EXAMPLE = -1
+_KEY_BITS = 63
 
 
 @dataclass(frozen=True)
@@ -60,13 +62,15 @@ class Tree:
             return {path: self}
         return self.left.leaves(path + "L") | self.right.leaves(path + "R")
 
-    def route(self, features: FeatureSet, path: str = "") -> Column:
-        """The path of the leaf that a row falls into."""
+    def route(
+        self, features: FeatureSet, name: Callable[[str], str | int] = str, path: str = ""
+    ) -> Column:
+        """The path of the leaf that a row falls into, or the ``name`` of that path."""
         if self.is_leaf:
-            return F.lit(path)
+            return F.lit(name(path))
         goes_left = features.value_at(self.feature) <= self.threshold
-        left = self.left.route(features, path + "L")
-        return F.when(goes_left, left).otherwise(self.right.route(features, path + "R"))
+        left = self.left.route(features, name, path + "L")
+        return F.when(goes_left, left).otherwise(self.right.route(features, name, path + "R"))
 
     def predict(self, path: Column) -> Column:
         """The majority class of the leaf at a path."""
@@ -100,47 +104,67 @@ def fit_trees(
     """
     trees = dict.fromkeys(features, Tree())
     for depth in range(max_depth):
-        paths = {f"path_{label}": tree.route(features[label]) for label, tree in trees.items()}
-        counts = _value_counts(examples.withColumns(paths), features)
-        nodes = _best_splits(counts.where(F.length("path") == depth)).collect()
+        counts = _value_counts(examples, features, trees, depth)
+        nodes = _best_splits(checkpoint(counts.where(F.col("node") >= 1 << depth))).collect()
         trees = {
-            label: tree.grafted({node.path: _branch(node) for node in nodes if node.label == label})
+            label: tree.grafted({_path(n.node): _branch(n) for n in nodes if n.label == label})
             for label, tree in trees.items()
         }
     return {label: tree.pruned() for label, tree in trees.items()}
 
 
-def _value_counts(examples: DataFrame, features: Mapping[str, FeatureSet]) -> DataFrame:
+def _node(path: str) -> int:
+    """A path as a number: a one, followed by a bit per split."""
+    return int("1" + path.replace("L", "0").replace("R", "1"), 2)
+
+
+def _path(node: int) -> str:
+    return f"{node:b}"[1:].replace("0", "L").replace("1", "R")
+
+
+def _value_counts(
+    examples: DataFrame, features: Mapping[str, FeatureSet], trees: Mapping[str, Tree], depth: int
+) -> DataFrame:
     """The number ``n`` of examples, and of ``positive`` ones, per node and non-zero feature value.
 
-    The features of all trees are counted once per combination of labels and paths. Only those
-    counts are then repeated for each label, under the positions that its own tree uses.
+    An example's node and class in all trees are packed into as few integers as they fit, and the
+    features are counted once per such key. Only those counts are then repeated for each label,
+    under the positions that its own tree uses.
     """
+    width = depth + 2
+    slots = {label: divmod(index, _KEY_BITS // width) for index, label in enumerate(features)}
+    keys: dict[str, Column] = {}
+    for label, (key, slot) in slots.items():
+        state = 2 * trees[label].route(features[label], _node) + F.col(label).cast("long")
+        keys[f"key_{key}"] = F.shiftleft(state, slot * width) + keys.get(f"key_{key}", 0)
+
     shared = FeatureSet.union(features.values())
     marker = F.struct(F.lit(_EVERY_EXAMPLE).alias("position"), F.lit(1.0).alias("value"))
-    keys = [*features, *(f"path_{label}" for label in features)]
     position = F.col("position")
     counts = (
-        examples.select(*keys, F.inline(F.array_append(shared.entries(), marker)))
+        examples.withColumns(keys)
+        .select(*keys, F.inline(F.array_append(shared.entries(), marker)))
         .where(F.col("value") != 0)
         .groupBy(*keys, position, "value")
         .count()
     )
 
     def for_label(label: str) -> Column:
+        key, slot = slots[label]
+        state = F.shiftright(f"key_{key}", slot * width).bitwiseAND((1 << width) - 1)
         places = [features[label].position_of(name) for name in shared.columns]
         place = F.get(nested_literal(places, "array<int>"), position - shared.width)
         return F.struct(
             F.lit(label).alias("label"),
-            F.col(f"path_{label}").alias("path"),
+            F.shiftright(state, 1).alias("node"),
             F.when(position < shared.width, position).otherwise(place).alias("position"),
-            F.col(label).alias("target"),
+            state.bitwiseAND(1).alias("target"),
         )
 
     return (
         counts.select("value", "count", F.inline(F.array(*map(for_label, features))))
         .where(position.isNotNull())
-        .groupBy("label", "path", position, "value")
+        .groupBy("label", "node", position, "value")
         .agg(F.sum("count").alias("n"), F.sum(F.col("target") * F.col("count")).alias("positive"))
     )
 
@@ -152,11 +176,11 @@ def _best_splits(counts: DataFrame) -> DataFrame:
     separates the examples beyond it from all the others.
     """
     value = F.col("value")
-    node = Window.partitionBy("label", "path")
-    inwards = Window.partitionBy("label", "path", "position", value > 0).orderBy(-F.abs(value))
-    candidates = counts.withColumns(
-        {"n_node": F.max("n").over(node), "positive_node": F.max("positive").over(node)}
-    ).withColumns(
+    totals = counts.where(F.col("position") == _EVERY_EXAMPLE).select(
+        "label", "node", F.col("n").alias("n_node"), F.col("positive").alias("positive_node")
+    )
+    inwards = Window.partitionBy("label", "node", "position", value > 0).orderBy(-F.abs(value))
+    candidates = counts.join(F.broadcast(totals), ["label", "node"]).withColumns(
         {
             "n_beyond": F.sum("n").over(inwards),
             "positive_beyond": F.sum("positive").over(inwards),
@@ -169,7 +193,7 @@ def _best_splits(counts: DataFrame) -> DataFrame:
     excess = n * F.col("positive_beyond") - beyond * F.col("positive_node")
     gain = F.try_divide(excess * excess, beyond * (n - beyond))
     split = F.struct((-gain).alias("loss"), "position", "threshold", "n_beyond", "positive_beyond")
-    return candidates.groupBy("label", "path", "n_node", "positive_node").agg(
+    return candidates.groupBy("label", "node", "n_node", "positive_node").agg(
         F.min(F.when(gain > 0, split)).alias("best")
     )
 

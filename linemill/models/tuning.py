@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.models.features import FeatureSet
-from linemill.models.logistic import fit_logistic, run_fits
+from linemill.models.logistic import TrainingSet, run_fits
 from linemill.models.metrics import rate_probabilities
 
 
@@ -22,11 +22,12 @@ def cross_validate(
     All penalties share the same folds, and one pass scores every example with all its models.
     """
     fold = F.col("fold")
+    others = [TrainingSet.prepare(examples.where(fold != k), [target]) for k in range(n_folds)]
     fits = {
-        (penalty, k): partial(fit_logistic, examples.where(fold != k), target, features, penalty)
+        (penalty, k): partial(others[k].fit, target, features, penalty)
         for penalty, k in product(penalties, range(n_folds))
     }
-    models = run_fits(examples, fits)
+    models = run_fits(examples.sparkSession, max(training.n_rows for training in others), fits)
 
     def held_out(penalty: float) -> Column:
         chances = (F.when(fold == k, models[penalty, k].probability()) for k in range(n_folds))

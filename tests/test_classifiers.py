@@ -1,8 +1,11 @@
 import threading
 import time
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -41,6 +44,8 @@ def test_the_logistic_fit_is_that_of_newtons_method(examples, penalty):
     model = logistic.fit_logistic(examples, "y", FEATURES, penalty, tolerance=1e-12)
     expected = brute_force.logistic(X, Y, penalty)
     assert [model.intercept, *model.coefficients] == approx(expected, abs=1e-5)
+    assert 0 < model.n_iterations < logistic.MAX_ITERATIONS
+    assert penalty or model.loss == approx(brute_force.log_loss(X, Y, expected))
     scored = examples.withColumn("p", model.probability())
     assert values(scored, "p", "id") == approx(brute_force.chance(X, expected), abs=1e-5)
 
@@ -59,10 +64,23 @@ def test_only_small_fits_run_side_by_side(spark, n_rows, together):
         time.sleep(0.3)
         return threading.get_ident()
 
-    threads = logistic.run_fits(spark.range(n_rows), dict.fromkeys(range(6), fit))
+    threads = logistic.run_fits(spark, n_rows, dict.fromkeys(range(6), fit))
     assert (len(set(threads.values())) > 1) == together
 
 
+def test_a_few_examples_among_many_rows_are_found_by_all_tasks(spark):
+    attempts = spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+
+    def scan(batches):
+        attempts.add([(TaskContext.get().stageId(), TaskContext.get().partitionId())])
+        yield from batches
+
+    corpus = spark.range(0, 6000, numPartitions=6).mapInArrow(scan, "id long")
+    labelled = corpus.where("id % 100 = 0").selectExpr("id", "int(id % 300 = 0) AS y")
+    assert logistic.fit_logistic(labelled, "y", FeatureSet(columns=("id",))).n_examples == 60
+    assert set(Counter(stage for stage, _ in set(attempts.value)).values()) == {6}
+
+
 def test_cross_validation_scores_each_fold_with_the_model_of_the_others(examples):
     folded = examples.withColumn("fold", F.col("id") % 2)
     results = cross_validate(folded, "y", FEATURES, [0.0, 10.0], 2).collect()
@@ -97,6 +115,13 @@ def test_a_tree_finds_thresholds_on_both_sides_of_zero(examples):
     ]
 
 
+def test_more_labels_than_one_key_holds_grow_the_same_trees(examples):
+    copies = {f"copy_{n}": F.col("yz"[n % 2]) for n in range(24)}
+    trees = fit_trees(examples.withColumns(copies), dict.fromkeys(copies, FEATURES))
+    originals = fit_trees(examples, dict.fromkeys("yz", FEATURES))
+    assert list(trees.values()) == list(originals.values()) * 12
+
+
 def test_a_pure_node_is_not_split(examples):
     tree = fit_trees(examples.where("y = 1"), {"y": FeatureSet(columns=("extra",))})["y"]
     assert tree == Tree(Y.sum(), Y.sum())
