@@ -24,6 +24,7 @@ from linemill.sinks.outputs import write_outputs, write_table
 from linemill.sources.files import read_lines
 from linemill.sources.lexicon import read_lexicon
 from linemill.sources.tables import scan_table
+from linemill.storage import glob
 from linemill.workspace import new_folder
 
 
@@ -45,12 +46,15 @@ class CommentScorer:
         return cls(features.weights, models)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the two small tables ``term_weights`` and ``models``."""
-        write_outputs(
-            folder,
-            term_weights=self.weights.to_table(spark),
-            models=models_to_table(spark, self.models),
-        )
+        """Write the small tables ``term_weights`` and then ``models``, which commits both."""
+        write_table(self.weights.to_table(spark), f"{folder}/term_weights")
+        write_table(models_to_table(spark, self.models), f"{folder}/models")
+
+    @staticmethod
+    def saved_in(spark: SparkSession, pattern: str) -> list[str]:
+        """The folders that match a pattern and in which :meth:`save` came to its end."""
+        marker = "/models/_SUCCESS"
+        return [path.removesuffix(marker) for path in glob(spark, pattern + marker)]
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> CommentScorer:
@@ -100,7 +104,7 @@ def train_scorer_from_files(
     spark: SparkSession, input_dir: str, lexicon_dir: str, model_dir: str
 ) -> DataFrame:
     """Train and save the six text-only models from a folder of labelled comment files."""
-    checked = check_comments(read_lines(spark, input_dir))
+    checked = check_comments(read_lines(spark, input_dir)).stored()
     write_outputs(model_dir, quarantine=checked.rejects)
     scorer = CommentScorer.train(checked.records, TextCleaner(*read_lexicon(spark, lexicon_dir)))
     scorer.save(spark, model_dir)

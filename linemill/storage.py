@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+from posixpath import dirname
+from uuid import uuid4
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -18,6 +22,15 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [found.getPath().toString() for found in file_system.globStatus(location) or []]
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that readers see either whole or not at all."""
+    file_system, draft = locate(spark, f"{dirname(path)}/_draft-{uuid4().hex}")
+    with closing(file_system.create(draft)) as file:
+        file.write(text.encode())
+    if not file_system.rename(draft, locate(spark, path)[1]):
+        raise OSError(f"{path} could not be written.")
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

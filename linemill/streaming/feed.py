@@ -6,6 +6,8 @@ partial sums, so its cost follows its size and not the number of words or pages
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,24 +24,20 @@ from linemill.workspace import new_folder
 
 
 class FeedJob(StreamJob):
-    """A job that sees each comment once.
+    """A job that sees each comment once, in any order of arrival, by remembering all ids.
 
-    By default all ids are remembered, which is right for any order of arrival. If comments first
-    arrive in ``received_at`` order, ``horizon`` (such as ``"3 days"``) bounds the state: a copy
-    keeps its original's ``received_at``, so a row further behind than that can only be a copy.
+    Set ``thin_copies`` where one comment may come millions of times. Each task then drops its own
+    copies before the shuffle, at the cost of passing its rows through Python.
     """
 
     source = "comment_feed"
     arrival = "received_at"
-    horizon: str | None = None
+    thin_copies = False
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        stream = drop_nearby_copies(stream, "comment_id")
-        if self.horizon is None:
-            return stream.dropDuplicates(["comment_id"])
-        timed = stream.withColumn("_time", F.col("received_at").cast("timestamp"))
-        recent = timed.withWatermark("_time", self.horizon)
-        return recent.dropDuplicates(["comment_id", "_time"]).drop("_time")
+        if self.thin_copies:
+            stream = drop_nearby_copies(stream, "comment_id")
+        return stream.dropDuplicates(["comment_id"])
 
 
 class WordCountJob(FeedJob):
@@ -81,8 +79,6 @@ class HourlyCountJob(FeedJob):
     would drop comments that are on time.
     """
 
-    horizon = "3 days"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         per_hour = sum_by("page_id", "hour_start")
@@ -169,9 +165,15 @@ def stream_page_hourly_counts(
 def stream_comment_moderation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train and save the toxic model, then replay the feed through :class:`ModerationJob`."""
+    """Replay the feed through :class:`ModerationJob`, with a toxic model that is trained once.
+
+    A run that resumes loads the saved model. Each attempt to save one has a folder of its own.
+    """
     folder = output_dir or new_folder(spark, "moderation-stream")
     cleaner = TextCleaner(*read_lexicon(spark, data_dir))
-    scorer = CommentScorer.train(comment_records(spark, data_dir), cleaner, ["toxic"])
-    scorer.save(spark, f"{folder}/model")
-    return ModerationJob(spark, folder, cleaner, f"{folder}/model").replay(data_dir)
+    model_dir = min(CommentScorer.saved_in(spark, f"{folder}/model/*"), default=None)
+    if model_dir is None:
+        model_dir = f"{folder}/model/{uuid4().hex}"
+        scorer = CommentScorer.train(comment_records(spark, data_dir), cleaner, ["toxic"])
+        scorer.save(spark, model_dir)
+    return ModerationJob(spark, folder, cleaner, model_dir).replay(data_dir)

@@ -9,14 +9,18 @@ from posixpath import basename
 from threading import Lock
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from linemill.sources.tables import SCHEMAS, read_table, scan_table
-from linemill.storage import glob
+from linemill.session import default_settings
+from linemill.sources.tables import SCHEMAS, scan_table
+from linemill.storage import glob, publish_text
+from linemill.streaming.backfill import plan_slices
 from linemill.workspace import is_local
 
+BATCH_BYTES = 64 << 30
+"""The stored bytes that one batch takes by default, which is also the most that a crash repeats."""
+
 _STREAM_DEFAULTS = {
     # State on disk rather than on the heap, so that it can outgrow an executor's memory.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -70,66 +74,72 @@ class StreamJob(ABC):
         )
         if trigger:
             writer = writer.trigger(**trigger)
-        with _STARTING, _stream_defaults(self.spark):
+        with _STARTING, default_settings(self.spark, _stream_defaults(self.spark)):
             return writer.foreachBatch(self.write_batch).start()
 
     def catch_up(self, inbox: str, **options: str) -> None:
         """Process the Parquet files under ``inbox`` that are new since the last run, then stop.
 
-        ``options`` go to the file source; ``maxBytesPerTrigger`` bounds the size of a batch.
+        ``options`` go to the file source. Unless ``maxFilesPerTrigger`` or ``maxBytesPerTrigger``
+        is among them, a batch takes up to ``BATCH_BYTES``.
         """
+        if self._issued_tickets() and not glob(self.spark, self._backfill_end):
+            raise RuntimeError(f"The backfill in {self.folder} must be finished first.")
         # By default Spark ignores a file that is dated over a week before the newest one.
         options = {"maxFileAge": "36500d", "recursiveFileLookup": "true", **options}
+        if "maxFilesPerTrigger" not in options:
+            options.setdefault("maxBytesPerTrigger", str(BATCH_BYTES))
         reader = self.spark.readStream.schema(SCHEMAS[self.source]).options(**options)
         self.start(reader.parquet(inbox), availableNow=True).awaitTermination()
 
-    def replay(self, data_dir: str, deliveries: int = 3) -> DataFrame:
-        """Backfill the job from the stored source table and return the final result.
+    def replay(
+        self, data_dir: str, deliveries: int = 3, batch_bytes: int = BATCH_BYTES
+    ) -> DataFrame:
+        """Backfill a new job from the stored source table, in place, and return the result.
 
-        The table's history is cut into periods of equal length. Each period lands in the job's
-        ``inbox`` in turn and the job is restarted on the whole inbox, as a scheduler would do.
-        Replaying the same table again resumes, and changes nothing once all periods are done.
+        The table comes in at least ``deliveries`` batches, if its rows differ in their arrival, of
+        up to ``batch_bytes``. The job is restarted for each, as a scheduler would do. Replaying the
+        same table again resumes from any stop, and changes nothing once all batches are done.
         """
-        periods = _periods(scan_table(self.spark, data_dir, self.source), self.arrival, deliveries)
-        inbox = f"{self.folder}/inbox"
-        if any(basename(path) not in periods for path in glob(self.spark, f"{inbox}/period-*")):
-            raise ValueError(f"{inbox} holds the replay of another table or of other periods.")
-
-        table = read_table(self.spark, data_dir, self.source)
-        for name, period in periods.items():
-            if not glob(self.spark, f"{inbox}/{name}/_SUCCESS"):
-                table.where(period).write.parquet(f"{inbox}/{name}")
-            self.catch_up(inbox)
+        table = scan_table(self.spark, data_dir, self.source)
+        slices = plan_slices(table, self.arrival, deliveries, batch_bytes)
+        issued = self._issued_tickets()
+        if not issued <= slices.keys():
+            raise ValueError(
+                f"{self.folder} holds the replay of another table or in other batches."
+            )
+        if not issued and glob(self.spark, f"{self.folder}/checkpoint"):
+            raise ValueError(f"The job in {self.folder} has already run without this backfill.")
+        if glob(self.spark, self._backfill_end):
+            return self.result()
+
+        # A ticket is issued once all earlier ones are processed, so only the last can be open.
+        for number, (name, part) in list(enumerate(slices.items()))[max(len(issued) - 1, 0) :]:
+            if name not in issued:
+                publish_text(self.spark, f"{self.folder}/backfill/{name}", part.ticket)
+            tickets = self.spark.readStream.text(f"{self.folder}/backfill")
+            stream = part.as_stream(table, self.arrival, tickets)
+            self.start(stream, availableNow=True).awaitTermination()
+            if not glob(self.spark, f"{self.folder}/checkpoint/commits/{number}"):
+                raise InterruptedError(f"The backfill in {self.folder} was stopped.")
+        publish_text(self.spark, self._backfill_end, "")
         return self.result()
 
+    @property
+    def _backfill_end(self) -> str:
+        return f"{self.folder}/backfill/_finished"
 
-def _periods(table: DataFrame, time: str, n: int) -> dict[str, Column]:
-    """Conditions that cut the rows into ``n`` spans of time, under names that identify the cut."""
-    n_rows, first, last = table.agg(F.count("*"), F.min(time), F.max(time)).first()
-    edges = [first + (last - first) * index / n for index in range(1, n) if first != last]
-    before = [F.col(time) < F.lit(edge.isoformat()).cast("timestamp_ntz") for edge in edges]
-    spans = zip([F.lit(False), *before], [*before, F.lit(True)])
-    return {
-        f"period-{index}-of-{n}-of-{n_rows}-rows": ~start & end
-        for index, (start, end) in enumerate(spans, start=1)
-    }
+    def _issued_tickets(self) -> set[str]:
+        return set(map(basename, glob(self.spark, f"{self.folder}/backfill/[0-9]*")))
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open while a query starts and copies them."""
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """The settings that a query copies when it starts, where the session leaves them open."""
     settings = dict(_STREAM_DEFAULTS)
     if is_local(spark):
         # Spark never merges the partitions of a stream's state, and one machine has no use for 200.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return settings
 
 
 @contextmanager

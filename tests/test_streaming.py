@@ -9,7 +9,7 @@ from linemill.expected_sql import expected_sql
 from linemill.operators.copies import drop_nearby_copies
 from linemill.streaming import feed, ratings
 from linemill.streaming.launch import build_job
-from tests.compare import assert_matches_sql, rows, run_sql
+from tests.compare import assert_matches_sql, plan_of, rows, run_sql
 from tests.tables import day, delivery, write_rows, write_tables
 
 # Each job and the statement that says what its table must hold in the end.
@@ -111,6 +111,25 @@ def test_late_and_undated_comments_are_set_aside_once_each(spark, odd_data, tmp_
     assert rows(job.late_comments.read(), "comment_id") == [(100,), (102,), (104,), (105,)]
 
 
+def test_no_comment_is_lost_when_files_come_singly_and_out_of_order(spark, sample_data, tmp_path):
+    comments = run_sql("FROM comment_feed", sample_data).fetchall()
+    for n in range(4):
+        write_rows(tmp_path / "inbox" / f"{n}.parquet", "comment_feed", comments[n::4])
+    job = feed.HourlyCountJob(spark, str(tmp_path))
+    job.catch_up(str(tmp_path / "inbox"), maxFilesPerTrigger="1")
+    assert_matches_sql(job.result(), expected_sql("stream_page_hourly_counts"), sample_data)
+    n_counted = sum(n for (n,) in rows(job.result(), "n_comments"))
+    assert n_counted + job.late_comments.read().count() == len({row[0] for row in comments})
+
+
+@pytest.mark.parametrize("thin_copies", [False, True])
+def test_the_feed_passes_through_python_only_on_request(spark, tmp_path, thin_copies):
+    job = feed.WordCountJob(spark, str(tmp_path))
+    assert not job.thin_copies
+    job.thin_copies = thin_copies
+    assert ("Arrow" in plan_of(job.transform(spark.range(1).toDF("comment_id")))) == thin_copies
+
+
 def test_staff_still_count_once_their_department_is_listed(spark, odd_data, empty_data, tmp_path):
     unlisted = build_job(spark, "departments", str(tmp_path), empty_data)
     assert unlisted.replay(odd_data, deliveries=2).isEmpty()
