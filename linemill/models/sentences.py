@@ -26,7 +26,7 @@ _ENDS_IN_MARK = rf"[.!?]{_CLOSERS}\z"
 _ENDS_IN_STOP = rf"(?<!\.)\.{_CLOSERS}[,;:]?\z"
 # A word of five letters or more is rarely an abbreviation, so its full stop can be trusted.
 _ENDS_FOR_CERTAIN = r"(?:[!?]|\p{L}{5}\.)" + rf"{_CLOSERS}\z"
-_INITIAL = r"(?<![\p{L}\p{N}'’])\p{Lu}\."
+_INITIAL = r"(?<![\p{L}\p{N}'’])\p{L}\."
 _ELLIPSIS_OR_INITIAL = rf"(?:\.\.|…|{_INITIAL}){_CLOSERS}\z"
 _STEM = r"[\p{L}\p{N}](?:.*[\p{L}\p{N}\p{M}])?"
 _LAST_WORD = rf"(?<!{NON_SPACE}){NON_SPACE}++\z"
@@ -35,8 +35,6 @@ _LAST_WORD = rf"(?<!{NON_SPACE}){NON_SPACE}++\z"
 _STOP_RATE = 0.99
 _MIN_ABBREVIATION_SCORE = 0.3
 _MIN_OPENINGS = 5
-# Rarer words are not learned as openers, so the model does not grow with the corpus.
-_MIN_OPENER_SHARE = 1e-5
 
 
 class SentenceModel:
@@ -50,13 +48,16 @@ class SentenceModel:
         )
 
     @classmethod
-    def fit(cls, df: DataFrame, text: str = "text") -> SentenceModel:
-        """Learn from one pass over the texts; the rest works on the counts per word."""
+    def fit(cls, df: DataFrame, text: str = "text", evidence: int = 20) -> SentenceModel:
+        """Learn from one pass over the texts; the rest works on the counts of all words.
+
+        ``evidence`` is the number of occurrences at which a word's rate of full stops is trusted in
+        full. A higher value lets longer words pass as abbreviations.
+        """
         counts = checkpoint(_word_statistics(df, text))
         n_words, n_stops = counts.agg(F.sum("n"), F.sum("n_stops")).fillna(0).first()
-        abbreviations = _abbreviations(counts, chance=(n_stops + 1) / (n_words + 2))
-        common = counts.where(F.col("n") >= n_words * _MIN_OPENER_SHARE)
-        return cls(abbreviations.unionByName(_openers(common)))
+        abbreviations = _abbreviations(counts, (n_stops + 1) / (n_words + 2), evidence)
+        return cls(abbreviations.unionByName(_openers(counts)))
 
     def split(self, df: DataFrame, key: str, text: str = "text") -> DataFrame:
         """Replace ``text`` by the array of its trimmed ``sentences``; no word is lost or cut.
@@ -139,12 +140,12 @@ def _word_statistics(df: DataFrame, text: str) -> DataFrame:
     )
 
 
-def _abbreviations(counts: DataFrame, chance: float) -> DataFrame:
+def _abbreviations(counts: DataFrame, chance: float, evidence: int) -> DataFrame:
     """Short words whose full stops are better explained as their own than as ``chance``.
 
     The score is the log-likelihood ratio of the two explanations, scaled down for long words and
-    up for inner stops. The ratio is taken over at most twenty occurrences' worth of evidence, so
-    that the threshold means the same in a corpus of any size.
+    up for inner stops. The ratio is the mean over all occurrences, weighted by their number up to
+    ``evidence``, so that the threshold means the same in a corpus of any size.
     """
     word, n, n_stops = F.col("word"), F.col("n"), F.col("n_stops")
     words = counts.groupBy(F.lower(word).alias("word")).agg(
@@ -152,7 +153,7 @@ def _abbreviations(counts: DataFrame, chance: float) -> DataFrame:
     )
     with_stop = n_stops * F.ln(F.lit(_STOP_RATE / chance))
     without_stop = (n - n_stops) * F.ln(F.lit((1 - _STOP_RATE) / (1 - chance)))
-    ratio = 2 * (with_stop + without_stop) * F.least(F.lit(1.0), 20 / n)
+    ratio = 2 * (with_stop + without_stop) / n * F.least(n, F.lit(evidence))
     inner_stops = F.regexp_count(word, F.lit(r"\."))
     score = ratio * (inner_stops + 1) * F.exp(inner_stops - F.length(word))
     found = words.where(word.rlike(r"\A[\p{L}.]+\z") & (n > 1) & (score >= _MIN_ABBREVIATION_SCORE))

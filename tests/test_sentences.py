@@ -65,6 +65,17 @@ def test_inner_white_space_stays_and_blank_texts_have_no_sentences(spark, model)
     ]
 
 
+def test_an_initial_may_be_in_lower_case(spark, model):
+    split = model.split(frame(spark, ["i met k. smith today. We left."]), "id")
+    assert values(split, "sentences", "id") == [["i met k. smith today.", "We left."]]
+
+
+def test_a_rare_opener_stays_learned_in_a_large_corpus(spark):
+    corpus = frame(spark, ["Zorb went home."] * 6 + ["unrelated words " * 500] * 1000)
+    split = SentenceModel.fit(corpus).split(frame(spark, ["we waited... Zorb went home."]), "id")
+    assert values(split, "sentences", "id") == [["we waited...", "Zorb went home."]]
+
+
 @pytest.mark.parametrize("data", ["sample_data", "odd_data"])
 def test_the_sentences_of_a_comment_hold_exactly_its_words(spark, request, data):
     data_dir = request.getfixturevalue(data)
