@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from linemill.functions.fields import split_fields, split_quoted_fields
 from linemill.operators.projection import with_columns_once
-from linemill.workspace import checkpoint
+from linemill.sinks.outputs import write_table
+from linemill.workspace import new_folder
 
 RECORD = "record"
 HEADER = "header"
@@ -92,9 +93,13 @@ class CheckedLines:
         return CheckedLines(self.lines.withColumn("status", status))
 
     def stored(self) -> CheckedLines:
-        """Parse once for a job with several outputs. Only rejects keep their raw text."""
-        raw = F.when(_is_rejected(), F.col("line"))
-        return CheckedLines(checkpoint(self.lines.withColumn("line", raw)))
+        """Parse once for a job with several outputs. Only rejects keep their raw text.
+
+        Each status gets a folder of its own, so reading the rejects does not touch the records.
+        """
+        lines = self.lines.withColumn("line", F.when(_is_rejected(), F.col("line")))
+        folder = new_folder(lines.sparkSession, "checked-lines")
+        return CheckedLines(write_table(lines, folder, partition_by="status"))
 
     def counts(self, *group_by: str) -> DataFrame:
         """How many lines were headers, records and rejects, and where the first reject stood."""
@@ -129,6 +134,12 @@ def parse_fields(lines: DataFrame, layout: Layout) -> DataFrame:
     return split.withColumns(values).drop("_pieces", "line")
 
 
+def parse_only_fields(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Like :func:`parse_fields` without the lines' own columns, so a field may have any name."""
+    values = (layout.value(field, F.col("_pieces")).alias(field.name) for field in layout.fields)
+    return with_columns_once(lines, {"_pieces": layout.split(F.col("line"))}).select(*values)
+
+
 def check_lines(lines: DataFrame, layout: Layout) -> CheckedLines:
     """Parse and validate: a record has every field of the layout, each with a valid value.
 

@@ -14,7 +14,6 @@ from linemill.operators.records import (
     Field,
     Layout,
     check_lines,
-    drop_header_lines,
     parse_fields,
     skip_first_lines,
 )
@@ -92,8 +91,8 @@ def list_powerful_cars(lines: DataFrame, output_dir: str, min_hp: int = 200) ->
     All parsed cars stay available to SQL as ``autos``. Writes ``quarantine`` and ``line_count``,
     the number of lines that are not headers.
     """
-    checked = check_cars(lines)
-    line_count = drop_header_lines(lines, POWER_LAYOUT).agg(F.count("*").alias("n_data_lines"))
+    checked = check_cars(lines).stored()
+    line_count = checked.counts().select("n_data_lines")
     write_outputs(output_dir, quarantine=checked.rejects, line_count=line_count)
     cars = checked.records.select("line_id", *POWER_LAYOUT.names)
     return sql_over_view(cars, "autos", "SELECT * FROM autos WHERE hp > :min_hp", min_hp=min_hp)

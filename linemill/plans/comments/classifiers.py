@@ -16,7 +16,7 @@ from linemill.models.logistic import (
     with_prediction,
 )
 from linemill.models.metrics import Confusion, confusion_matrix, log_loss, with_empty_groups
-from linemill.models.splits import is_test, is_train
+from linemill.models.splits import TEST, is_test, is_train
 from linemill.models.trees import Tree, fit_trees
 from linemill.operators.cleaning import TextCleaner
 from linemill.plans.comments.features import (
@@ -28,7 +28,7 @@ from linemill.plans.comments.features import (
 )
 from linemill.plans.comments.labels import correlate_with_toxic
 from linemill.plans.comments.records import LABELS, check_comments
-from linemill.sinks.outputs import write_outputs
+from linemill.sinks.outputs import write_outputs, write_table
 from linemill.sources.files import read_lines
 from linemill.sources.inline import literal_table
 from linemill.sources.lexicon import read_lexicon
@@ -133,7 +133,7 @@ def classify_comments(
     ``quarantine``, ``label_correlations``, ``logistic_models``, ``trees`` and ``test_predictions``.
     """
     spark = lines.sparkSession
-    checked = check_comments(lines)
+    checked = check_comments(lines).stored()
     features = CommentFeatures.build(cleaner.clean(checked.records, "line_id"), n_buckets)
     records, inputs = features.records, features.per_label(with_labels)
     training = records.where(is_train())
@@ -150,23 +150,27 @@ def classify_comments(
         },
     )
     models, trees = done["logistic"], done["tree"]
-    outcomes = row_per_label(
-        records,
-        actual=F.col,
-        logistic=lambda label: predict(models[label].probability()),
-        tree=lambda label: trees[label].predict(trees[label].route(inputs[label])),
-    )
-    predictions = outcomes.unpivot(
-        ["line_id", "label", "split", "actual"], ["logistic", "tree"], "model", "prediction"
-    )
+
+    def predictions(side: DataFrame) -> DataFrame:
+        outcomes = row_per_label(
+            side,
+            actual=F.col,
+            logistic=lambda label: predict(models[label].probability()),
+            tree=lambda label: trees[label].predict(trees[label].route(inputs[label])),
+        )
+        return outcomes.unpivot(
+            ["line_id", "label", "split", "actual"], ["logistic", "tree"], "model", "prediction"
+        )
+
     outputs = write_outputs(
         output_dir,
-        report=_rate_models(predictions),
         logistic_models=models_to_table(spark, models),
         trees=_describe_trees(spark, trees),
-        test_predictions=predictions.where(is_test()).drop("split"),
+        test_predictions=predictions(records.where(is_test())).drop("split"),
     )
-    return outputs["report"]
+    tested = outputs["test_predictions"].withColumn("split", F.lit(TEST))
+    report = _rate_models(predictions(training).unionByName(tested))
+    return write_table(report, f"{output_dir}/report")
 
 
 def _rate_models(predictions: DataFrame) -> DataFrame:

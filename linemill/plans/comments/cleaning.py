@@ -27,7 +27,7 @@ def cleaned_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_comments(lines: DataFrame, cleaner: TextCleaner, output_dir: str) -> DataFrame:
     """The cleaned text of every record, even if no word is left. Writes ``quarantine``."""
-    checked = check_comments(lines)
+    checked = check_comments(lines).stored()
     write_outputs(output_dir, quarantine=checked.rejects)
     return cleaner.clean(checked.records, "line_id").select("line_id", *clean_text_columns())
 
