@@ -2,7 +2,7 @@
 
 Spark's JSON functions stop after the first value and would accept ``{"a": 1} oops``. So each line
 is parsed inside an array, followed by an end marker: only a line that is one complete value leaves
-the marker as the second element.
+the marker as the second element. The marker holds a hash of the line, so a line cannot imitate it.
 """
 
 from __future__ import annotations
@@ -33,8 +33,13 @@ _JSON_TYPES = {
 }
 
 
+def _marker(line: Column) -> Column:
+    return F.xxhash64(line).cast("string")
+
+
 def _enclosed(line: Column) -> Column:
-    return F.concat(F.lit('{"values":['), line, F.lit(f',{{"{_END_KEY}":"end"}}]}}'))
+    end = F.lit(f',{{"{_END_KEY}":"'), _marker(line), F.lit('"}]}')
+    return F.concat(F.lit('{"values":['), line, *end)
 
 
 def check_json_lines(lines: DataFrame, keys: Sequence[str]) -> CheckedLines:
@@ -46,7 +51,7 @@ def check_json_lines(lines: DataFrame, keys: Sequence[str]) -> CheckedLines:
     schema = StructType().add("values", ArrayType(element)).add("unreadable", StringType())
     line, values = F.col("line"), F.col("_json.values")
     record, end = F.get(values, 0), F.get(values, 1)[_END_KEY]
-    is_object = F.isnull("_json.unreadable") & record.isNotNull() & end.isNotNull()
+    is_object = F.isnull("_json.unreadable") & record.isNotNull() & (end == _marker(line))
 
     parsed = with_columns_once(
         lines, {"_json": F.from_json(_enclosed(line), schema, _STANDARD_JSON)}
@@ -63,7 +68,7 @@ def check_json_lines(lines: DataFrame, keys: Sequence[str]) -> CheckedLines:
 def explode_json_keys(lines: DataFrame) -> DataFrame:
     """One row per top-level key of each object, adding ``field`` and its ``json_type``."""
     members = F.when(
-        F.try_variant_get("_json", f"$.values[1].{_END_KEY}", "string").isNotNull(),
+        F.try_variant_get("_json", f"$.values[1].{_END_KEY}", "string") == _marker(F.col("line")),
         F.try_variant_get("_json", "$.values[0]", "map<string,variant>"),
     )
     names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))

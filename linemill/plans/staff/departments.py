@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.operators.joins import join_lookup
+from linemill.operators.json_lines import check_json_lines
+from linemill.operators.json_schema import merged_shape, object_text, schema_of_shape
 from linemill.operators.ordering import with_running_totals
-from linemill.plans.staff.records import KEYS, check_staff, staff_records, with_numbers
+from linemill.operators.records import CheckedLines
+from linemill.plans.staff.records import check_staff, staff_records, with_numbers
 from linemill.sinks.outputs import write_outputs, write_table
-from linemill.sources.files import read_json, read_lines
+from linemill.sources.files import read_lines
 from linemill.sources.inline import literal_table
-from linemill.sources.tables import SCHEMAS, read_table, scan_table
+from linemill.sources.tables import read_table, scan_table
 from linemill.workspace import checkpoint, new_folder
 
 REPORT_MIN_AGE = 30
@@ -46,11 +49,14 @@ def keep_listed(summary: DataFrame, depts: DataFrame) -> DataFrame:
 def report_departments(lines: DataFrame, depts: DataFrame, output_dir: str) -> DataFrame:
     """Mean salary and highest age of the employees over 30 in each listed department.
 
-    Writes ``quarantine`` and ``record_schema``, the names and types of the columns that were read.
+    Writes ``quarantine`` and ``record_schema``: every key that the records hold, with its type.
+    The lines are read once for all three.
     """
-    checked = check_staff(lines)
-    columns = checked.records.select(*KEYS).dtypes
-    schema = literal_table(lines.sparkSession, columns, "column_name string, data_type string")
+    found = Observation()
+    observed = check_staff(lines).lines.observe(found, merged_shape(object_text()).alias("shape"))
+    checked = CheckedLines(observed).stored()
+    keys = [(key.name, key.dataType.simpleString()) for key in schema_of_shape(found.get["shape"])]
+    schema = literal_table(lines.sparkSession, keys, "column_name string, data_type string")
     write_outputs(output_dir, quarantine=checked.rejects, record_schema=schema)
     return keep_listed(summarize_older_staff(checked.records), depts).drop("n_employees")
 
@@ -69,9 +75,13 @@ def employee_dept_report(
 def report_departments_from_files(
     spark: SparkSession, input_dir: str, departments_path: str, output_dir: str
 ) -> DataFrame:
-    """Report salary and age per department from JSON Lines of staff and of departments."""
-    depts = read_json(spark, departments_path, SCHEMAS["depts"])
-    report = report_departments(read_lines(spark, input_dir), depts, output_dir)
+    """Report salary and age per department from JSON Lines of staff and of departments.
+
+    Malformed department lines are written to ``department_quarantine``.
+    """
+    depts = check_json_lines(read_lines(spark, departments_path), ["id"])
+    write_outputs(output_dir, department_quarantine=depts.rejects)
+    report = report_departments(read_lines(spark, input_dir), depts.records, output_dir)
     return write_table(report, f"{output_dir}/report")
 
 

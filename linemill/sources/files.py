@@ -4,11 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from linemill.functions.text import empty_to_null
 from linemill.operators.joins import join_lookup
+from linemill.operators.json_lines import check_json_lines
+from linemill.operators.json_schema import (
+    CORRUPT_RECORD,
+    corrupt_text,
+    merged_shape,
+    object_text,
+    schema_of_shape,
+)
 from linemill.operators.ordering import with_running_totals
+from linemill.operators.records import Field, Layout, parse_only_fields, skip_first_lines
 from linemill.workspace import checkpoint
 
+_CUT_DIFFERENTLY = (
+    "The files changed or were split differently since their lines were counted. "
+    "On a cluster that changes its size, set spark.sql.files.minPartitionNum."
+)
+
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """One row per line, in the column ``text``, for jobs that need not know where a line stood."""
@@ -19,30 +35,30 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files in the shape of a stored line table, which is what the parsing jobs take.
 
     ``line_no`` counts from 1 within a file and ``line_id`` from 1 over the files in name order.
-    Both times are the file's modification time. A large file is still read by many tasks: each
-    numbers its own block, and only the block sizes are shuffled to find where each block starts.
+    Both times are the file's modification time. A large file is still read by many tasks. A first
+    pass stores only the number of lines in each block, and the lines are numbered from those
+    counts whenever they are read. A read that meets other blocks fails rather than misnumber.
     """
-    stored = checkpoint(
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
-        )
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.struct("_metadata.file_block_start", "_metadata.file_block_length").alias("block"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line"),
     )
     block = ["file_name", "block"]
-    blocks = stored.groupBy(*block).agg(F.count("*").alias("n"), F.min("serial").alias("first"))
+    blocks = lines.groupBy(*block).agg(F.count("*").alias("n"), F.min("serial").alias("first"))
     blocks = with_running_totals(blocks, [], block, {"folder": F.col("n")})
     blocks = with_running_totals(blocks, ["file_name"], ["block"], {"file": F.col("n")})
-    starts = checkpoint(blocks.select(*block, "first", "folder_before", "file_before"))
+    starts = checkpoint(blocks.select(*block, "n", "first", "folder_before", "file_before"))
 
-    place_in_block = F.col("serial") - F.col("first") + 1
+    place = F.col("serial") - F.col("first") + 1
+    place = F.when(place.between(1, F.col("n")), place).otherwise(F.raise_error(_CUT_DIFFERENTLY))
     modified_at = F.convert_timezone(None, F.lit("UTC"), "modified_at")
-    return join_lookup(stored, starts, block).select(
-        (F.col("folder_before") + place_in_block).alias("line_id"),
+    return join_lookup(lines, starts, block, "left").select(
+        (place + F.zeroifnull("folder_before")).alias("line_id"),
         "file_name",
-        (F.col("file_before") + place_in_block).alias("line_no"),
+        (place + F.zeroifnull("file_before")).alias("line_no"),
         modified_at.alias("exported_at"),
         modified_at.alias("landed_at"),
         "line",
@@ -52,12 +68,26 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """JSON Lines. Without a schema it is inferred from all records; quoted numbers stay text.
 
-    Unreadable lines are skipped. To keep them, pass :func:`read_lines` to
-    :func:`linemill.operators.json_lines.check_json_lines` instead.
+    A line that is neither blank nor one object is a row too, with its text in ``_corrupt_record``.
     """
-    return spark.read.json(path, schema=schema, mode="DROPMALFORMED")
+    lines = check_json_lines(spark.read.text(path).select(F.col("value").alias("line")), ()).lines
+    texts = lines.select(object_text().alias("text"), corrupt_text().alias(CORRUPT_RECORD))
+    if schema is None:
+        fields = schema_of_shape(texts.agg(merged_shape(F.col("text"))).first()[0])
+    else:
+        fields = StructType.fromDDL(schema)
+    records = texts.dropna("all").withColumn("record", F.from_json("text", fields))
+    return records.select("record.*", CORRUPT_RECORD)
 
 
 def read_csv(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """CSV files with RFC 4180 quoting. The header names the columns and every value stays text."""
-    return spark.read.csv(path, header=header, escape='"')
+    """CSV files of one record per line. The header names the columns and every value stays text.
+
+    Empty and missing fields are null; extra fields and blank lines are ignored. No line, however
+    many fields it has, fails the read.
+    """
+    names = spark.read.csv(path, header=header, escape='"').columns
+    fields = tuple(Field(name, position, empty_to_null) for position, name in enumerate(names))
+    lines = read_lines(spark, path).where(F.trim("line") != "")
+    lines = skip_first_lines(lines) if header else lines
+    return parse_only_fields(lines, Layout(fields, quoted=True))

@@ -86,6 +86,8 @@ def test_json_values_are_read_as_text(spark):
 
 def test_a_json_record_is_exactly_one_object(spark):
     lines = ["null", "[{}]", "{} x", "{}{}", "{},{}", "{}]}", '{"a":NaN}', '{"a":01}', '{"a":1,}']
+    # Made up for the test: lines that imitate the reader's end marker.
+    lines += ['{},{"linemill_end_of_line":"x"}', '{},{"linemill_end_of_line":"end"}],"b":[{}']
     table = line_frame(spark, lines)
     assert check_json_lines(table, ["a"]).rejects.count() == len(lines)
     assert explode_json_keys(table).isEmpty()

@@ -3,6 +3,7 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 
 from linemill.sources import files, tables
 from linemill.sources.lexicon import import_lexicon, read_lexicon
@@ -46,11 +47,24 @@ def test_csv_headers_name_the_columns_and_values_stay_text(spark, tmp_path):
     assert rows(table) == [("x,y", "1"), ("z", None)]
 
 
-def test_json_schemas_are_inferred_and_quoted_numbers_stay_text(spark, tmp_path):
-    folder = write_files(tmp_path / "in", {"a.json": ['{"age": "32"}', "oops", '{"floor": 3}']})
-    table = files.read_json(spark, folder)
-    assert table.dtypes == [("age", "string"), ("floor", "bigint")]
-    assert rows(table) == [(None, 3), ("32", None)]
+def test_json_schemas_are_inferred_and_bad_lines_are_kept(spark, tmp_path):
+    lines = ['{"age": "32"}', "oops", " ", '{"floor": 3}', '{"extra": 1} trailing']
+    table = files.read_json(spark, write_files(tmp_path / "in", {"a.json": lines}))
+    assert table.dtypes == [("age", "string"), ("floor", "bigint"), ("_corrupt_record", "string")]
+    assert rows(table) == [
+        (None, None, "oops"),
+        (None, None, lines[4]),
+        (None, 3, None),
+        ("32", None, None),
+    ]
+
+
+def test_lines_are_read_from_their_files_and_never_misnumbered(spark, configure, tmp_path):
+    lines = files.read_lines(spark, write_files(tmp_path / "in", {"a.txt": ["some text"] * 500}))
+    assert "Scan text" in plan_of(lines)
+    configure("spark.sql.files.maxPartitionBytes", 700)
+    with pytest.raises(PySparkException, match="split differently"):
+        lines.where("line_no > 1").collect()
 
 
 def test_a_lexicon_from_word_lists(spark, tmp_path):
@@ -68,9 +82,8 @@ def test_a_lexicon_from_word_lists(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize(("n_files", "is_shuffled"), [(1, True), (8, False)])
-def test_only_a_table_of_few_files_is_shuffled(spark, data_root, tmp_path, n_files, is_shuffled):
-    stored = tables.scan_table(spark, str(data_root / "sf0.1"), "comment_feed")
-    stored.repartition(n_files).write.parquet(tables.table_path(str(tmp_path), "comment_feed"))
-    plan = plan_of(tables.read_table(spark, str(tmp_path), "comment_feed"))
-    assert ("Exchange" in plan) == is_shuffled
+def test_a_table_is_shuffled_only_on_request(spark, configure, data_root):
+    data_dir = str(data_root / "sf0.1")
+    assert "Exchange" not in plan_of(tables.read_table(spark, data_dir, "comment_feed"))
+    configure(tables.READ_TASKS_SETTING, 4)
+    assert "Exchange" in plan_of(tables.read_table(spark, data_dir, "comment_feed"))
