@@ -12,9 +12,11 @@ from linemill.plans.comments.classifiers import classify_comments_from_files
 from linemill.plans.comments.cleaning import clean_comments_from_files
 from linemill.plans.comments.scoring import score_comments_from_files, train_scorer_from_files
 from linemill.plans.documents.words import count_words_from_files
+from linemill.plans.films.appends import append_film_file
 from linemill.plans.films.tables import load_database_from_files
 from linemill.plans.fuel.regression import model_fuel_economy_from_files
 from linemill.plans.staff.departments import report_departments_from_files
+from linemill.plans.staff.schema import infer_schema_from_files
 from linemill.queries import run_query
 from linemill.session import cluster_session, local_session
 from linemill.sources.lexicon import import_lexicon
@@ -26,7 +28,9 @@ COMMANDS = {
     "load-cars": load_cars_from_files,
     "list-powerful-cars": list_powerful_cars_from_files,
     "report-departments": report_departments_from_files,
+    "infer-schema": infer_schema_from_files,
     "load-films": load_database_from_files,
+    "append-film-file": append_film_file,
     "model-fuel-economy": model_fuel_economy_from_files,
     "import-lexicon": import_lexicon,
     "clean-comments": clean_comments_from_files,

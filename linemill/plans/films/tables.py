@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ from linemill.operators.records import Field, Layout, parse_fields, skip_first_l
 from linemill.sinks.catalog import Database
 from linemill.sources.files import read_lines
 from linemill.sources.tables import read_table
+from linemill.storage import absolute_path, glob
 from linemill.workspace import new_folder
 
 
@@ -77,6 +79,12 @@ def new_database(spark: SparkSession) -> Database:
     return Database.create(spark, f"movies_{uuid4().hex[:12]}", new_folder(spark, "movies"))
 
 
+def database_at(spark: SparkSession, folder: str, name: str | None = None) -> Database:
+    """The film database in a folder, by default under a name that follows from the folder."""
+    digest = sha256(absolute_path(spark, folder).encode()).hexdigest()
+    return Database.create(spark, name or f"movies_{digest[:12]}", folder)
+
+
 def load_rows(database: Database, table: str, rows: DataFrame) -> DataFrame:
     """Append rows to a table, creating it first if needed, and return all its stored rows."""
     database.create_table(table, rows.schema)
@@ -84,6 +92,11 @@ def load_rows(database: Database, table: str, rows: DataFrame) -> DataFrame:
     return database.read(table)
 
 
+def load_lines(database: Database, source: FilmSource, lines: DataFrame) -> DataFrame:
+    """Append the fields of a source's lines to its table, and return all its stored rows."""
+    return load_rows(database, source.table, source.parse(lines).select(*source.layout.names))
+
+
 def _load_source(
     spark: SparkSession, data_dir: str, source: FilmSource, database: Database | None
 ) -> DataFrame:
@@ -115,16 +128,15 @@ def rating_table_load(
 def load_database(database: Database, lines: Mapping[FilmSource, DataFrame]) -> DataFrame:
     """Append each source's lines to its own table and describe the stored columns.
 
-    The session's SQL can then also read the tables by their bare names.
+    The database becomes the session's current one, so SQL reads its tables by their bare names.
     """
 
     def load(source: FilmSource) -> DataFrame:
-        rows = source.parse(lines[source]).select(*source.layout.names)
-        stored = load_rows(database, source.table, rows)
-        database.expose(source.table)
+        stored = load_lines(database, source, lines[source])
         return count_nulls(stored).select(F.lit(source.table).alias("table_name"), "*")
 
     described = run_together(database.spark, {source: partial(load, source) for source in lines})
+    database.use()
     return reduce(DataFrame.unionByName, described.values())
 
 
@@ -140,9 +152,12 @@ def load_database_from_files(
     crew_dir: str,
     ratings_dir: str,
     output_dir: str,
-    database: str = "movies",
+    database: str | None = None,
 ) -> DataFrame:
-    """Create the film database and append three folders of tab-separated files to its tables."""
+    """Create a film database in a new folder and load three folders of tab-separated files."""
+    if glob(spark, f"{output_dir}/*"):
+        raise FileExistsError(f"{output_dir} is not empty. A load starts from nothing.")
+    created = database_at(spark, output_dir, database)
     folders = {TITLES: titles_dir, CREW: crew_dir, RATINGS: ratings_dir}
     lines = {source: read_lines(spark, folder) for source, folder in folders.items()}
-    return load_database(Database.create(spark, database, output_dir), lines)
+    return load_database(created, lines)

@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from threading import RLock
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from linemill.operators.records import Layout, parse_only_fields, skip_first_lines
+from linemill.sources.files import read_lines
 from linemill.storage import absolute_path
 
+# All threads of a session share its current database.
+_CURRENT_DATABASE = RLock()
+
 
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
@@ -28,19 +35,27 @@ class Database:
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, location: str) -> Database:
-        """Open the database, first creating it at ``location`` if it does not exist."""
+        """Open the database at ``location``, first creating it if the catalog does not know it.
+
+        It is an error if a database of that name lies elsewhere.
+        """
         location = absolute_path(spark, location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(name)} LOCATION {_text(location)}")
+        known = absolute_path(spark, unquote(spark.catalog.getDatabase(_quoted(name)).locationUri))
+        if known != location:
+            raise ValueError(f"The database {name} lies at {known}, not at {location}.")
         return cls(spark, name, location)
 
     def use(self) -> None:
         """Make this the database in which the session looks up unqualified table names."""
-        self.spark.catalog.setCurrentDatabase(_quoted(self.name))
+        with _CURRENT_DATABASE:
+            self.spark.catalog.setCurrentDatabase(_quoted(self.name))
 
-    def expose(self, table: str) -> None:
-        """Let the session's SQL read one table by its bare name, whichever database is in use."""
-        view = f"CREATE OR REPLACE TEMPORARY VIEW {_quoted(table)}"
-        self.spark.sql(f"{view} AS SELECT * FROM {self.qualified(table)}")
+    def sql(self, statement: str) -> DataFrame:
+        """Make this the current database and run a statement in it."""
+        with _CURRENT_DATABASE:
+            self.use()
+            return self.spark.sql(statement)
 
     def qualified(self, table: str) -> str:
         """The table's full name, as SQL needs it."""
@@ -57,20 +72,6 @@ class Database:
             f"USING parquet LOCATION {_text(folder)}"
         )
 
-    def attach_delimited(
-        self, table: str, schema: StructType, path: str, separator: str = "\t"
-    ) -> None:
-        r"""Declare a typed table over delimited files, which stay where they are.
-
-        Each file's first line is skipped and quotes mean nothing. ``\N``, empty or missing fields
-        and unreadable numbers are null; extra fields and blank lines are ignored. As in a Hive text
-        table, a number with spaces around it is unreadable.
-        """
-        # Spark always has a quote character, so give it one that no line can hold.
-        options = {"sep": separator, "header": "true", "nullValue": r"\N", "quote": "\r"}
-        folder = absolute_path(self.spark, path)
-        self.spark.catalog.createTable(self.qualified(table), folder, "csv", schema, **options)
-
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table, matching columns by name. Earlier rows stay."""
         rows.select(*self.read(table).columns).write.insertInto(self.qualified(table))
@@ -80,6 +81,16 @@ class Database:
         return self.spark.table(self.qualified(table))
 
 
+def attach_delimited(spark: SparkSession, view: str, path: str, layout: Layout) -> DataFrame:
+    """Offer the delimited files now in a folder to SQL as a typed view. They stay where they are.
+
+    The rows are those that a load gives: every line but each file's first, parsed leniently.
+    """
+    rows = parse_only_fields(skip_first_lines(read_lines(spark, path)), layout)
+    rows.createOrReplaceTempView(view)
+    return spark.table(view)
+
+
 def sql_over_view(df: DataFrame, view: str, statement: str, **parameters: object) -> DataFrame:
     """Offer ``df`` to the session's SQL as ``view`` and run a statement with named parameters."""
     df.createOrReplaceTempView(view)

@@ -11,7 +11,7 @@ from linemill.expected_sql import expected_sql
 from linemill.queries import all_queries
 from linemill.sources.tables import table_path
 from linemill.streaming.ratings import RatingUpsertJob
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, rows, run_sql
 from tests.tables import export_files, write_files, write_rows
 
 
@@ -68,20 +68,37 @@ def test_list_powerful_cars(run, files, check):
 
 def test_report_departments(run, files, check, odd_data, tmp_path):
     depts = [json.dumps(row) for row in run_sql("FROM depts", odd_data).df().to_dict("records")]
-    listed = write_files(tmp_path / "depts", {"depts.json": depts})
+    listed = write_files(tmp_path / "depts", {"depts.json": [*depts, '{"id": "cut']})
     output = run("report-departments", input_dir=files("employee_lines"), departments_path=listed)
     check(output("report"), "employee_dept_report")
     assert ("salary", "string") in output("record_schema").collect()
+    keys = run_sql(expected_sql("employee_json_schema"), odd_data).select("field").distinct()
+    assert_same_rows(rows(output("record_schema"), "column_name"), keys.fetchall())
+    assert rows(output("department_quarantine"), "reason", "line") == [("bad_json", '{"id": "cut')]
     check(output("quarantine"), "rejected_line_report", "source = 'employee_lines'")
 
 
-def test_load_films(spark, run, files, check):
+def test_infer_schema(run, tmp_path):
+    folder = write_files(tmp_path / "in", {"a.json": ['{"desk": {"floor": 3}}', "oops"]})
+    output = run("infer-schema", input_dir=folder)
+    assert ("desk.floor", "bigint", 1) in rows(output("schema"))
+    assert rows(output("records"), "record.desk.floor") == [(3,)]
+    assert rows(output("quarantine"), "line_no", "line") == [(2, "oops")]
+
+
+def test_load_films_and_append_a_file(spark, run, files, check, tmp_path):
     folders = {"titles_dir": "title_lines", "crew_dir": "crew_lines", "ratings_dir": "rating_lines"}
-    run("load-films", **{option: files(table) for option, table in folders.items()})
+    run("load-films", database="movies", **{key: files(table) for key, table in folders.items()})
     check(spark.sql("SELECT * FROM movies.titles"), "title_table_load")
     check(spark.sql("SELECT * FROM movies.crew"), "crew_table_load")
     check(spark.sql("SELECT * FROM movies.ratings"), "rating_table_load")
 
+    late = write_files(tmp_path / "late", {"crew.tsv": ["header", "new\tpx1\tpx2"]})
+    options = [f"--file={late}/crew.tsv", "--table=crew", f"--database-dir={tmp_path}/load-films"]
+    cli.main(["append-film-file", *options])
+    assert rows(spark.sql("SELECT * FROM crew WHERE tconst = 'new'")) == [("new", "px1", "px2")]
+    check(spark.sql("SELECT * FROM titles"), "title_table_load")
+
 
 def test_model_fuel_economy(run, files, check):
     output = run("model-fuel-economy", input_dir=files("fuel_lines"))

@@ -3,18 +3,25 @@ import os
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from linemill.expected_sql import expected_sql
+from linemill.functions.numbers import parse_integer
+from linemill.operators.records import Field, Layout
 from linemill.plans.cars.specs import car_power_records, high_power_cars
 from linemill.plans.comments.features import comment_label_features
 from linemill.plans.comments.records import comment_records_load
+from linemill.plans.films.appends import append_film_file
 from linemill.plans.films.catalogue import movie_catalog_build
-from linemill.plans.films.tables import crew_table_load, movie_database_load, new_database
+from linemill.plans.films.tables import (
+    crew_table_load,
+    load_database_from_files,
+    movie_database_load,
+    new_database,
+)
 from linemill.plans.fuel.records import fuel_records_load
 from linemill.plans.staff.people import high_salary_employees
 from linemill.plans.staff.records import employee_json_load, staff_records
-from linemill.sinks.catalog import Database
+from linemill.sinks.catalog import Database, attach_delimited
 from linemill.sinks.outputs import write_table
 from linemill.sinks.versioned import VersionedTable, sum_by
 from linemill.sources.inline import literal_table
@@ -122,14 +129,39 @@ def test_loaded_tables_and_views_are_readable_by_name(spark, odd_data):
     assert rows(spark.sql("SELECT * FROM employees")) == rows(staff_records(spark, odd_data))
 
 
-def test_a_typed_table_over_tab_separated_files(spark, tmp_path):
-    lines = ["key\tn", "a\t1", "\\N\tzz", "short", '"quote\t2\textra', "\0\t3"]
+def test_a_typed_view_over_tab_separated_files_keeps_blank_lines_and_empty_text(spark, tmp_path):
+    lines = ["key\tn", "a\t1", "\\N\tzz", "short", '"quote\t2\textra', "\0\t3", "", "\t 4 "]
     folder = write_files(tmp_path / "in", {"one.tsv": lines, "two.tsv": lines[:2]})
-    database = Database.create(spark, "delimited", str(tmp_path / "database"))
-    database.attach_delimited("pairs", StructType.fromDDL("key string, n int"), folder)
-    database.use()
-    try:
-        stored = rows(spark.sql("SELECT * FROM pairs"))
-    finally:
-        spark.catalog.setCurrentDatabase("default")
-    assert stored == [(None, None), ("\0", 3), ('"quote', 2), ("a", 1), ("a", 1), ("short", None)]
+    layout = Layout((Field("key", 0), Field("n", 1, parse_integer)), "\t", null_marker=r"\N")
+    attach_delimited(spark, "pairs", folder, layout)
+    assert rows(spark.sql("SELECT * FROM pairs")) == [
+        (None, None),
+        ("", None),
+        ("", 4),
+        ("\0", 3),
+        ('"quote', 2),
+        ("a", 1),
+        ("a", 1),
+        ("short", None),
+    ]
+
+
+def test_film_databases_are_separate_and_grow_only_by_an_explicit_append(spark, tmp_path):
+    folders = [write_files(tmp_path / name, {"a.tsv": ["header", "tx1"]}) for name in "tcr"]
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    loaded = rows(load_database_from_files(spark, *folders, first))
+    first_name = spark.catalog.currentDatabase()
+    assert rows(load_database_from_files(spark, *folders, second)) == loaded
+    second_name = spark.catalog.currentDatabase()
+
+    with pytest.raises(FileExistsError):
+        load_database_from_files(spark, *folders, first)
+    with pytest.raises(ValueError, match="lies at"):
+        load_database_from_files(spark, *folders, str(tmp_path / "third"), first_name)
+    late = write_files(tmp_path / "late", {"b.tsv": ["header", "tx1\t7.5\t9"], "c.tsv": ["", "x"]})
+    with pytest.raises(FileNotFoundError):
+        append_film_file(spark, f"{late}/b.tsv", "ratings", str(tmp_path / "third"))
+
+    assert rows(append_film_file(spark, f"{late}/b.tsv", "ratings", first)) == [(2, 1, 2)]
+    names = ("ratings", "crew", f"{second_name}.ratings")
+    assert [spark.table(name).count() for name in names] == [2, 1, 1]
