@@ -107,8 +107,10 @@ class LeastSquares:
         All are null where no single minimum exists or there are fewer than ``min_records``
         records; ``r2`` is also null for a constant target.
         """
+        return self._solve(summaries, enough=f"n_records >= {max(min_records, self._y + 1)}")
+
+    def _solve(self, summaries: DataFrame, enough: str) -> DataFrame:
         y, features = self._y, range(self._y)
-        enough = f"n_records >= {max(min_records, y + 1)}"
         table = summaries.selectExpr(
             "*",
             f"{self._total_squares()} AS sst",
@@ -135,6 +137,30 @@ class LeastSquares:
         """One fitted model per group, or one row if there are no groups."""
         return self.solve(self.summarize(df, *group_by), min_records)
 
+    def fit_subsets(self, df: DataFrame) -> DataFrame:
+        """One model for each non-empty subset of the features, listed in ``features``.
+
+        The rows are read once. A feature is left out of a model by making it unrelated to all other
+        variables, which gives it the coefficient 0.
+        """
+        y, features = self._y, range(self._y)
+
+        def masked(i: int, j: int) -> Column:
+            needed = (1 << i | 1 << j) & ~(1 << y)
+            return F.expr(f"IF(subset & {needed} = {needed}, {_product(i, j)}, {int(i == j)})")
+
+        has = [F.expr(f"subset & {1 << i} > 0") for i in features]
+        subsets = self.summarize(df).selectExpr("*", f"explode(sequence(1, {2**y - 1})) AS subset")
+        names = F.array(*(F.when(has[i], self.features[i]) for i in features))
+        reduced = subsets.withColumns(
+            {
+                "features": F.array_compact(names),
+                **{f"mean_{i}": F.when(has[i], F.col(f"mean_{i}")).otherwise(0) for i in features},
+                **{_product(i, j): masked(i, j) for i, j in self._pairs},
+            }
+        )
+        return self._solve(reduced.drop("subset"), enough="n_records > size(features)")
+
     def predict(self, model: Row) -> Column:
         """The prediction of one fitted row; null if it has no fit."""
         intercept, *slopes = (F.lit(model[name]).cast("double") for name in self.parameters)

@@ -25,10 +25,12 @@ ROWS_WITHOUT_INPUT = {
     "comment_tree_models": 6,
     "fuel_describe": 2,
     "fuel_economy_regression": 1,
+    "fuel_feature_selection": 63,
     "fuel_least_squares_fit": 1,
     "fuel_mpg_correlations": 7,
     "integer_power_sums": 2,
     "movie_database_load": 15,
+    "movie_file_append": 9,
     "source_line_counts": 4,
     "stream_idf_refresh": 1000,
     "toxic_comment_classification": 12,
