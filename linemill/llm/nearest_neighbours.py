@@ -41,7 +41,7 @@ class NeighbourIndex:
         cls,
         vectors: DataFrame,
         k: int = 10,
-        recall: float = 0.95,
+        recall: float = 0.97,
         n_trees: int = 24,
         leaf_rows: int = 64,
         shard_rows: int = 16_384,
