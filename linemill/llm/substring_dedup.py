@@ -78,7 +78,8 @@ def remove_repeats(
         return pa.concat_arrays([_cut(texts[step], spans[step], min_words) for step in steps])
 
     joined = docs.join(found, _text_key(docs["text"]) == found["text_key"], "left")
-    result = joined.withColumn("spans", cut(docs["text"], found["repeats"]))
+    # Unless it is marked so, Spark calls the function again for a filter on its result.
+    result = joined.withColumn("spans", cut.asNondeterministic()(docs["text"], found["repeats"]))
     fields = {name: F.col("spans")[name] for name in ("kept", "kept_text", "spans")}
     return result.drop(found["text_key"], found["repeats"]).withColumns(fields)
 

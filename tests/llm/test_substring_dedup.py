@@ -15,7 +15,7 @@ from linemill.llm.substring_dedup import remove_repeats
 from linemill.llm.suffix_sort import Runs, merge_spans, multikey_quicksort
 from linemill.llm.tables import corpus_table
 from linemill.sources.inline import literal_table
-from tests.compare import rows
+from tests.compare import plan_of, rows
 from tests.llm.corpus import ODD_TEXTS, prose, text_frame, with_clashing
 
 PIECES = st.sampled_from([b"\x00", b"a", b"\xff", b"a" * 63])
@@ -96,6 +96,7 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = [(1, "long enough"), (1, "long enough"), (None, "short"), (None, "short")]
     table = literal_table(spark, docs, "doc_id long, text string")
     cut = remove_repeats(with_clashing(table, "text_key", "repeats", "spans", "kept", "start"), 8)
+    assert plan_of(cut.where("size(spans) = 0")).count("cut(") == 1
     assert rows(cut, "doc_id", "kept_text", "text_key", "repeats") == [
         *[(None, "short", "extra", "extra")] * 2,
         *[(1, "", "extra", "extra")] * 2,
