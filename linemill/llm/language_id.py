@@ -94,15 +94,18 @@ class LanguageIdentifier:
 
 
 def _sample_passages(docs: DataFrame, n: int) -> DataFrame:
-    """``(lang, passage, position)``: each chosen text gives one passage before any gives two."""
+    """``(lang, passage, position)``: each chosen text gives one passage before any gives two.
+
+    A language's texts are chosen from a share of the hash range that holds about ``2n`` of them.
+    """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        "lang", "text", F.xxhash64("text").alias("draw")
+        "lang", "text", (F.xxhash64("text") / 2.0**64 + 0.5).alias("draw")
     )
-    drawn = top_per_group(labelled.select("lang", "draw").distinct(), n, ["lang"], ["draw"])
-    limits = drawn.groupBy("lang").agg(F.max("draw")).take(MAX_LANGUAGES + 1)
+    share = 2 * n / F.approx_count_distinct("draw")
+    limits = labelled.groupBy("lang").agg(share).take(MAX_LANGUAGES + 1)
     if len(limits) > MAX_LANGUAGES:
         raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} languages.")
-    last_draws = literal_table(docs.sparkSession, limits, "lang string, last_draw bigint")
+    last_draws = literal_table(docs.sparkSession, limits, "lang string, last_draw double")
     chosen = labelled.join(F.broadcast(last_draws), "lang").where("draw <= last_draw")
 
     pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
