@@ -95,11 +95,13 @@ class CheckedLines:
     def stored(self) -> CheckedLines:
         """Parse once for a job with several outputs. Only rejects keep their raw text.
 
-        Each status gets a folder of its own, so reading the rejects does not touch the records.
+        The records get a folder of their own, so reading the rejects does not touch them.
         """
-        lines = self.lines.withColumn("line", F.when(_is_rejected(), F.col("line")))
-        folder = new_folder(lines.sparkSession, "checked-lines")
-        return CheckedLines(write_table(lines, folder, partition_by="status"))
+        raw, is_record = F.when(_is_rejected(), F.col("line")), F.col("status") == RECORD
+        lines = self.lines.withColumns({"line": raw, "is_record": is_record})
+        stored = write_table(lines, new_folder(lines.sparkSession, "checked-lines"), "is_record")
+        records = stored.where("is_record").withColumn("status", F.lit(RECORD))
+        return CheckedLines(records.unionByName(stored.where("NOT is_record")).drop("is_record"))
 
     def counts(self, *group_by: str) -> DataFrame:
         """How many lines were headers, records and rejects, and where the first reject stood."""
