@@ -31,6 +31,8 @@ _FURNITURE_WORDS = frozenset(
     "pagination popup promo related replies reply share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar topbar widget".split()
 )
+# The words in a class or id by which a page marks its article.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # A class that starts with one of these describes its element, as in has-sidebar or tag-social.
 _QUALIFIERS = frozenset("category has is no tag with without".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -110,9 +112,11 @@ def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
     headlines = list(accumulate((block.element.tag == "h1" for block in blocks), initial=0))
     furniture, in_article = set(), set()
     for element in elements:
-        if element.tag in ("article", "main") or element.parent in in_article:
+        words = _name_words(element)
+        is_marked = element.tag in ("article", "main") or _ARTICLE_WORDS & words
+        if is_marked or element.parent in in_article:
             in_article.add(element)
-        marks = _marks(element)
+        marks = (_FURNITURE_TAGS & {element.tag}) | (_FURNITURE_WORDS & words)
         if marks and headlines[element.end] > headlines[element.first]:
             wraps_page = 2 * (chars[element.end] - chars[element.first]) > chars[-1]
             if wraps_page or (marks == {"header"} and element in in_article):
@@ -122,15 +126,16 @@ def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
     return furniture
 
 
-def _marks(element: Element) -> set[str]:
-    marks = {element.tag} & _FURNITURE_TAGS
+def _name_words(element: Element) -> set[str]:
+    """The words by which an element's class, id and role say what it is."""
+    found = set()
     for attribute in ("class", "id", "role"):
         for name in element.attributes.get(attribute, "").split():
             words = [word.lower() for word in _NAME_WORD.findall(name)]
             names_a_heading = attribute == "id" and element.tag in _INSETS - {"td"}
             if words and words[0] not in _QUALIFIERS and not names_a_heading:
-                marks |= _FURNITURE_WORDS.intersection(words)
-    return marks
+                found.update(words)
+    return found
 
 
 def _boxes(elements: list[Element]) -> dict[Element, Element]:

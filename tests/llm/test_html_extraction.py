@@ -36,6 +36,10 @@ LAYOUTS = {
         "<tr><td colspan=2>{legal}</table>"
     ),
     "form as wrapper": "<form><div>{menu}</div><div>{title}{body}</div><div>{legal}</div></form>",
+    "named article header": (
+        "<div class='site-header'><h1>Site</h1>{menu}</div><div><div class='post-header'>{title}"
+        "</div><div class='text'>{body}</div></div><div>{comments}</div><div>{legal}</div>"
+    ),
     "headline apart": (
         "<div>{menu}</div><div class='a'><div class='b'>{title}</div><div class='c'>{body}</div>"
         "</div><div class='d'>{comments}</div><div>{legal}</div>"
