@@ -24,7 +24,7 @@ from linemill.llm.arrays import (
     ranges,
 )
 
-# Fragments up to this length are merged together, a rank per round; longer ones each use a heap.
+# Fragments up to this length are merged together, a pair per pass; longer ones each use a heap.
 _SHORT_FRAGMENT = 64
 _NO_MERGE = np.iinfo(np.int32).max
 # The bytes that a byte-level vocabulary writes as themselves; the others follow from U+0100 on.
@@ -143,7 +143,7 @@ class BytePairEncoder:
         return list_array(ids[starts].astype(np.int32), np.searchsorted(starts, offsets))
 
     def _merge_together(self, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
-        """In each round, every unfinished fragment merges its first pair of the lowest rank."""
+        """In each pass, every unfinished fragment merges its first pair of the lowest rank."""
         places = ranges(starts, lengths)
         ranks = self._pair_ranks(ids[places], ids[np.roll(places, -1)])
         while len(lengths):
