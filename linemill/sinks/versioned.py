@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from posixpath import basename, dirname
+from posixpath import basename
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.storage import glob
+from linemill.storage import glob, stored_bytes
 
 
 class _Part(NamedTuple):
-    """A complete folder that stands for the versions ``first`` to ``last``."""
+    """A folder that stands for the versions ``first`` to ``last``."""
 
     first: int
     last: int
@@ -33,13 +33,15 @@ class VersionedTable:
     ``merge`` combines rows that share a key, for instance by summing them. With it, a batch writes
     only its own changes and readers merge them. To keep reads short, every ``compact_every``
     batches are merged into one folder, every ``compact_every`` of those again, and so on. A row is
-    thus rewritten only a few times, however long the table lives.
+    thus rewritten only a few times, however long the table lives. A table without ``merge`` gains
+    nothing but fewer files from that, so it joins folders only up to ``compact_bytes`` in all.
     """
 
     spark: SparkSession
     path: str
     merge: Callable[[DataFrame], DataFrame] | None = None
     compact_every: int = 16
+    compact_bytes: int = 4 << 30
 
     def __post_init__(self) -> None:
         if self.compact_every < 2:
@@ -51,27 +53,33 @@ class VersionedTable:
         span = 1
         while (version + 1) % (span * self.compact_every) == 0:
             span *= self.compact_every
-        if self.merge and span > 1:
-            recent = [part for part in _live(self._parts()) if part.last > version - span]
-            self._write(self._read(recent), recent[-1].first, recent[0].last)
+        if span > 1:
+            self._compact([part for part in self._live() if part.last > version - span])
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table, by default as the version after the latest."""
         if version is None:
-            version = max((part.last for part in self._parts()), default=-1) + 1
+            version = max((part.last for part in self._live()), default=-1) + 1
         self._write(rows, 0, version)
 
     def read(self) -> DataFrame:
         """The table as of its last complete write."""
-        parts = _live(self._parts())
+        parts = self._live()
         if not parts:
             raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
         return self._read(parts)
 
     def superseded_folders(self) -> list[str]:
         """Complete folders that new readers no longer use, for a retention job to remove."""
-        parts = self._parts()
-        return sorted(part.path for part in set(parts) - set(_live(parts)))
+        complete = set(filter(self._is_complete, self._parts()))
+        return sorted(part.path for part in complete - set(self._live()))
+
+    def _compact(self, parts: list[_Part]) -> None:
+        first, last = parts[-1].first, parts[0].last
+        if self.merge:
+            self._write(self._read(parts), first, last)
+        elif sum(stored_bytes(self.spark, part.path) for part in parts) <= self.compact_bytes:
+            self._write(self._read(parts).hint("rebalance"), first, last)
 
     def _read(self, parts: list[_Part]) -> DataFrame:
         rows = self.spark.read.parquet(*(part.path for part in parts))
@@ -83,20 +91,24 @@ class VersionedTable:
 
     def _parts(self) -> list[_Part]:
         parts = []
-        for marker in glob(self.spark, f"{self.path}/*-*-*/_SUCCESS"):
-            folder = dirname(marker)
+        for folder in glob(self.spark, f"{self.path}/[0-9]*-[0-9]*-*"):
             first, last, _ = basename(folder).split("-")
             parts.append(_Part(int(first), int(last), folder))
         return parts
 
+    def _is_complete(self, part: _Part) -> bool:
+        return bool(glob(self.spark, f"{part.path}/_SUCCESS"))
+
+    def _live(self) -> list[_Part]:
+        """The fewest complete folders that cover every version once, newest first.
 
-def _live(parts: list[_Part]) -> list[_Part]:
-    """The fewest folders that cover every version once, newest first."""
-    live: list[_Part] = []
-    for part in sorted(parts, key=lambda part: (-part.last, part.first, part.path)):
-        if not live or part.last < live[-1].first:
-            live.append(part)
-    return live
+        One listing gives the names, and no superseded folder is looked into.
+        """
+        live: list[_Part] = []
+        for part in sorted(self._parts(), key=lambda part: (-part.last, part.first, part.path)):
+            if (not live or part.last < live[-1].first) and self._is_complete(part):
+                live.append(part)
+        return live
 
 
 def sum_by(*keys: str) -> Callable[[DataFrame], DataFrame]:

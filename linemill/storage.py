@@ -22,6 +22,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [found.getPath().toString() for found in file_system.globStatus(location) or []]
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file that readers see either whole or not at all."""
     file_system, draft = locate(spark, f"{dirname(path)}/_draft-{uuid4().hex}")

@@ -33,6 +33,11 @@ def counts(spark, **totals):
     return literal_table(spark, totals.items(), "key string, n bigint")
 
 
+def versions_read(table):
+    spans = {path.rsplit("/", 2)[1].rpartition("-")[0] for path in table.read().inputFiles()}
+    return sorted(tuple(map(int, span.split("-"))) for span in spans)
+
+
 def test_an_existing_output_is_never_overwritten(spark, tmp_path):
     stored = write_table(counts(spark, a=1), str(tmp_path / "out"))
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
@@ -57,11 +62,26 @@ def test_compaction_leaves_older_folders_alone(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), sum_by("key"), compact_every=2)
     for version in range(7):
         table.add(counts(spark, a=2**version), version)
-    spans = {path.rsplit("/", 2)[1].rpartition("-")[0] for path in table.read().inputFiles()}
-    assert sorted(tuple(map(int, span.split("-"))) for span in spans) == [(0, 3), (4, 5), (6, 6)]
+    assert versions_read(table) == [(0, 3), (4, 5), (6, 6)]
     assert rows(table.read()) == [("a", 127)]
 
 
+def test_small_appends_are_joined_into_few_files_and_keep_every_row(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), compact_every=2)
+    for version in [0, 1, 1, 2, 3, 3, 4]:
+        table.add(counts(spark, a=1, b=version), version)
+    assert versions_read(table) == [(0, 3), (4, 4)]
+    assert sum("/0000000000-" in path for path in table.read().inputFiles()) == 1
+    assert rows(table.read()) == [("a", 1)] * 5 + [("b", version) for version in range(5)]
+
+
+def test_large_appends_are_not_rewritten(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), compact_every=2, compact_bytes=100)
+    for version in range(2):
+        table.add(counts(spark, a=version), version)
+    assert versions_read(table) == [(0, 0), (1, 1)] and not table.superseded_folders()
+
+
 def test_a_write_that_fails_leaves_the_last_table_readable(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "table"))
     with pytest.raises(FileNotFoundError):
