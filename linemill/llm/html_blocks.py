@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
 
 # Kinds of elements, as the HTML standard sorts them.
 _BLOCK = frozenset(
@@ -17,7 +19,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 _NOT_PROSE = frozenset("audio button canvas object option select svg template video".split())
 _IMPLIED = frozenset("html head body".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # A start tag, and the open elements whose end it implies besides that of a paragraph.
 _ENDS = {
     "li": {"li"},
@@ -27,7 +29,7 @@ _ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
     "tbody": {"td", "th", "tr", "thead", "tbody"},
-    **dict.fromkeys(_HEADINGS, _HEADINGS),
+    **dict.fromkeys(HEADINGS, HEADINGS),
 }
 
 _MARKUP = re.compile(
@@ -61,9 +63,14 @@ class Block:
     place: int
 
 
-def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
-    """A page's block-level elements, the root first, and its visible blocks, both in page order."""
-    reader, position = _Reader(), 0
+def read_blocks(
+    html: str, is_aside: Callable[[dict[str, str]], bool]
+) -> tuple[list[Element], list[Block]]:
+    """A page's block-level elements, the root first, and its visible blocks, both in page order.
+
+    A block is left out if all its text lies in inline elements whose attributes are ``is_aside``.
+    """
+    reader, position = _Reader(is_aside), 0
     while markup := _MARKUP.search(html, position):
         reader.add_text(html[position : markup.start()])
         position = markup.end()
@@ -83,25 +90,34 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     return reader.elements, reader.blocks
 
 
+class _OpenTag(NamedTuple):
+    name: str
+    hidden: bool
+    aside: bool
+
+
 class _Reader:
     """The open elements, and the text gathered since the last block ended."""
 
-    def __init__(self) -> None:
+    def __init__(self, is_aside: Callable[[dict[str, str]], bool]) -> None:
+        self.is_aside = is_aside
         self.current = Element("body", {}, None, 0)
         self.elements = [self.current]
         self.blocks: list[Block] = []
-        self.open_tags = [("body", False)]
+        self.open_tags = [_OpenTag("body", False, False)]
         self.n_open = Counter(["body"])
         self.pieces: list[str] = []
         self.link_chars = 0
+        self.has_content = False
 
     @property
     def hidden(self) -> bool:
-        return self.open_tags[-1][1]
+        return self.open_tags[-1].hidden
 
     def add_text(self, text: str) -> None:
         if text and not self.hidden:
             self.pieces.append(_decoded(text))
+            self.has_content |= not (self.open_tags[-1].aside or text.isspace())
             if self.n_open["a"]:
                 self.link_chars += len(" ".join(self.pieces[-1].split()))
 
@@ -121,15 +137,18 @@ class _Reader:
             self._end_block()
             self.current = Element(tag, attributes, self.current, len(self.blocks))
             self.elements.append(self.current)
-        self.open_tags.append((tag, self.hidden or tag in _NOT_PROSE or _is_hidden(attributes)))
+        hidden = self.hidden or tag in _NOT_PROSE or _is_hidden(attributes)
+        in_prose = not (tag in _BLOCK or self.n_open["pre"] or self.n_open["code"])
+        aside = in_prose and (self.open_tags[-1].aside or self.is_aside(attributes))
+        self.open_tags.append(_OpenTag(tag, hidden, aside and self.current.tag not in HEADINGS))
         self.n_open[tag] += 1
 
     def close(self, tag: str) -> None:
         """End the innermost element of this name, if any, and all that is open inside it."""
-        if tag in _HEADINGS and self.current.tag in _HEADINGS:
+        if tag in HEADINGS and self.current.tag in HEADINGS:
             tag = self.current.tag
         while self.n_open[tag]:
-            innermost, _ = self.open_tags[-1]
+            innermost = self.open_tags[-1].name
             if innermost in _BLOCK or innermost == "body":
                 if not (tag in _BLOCK or tag in ("a", "body") or self.hidden):
                     return
@@ -142,10 +161,10 @@ class _Reader:
                 return
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self.pieces).split()):
+        if self.has_content and (text := " ".join("".join(self.pieces).split())):
             own_chars = max(len(text) - self.link_chars, 0)
             self.blocks.append(Block(text, own_chars, self.current, len(self.blocks)))
-        self.pieces, self.link_chars = [], 0
+        self.pieces, self.link_chars, self.has_content = [], 0, False
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

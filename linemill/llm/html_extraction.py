@@ -8,9 +8,9 @@ text and punctuation, the scores are smoothed over the tree, and paths under a t
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from math import sqrt
 
 import pyarrow as pa
@@ -18,24 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.llm.arrays import bound_batches
-from linemill.llm.html_blocks import Block, Element, read_blocks
+from linemill.llm.html_blocks import HEADINGS, Block, Element, read_blocks
+from linemill.llm.html_marks import find_furniture, is_marked_article, is_named_furniture
 
 # Sentence marks of the Latin, Arabic, Indic and East Asian scripts.
 _PUNCTUATION = re.compile("[.,;:!?،؛؟।。、，；：！？]")
-# The tags, roles and words in a class or id by which a page marks what is not its article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
-    "dialog footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies reply share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
-)
-# The words in a class or id by which a page marks its article.
-_ARTICLE_WORDS = frozenset("article entry post story".split())
-# A class that starts with one of these describes its element, as in has-sidebar or tag-social.
-_QUALIFIERS = frozenset("category has is no tag with without".split())
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_SENTENCE_ENDS = tuple(".!?؟।。！？")
 # Elements that lay a page out. All others structure the text inside such a box.
 _BOXES = frozenset("article aside body center div footer form main nav section".split())
 # Blocks that belong to the running text even when a box of their own wraps them.
@@ -44,16 +32,22 @@ _INSETS = frozenset("blockquote caption h2 h3 h4 h5 h6 pre td th".split())
 _MIN_OWN_SHARE = 0.3
 _NESTED_BOX_WEIGHT = 0.35
 _STORY_BONUS = 4.0
+_SCATTERED_WEIGHT = 0.1
+_MAX_LABEL_CHARS = 80
 _MIN_STORY_CHARS = 80
 
 
 @dataclass(eq=False)
 class _Path:
-    """The blocks that share a tag path, and the innermost box that holds them all."""
+    """The blocks that share a tag path, and the innermost box that holds them all.
+
+    ``is_listing`` says that they are the texts of labelled entries, such as comments or teasers.
+    """
 
     blocks: list[Block]
     box: Element
     score: float
+    is_listing: bool
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -75,69 +69,36 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The article of one page."""
-    elements, blocks = read_blocks(html)
-    furniture = _furniture(elements, blocks)
-    blocks = [block for block in blocks if block.element not in furniture]
+    elements, all_blocks = read_blocks(html, is_named_furniture)
+    furniture = find_furniture(elements, all_blocks)
+    blocks = [block for block in all_blocks if block.element not in furniture]
     box_of = _boxes(elements)
     paths = [
-        _Path(group, box_of[_holder(group[0].element, group[-1].element)], _fused(group, box_of))
+        _Path(
+            group,
+            box_of[_holder(group[0].element, group[-1].element)],
+            _fused(group, box_of),
+            _is_listing(group, all_blocks),
+        )
         for group in _group_by_path(elements, blocks)
     ]
     if not any(path.score for path in paths):
         return ""
 
-    headline = _headline(paths)
-    story = _story_box(paths, headline, elements, box_of)
+    headline, story = _Outline(paths, elements, box_of).story()
     for path in paths:
-        if not any(story.first <= block.place < story.end for block in path.blocks):
-            is_ruled_out = headline and story.tag == "article"
-            path.score = 0.0 if is_ruled_out else path.score / _STORY_BONUS
+        path.score *= _placement(path, headline, story)
     best = max(paths, key=lambda path: path.score)
-    content = {headline} | {
-        block.element
-        for path in paths
-        if path.score and _smoothed(path, best, box_of) >= threshold * best.score
-        for block in path.blocks
-    }
+    scope = _scope(best, headline, story, box_of)
+    alike = {box_of[block.element] for block in best.blocks}
+    content = {headline}
+    for path in paths:
+        lift = _nearness(path, best, alike, box_of) if _holds(scope, path.blocks[0].element) else 0
+        if path.score and path.score + lift * best.score >= threshold * best.score:
+            content.update(block.element for block in path.blocks)
     return "\n".join(block.text for block in blocks if block.element in content)
 
 
-def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The elements that the page itself marks as lying beside the article, and all inside them.
-
-    The mark is ignored on the header of an article, and on an element that wraps the whole page,
-    as some forms do.
-    """
-    chars = list(accumulate((block.own_chars for block in blocks), initial=0))
-    headlines = list(accumulate((block.element.tag == "h1" for block in blocks), initial=0))
-    furniture, in_article = set(), set()
-    for element in elements:
-        words = _name_words(element)
-        is_marked = element.tag in ("article", "main") or _ARTICLE_WORDS & words
-        if is_marked or element.parent in in_article:
-            in_article.add(element)
-        marks = (_FURNITURE_TAGS & {element.tag}) | (_FURNITURE_WORDS & words)
-        if marks and headlines[element.end] > headlines[element.first]:
-            wraps_page = 2 * (chars[element.end] - chars[element.first]) > chars[-1]
-            if wraps_page or (marks == {"header"} and element in in_article):
-                marks = set()
-        if marks or element.parent in furniture:
-            furniture.add(element)
-    return furniture
-
-
-def _name_words(element: Element) -> set[str]:
-    """The words by which an element's class, id and role say what it is."""
-    found = set()
-    for attribute in ("class", "id", "role"):
-        for name in element.attributes.get(attribute, "").split():
-            words = [word.lower() for word in _NAME_WORD.findall(name)]
-            names_a_heading = attribute == "id" and element.tag in _INSETS - {"td"}
-            if words and words[0] not in _QUALIFIERS and not names_a_heading:
-                found.update(words)
-    return found
-
-
 def _boxes(elements: list[Element]) -> dict[Element, Element]:
     """Each element's innermost box. A table cell is one if it holds several blocks."""
     box_of = {}
@@ -153,8 +114,7 @@ def _group_by_path(elements: list[Element], blocks: list[Block]) -> list[list[Bl
     numbers: dict[tuple, int] = {}
     path_of = {None: -1}
     for element in elements:
-        name = element.attributes.get("class") or element.attributes.get("id", "")
-        name = re.sub(r"[-_][0-9]+\b", "", name) if element.tag in _BOXES | {"td"} else ""
+        name = _kind(element) if element.tag in _BOXES or element.tag == "td" else ""
         step = (path_of[element.parent], element.tag, name, element in headed)
         path_of[element] = numbers.setdefault(step, len(numbers))
     groups = defaultdict(list)
@@ -163,6 +123,13 @@ def _group_by_path(elements: list[Element], blocks: list[Block]) -> list[list[Bl
     return list(groups.values())
 
 
+def _kind(element: Element) -> str:
+    """An element's class, or else its id, without the serial number that sets it apart."""
+    if name := element.attributes.get("class"):
+        return re.sub(r"[-_][0-9]+\b", "", name)
+    return element.attributes.get("id", "").rstrip("0123456789")
+
+
 def _holds(outer: Element, inner: Element) -> bool:
     return outer.first <= inner.first and inner.end <= outer.end
 
@@ -174,15 +141,20 @@ def _holder(element: Element, other: Element) -> Element:
     return element
 
 
+def _is_links(blocks: list[Block]) -> bool:
+    own_chars = sum(block.own_chars for block in blocks)
+    return own_chars < _MIN_OWN_SHARE * sum(len(block.text) for block in blocks)
+
+
 def _fused(blocks: list[Block], box_of: dict[Element, Element]) -> float:
     """A geometric mean of a path's text and punctuation: in all, per block and per box.
 
     Totals alone would favour a long thread of comments, and ratios alone a single long notice.
     A path whose text lies mostly inside links scores nothing.
     """
-    text = sum(block.own_chars for block in blocks)
-    if text < _MIN_OWN_SHARE * sum(len(block.text) for block in blocks):
+    if _is_links(blocks):
         return 0.0
+    text = sum(block.own_chars for block in blocks)
     punctuation = 1 + sum(len(_PUNCTUATION.findall(block.text)) for block in blocks)
     total = sqrt(text * punctuation)
     per_block = total / len(blocks)
@@ -190,57 +162,144 @@ def _fused(blocks: list[Block], box_of: dict[Element, Element]) -> float:
     return (total * per_block * per_box**2) ** 0.25
 
 
-def _headline(paths: list[_Path]) -> Element | None:
-    """The last ``h1`` that comes before the end of the best path."""
-    end = max(paths, key=lambda path: path.score).blocks[-1].element.end
-    elements = (block.element for path in paths for block in path.blocks)
-    headlines = (element for element in elements if element.tag == "h1" and element.first < end)
-    return max(headlines, key=lambda element: element.first, default=None)
+def _is_listing(blocks: list[Block], all_blocks: list[Block]) -> bool:
+    """Whether the blocks lie in several entries that each open with a name, a date or a link."""
+    entries = {_entry(block.element) for block in blocks}
+    if len(entries) < 2 or blocks[0].element.tag in _INSETS:
+        return False
+    own_places = {block.place for block in blocks}
+    return all(_is_label(all_blocks[entry.first]) for entry in entries) and not all(
+        entry.first in own_places and entry.first + 1 in own_places for entry in entries
+    )
 
 
-def _story_box(
-    paths: list[_Path],
-    headline: Element | None,
-    elements: list[Element],
-    box_of: dict[Element, Element],
-) -> Element:
-    """Where the page suggests that its article is, which at worst is the whole page.
+def _entry(element: Element) -> Element:
+    """The innermost element that holds a block and at least one other."""
+    while element.parent and element.end == element.first + 1:
+        element = element.parent
+    return element
 
-    That is the first box around the headline that is an ``article`` or holds more than a motto.
-    Without a headline, it is the ``article`` or ``main`` element with the most blocks.
-    """
-    if headline is None:
-        marked = (element for element in elements if element.tag in ("article", "main"))
-        return max(marked, key=lambda element: element.end - element.first, default=elements[0])
-    chars = [0] * elements[0].end
-    for block in (block for path in paths if path.score for block in path.blocks):
-        if block.element is not headline:
-            chars[block.place] = block.own_chars
-    before = list(accumulate(chars, initial=0))
-    box = box_of[headline]
-    while box.parent and box.tag != "article":
-        if before[box.end] - before[box.first] >= _MIN_STORY_CHARS:
-            break
-        box = box_of[box.parent]
-    return box
 
+def _is_label(block: Block) -> bool:
+    is_short = len(block.text) <= _MAX_LABEL_CHARS and not block.text.endswith(_SENTENCE_ENDS)
+    return _is_links([block]) or (is_short and block.element.tag not in HEADINGS)
+
+
+class _Outline:
+    """Where a page's prose, links and headings lie, which suggests where its article is."""
+
+    def __init__(
+        self, paths: list[_Path], elements: list[Element], box_of: dict[Element, Element]
+    ) -> None:
+        self.root, self.elements, self.box_of = elements[0], elements, box_of
+        self.best_end = max(paths, key=lambda path: path.score).blocks[-1].element.end
+        prose, links, headings = [0] * self.root.end, [0] * self.root.end, []
+        for path in paths:
+            for block in path.blocks:
+                links[block.place] = len(block.text) - block.own_chars
+                if block.element.tag in ("h1", "h2"):
+                    headings.append(block)
+                elif path.score and not path.is_listing:
+                    is_sentence = block.text.endswith(_SENTENCE_ENDS)
+                    prose[block.place] = max(block.own_chars, is_sentence * _MIN_STORY_CHARS)
+        self.prose_before = list(accumulate(prose, initial=0))
+        self.links_before = list(accumulate(links, initial=0))
+        headings.sort(key=lambda block: block.place)
+        self.headings = [block.element for block in headings if not self._names_site(block)]
+
+    def story(self) -> tuple[Element | None, Element]:
+        """The headline, if there is one, and the box of the article.
+
+        That is the first box around the ``h1`` that is an ``article`` or holds more than a motto.
+        Failing that, it is a box marked as an article, one that an ``h2`` opens, or the whole page.
+        """
+        h1s = [heading for heading in self.headings if heading.tag == "h1"]
+        earlier = [heading for heading in h1s if heading.first < self.best_end]
+        later = (heading for heading in h1s if self._around(heading) is not self.root)
+        if headline := earlier[-1] if earlier else next(later, None):
+            box = self._around(headline)
+            return headline, self._marked(headline.first) if box is self.root else box
+
+        marked = self._marked(0)
+        opening = [h for h in self.headings if h.first == self._around(h).first]
+        if marked is not self.root:
+            return next((h for h in opening if h.first == marked.first), None), marked
+        headline = max(opening, key=lambda h: self._prose(self._around(h)), default=None)
+        return headline, self._around(headline) if headline else self.root
+
+    def _prose(self, box: Element) -> int:
+        return self.prose_before[box.end] - self.prose_before[box.first]
+
+    def _holds_story(self, box: Element) -> bool:
+        return box is self.root or box.tag == "article" or self._prose(box) >= _MIN_STORY_CHARS
+
+    def _around(self, heading: Element) -> Element:
+        box = self.box_of[heading]
+        while not self._holds_story(box):
+            box = self.box_of[box.parent]
+        return box
+
+    def _names_site(self, heading: Block) -> bool:
+        """Whether a heading shares its box with little but a menu."""
+        box = self.box_of[heading.element]
+        links = self.links_before[box.end] - self.links_before[box.first]
+        is_outweighed = len(heading.text) < _MIN_OWN_SHARE * links
+        return is_outweighed and not (self._holds_story(box) or is_marked_article(box))
+
+    def _marked(self, start: int) -> Element:
+        """Of the boxes marked as articles from ``start`` on, one that is long, early and alone."""
+        later = (element for element in self.elements if element.first >= start)
+        marked = [box for box in later if self._prose(box) and is_marked_article(box)]
+        siblings = Counter((box.parent, box.tag, _kind(box)) for box in marked)
+        weights = {
+            box: self._prose(box) / siblings[box.parent, box.tag, _kind(box)] / rank
+            for rank, box in enumerate(marked, 1)
+        }
+        return self.box_of[max(marked, key=weights.get, default=self.root)]
+
+
+def _placement(path: _Path, headline: Element | None, story: Element) -> float:
+    """A weight for where a path lies. Outside the story, only what may continue it counts."""
+    if any(story.first <= block.place < story.end for block in path.blocks):
+        return _SCATTERED_WEIGHT if path.is_listing else 1.0
+    if path.is_listing or (headline and story.tag == "article"):
+        return 0.0
+    if headline and headline.tag == "h1" and path.blocks[-1].place < story.first:
+        return _SCATTERED_WEIGHT**2
+    places = [story.end - 1, *(block.place for block in path.blocks)]
+    runs_on = any(later == earlier + 1 for earlier, later in pairwise(places))
+    return 1 / _STORY_BONUS if runs_on else _SCATTERED_WEIGHT
 
-def _smoothed(path: _Path, best: _Path, box_of: dict[Element, Element]) -> float:
-    """A path's score plus a part of the best one, which shrinks with each box between the two.
 
-    That lifts the headings, lists and short lines that stand among the article's paragraphs.
-    """
-    element = path.blocks[0].element
+def _scope(
+    best: _Path, headline: Element | None, story: Element, box_of: dict[Element, Element]
+) -> Element:
+    """The box within which the best path lifts others."""
+    if story.parent and headline and headline.first == story.first and _holds(story, best.box):
+        return story
     scope = best.box
     while scope.parent and box_of[scope.parent].tag in ("article", "section"):
         scope = box_of[scope.parent]
-    if not _holds(scope, element):
-        return path.score
+    return scope
+
+
+def _nearness(
+    path: _Path, best: _Path, alike: set[Element], box_of: dict[Element, Element]
+) -> float:
+    """The part of the best score that smoothing adds to a path; it shrinks with each box between.
+
+    That lifts the headings, lists and short lines that stand among the article's paragraphs.
+    ``alike`` holds the boxes of the best path's own blocks.
+    """
+    element = path.blocks[0].element
     box, weight = box_of[element], 1.0
-    alike = {box_of[block.element] for block in best.blocks}
     while box not in alike and not _holds(box, best.box) and weight > 0.01:
+        if path.is_listing:
+            return 0.0
         wraps_inset = element.tag in _INSETS and box.end - box.first <= len(path.blocks)
-        if not (wraps_inset or (box.tag == "section" and not box.attributes)):
+        if box is element and best.blocks[0].element.tag not in _BOXES:
+            weight *= _NESTED_BOX_WEIGHT
+        if not (wraps_inset or (box.tag == "section" and "class" not in box.attributes)):
             weight *= _NESTED_BOX_WEIGHT
         box = box_of[box.parent]
-    return path.score + weight * best.score
+    return weight

@@ -44,6 +44,25 @@ LAYOUTS = {
         "<div>{menu}</div><div class='a'><div class='b'>{title}</div><div class='c'>{body}</div>"
         "</div><div class='d'>{comments}</div><div>{legal}</div>"
     ),
+    "comments under a heading": (
+        "<article>{title}{body}<section><h3>15 comments</h3>{comments}</section></article>"
+    ),
+    "names run together": (
+        "<div id='content'>{title}{body}<ins class='advertbox'>{notice}</ins>"
+        "<div class='commentlist'>{comments}</div></div><div id='pagefooter'>{legal}</div>"
+    ),
+    "state in a class": (
+        "<article class='post comments-open'>{title}{body}</article><div>{comments}</div>"
+    ),
+    "site name as h1": (
+        "<div><h1>Site</h1>{menu}</div><div><p>{notice}</p></div>"
+        "<article><header>{minor_title}</header>{body}</article><div>{comments}</div>"
+    ),
+    "form without h1": "<form><div>{menu}</div><div>{minor_title}{body}</div></form>",
+    "wrapper named after its sidebar": (
+        "<div class='sidebar-left'><main>{minor_title}{body}</main>"
+        "<div class='sidebar'>{notice}</div></div><div>{comments}</div>"
+    ),
 }
 
 
@@ -58,6 +77,7 @@ def page(layout: str, random: Random) -> tuple[str, list[str]]:
     )
     html = LAYOUTS[layout].format(
         title=f"<h1>{title}</h1>",
+        minor_title=f"<h2>{title}</h2>",
         body=body,
         menu=" | ".join(f"<a href='/{word}'>{word}</a>" for word in words(random, 12)),
         notice=prose(random, 30),
@@ -85,6 +105,31 @@ def test_the_ratios_alone_find_an_article_without_headline_or_marks():
     assert main_text(html).split("\n") == article
 
 
+@pytest.mark.parametrize("entry", ["div", "li", "article"])
+def test_a_short_article_wins_over_a_long_notice_and_longer_comments(entry):
+    random = Random(2)
+    story = prose(random, 8)
+    comments = "".join(
+        f"<{entry}><b>{name}</b><p>{prose(random, 120)}</p></{entry}>" for name in words(random, 6)
+    )
+    html = (
+        f"<div><p>{prose(random, 200)}</p></div>"
+        f"<div><div><h1>Brief</h1><p>{story}</p></div><div>{comments}</div></div>"
+    )
+    assert main_text(html).split("\n") == ["Brief", story]
+
+
+def test_lists_tables_and_code_comments_inside_an_article_stay():
+    first, last = (prose(Random(seed), 40) for seed in (1, 2))
+    html = (
+        f"<div><h1>Title</h1><p>{first}<ul><li><b>One</b><p>Stir.<li><b>Two</b><p>Bake.</ul>"
+        "<table><tr><td>a<td>1<tr><td>b<td>2</table><pre><span class='comment'># note</span></pre>"
+        f"<section><h2>Part</h2><p>{last}</section></div>"
+    )
+    inner = ["One", "Stir.", "Two", "Bake.", "a", "1", "b", "2", "# note", "Part"]
+    assert main_text(html).split("\n") == ["Title", first, *inner, last]
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -114,6 +159,15 @@ def test_very_long_and_very_deep_pages_are_read_whole():
     assert main_text("<a b='" * 50_000) == ""
 
 
+def test_any_jumble_of_tags_gives_a_text():
+    tags = "div p h1 h2 article main section form header li td table pre span nav".split()
+    pieces = [*(f"<{end}{tag}>" for tag in tags for end in ("", "/")), "<a href=x>", "</a>", "<br>"]
+    pieces += ["<div class=post>", "<span class=ad>", "Comments", *["word", "A sentence."] * 5]
+    random = Random(3)
+    for _ in range(5000):
+        assert "<" not in main_text("".join(random.choices(pieces, k=random.randint(1, 40))))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     pages = [(1, None), (2, ""), (None, "<p>Twice.</p>"), (None, "<p>Twice.</p>")]
     table = with_clashing(literal_table(spark, pages, "page_id long, html string"), "text")
