@@ -7,21 +7,19 @@ wrote it, and the message that a reply's quotations point to the most is its par
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linemill.llm.arrays import bound_batches, bounded_slices, sizes_of
+from linemill.llm.quoted_text import PARSED, parse_messages
 from linemill.llm.scratch import Scratch
+from linemill.operators.joins import join_lookup
 from linemill.operators.ordering import with_running_totals
 
 CHAT_ML = "<|im_start|>%s\n%s<|im_end|>\n"
 
-_QUOTE_MARKS = r"[ \t>]*+"
-# A line such as "On Monday, Ann wrote:" that stands right above a quotation.
-_ATTRIBUTION = r"(?dm)^.*\b(?:wrote|writes|said|schrieb\b.*|a écrit|escribió) ?:[ \t]*\n(?=\s*+>)"
-_QUOTED_LINE = r"(?dm)^[ \t]*>.*\n?"
-# Lines with text after the same quote marks.
-_PARAGRAPH = rf"(?dm)^({_QUOTE_MARKS}).++(?:\n\1[^ \t>\n].*+)*+"
-_SENTENCE_END = r"(?<=[.!?。！？])\s"
+_TEXT_BYTES_PER_STEP = 1 << 20
 
 
 def build_conversations(messages: DataFrame, template: str = CHAT_ML) -> DataFrame:
@@ -42,16 +40,9 @@ def build_conversations(messages: DataFrame, template: str = CHAT_ML) -> DataFra
     as the earliest; rows without an id are left out. Other columns are ignored, and an empty table
     gives an empty result. No conversation or common sentence is ever gathered in one task.
     """
-    text = F.regexp_replace(F.coalesce("text", F.lit("")), r"\r\n?", "\n")
-    earliest = F.min(F.struct("sent_at", "role", text.alias("text"))).alias("first")
-    distinct = messages.where("message_id is not null").groupBy("message_id").agg(earliest)
-    plain = F.regexp_replace("first.text", _ATTRIBUTION, "").alias("plain")
+    bound_batches(messages.sparkSession)
     with Scratch(messages.sparkSession, "conversations") as scratch:
-        parsed = scratch.store(
-            distinct.select("message_id", "first.sent_at", "first.role", plain)
-            .withColumns({"text": _own_text("plain"), "sentences": _sentences("plain")})
-            .drop("plain")
-        )
+        parsed = _earliest_per_id(scratch.store(_parsed(messages)), scratch)
         replies = _with_roots(scratch.store(_parents(parsed, scratch)), scratch)
         placed = scratch.store(
             parsed.join(replies, "message_id", "left").select(
@@ -64,72 +55,85 @@ def build_conversations(messages: DataFrame, template: str = CHAT_ML) -> DataFra
         )
         order = ["depth", "sent_at", "message_id"]
         ordered = with_running_totals(placed, ["conversation_id"], order, {"n": F.lit(1)})
-        chat = F.format_string(template, F.coalesce("role", F.lit("user")), "text")
-        return scratch.keep(
-            ordered.join(parsed, "message_id").select(
-                "conversation_id",
-                F.col("n_before").alias("position"),
-                *("message_id", "parent_id", "depth", "role", "text"),
-                chat.alias("chat"),
-            )
+        turns = ordered.join(parsed, "message_id").select(
+            "conversation_id",
+            F.col("n_before").alias("position"),
+            *("message_id", "parent_id", "depth", "role", "text"),
         )
+        chat = F.format_string(template, F.coalesce("role", F.lit("user")), "text")
+        return scratch.keep(turns).withColumn("chat", chat)
 
 
-def _own_text(text: str) -> Column:
-    unquoted = F.regexp_replace(text, _QUOTED_LINE, "")
-    return F.btrim(F.regexp_replace(unquoted, r"\n{3,}", "\n\n"), F.lit(" \t\n"))
-
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each row with its own text and its hashed sentences, so that no quotation is shuffled."""
 
-def _sentences(text: str) -> Column:
-    """The ``(level, hash, n_chars)`` of a text's sentences, reduced to letters and digits."""
+    @F.arrow_udf(PARSED)
+    def parse(texts: pa.Array) -> pa.Array:
+        steps = bounded_slices(sizes_of(texts), _TEXT_BYTES_PER_STEP)
+        return pa.concat_arrays([parse_messages(texts[step]) for step in steps])
 
-    def of_paragraph(paragraph: Column) -> Column:
-        pieces = F.split(F.lower(paragraph), _SENTENCE_END)
-        letters = F.transform(pieces, lambda piece: F.regexp_replace(piece, r"[^\p{L}\p{N}]+", ""))
-        sentences = F.array_remove(letters, "")
-        marks = F.regexp_extract(paragraph, f"^{_QUOTE_MARKS}", 0)
-        return F.struct(F.regexp_count(marks, F.lit(">")).alias("level"), sentences.alias("all"))
+    header = ("message_id", "sent_at", "role")
+    return (
+        messages.where("message_id is not null")
+        .select(*header, F.xxhash64("text").alias("digest"), parse("text").alias("parsed"))
+        .select(*header, "digest", "parsed.*", F.monotonically_increasing_id().alias("row"))
+    )
 
-    def described(paragraph: Column) -> Column:
-        return F.transform(
-            paragraph["all"],
-            lambda sentence: F.struct(
-                paragraph["level"].alias("level"),
-                F.xxhash64(sentence).alias("hash"),
-                F.length(sentence).alias("n_chars"),
-            ),
-        )
 
-    paragraphs = F.transform(F.regexp_extract_all(text, F.lit(_PARAGRAPH), 0), of_paragraph)
-    return F.flatten(F.transform(paragraphs, described))
+def _earliest_per_id(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """One of the stored rows for each id. Only the ids that are repeated are looked up."""
+    earliest = F.min_by("row", F.struct("sent_at", "role", "digest")).alias("earliest")
+    ids = rows.groupBy("message_id").agg(earliest, F.count("*").alias("n"))
+    marked = join_lookup(rows, scratch.store(ids.where("n > 1").drop("n")), ["message_id"], "left")
+    return marked.where("earliest is null or earliest = row").drop("earliest", "digest", "row")
 
 
-def _parents(parsed: DataFrame, scratch: Scratch) -> DataFrame:
-    """``(message_id, parent_id)`` of each message whose quotations can be traced.
+def _traced(parsed: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each quoted sentence with the last ``author`` before it, and how many wrote it until then.
 
-    The authors of a sentence are numbered in time, and a quotation joins the one before it. So it
-    meets one row, however many have written the sentence. Rare sentences weigh more in the vote.
+    Most sentences have one author, who is simply looked up. The authors of any other sentence are
+    numbered in time, and a quotation joins the one before it. So it always meets a single row.
     """
-    sentences = parsed.select("message_id", "sent_at", F.inline("sentences")).distinct()
-    is_own = F.col("level") == 0
-    order = ["sent_at", "message_id", F.desc("level")]
-    numbered = scratch.store(
-        with_running_totals(sentences, ["hash"], order, {"authors": is_own.cast("long")})
+    message, is_own = F.col("message"), F.col("level") == 0
+    sentences = parsed.select(
+        F.struct("sent_at", "message_id").alias("message"), F.inline("sentences")
     )
+    written = scratch.store(
+        sentences.where(is_own)
+        .groupBy("hash")
+        .agg(F.count("*").alias("authors_before"), F.min(message).alias("author"))
+    )
+    rare = (
+        sentences.where(~is_own)
+        .join(written, "hash", "left")
+        .where(F.zeroifnull("authors_before") <= 1)
+        .withColumn("author", F.when(F.col("author") < message, F.col("author")))
+    )
+
+    shared = written.where("authors_before > 1").select("hash")
+    common = scratch.store(join_lookup(sentences, shared, ["hash"], "left_semi"))
+    order, authors = [message, F.desc("level")], {"authors": is_own.cast("long")}
+    numbered = scratch.store(with_running_totals(common, ["hash"], order, authors))
     originals = numbered.where(is_own).select(
-        "hash",
-        (F.col("authors_before") + 1).alias("authors_before"),
-        F.struct("sent_at", "message_id").alias("author"),
+        "hash", (F.col("authors_before") + 1).alias("authors_before"), message.alias("author")
     )
     traced = numbered.where(~is_own).join(originals, ["hash", "authors_before"], "left")
-    votes = traced.groupBy("message_id", "level", "author").agg(
-        F.sum("n_chars").alias("n_chars"),
-        F.sum(F.floor(F.try_divide(1000 * F.col("n_chars").cast("long"), "authors_before"))).alias(
-            "weight"
-        ),
+    return rare.union(traced.select(rare.columns))
+
+
+def _parents(parsed: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(message_id, parent_id)`` of each message whose quotations can be traced.
+
+    The quoted sentences vote by their length, and those with fewer authors weigh more.
+    """
+    weight = F.floor(F.try_divide(1000 * F.col("n_bytes").cast("long"), "authors_before"))
+    votes = (
+        _traced(parsed, scratch)
+        .groupBy("message.message_id", "level", "author")
+        .agg(F.sum("n_bytes").alias("n_bytes"), F.sum(weight).alias("weight"))
     )
     has_author = F.col("author").isNotNull()
-    balance = F.sum(F.when(has_author, F.col("n_chars")).otherwise(-F.col("n_chars")))
+    balance = F.sum(F.when(has_author, F.col("n_bytes")).otherwise(-F.col("n_bytes")))
     winner = F.max_by("author.message_id", F.struct(-F.col("level"), "weight", "author"))
     return (
         votes.repartition("message_id")

@@ -1,11 +1,17 @@
 """All messages in these tests are made up."""
 
+import re
+from itertools import groupby
 from random import Random
 from textwrap import fill, indent
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from linemill.llm.quotations import build_conversations
+from linemill.llm.quoted_text import parse_messages
 from linemill.sources.inline import literal_table
 from tests.compare import rows
 from tests.llm.corpus import prose, with_clashing
@@ -20,6 +26,7 @@ ARCHIVE = [
     (1, 10, "user", QUESTION),
     (2, 20, "assistant", f"On Monday, Ann wrote:\n> {QUESTION}\n\nOpen the valve slowly."),
     (2, 20, "assistant", f"On Monday, Ann wrote:\n> {QUESTION}\n\nOpen the valve slowly."),
+    (3, 35, "user", "A later delivery under the same id."),
     (3, 30, "user", NESTED),
     (4, 40, None, INLINE),
     (5, 50, "user", f">> {QUESTION}\n> This answer was never archived.\nI doubt it."),
@@ -38,7 +45,7 @@ ARCHIVE = [
 @pytest.fixture(scope="module")
 def linked(spark):
     table = with_clashing(
-        literal_table(spark, ARCHIVE, MESSAGES), "hash", "depth", "first", "plain"
+        literal_table(spark, ARCHIVE, MESSAGES), "hash", "depth", "row", "parsed", "message"
     )
     result = build_conversations(table).collect()
     assert len(result) == 13
@@ -87,3 +94,42 @@ def test_a_forest_with_a_deep_chain_a_busy_root_and_a_long_message_is_rebuilt(sp
         expected.append((message_id, parent, root, depth + 1, own[message_id]))
     result = build_conversations(literal_table(spark, messages, MESSAGES))
     assert rows(result, "message_id", "parent_id", "conversation_id", "depth", "text") == expected
+
+
+def plain_sentences(text: str) -> list[tuple[int, str]]:
+    """The distinct ``(level, letters)`` of a text without attributions, line by line."""
+
+    def level_of(line: str) -> int | None:
+        words = line.lstrip(" \t>")
+        return line.removesuffix(words).count(">") if words else None
+
+    found = []
+    for level, lines in groupby(re.split(r"\r\n?|\n", text.lower()), level_of):
+        pieces = re.split(r"(?<=[.!?])[ \t\n]|。", "\n".join(lines))
+        found += [(level, "".join(filter(str.isalnum, piece))) for piece in pieces]
+    return [sentence for sentence in dict.fromkeys(found) if sentence[1]]
+
+
+PIECES = st.sampled_from([*"aBé7日🙂.?。,> \t\n\r", "\n> ", "\n>> ", ". "])
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.none() | st.lists(PIECES, max_size=30).map("".join), min_size=1, max_size=5))
+def test_a_batch_is_parsed_like_each_message_alone(texts):
+    hashes = {}
+    for text, parsed in zip(texts, parse_messages(pa.array(texts, pa.string())).to_pylist()):
+        expected = plain_sentences(text or "")
+        for (level, letters), found in zip(expected, parsed["sentences"], strict=True):
+            assert (found["level"], found["n_bytes"]) == (level, len(letters.encode()))
+            assert hashes.setdefault(letters, found["hash"]) == found["hash"]
+    assert len(set(hashes.values())) == len(hashes)
+
+
+def test_an_introduction_goes_only_above_a_quotation_of_the_same_message():
+    texts = ["Ann wrote:\n\n> Hello.\nHi.", "Ann wrote:\na poem", "Ann wrote:", "> Hello."]
+    parsed = parse_messages(pa.array(texts))
+    assert parsed.field("text").to_pylist() == ["Hi.", *texts[1:3], ""]
+
+
+def test_an_empty_archive_has_no_conversations(spark):
+    assert rows(build_conversations(literal_table(spark, [], MESSAGES))) == []
