@@ -4,9 +4,10 @@ With all shingles in one order, rarest first, two sets can only be similar if th
 meet. Documents with the same prefix and size form a *group* that is filtered as one. The members of
 the group pairs that pass are then verified on their whole sets.
 
-No pair of documents ever becomes a row. Documents that differ at most in shingles that nobody else
-has are one *variant*. Groups that probably match are packed into *blocks* of bounded size, and a
-task compares two blocks and returns only a count and one link per member.
+No pair of documents ever becomes a row. Copies travel as one set with a count, and documents that
+differ at most in shingles that nobody else has are one *variant*. Groups that probably match are
+packed into *blocks* of bounded size, and a task compares two blocks and returns only a count and
+one link per member.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from linemill.llm.arrays import Batches, bound_batches, item_at, list_array, reb
 from linemill.llm.scratch import Scratch
 from linemill.llm.shingles import overlaps, shingle_sets
 from linemill.operators.components import connected_components, lowest_connected
+from linemill.operators.joins import join_lookup
 
 _TEXT_BYTES_PER_STEP = 1 << 20
 _MEMBERS_PER_BLOCK = 1024
@@ -61,7 +63,8 @@ class JaccardJoin:
         docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
         with Scratch(docs.sparkSession, "jaccard-join") as scratch:
             sets = scratch.store(self._screened_sets(docs, scratch))
-            members = scratch.store(self._shared_sets(sets, scratch))
+            distinct_sets = scratch.store(_without_copies(sets))
+            members = scratch.store(self._shared_sets(distinct_sets, scratch))
             variants = scratch.store(self._variants(members))
             matches = scratch.store(self._match(variants, scratch))
 
@@ -70,7 +73,8 @@ class JaccardJoin:
             counts = matches.groupBy("variant").agg(F.sum("n_links").alias("n_links"))
             linked = variants.select("content", "variant").join(labels, "variant")
             found = members.join(linked.join(counts, "variant"), "content")
-            result = sets.join(found.select("doc_id", "component", "n_links"), "doc_id", "left")
+            per_set = scratch.store(found.select("set_key", "component", "n_links"))
+            result = join_lookup(sets.drop("shingles"), per_set, ["set_key"], "left")
             return scratch.keep(
                 result.select(
                     "doc_id",
@@ -97,7 +101,7 @@ class JaccardJoin:
         return F.expr(f"n_shingles * {missing.numerator} div {missing.denominator}")
 
     def _screened_sets(self, docs: DataFrame, scratch: Scratch) -> DataFrame:
-        """``(doc_id, n_shingles, shingles)``, with a null set where no partner is possible.
+        """``(doc_id, n_shingles, shingles, set_key)``, without a set where no partner is possible.
 
         A document that has more shingles of its own than it can spare is similar to no other.
         Counting a slice of the hash range proves that for most, at a fraction of the shuffle.
@@ -124,21 +128,25 @@ class JaccardJoin:
             )
         )
         shingles = F.when(F.col("n_own") <= self._spare(), F.col("shingles"))
-        return sets.select("doc_id", "n_shingles", shingles.alias("shingles"))
+        screened = sets.select("doc_id", "n_shingles", shingles.alias("shingles"))
+        return screened.withColumn("set_key", F.when(F.isnotnull("shingles"), _digest("shingles")))
 
     def _shared_sets(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
-        """The documents that may still have a partner, with their ``shared`` shingles by rarity.
+        """The distinct sets that may still have a partner, with ``shared`` shingles by rarity.
 
         A shingle of one document alone meets nothing, so it only counts towards the size.
         """
-        postings = sets.select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
-        frequencies = scratch.store(postings.groupBy("shingle").count().where("count > 1"))
-        by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-        return (
-            postings.join(frequencies, "shingle")
+        postings = sets.select("doc_id", "n_docs", F.explode("shingles").alias("shingle"))
+        frequencies = postings.groupBy("shingle").agg(F.sum("n_docs").alias("n_holders"))
+        by_rarity = F.sort_array(F.collect_list(F.struct("n_holders", "shingle")))["shingle"]
+        shared = (
+            postings.join(scratch.store(frequencies.where("n_holders > 1")), "shingle")
             .repartition("doc_id")
-            .groupBy("doc_id", "n_shingles")
+            .groupBy("doc_id")
             .agg(by_rarity.alias("shared"))
+        )
+        return (
+            shared.join(sets.drop("shingles"), "doc_id")
             .where(F.col("n_shingles") - F.size("shared") <= self._spare())
             .withColumn("content", _digest("n_shingles", "shared"))
         )
@@ -151,7 +159,7 @@ class JaccardJoin:
             members.groupBy("content", "n_shingles")
             .agg(
                 F.min("doc_id").alias("variant"),
-                F.count("*").alias("n_docs"),
+                F.sum("n_docs").alias("n_docs"),
                 F.first("shared").alias("shared"),
             )
             .withColumn("prefix", prefix)
@@ -210,6 +218,19 @@ class JaccardJoin:
         )
 
 
+def _without_copies(sets: DataFrame) -> DataFrame:
+    """Each set once, under the lowest ``doc_id`` of its ``n_docs`` documents."""
+    return (
+        sets.where("set_key is not null")
+        .groupBy("set_key", "n_shingles")
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("n_docs"),
+            F.first("shingles").alias("shingles"),
+        )
+    )
+
+
 def _digest(*columns: str) -> Column:
     """128 bits that stand for the values of the columns."""
     halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), *columns)), 16, "0") for seed in (1, 2))

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from linemill.llm.jaccard_join import JaccardJoin
 from linemill.llm.shingles import overlaps, shingle_sets
+from linemill.operators import joins
 from linemill.sources.inline import literal_table
 from tests.compare import rows
 from tests.llm.corpus import ODD_TEXTS, prose, text_frame, with_clashing, words
@@ -86,6 +87,18 @@ def test_the_threshold_is_inclusive_and_long_texts_count_whole(spark):
     assert [component for _, component in found] == [0, 0, 2, 3, 4, 4, 6]
 
 
+def test_a_large_group_of_copies_gets_its_result_through_salts(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    random = Random(4)
+    original = prose(random, 80)
+    texts = [original] * 100 + [f"{original} Edited."] * 2 + [None] * 30
+    texts += [prose(random, 30) for _ in range(100)]
+    random.shuffle(texts)
+    found = JaccardJoin().components(text_frame(spark, texts))
+    assert rows(found) == brute_force(texts, 5, Fraction("0.8"))
+
+
 def test_one_row_of_each_component_stays(spark):
     docs = [
         (1, "a b"),
