@@ -19,6 +19,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 _NOT_PROSE = frozenset("audio button canvas object option select svg template video".split())
 _IMPLIED = frozenset("html head body".split())
+_TYPED_INPUTS = frozenset("email number password search tel text url".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # A start tag, and the open elements whose end it implies besides that of a paragraph.
 _ENDS = {
@@ -44,13 +45,17 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block-level element, which holds the page's blocks ``first`` up to ``end``."""
+    """A block-level element, which holds the page's blocks ``first`` up to ``end``.
+
+    ``has_field`` says that a field to type into stands among its blocks.
+    """
 
     tag: str
     attributes: dict[str, str]
     parent: Element | None
     first: int
     end: int = 0
+    has_field: bool = False
 
 
 @dataclass(slots=True)
@@ -124,9 +129,12 @@ class _Reader:
     def open(self, tag: str, source: str) -> None:
         if tag in ("br", "hr") and not self.hidden:
             self._end_block()
+        if tag == "input" and not self.hidden:
+            kind = _attributes(source).get("type", "text")
+            self.current.has_field |= kind.lower() in _TYPED_INPUTS
         if tag in _VOID or (tag in _NOT_PROSE and source.endswith("/")):
             return
-        attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
+        attributes = _attributes(source)
         if tag == "a":
             self.close("a")
             if "href" not in attributes:
@@ -152,14 +160,19 @@ class _Reader:
             if innermost in _BLOCK or innermost == "body":
                 if not (tag in _BLOCK or tag in ("a", "body") or self.hidden):
                     return
-                self._end_block()
-                self.current.end = len(self.blocks)
-                self.current = self.current.parent
+                self._end_element()
             self.open_tags.pop()
             self.n_open[innermost] -= 1
             if innermost == tag:
                 return
 
+    def _end_element(self) -> None:
+        self._end_block()
+        ended, self.current = self.current, self.current.parent
+        ended.end = len(self.blocks)
+        if self.current and ended.first == ended.end:
+            self.current.has_field |= ended.has_field
+
     def _end_block(self) -> None:
         if self.has_content and (text := " ".join("".join(self.pieces).split())):
             own_chars = max(len(text) - self.link_chars, 0)
@@ -167,6 +180,10 @@ class _Reader:
         self.pieces, self.link_chars, self.has_content = [], 0, False
 
 
+def _attributes(source: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return bool(attributes) and (
         "hidden" in attributes

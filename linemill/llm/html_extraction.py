@@ -88,15 +88,37 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     headline, story = _Outline(paths, elements, box_of).story()
     for path in paths:
         path.score *= _placement(path, headline, story)
+    content = {headline} | _over_threshold(paths, threshold, headline, story, box_of)
+    return "\n".join(block.text for block in blocks if block.element in content)
+
+
+def _over_threshold(
+    paths: list[_Path],
+    threshold: float,
+    headline: Element | None,
+    story: Element,
+    box_of: dict[Element, Element],
+) -> set[Element]:
+    """The elements of the paths whose smoothed score is high enough.
+
+    The best path lifts its neighbours. The boxes that this brings in then lift theirs, so that an
+    article in several parts keeps the headings and lists of each.
+    """
     best = max(paths, key=lambda path: path.score)
     scope = _scope(best, headline, story, box_of)
-    alike = {box_of[block.element] for block in best.blocks}
-    content = {headline}
-    for path in paths:
-        lift = _nearness(path, best, alike, box_of) if _holds(scope, path.blocks[0].element) else 0
-        if path.score and path.score + lift * best.score >= threshold * best.score:
-            content.update(block.element for block in path.blocks)
-    return "\n".join(block.text for block in blocks if block.element in content)
+
+    def smoothed(path: _Path, alike: set[Element]) -> float:
+        if headline and _is_lead(path, best, headline, story):
+            return best.score
+        is_near = _holds(scope, path.blocks[0].element)
+        return path.score + best.score * (is_near and _nearness(path, best, alike, box_of))
+
+    def lifted_by(content: set[Element]) -> set[Element]:
+        alike = {box_of[element] for element in content}
+        kept = (p for p in paths if p.score and smoothed(p, alike) >= threshold * best.score)
+        return {block.element for path in kept for block in path.blocks}
+
+    return lifted_by(lifted_by({block.element for block in best.blocks}))
 
 
 def _boxes(elements: list[Element]) -> dict[Element, Element]:
@@ -109,13 +131,18 @@ def _boxes(elements: list[Element]) -> dict[Element, Element]:
 
 
 def _group_by_path(elements: list[Element], blocks: list[Block]) -> list[list[Block]]:
-    """The blocks of each root-to-leaf path. A box is told from others by its class or id too."""
+    """The blocks of each root-to-leaf path.
+
+    A box is also told from others by its class or id, by holding an ``h1``, and by being a menu.
+    """
     headed = {element.parent for element in elements if element.tag == "h1"}
+    alone = (block for block in blocks if block.element.end == block.element.first + 1)
+    menus = {block.element for block in alone if block.element.tag in _BOXES and _is_links([block])}
     numbers: dict[tuple, int] = {}
     path_of = {None: -1}
     for element in elements:
         name = _kind(element) if element.tag in _BOXES or element.tag == "td" else ""
-        step = (path_of[element.parent], element.tag, name, element in headed)
+        step = (path_of[element.parent], element.tag, name, element in headed, element in menus)
         path_of[element] = numbers.setdefault(step, len(numbers))
     groups = defaultdict(list)
     for block in blocks:
@@ -224,7 +251,8 @@ class _Outline:
         opening = [h for h in self.headings if h.first == self._around(h).first]
         if marked is not self.root:
             return next((h for h in opening if h.first == marked.first), None), marked
-        headline = max(opening, key=lambda h: self._prose(self._around(h)), default=None)
+        unboxed = next((h for h in h1s if self.prose_before[h.end] < self.prose_before[-1]), None)
+        headline = max(opening, key=lambda h: self._prose(self._around(h)), default=unboxed)
         return headline, self._around(headline) if headline else self.root
 
     def _prose(self, box: Element) -> int:
@@ -259,18 +287,33 @@ class _Outline:
 
 
 def _placement(path: _Path, headline: Element | None, story: Element) -> float:
-    """A weight for where a path lies. Outside the story, only what may continue it counts."""
-    if any(story.first <= block.place < story.end for block in path.blocks):
+    """A weight for where a path lies. Outside the story, only what may continue it counts.
+
+    A story without a box of its own starts at its ``h1``.
+    """
+    has_h1 = headline and headline.tag == "h1"
+    start = headline.first if has_h1 and not story.parent else story.first
+    if any(start <= block.place < story.end for block in path.blocks):
         return _SCATTERED_WEIGHT if path.is_listing else 1.0
     if path.is_listing or (headline and story.tag == "article"):
         return 0.0
-    if headline and headline.tag == "h1" and path.blocks[-1].place < story.first:
+    if has_h1 and path.blocks[-1].place < start:
         return _SCATTERED_WEIGHT**2
     places = [story.end - 1, *(block.place for block in path.blocks)]
     runs_on = any(later == earlier + 1 for earlier, later in pairwise(places))
     return 1 / _STORY_BONUS if runs_on else _SCATTERED_WEIGHT
 
 
+def _is_lead(path: _Path, best: _Path, headline: Element, story: Element) -> bool:
+    """Whether a path is all sentences, and leads from the headline to the best path."""
+    around = story if story.parent else headline.parent
+    end = min(best.blocks[0].place, around.end)
+    return not path.is_listing and all(
+        max(headline.end, around.first) <= block.place < end and block.text.endswith(_SENTENCE_ENDS)
+        for block in path.blocks
+    )
+
+
 def _scope(
     best: _Path, headline: Element | None, story: Element, box_of: dict[Element, Element]
 ) -> Element:
@@ -289,7 +332,7 @@ def _nearness(
     """The part of the best score that smoothing adds to a path; it shrinks with each box between.
 
     That lifts the headings, lists and short lines that stand among the article's paragraphs.
-    ``alike`` holds the boxes of the best path's own blocks.
+    ``alike`` holds the boxes that are known to belong to the article.
     """
     element = path.blocks[0].element
     box, weight = box_of[element], 1.0

@@ -1,4 +1,4 @@
-"""What a page says about its own parts, through their tags, names and opening headings."""
+"""What a page says about its own parts, through their tags, names, fields and opening words."""
 
 from __future__ import annotations
 
@@ -33,6 +33,8 @@ _FURNITURE_HEADING = re.compile(
     r"|commentaires?|comentarios?|related(?: articles| posts| stories)?|advertisement)[\W\d]*",
     re.IGNORECASE,
 )
+_COPYRIGHT = re.compile(r"©|\(c\) ?\d{4}|copyright (?:©|\(c\)|\d{4})", re.IGNORECASE)
+_MAX_NOTICE_BLOCKS = 3
 
 
 def is_named_furniture(attributes: dict[str, str]) -> bool:
@@ -68,6 +70,8 @@ def find_furniture(elements: list[Element], blocks: list[Block]) -> set[Element]
             in_article.add(element)
         if element.parent in furniture:
             furniture.add(element)
+        elif _is_notice(element, blocks, chars, element in in_article):
+            furniture.add(element)
         elif element not in around_main and (marks := _marks(element, blocks)):
             n_chars, n_h1, n_h2 = (n[element.end] - n[element.first] for n in (chars, h1s, h2s))
             holds_story = n_h1 and (element.tag == "article" or 2 * n_chars > chars[-1])
@@ -78,6 +82,18 @@ def find_furniture(elements: list[Element], blocks: list[Block]) -> set[Element]
     return furniture
 
 
+def _is_notice(element: Element, blocks: list[Block], chars: list[int], in_article: bool) -> bool:
+    """Whether a small box of a larger page asks for input, or ends the page with a copyright."""
+    if element.tag != "div" or not 0 < element.end - element.first <= _MAX_NOTICE_BLOCKS:
+        return False
+    own = blocks[element.first : element.end]
+    holds_page = chars[element.end] - chars[element.first] > 0.9 * chars[-1]
+    if holds_page or is_marked_article(element) or any(b.element.tag == "h1" for b in own):
+        return False
+    ends_page = element.end == len(blocks) and not in_article
+    return element.has_field or bool(ends_page and _COPYRIGHT.match(own[0].text))
+
+
 def _marks(element: Element, blocks: list[Block]) -> frozenset[str]:
     marks = _FURNITURE_WORDS & _name_words(element.tag, element.attributes)
     if element.tag in ("div", "section") and element.first < element.end:

@@ -59,6 +59,14 @@ LAYOUTS = {
         "<article><header>{minor_title}</header>{body}</article><div>{comments}</div>"
     ),
     "form without h1": "<form><div>{menu}</div><div>{minor_title}{body}</div></form>",
+    "article without a box": (
+        "<div class='q'><p>{notice}</p></div><div>{menu}</div>{title}{body}"
+        "<div><p>© 2025 {legal}</p></div>"
+    ),
+    "sign-up box without a form": (
+        "<div>{menu}</div><div>{title}{body}"
+        "<div><p>{notice}</p><div><input type='email'><button>Go</button></div></div></div>"
+    ),
     "wrapper named after its sidebar": (
         "<div class='sidebar-left'><main>{minor_title}{body}</main>"
         "<div class='sidebar'>{notice}</div></div><div>{comments}</div>"
@@ -119,6 +127,43 @@ def test_a_short_article_wins_over_a_long_notice_and_longer_comments(entry):
     assert main_text(html).split("\n") == ["Brief", story]
 
 
+@pytest.mark.parametrize("frame", ["{}", "<div>{}</div>", "<article>{}</article>"])
+@pytest.mark.parametrize("box", ["<div class=u>{}</div>", "<div><p>{}</div>", "<p class=u>{}</p>"])
+def test_a_lead_between_headline_and_body_stays_and_a_byline_goes(frame, box):
+    lead, *body = (prose(Random(seed), n) for seed, n in enumerate((10, 70, 70, 70)))
+    story = f"<h1>Title</h1><div class=w>By Ann</div>{box.format(lead)}<div class=v><p>"
+    html = frame.format(f"{story}{'<p>'.join(body)}</div>")
+    assert main_text(html).split("\n") == ["Title", lead, *body]
+
+
+def test_every_part_of_an_article_keeps_its_headings_and_lists():
+    first, second, third = (prose(Random(seed), n) for seed, n in enumerate((90, 90, 50)))
+    html = (
+        f"<div><h1>Title</h1><div class=u><p>{first}<p>{second}</div>"
+        f"<div class=v><h2>More</h2><p>{third}<ul><li>Item</ul></div></div>"
+    )
+    assert main_text(html).split("\n") == ["Title", first, second, "More", third, "Item"]
+
+
+def test_check_boxes_and_copyright_lines_inside_an_article_stay():
+    first, task, licence = (prose(Random(seed), 40) for seed in (1, 2, 3))
+    html = (
+        f"<article><h1>Title</h1><div>{first}</div><div><input type=checkbox>{task}</div>"
+        f"<div>© 2025 {licence}</div></article>"
+    )
+    assert main_text(html).split("\n") == ["Title", first, task, f"© 2025 {licence}"]
+
+
+@pytest.mark.parametrize("box", ["p", "div"])
+def test_a_short_article_without_a_box_is_told_from_a_notice_and_a_menu(box):
+    notice, story = prose(Random(1), 60), prose(Random(2), 10)
+    html = (
+        f"<div class=q><p>{notice}</div><div><a href=a>Home</a> <a href=b>News</a></div>"
+        f"<h1>Brief</h1><{box}>{story}</{box}>"
+    )
+    assert main_text(html).split("\n") == ["Brief", story]
+
+
 def test_lists_tables_and_code_comments_inside_an_article_stay():
     first, last = (prose(Random(seed), 40) for seed in (1, 2))
     html = (
