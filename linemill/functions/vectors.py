@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,3 +52,20 @@ def dot(vector: Column | str, weights: Sequence[float]) -> Column:
             lambda position, value: constant[position] * value,
         )
     )
+
+
+def dots(vector: Column | str, weights: Sequence[Sequence[float]]) -> Column:
+    """The array of :func:`dot` for each list of weights, computed a batch of rows at a time."""
+    matrix = np.array(weights, dtype=float)
+
+    @F.arrow_udf("array<double>")
+    def products(positions: pa.Array, values: pa.Array) -> pa.Array:
+        n = len(values)
+        rows = np.repeat(np.arange(n), values.value_lengths().fill_null(0))
+        places, numbers = positions.flatten().to_numpy().astype(int), values.flatten().to_numpy()
+        sums = [np.bincount(rows, one[places] * numbers, minlength=n) for one in matrix]
+        offsets = pa.array(np.arange(n + 1) * len(matrix), pa.int32())
+        flat = np.column_stack(sums).astype(float).ravel()
+        return pa.ListArray.from_arrays(offsets, flat, mask=values.is_null())
+
+    return products(stored_positions(vector), stored_values(vector))

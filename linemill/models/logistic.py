@@ -1,4 +1,4 @@
-"""Binary logistic regression: fitted by MLlib, kept as plain numbers, scored in SQL expressions."""
+"""Binary logistic regression: fitted on Spark, kept as plain numbers, scored in SQL expressions."""
 
 from __future__ import annotations
 
@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.concurrency import AT_ONCE, Key, run_together
+from linemill.functions.vectors import dots
 from linemill.models.features import FeatureSet
+from linemill.models.joint_fit import fit_jointly
 from linemill.sources.inline import literal_table
 from linemill.workspace import checkpoint
 
@@ -21,6 +23,8 @@ TOLERANCE = 1e-6
 
 # Every iteration is a Spark job, so partitions with fewer rows than this cost more than they save.
 _ROWS_PER_TASK = 100_000
+# Once every core has a task, tasks grow up to this size before another wave of them is added.
+_MAX_ROWS_PER_TASK = 1_000_000
 
 _MODEL_SCHEMA = (
     "label string, vector string, width int, columns array<string>, "
@@ -63,6 +67,22 @@ class LogisticModel:
         return 1 / (1 + F.exp(-self.margin()))
 
 
+def with_probabilities(df: DataFrame, models: Mapping[str, LogisticModel]) -> DataFrame:
+    """Add each model's chance of class 1 under its name, reading their shared vector only once."""
+    shared = FeatureSet.union([model.features for model in models.values()])
+    fitted = {name: model for name, model in models.items() if model.coefficients and shared.vector}
+    chances = {name: model.probability() for name, model in models.items() if name not in fitted}
+    if fitted:
+        weights = [model.coefficients[: shared.width] for model in fitted.values()]
+        df = df.withColumn("_dots", dots(shared.vector, weights))
+    for index, (name, model) in enumerate(fitted.items()):
+        margin = F.col("_dots")[index]
+        for column, weight in zip(model.features.columns, model.coefficients[shared.width :]):
+            margin += F.col(column) * weight
+        chances[name] = 1 / (1 + F.exp(-(margin + model.intercept)))
+    return df.withColumns(chances).drop("_dots")
+
+
 def predict(probability: Column) -> Column:
     """1 where the probability exceeds one half, otherwise 0."""
     return (probability > 0.5).cast("int")
@@ -95,7 +115,9 @@ class TrainingSet:
         sums = (F.sum(weight * value) for value in (F.lit(1), *map(F.col, targets)))
         totals = examples.agg(F.count("*"), *map(F.zeroifnull, sums))
         n_rows, n_examples, *n_positive = totals.first()
-        n_tasks = max(math.ceil(n_rows / _ROWS_PER_TASK), 1)
+        cores = examples.sparkSession.sparkContext.defaultParallelism
+        n_waves = math.ceil(n_rows / (cores * _MAX_ROWS_PER_TASK))
+        n_tasks = max(min(math.ceil(n_rows / _ROWS_PER_TASK), n_waves * cores), 1)
         rows = checkpoint(examples.withColumn("_weight", weight).repartition(n_tasks))
         return cls(rows, n_rows, n_examples, dict(zip(targets, n_positive)))
 
@@ -145,12 +167,40 @@ def fit_logistic_models(
     examples: DataFrame, features: Mapping[str, FeatureSet], max_iterations: int = MAX_ITERATIONS
 ) -> dict[str, LogisticModel]:
     """Fit an independent, unpenalised model for each label column."""
-    training = TrainingSet.prepare(examples, features)
+    wanted = {label: (label, inputs) for label, inputs in features.items()}
+    return fit_logistic_variants(examples, wanted, max_iterations)
+
+
+def fit_logistic_variants(
+    examples: DataFrame,
+    wanted: Mapping[Key, tuple[str, FeatureSet]],
+    max_iterations: int = MAX_ITERATIONS,
+) -> dict[Key, LogisticModel]:
+    """Fit an independent, unpenalised model for each pair of a label column and its features.
+
+    Where the examples fill more than one task, models of the same vector share their passes over
+    them. Fewer examples are cheap to read again, and MLlib fits each model by itself.
+    """
+    training = TrainingSet.prepare(examples, dict(wanted.values()))
+    n, n_positive = training.n_examples, training.n_positive
+    vectors = {(inputs.vector, inputs.width) for _, inputs in wanted.values()}
+    models = {}
+    if training.n_rows > _ROWS_PER_TASK and len(vectors) == 1:
+        joint = {
+            key: (label, inputs, n_positive[label] / n)
+            for key, (label, inputs) in wanted.items()
+            if 0 < n_positive[label] < n
+        }
+        solutions = fit_jointly(training.rows, list(joint.values()), TOLERANCE, max_iterations)
+        for (key, (label, inputs, _)), solution in zip(joint.items(), solutions):
+            models[key] = LogisticModel(inputs, n, n_positive[label], *solution)
     fits = {
-        label: partial(training.fit, label, inputs, max_iterations=max_iterations)
-        for label, inputs in features.items()
+        key: partial(training.fit, label, inputs, max_iterations=max_iterations)
+        for key, (label, inputs) in wanted.items()
+        if key not in models
     }
-    return run_fits(examples.sparkSession, training.n_rows, fits)
+    models |= run_fits(examples.sparkSession, training.n_rows, fits)
+    return {key: models[key] for key in wanted}
 
 
 def run_fits(

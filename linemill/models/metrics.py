@@ -6,15 +6,23 @@ denominator is zero is null.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import product
+from collections.abc import Iterator, Sequence
+from itertools import islice, product
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.operators.ordering import with_running_totals
 from linemill.sources.inline import literal_table
+from linemill.workspace import checkpoint
+
+# Probabilities are ranked in bands, of which this many make one unit of log odds.
+_BANDS_PER_UNIT = 32
+_ROWS_PER_BAND = 1_000_000
+_BATCHES_PER_STEP = 50
 
 
 class Confusion(NamedTuple):
@@ -99,10 +107,10 @@ def rate_probabilities(scored: DataFrame, group_by: Sequence[str]) -> DataFrame:
     one, ties counting half.
     """
     positive, negative = F.col("positive"), F.col("negative")
-    steps = scored.groupBy(*group_by, "probability").agg(*_class_counts())
+    steps = _probability_steps(scored, group_by)
     ranked = with_running_totals(steps, group_by, ["probability"], {"negative": negative})
     cells = _cells(F.col("probability") > 0.5)
-    wins = F.sum(positive * (F.col("negative_before") + negative / 2))
+    wins = F.sum(positive * F.col("negative_before").cast("double") + F.col("wins"))
     return ranked.groupBy(*group_by).agg(
         cells.n.alias("n"),
         cells.n_positive.alias("n_positive"),
@@ -112,6 +120,68 @@ def rate_probabilities(scored: DataFrame, group_by: Sequence[str]) -> DataFrame:
     )
 
 
+def _probability_steps(scored: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    """Disjoint ranges of probability with their class counts and the positives' ``wins`` inside.
+
+    ``probability`` is a range's lowest, and no range reaches across one half. Nearly every row has
+    a probability of its own, so rows are shuffled as arrays per narrow band and ranked there. A
+    band with more than ``_ROWS_PER_BAND`` rows is spread out again, into one range per probability.
+    """
+    probability, keys = F.col("probability"), [*group_by, "_band"]
+    log_odds = F.ln(F.try_divide(probability, 1 - probability))
+    band = F.coalesce(F.ceil(log_odds * _BANDS_PER_UNIT), F.signum(probability - 0.5) * 1e9)
+    rows = scored.select(
+        *group_by,
+        band.alias("_band"),
+        probability.cast("double").alias("probability"),
+        F.coalesce(F.col("actual").cast("int"), F.lit(-1)).alias("actual"),
+    )
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while step := list(islice(batches, _BATCHES_PER_STEP)):
+            columns = pa.Table.from_batches(step).columns
+            *labels, chances, classes = (column.combine_chunks() for column in columns)
+            codes = np.stack([label.dictionary_encode("encode").indices for label in labels])
+            order = np.lexsort(codes)
+            starts = np.flatnonzero(np.diff(codes[:, order], prepend=-1).any(axis=0))
+            offsets = pa.array(np.append(starts, len(order)), pa.int32())
+            heads = [label.take(order[starts]) for label in labels]
+            arrays = [pa.ListArray.from_arrays(offsets, v.take(order)) for v in (chances, classes)]
+            yield pa.record_batch(heads + arrays, [*keys, "probability_list", "actual_list"])
+
+    @F.arrow_udf("positive long, negative long, wins double")
+    def rank(chances: pa.Array, classes: pa.Array) -> pa.Array:
+        counts = []
+        for chance, actual in zip(chances, classes):
+            values, actuals = chance.values.to_numpy(zero_copy_only=False), actual.values.to_numpy()
+            positives, negatives = np.sort(values[actuals == 1]), np.sort(values[actuals == 0])
+            below, up_to = (negatives.searchsorted(positives, s).sum() for s in ("left", "right"))
+            counts.append((len(positives), len(negatives), (below + up_to) / 2))
+        fields = {"positive": pa.int64(), "negative": pa.int64(), "wins": pa.float64()}
+        return pa.array(counts, pa.struct(fields))
+
+    lists = {f"{name}_list": F.array(name) for name in ("probability", "actual")}
+    schema = rows.withColumns(lists).select(*keys, *lists).schema.toNullable()
+    packed = checkpoint(rows.mapInArrow(pack, schema)).withColumn("_key", F.struct(*keys))
+    sizes = packed.groupBy("_key").agg(F.sum(F.size("actual_list")).alias("n"))
+    crowded = F.broadcast(checkpoint(sizes.where(F.col("n") > _ROWS_PER_BAND)))
+    bands = (
+        packed.join(crowded, "_key", "left_anti")
+        .groupBy(*keys)
+        .agg(*(F.flatten(F.collect_list(name)).alias(name) for name in lists))
+        .withColumns({"probability": F.array_min("probability_list"), "_counts": rank(*lists)})
+        .select(*group_by, "probability", "_counts.*")
+    )
+    singles = (
+        packed.join(crowded, "_key", "left_semi")
+        .select(*group_by, F.inline(F.arrays_zip(*lists)).alias("probability", "actual"))
+        .groupBy(*group_by, "probability")
+        .agg(*_class_counts())
+        .withColumn("wins", F.col("positive") / 2 * F.col("negative"))
+    )
+    return checkpoint(bands.unionByName(singles))
+
+
 def threshold_sweep(scored: DataFrame, group_by: Sequence[str]) -> DataFrame:
     """Confusion counts, precision and recall of each group at ``threshold_pct`` 0 to 100.
 

@@ -7,12 +7,12 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.models.logistic import fit_logistic_models
+from linemill.models.logistic import fit_logistic_models, fit_logistic_variants, with_probabilities
 from linemill.models.metrics import rate_probabilities, threshold_sweep, with_empty_groups
 from linemill.models.splits import TEST, TRAIN, fold_of, is_test, is_train
 from linemill.models.tuning import cross_validate
 from linemill.plans.comments.classifiers import score_per_label
-from linemill.plans.comments.features import comment_features
+from linemill.plans.comments.features import comment_features, row_per_label
 from linemill.plans.comments.records import LABELS
 from linemill.sources.inline import literal_table
 
@@ -31,13 +31,16 @@ def comment_overfit_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training beside test quality for each label's model, with and without the other labels."""
     features = comment_features(spark, data_dir)
     records = features.records
-
-    def scored_with(feature_set: str) -> DataFrame:
-        inputs = features.per_label(with_labels=FEATURE_SETS[feature_set])
-        models = fit_logistic_models(records.where(is_train()), inputs)
-        return score_per_label(records, models).withColumn("feature_set", F.lit(feature_set))
-
-    scored = DataFrame.unionByName(*map(scored_with, FEATURE_SETS))
+    wanted = {
+        f"{label}_{name}": (label, inputs)
+        for name, with_labels in FEATURE_SETS.items()
+        for label, inputs in features.per_label(with_labels).items()
+    }
+    models = fit_logistic_variants(records.where(is_train()), wanted)
+    chances = {name: lambda label, name=name: F.col(f"{label}_{name}") for name in FEATURE_SETS}
+    scored = row_per_label(with_probabilities(records, models), actual=F.col, **chances).unpivot(
+        ["label", "split", "actual"], list(FEATURE_SETS), "feature_set", "probability"
+    )
     groups = {"label": LABELS, "feature_set": list(FEATURE_SETS), "split": [TRAIN, TEST]}
     return rate_probabilities(with_empty_groups(scored, **groups), list(groups))
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from uuid import uuid4
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from linemill.sources.tables import SCHEMAS, table_path
 
@@ -36,6 +37,18 @@ def run_sql(statement: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(statement)
 
 
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> tuple[object, int]:
+    """What an action returns, and the number of Spark jobs that it ran."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return result, len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Both hold the same rows in any order; floating-point values may differ in the last digits."""
     actual, expected = _ordered(actual), _ordered(expected)

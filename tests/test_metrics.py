@@ -32,6 +32,13 @@ def test_the_area_under_the_curve_is_exact(many_tasks, scored):
     assert unused == ("unused", 0, 0, None, None, None)
 
 
+@pytest.mark.parametrize("limit", [0, 100])
+def test_crowded_bands_are_spread_with_the_same_result(many_tasks, scored, monkeypatch, limit):
+    expected = rows(metrics.rate_probabilities(scored, ["model"]))
+    monkeypatch.setattr(metrics, "_ROWS_PER_BAND", limit)
+    assert rows(metrics.rate_probabilities(scored, ["model"])) == expected
+
+
 def test_the_sweep_flags_strictly_above_each_threshold(scored):
     sweep = metrics.threshold_sweep(scored, ["model"]).collect()
     assert len(sweep) == 202
