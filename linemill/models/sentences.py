@@ -42,10 +42,11 @@ class SentenceModel:
 
     def __init__(self, table: DataFrame) -> None:
         self.table = table
-        key = F.when(F.col("role") == ABBREVIATION, F.concat("word", F.lit(".")))
-        self._roles = WordMap(
-            table.select(F.coalesce(key, "word").alias("word"), F.col("role").alias("replacement"))
-        )
+        role = F.col("role")
+        roles = table.withColumn("replacement", role)
+        with_stop = roles.withColumn("word", F.concat("word", F.lit(".")))
+        self._abbreviations = WordMap(with_stop.where(role == ABBREVIATION))
+        self._openers = WordMap(roles.where(role == OPENER))
 
     @classmethod
     def fit(cls, df: DataFrame, text: str = "text", evidence: int = 20) -> SentenceModel:
@@ -63,37 +64,35 @@ class SentenceModel:
         """Replace ``text`` by the array of its trimmed ``sentences``; no word is lost or cut.
 
         The text is cut into pieces at every closing mark. The model looks up the last word of each
-        piece and the first of the next, and pieces are joined again where no sentence ends.
+        piece and, if that leaves a doubt, the first of the next. Pieces are joined again where no
+        sentence ends. The openers grow with the vocabulary, but few of them are ever asked for.
         """
         pieces, tails, ends = F.col("_pieces"), F.col("_tails"), F.col("_ends")
-        table = with_columns_once(
-            df, {"_pieces": F.array_remove(F.split(trim_space(text), _AFTER_MARK), "")}
-        )
-        table = table.withColumn("_tails", F.transform(pieces, _last_word)).withColumns(
-            {
-                "_closes": F.transform(tails, _abbreviation_key),
-                "_opens": F.transform(pieces, lambda piece: _stem(first_word(piece))),
-            }
-        )
-        table = self._roles.replace(self._roles.replace(table, "_closes", key), "_opens", key)
+        others = [name for name in df.columns if name != text]
 
-        def end_after(piece: Column, index: Column) -> Column:
+        def deciding_word(piece: Column, index: Column) -> Column:
             ambiguous = (piece["role"] == ABBREVIATION) | piece["tail"].rlike(_ELLIPSIS_OR_INITIAL)
-            next_role = piece["next_role"]
-            return F.when(next_role.isNull() | (next_role == OPENER) | ~ambiguous, index + 1)
+            return F.when(ambiguous, _stem(first_word(F.get(pieces, index + 1))))
+
+        def end_after(next_role: Column, index: Column) -> Column:
+            return F.when(next_role.isNull() | (next_role == OPENER), index + 1)
 
         def sentence(end: Column, index: Column) -> Column:
             start = F.zeroifnull(F.get(ends, index - 1))
             return trim_space(F.array_join(F.slice(pieces, start + 1, end - start), ""))
 
-        described = F.arrays_zip(
-            tails.alias("tail"),
-            F.col("_closes").alias("role"),
-            F.slice("_opens", 2, F.size(pieces)).alias("next_role"),
+        table = with_columns_once(
+            df, {"_pieces": F.array_remove(F.split(trim_space(text), _AFTER_MARK), "")}
         )
-        boundaries = F.array_compact(F.transform(described, end_after))
+        table = table.withColumn("_tails", F.transform(pieces, _last_word))
+        table = table.withColumn("_closes", F.transform(tails, _abbreviation_key))
+        described = F.arrays_zip(tails.alias("tail"), F.col("_closes").alias("role"))
+        table = self._abbreviations.replace(table, "_closes", key).select(
+            *others, pieces, F.transform(described, deciding_word).alias("_opens")
+        )
+        table = self._openers.replace(table, "_opens", key)
+        boundaries = F.array_compact(F.transform("_opens", end_after))
         table = with_columns_once(table, {"_ends": boundaries})
-        others = [name for name in df.columns if name != text]
         return table.select(*others, F.transform(ends, sentence).alias("sentences"))
 
 

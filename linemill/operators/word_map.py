@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linemill.functions.literals import nested_literal
 from linemill.operators.joins import join_lookup
+from linemill.operators.projection import explode_once
 from linemill.workspace import checkpoint
 
 INLINE_ROWS = 300_000
@@ -17,36 +18,44 @@ class WordMap:
     """A table of ``(word, replacement)`` with one row per word.
 
     Up to ``INLINE_ROWS`` rows and ``INLINE_BYTES``, the table travels with the plan as a hashed
-    constant, and words are replaced inside their row with no shuffle. A larger table is joined to
-    the exploded words, which are then put back in order.
+    constant, and words are replaced inside their row with no shuffle. Of a larger table, only the
+    words that the rows hold travel that way, at the cost of one more pass over the rows. If even
+    those are too many, they are joined to the exploded words, which are then put back in order.
     """
 
     def __init__(self, table: DataFrame) -> None:
         table = table.select("word", "replacement").dropna()
-        self._buckets, self._n_buckets = _inline_buckets(table) or (None, 0)
-        self._table = checkpoint(table) if self._buckets is None else None
+        self._inline = _inline_buckets(table)
+        self._table = checkpoint(table) if self._inline is None else None
 
     def replace(self, df: DataFrame, column: str, key: str) -> DataFrame:
         """Replace the listed words in the array ``column``. ``key`` must identify a row."""
-        if self._buckets is None:
-            return self._replace_by_join(df, column, key)
-        return df.withColumn(column, F.transform(column, self._replacement))
-
-    def _replacement(self, word: Column) -> Column:
-        bucket = self._buckets[F.pmod(F.hash(word), F.lit(self._n_buckets))]
-        return F.coalesce(bucket[word], word)
-
-    def _replace_by_join(self, df: DataFrame, column: str, key: str) -> DataFrame:
-        df = checkpoint(df)
-        words = df.select(key, F.posexplode(column).alias("position", "word"))
-        placed = F.struct("position", F.coalesce("replacement", "word").alias("word"))
-        replaced = (
-            join_lookup(words, self._table, ["word"], "left")
-            .groupBy(key)
-            .agg(F.sort_array(F.collect_list(placed))["word"].alias("_replaced"))
-        )
-        joined = df.join(replaced, key, "left")
-        return joined.withColumn(column, F.coalesce("_replaced", column)).select(*df.columns)
+        inline = self._inline
+        if inline is None:
+            words = explode_once(df.select(F.col(column).alias("words")), "words", "word")
+            needed = checkpoint(self._table.join(words.distinct(), "word"))
+            inline = _inline_buckets(needed)
+            if inline is None:
+                return _replace_by_join(df, column, key, needed)
+        buckets, n_buckets = inline
+
+        def replacement(word: Column) -> Column:
+            return F.coalesce(buckets[F.pmod(F.hash(word), F.lit(n_buckets))][word], word)
+
+        return df.withColumn(column, F.transform(column, replacement))
+
+
+def _replace_by_join(df: DataFrame, column: str, key: str, table: DataFrame) -> DataFrame:
+    df = checkpoint(df)
+    words = df.select(key, F.posexplode(column).alias("position", "word"))
+    placed = F.struct("position", F.coalesce("replacement", "word").alias("word"))
+    replaced = (
+        join_lookup(words, table, ["word"], "left")
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(placed))["word"].alias("_replaced"))
+    )
+    joined = df.join(replaced, key, "left")
+    return joined.withColumn(column, F.coalesce("_replaced", column)).select(*df.columns)
 
 
 def _inline_buckets(table: DataFrame) -> tuple[Column, int] | None:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from linemill.functions.text import split_sentences
 from linemill.models.sentences import ABBREVIATION, SentenceModel
+from linemill.operators import word_map
 from linemill.plans.comments.cleaning import comment_sentences_by_model
 from linemill.plans.comments.records import comment_records
 from linemill.sources.inline import literal_table
-from tests.compare import rows, values
+from linemill.workspace import checkpoint
+from tests.compare import plan_of, rows, values
 
 OPENERS = "the we this it they".split()
 WORDS = OPENERS + "saw a cat go to town garden letter morning river slowly painted window".split()
@@ -76,6 +78,16 @@ def test_a_rare_opener_stays_learned_in_a_large_corpus(spark):
     assert values(split, "sentences", "id") == [["we waited...", "Zorb went home."]]
 
 
+@pytest.mark.parametrize(("limit", "joined"), [(8, False), (2, True)])
+def test_texts_are_joined_only_if_they_need_many_openers(spark, model, monkeypatch, limit, joined):
+    texts = checkpoint(frame(spark, [*map(" ".join, invent_texts(2, 100)), " ", None]))
+    monkeypatch.setattr(word_map, "INLINE_ROWS", limit)
+    assert model.table.where(F.col("role") != ABBREVIATION).count() > limit
+    split = SentenceModel(model.table).split(texts, "id")
+    assert ("Exchange" in plan_of(split)) == joined
+    assert values(split, "sentences", "id") == values(model.split(texts, "id"), "sentences", "id")
+
+
 @pytest.mark.parametrize("data", ["sample_data", "odd_data"])
 def test_the_sentences_of_a_comment_hold_exactly_its_words(spark, request, data):
     data_dir = request.getfixturevalue(data)
