@@ -15,6 +15,9 @@ from linemill.operators.words import frequent_words, term_counts
 from linemill.plans.comments.cleaning import cleaned_comments
 from linemill.plans.comments.features import N_BUCKETS
 from linemill.plans.comments.records import LABELS, comment_records
+from linemill.session import session_with_small_tasks
+from linemill.sources.tables import table_path
+from linemill.storage import stored_bytes
 from linemill.workspace import checkpoint
 
 # 2**14 registers give a standard error of 0.8%. A small page's sketch stays small and exact.
@@ -29,8 +32,12 @@ def _highest_first(column: str, decimals: int) -> Column:
 def page_keywords(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The lemmas with the highest TF-IDF score on each page.
 
-    Scores are compared at six decimals, so that equal scores tie and go to the first term.
+    Scores are compared at six decimals, so that equal scores tie and go to the first term. There
+    are nearly as many pairs of page and term as words, so the job and its result belong to a copy
+    of the session whose number of tasks follows the size of the comments.
     """
+    n_bytes = stored_bytes(spark, table_path(data_dir, "comment_lines"))
+    spark = session_with_small_tasks(spark, n_bytes)
     counts = checkpoint(term_counts(cleaned_comments(spark, data_dir), "lemmas", ["page_id"]))
     frequencies = checkpoint(counts.groupBy("term").agg(F.sum("n_records").alias("doc_freq")))
     n_records = frequencies.where(F.isnull("term")).select("doc_freq").scalar()
