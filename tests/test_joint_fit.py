@@ -7,6 +7,7 @@ from pytest import approx
 
 from linemill.models import joint_fit, logistic
 from linemill.models.features import FeatureSet
+from linemill.plans.comments.scoring import new_comment_scoring
 from linemill.workspace import checkpoint
 from tests import brute_force
 from tests.compare import count_jobs, values
@@ -69,3 +70,10 @@ def test_models_score_together_exactly_as_they_do_alone(examples):
     for name, model in models.items():
         alone = examples.withColumn(name, model.probability())
         assert values(together, name, "id") == values(alone, name, "id")
+
+
+def test_new_comments_are_scored_after_few_passes(spark, data_root, monkeypatch):
+    monkeypatch.setattr(logistic, "_ROWS_PER_TASK", 20_000)
+    scores, n_jobs = count_jobs(spark, lambda: new_comment_scoring(spark, f"{data_root}/sf0.1"))
+    assert n_jobs < 150
+    assert 0.05 <= scores.where("label = 'toxic'").groupBy().avg("prediction").first()[0] <= 0.35
