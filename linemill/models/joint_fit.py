@@ -282,7 +282,7 @@ def _best_move(
     """The move that most lowers the outliers' loss plus a quadratic for the rest, and by how much.
 
     The quadratic has this ``gradient`` and ``inverse`` curvature, and ``pull`` is its curvature
-    times the move. Newton's method adds the sharpest bends to that curvature by Woodbury's identity.
+    times the move. Newton's method adds the sharpest bends to it by Woodbury's identity.
     """
     move, pull, margins = np.zeros_like(point), np.zeros_like(point), outliers.margins(point)
 

@@ -7,6 +7,7 @@ from pytest import approx
 
 from linemill.models import joint_fit, logistic
 from linemill.models.features import FeatureSet
+from linemill.plans.comments.classifiers import toxic_comment_classification
 from linemill.plans.comments.scoring import new_comment_scoring
 from linemill.workspace import checkpoint
 from tests import brute_force
@@ -77,3 +78,11 @@ def test_new_comments_are_scored_after_few_passes(spark, data_root, monkeypatch)
     scores, n_jobs = count_jobs(spark, lambda: new_comment_scoring(spark, f"{data_root}/sf0.1"))
     assert n_jobs < 150
     assert 0.05 <= scores.where("label = 'toxic'").groupBy().avg("prediction").first()[0] <= 0.35
+
+
+def test_comments_are_classified_after_few_passes(spark, data_root, monkeypatch):
+    monkeypatch.setattr(logistic, "_ROWS_PER_TASK", 20_000)
+    data_dir = f"{data_root}/sf0.1"
+    report, n_jobs = count_jobs(spark, lambda: toxic_comment_classification(spark, data_dir))
+    assert n_jobs < 150 and report.count() == 12
+    assert report.where("label = 'toxic' AND model = 'logistic'").first().test_metric >= 0.65
