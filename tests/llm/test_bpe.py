@@ -5,7 +5,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -44,6 +44,8 @@ def ids_of(library: Tokenizer, text: str | None) -> list[int]:
 
 @settings(deadline=None, max_examples=300)
 @given(TEXTS)
+@example(["\n\n", "0"])
+@example(["\n\n<|endoftext|>"])
 def test_ids_equal_the_librarys_for_whole_texts_and_word_by_word(library, encoder, texts):
     expected, batch = [ids_of(library, text) for text in texts], pa.array(texts, pa.string())
     assert encoder.encode(batch).to_pylist() == expected
