@@ -12,6 +12,7 @@ import sys
 from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
 from functools import partial
 from heapq import nlargest
+from io import BytesIO
 from itertools import pairwise
 from operator import itemgetter
 from typing import NamedTuple
@@ -19,11 +20,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.vectors import stored_positions, stored_values
 from linemill.models.features import FeatureSet
+from linemill.workspace import checkpoint
 
 # The functions travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -49,16 +51,76 @@ class Solution(NamedTuple):
     loss: float
 
 
+class _Block(NamedTuple):
+    """A sparse matrix of examples that is indexed both ways, so that no pass has to sort it.
+
+    Each distinct pair of a position and a value is held once, in ascending order. Weighted term
+    counts have few such pairs, so an entry mostly takes two bytes in either index. ``codes`` lists
+    the pairs of each example in turn, and the examples are ordered by their ``lengths``. ``owners``
+    lists the examples of each pair in turn, and ``counts`` says how many those are.
+    """
+
+    positions: np.ndarray
+    values: np.ndarray
+    lengths: np.ndarray
+    codes: np.ndarray
+    counts: np.ndarray
+    owners: np.ndarray
+    targets: np.ndarray
+
+    @classmethod
+    def of_entries(
+        cls, rows: np.ndarray, positions: np.ndarray, values: np.ndarray, targets: np.ndarray
+    ) -> _Block:
+        """The block of entries ``(row, position, value)``, with a row of targets per example."""
+        lengths = np.bincount(rows, minlength=len(targets))
+        by_length = np.argsort(lengths, kind="stable")
+        rows = _narrow(np.argsort(by_length)).take(rows)
+        numbers, places = _distinct(values)
+        pairs, codes = _distinct(positions * len(numbers) + places)
+        return cls(
+            _narrow(pairs // len(numbers)),
+            numbers[pairs % len(numbers)],
+            _narrow(lengths[by_length]),
+            codes.take(np.argsort(rows, kind="stable")),
+            _narrow(np.bincount(codes)),
+            rows.take(np.argsort(codes, kind="stable")),
+            targets[by_length],
+        )
+
+    def to_bytes(self) -> bytes:
+        file = BytesIO()
+        for part in self:
+            np.save(file, part)
+        return file.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> _Block:
+        file = BytesIO(data)
+        return cls(*(np.load(file) for _ in cls._fields))
+
+    def example_sums(self, terms: np.ndarray) -> np.ndarray:
+        """Each example's sum of the rows of ``terms``, which has one row for each pair."""
+        offsets = _offsets(self.lengths)
+        sums = np.empty((len(self.lengths), terms.shape[1]))
+        for low, high in pairwise([0, *(np.flatnonzero(np.diff(self.lengths)) + 1), len(sums)]):
+            length = int(self.lengths[low])
+            codes = self.codes[offsets[low] : offsets[high]].reshape(high - low, length)
+            sums[low:high] = np.ones(length) @ terms.take(codes, axis=0)
+        return sums
+
+
 def fit_jointly(
     examples: DataFrame,
     models: Sequence[tuple[str, FeatureSet, float]],
     tolerance: float,
     max_iterations: int,
+    n_tasks: int,
 ) -> list[Solution]:
     """Minimise the mean log loss of each ``(target, features, share of positive examples)``.
 
     The models stay independent. Their features must share a vector, and each target must have both
-    classes.
+    classes. Every pass over the examples has ``n_tasks`` tasks.
     """
     if not models:
         return []
@@ -68,7 +130,8 @@ def fit_jointly(
         [*range(shared.width), *map(shared.position_of, features.columns), len(shared)]
         for _, features, _ in models
     ]
-    blocks = _blocks(examples, shared, targets).persist(StorageLevel.MEMORY_AND_DISK)
+    packed = _packed(examples, shared, targets, n_tasks).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = packed.map(_Block.from_bytes)
     try:
         outliers, classes = _outliers(blocks, len(shared), len(targets))
         searches = [
@@ -97,12 +160,15 @@ def fit_jointly(
                     solutions[model] = stop.value
                     del points[model]
     finally:
-        blocks.unpersist()
+        packed.unpersist()
     return [solutions[model] for model in range(len(models))]
 
 
-def _blocks(examples: DataFrame, features: FeatureSet, targets: Sequence[str]) -> RDD:
-    """The examples as sparse matrices of a bounded size, in the form that :func:`_sums` reads."""
+def _packed(examples: DataFrame, features: FeatureSet, targets: Sequence[str], n_tasks: int) -> RDD:
+    """The bytes of the blocks, which are packed where the examples lie and then dealt to tasks.
+
+    The blocks are stored before they are dealt, so a task that is run again deals the same ones.
+    """
     vector = features.vector
     rows = examples.select(
         (stored_positions(vector) if vector else F.array()).cast("array<int>").alias("positions"),
@@ -110,21 +176,12 @@ def _blocks(examples: DataFrame, features: FeatureSet, targets: Sequence[str]) -
         F.array(*features.columns).cast("array<double>").alias("columns"),
         F.array(*targets).cast("array<tinyint>").alias("targets"),
     )
-    position_type = np.min_scalar_type(len(features))
-    types = (np.int32, position_type, np.float64, np.int8)
-
-    def unpack(block: Row) -> tuple[np.ndarray, ...]:
-        return tuple(map(np.frombuffer, block, types))
+    packed = checkpoint(rows.mapInArrow(partial(_pack, features.width), "block binary"))
+    return packed.repartition(n_tasks).rdd.map(itemgetter(0))
 
-    pack = partial(_pack, features.width, position_type)
-    schema = "lengths binary, positions binary, values binary, targets binary"
-    return rows.mapInArrow(pack, schema).rdd.map(unpack)
 
-
-def _pack(
-    width: int, position_type: np.dtype, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The non-zero features of each example in turn, the examples ordered by their number."""
+def _pack(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row with a :class:`_Block` for about every ``_BLOCK_BYTES`` of examples."""
     batches = iter(batches)
     for batch in batches:
         held = [batch]
@@ -135,49 +192,52 @@ def _pack(
         n = len(lists[0])
         columns = columns.reshape(n, -1)
         owners, places = np.nonzero(columns)
-        rows = np.append(np.repeat(np.arange(n), lists[0].value_lengths()), owners)
-        lengths = np.bincount(rows, minlength=n)
-        by_length = np.argsort(lengths, kind="stable")
-        order = np.argsort(lengths[rows] * n + rows, kind="stable")
-        block = {
-            "lengths": lengths[by_length].astype(np.int32),
-            "positions": np.append(positions, width + places).astype(position_type)[order],
-            "values": np.append(values, columns[owners, places])[order],
-            "targets": targets.reshape(n, -1)[by_length],
-        }
-        if not np.isfinite(block["values"]).all():
+        block = _Block.of_entries(
+            np.append(np.repeat(np.arange(n), lists[0].value_lengths()), owners),
+            np.append(positions, width + places),
+            np.append(values, columns[owners, places]),
+            targets.reshape(n, -1),
+        )
+        if not np.isfinite(block.values).all():
             raise ValueError("The features must be finite numbers.")
-        yield pa.record_batch({name: [part.tobytes()] for name, part in block.items()})
+        yield pa.record_batch({"block": [block.to_bytes()]})
+
+
+def _distinct(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers in order and each number's place among them. Only those are sorted."""
+    encoded = pa.array(numbers).dictionary_encode()
+    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, _narrow(places).take(encoded.indices.to_numpy())
+
+
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
+def _offsets(counts: np.ndarray) -> np.ndarray:
+    return np.append(0, np.cumsum(counts, dtype=np.int64))
 
 
-def _sums(weights: np.ndarray, wanted: list[int], block: tuple[np.ndarray, ...]) -> np.ndarray:
+def _sums(weights: np.ndarray, wanted: list[int], block: _Block) -> np.ndarray:
     """Three sums per feature and model: the gradient, and the curvature times the value and square.
 
     The intercept follows the features. The last entry holds the loss and the number of examples.
     """
-    lengths, positions, values, targets = block
-    n, n_features, n_models = len(lengths), len(weights) - 1, len(wanted)
-    offsets = np.append(0, np.cumsum(lengths))
-    margins = np.empty((n, n_models))
-    for low, high in pairwise([0, *(np.flatnonzero(np.diff(lengths)) + 1), n]):
-        part, shape = slice(offsets[low], offsets[high]), (high - low, lengths[low])
-        chosen = weights.take(positions[part].reshape(shape), axis=0)
-        margins[low:high] = (values[part].reshape(shape)[:, None] @ chosen)[:, 0] + weights[-1]
-
-    signs = 1 - 2 * targets.reshape(n, -1).take(wanted, axis=1)
-    losses, errors, curvatures = _log_loss(margins, signs)
+    n_features, n_models = len(weights) - 1, len(wanted)
+    margins = block.example_sums(weights[block.positions] * block.values[:, None]) + weights[-1]
+    losses, errors, curvatures = _log_loss(margins, 1 - 2 * block.targets.take(wanted, axis=1))
     slopes = np.hstack([errors, curvatures])
 
-    order = np.argsort(positions, kind="stable")
-    rows, ordered = np.repeat(np.arange(n, dtype=np.int32), lengths).take(order), values.take(order)
-    powers = np.stack([ordered, ordered * ordered])
-    ends = np.cumsum(np.bincount(positions, minlength=n_features)).tolist()
+    powers = np.stack([block.values, block.values * block.values])
+    starts = np.searchsorted(block.positions, np.arange(n_features + 1))
+    offsets = _offsets(block.counts)[starts].tolist()
     totals = np.zeros((n_features + 2, 2, 2 * n_models))
-    for feature, (low, high) in enumerate(pairwise([0, *ends])):
-        totals[feature] = powers[:, low:high] @ slopes.take(rows[low:high], axis=0)
+    for feature, (low, high) in enumerate(pairwise(starts.tolist())):
+        chosen = slopes.take(block.owners[offsets[feature] : offsets[feature + 1]], axis=0)
+        totals[feature] = powers[:, low:high].repeat(block.counts[low:high], axis=1) @ chosen
     totals[-2] = slopes.sum(axis=0)
     totals[-1, 0, :n_models] = losses.sum(axis=0)
-    totals[-1, 0, n_models:] = n
+    totals[-1, 0, n_models:] = len(margins)
     return totals.reshape(-1, 4, n_models)[:, [0, 1, 3]]
 
 
@@ -193,14 +253,12 @@ def _log_loss(margins: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, ...]:
 def _outliers(blocks: RDD, n_features: int, n_targets: int) -> tuple[np.ndarray, np.ndarray]:
     """The features, with a 1 for the intercept, and the targets of the few largest examples."""
 
-    def of_block(block: tuple[np.ndarray, ...]) -> Iterator[tuple]:
-        lengths, positions, values, targets = block
-        n, offsets = len(lengths), np.append(0, np.cumsum(lengths))
-        norms = 1 + np.bincount(np.repeat(np.arange(n), lengths), values * values, minlength=n)
+    def of_block(block: _Block) -> Iterator[tuple]:
+        offsets = _offsets(block.lengths)
+        norms = 1 + block.example_sums(np.square(block.values)[:, None])[:, 0]
         for row in np.flatnonzero(norms > _OUTLIER_RATIO * np.median(norms)):
-            part = slice(offsets[row], offsets[row + 1])
-            own = positions[part], values[part], targets.reshape(n, -1)[row]
-            yield norms[row], *map(np.copy, own)
+            own = block.codes[offsets[row] : offsets[row + 1]]
+            yield norms[row], block.positions[own], block.values[own], block.targets[row].copy()
 
     largest = partial(nlargest, _MAX_OUTLIER_VALUES // (n_features + 1), key=itemgetter(0))
     found = blocks.map(lambda block: largest(of_block(block))).treeReduce(

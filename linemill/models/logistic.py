@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
@@ -69,6 +69,8 @@ class LogisticModel:
 
 def with_probabilities(df: DataFrame, models: Mapping[str, LogisticModel]) -> DataFrame:
     """Add each model's chance of class 1 under its name, reading their shared vector only once."""
+    if len(models) < 2:
+        return df.withColumns({name: model.probability() for name, model in models.items()})
     shared = FeatureSet.union([model.features for model in models.values()])
     fitted = {name: model for name, model in models.items() if model.coefficients and shared.vector}
     chances = {name: model.probability() for name, model in models.items() if name not in fitted}
@@ -106,21 +108,39 @@ class TrainingSet:
     def prepare(
         cls, examples: DataFrame, targets: Collection[str], repeats: str | None = None
     ) -> TrainingSet:
-        """Count all 0/1 ``targets`` in one pass, and deal the rows into tasks of a useful size.
+        """The examples, :meth:`counted` and then :meth:`stored`."""
+        return cls.counted(examples, targets, repeats).stored()
 
-        That is a shuffle, so the scan and the filter that yield the examples keep all their tasks
-        however few rows pass. ``repeats`` names a column of how many examples a row stands for.
+    @classmethod
+    def counted(
+        cls, examples: DataFrame, targets: Collection[str], repeats: str | None = None
+    ) -> TrainingSet:
+        """Count all 0/1 ``targets`` in one pass, and leave the rows where they are.
+
+        ``repeats`` names a column of how many examples a row stands for.
         """
         weight = F.col(repeats) if repeats else F.lit(1)
         sums = (F.sum(weight * value) for value in (F.lit(1), *map(F.col, targets)))
         totals = examples.agg(F.count("*"), *map(F.zeroifnull, sums))
         n_rows, n_examples, *n_positive = totals.first()
-        cores = examples.sparkSession.sparkContext.defaultParallelism
-        n_waves = math.ceil(n_rows / (cores * _MAX_ROWS_PER_TASK))
-        n_tasks = max(min(math.ceil(n_rows / _ROWS_PER_TASK), n_waves * cores), 1)
-        rows = checkpoint(examples.withColumn("_weight", weight).repartition(n_tasks))
+        rows = examples.withColumn("_weight", weight)
         return cls(rows, n_rows, n_examples, dict(zip(targets, n_positive)))
 
+    @property
+    def n_tasks(self) -> int:
+        """How many tasks of a useful size the rows fill."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        n_waves = math.ceil(self.n_rows / (cores * _MAX_ROWS_PER_TASK))
+        return max(min(math.ceil(self.n_rows / _ROWS_PER_TASK), n_waves * cores), 1)
+
+    def stored(self) -> TrainingSet:
+        """Deal the rows into ``n_tasks`` tasks and store them.
+
+        That is a shuffle, so the scan and the filter that yield the examples keep all their tasks
+        however few rows pass.
+        """
+        return replace(self, rows=checkpoint(self.rows.repartition(self.n_tasks)))
+
     def fit(
         self,
         target: str,
@@ -181,7 +201,7 @@ def fit_logistic_variants(
     Where the examples fill more than one task, models of the same vector share their passes over
     them. Fewer examples are cheap to read again, and MLlib fits each model by itself.
     """
-    training = TrainingSet.prepare(examples, dict(wanted.values()))
+    training = TrainingSet.counted(examples, dict(wanted.values()))
     n, n_positive = training.n_examples, training.n_positive
     vectors = {(inputs.vector, inputs.width) for _, inputs in wanted.values()}
     models = {}
@@ -191,9 +211,13 @@ def fit_logistic_variants(
             for key, (label, inputs) in wanted.items()
             if 0 < n_positive[label] < n
         }
-        solutions = fit_jointly(training.rows, list(joint.values()), TOLERANCE, max_iterations)
+        solutions = fit_jointly(
+            examples, list(joint.values()), TOLERANCE, max_iterations, training.n_tasks
+        )
         for (key, (label, inputs, _)), solution in zip(joint.items(), solutions):
             models[key] = LogisticModel(inputs, n, n_positive[label], *solution)
+    else:
+        training = training.stored()
     fits = {
         key: partial(training.fit, label, inputs, max_iterations=max_iterations)
         for key, (label, inputs) in wanted.items()

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.concurrency import run_together
-from linemill.functions.text import join_tokens, strip_punctuation, tokenize
+from linemill.functions.text import join_tokens, or_empty, strip_punctuation, tokenize
 from linemill.operators.lemmas import lemma_table
 from linemill.operators.word_map import WordMap
 
@@ -48,12 +51,40 @@ class TextCleaner:
         words = df.withColumn("words", tokenize(F.lower(text))).drop(text)
         return self.remove_stop_words(words, key).withColumn("words", strip_punctuation("words"))
 
-    def clean(self, df: DataFrame, key: str, text: str = "text") -> DataFrame:
-        """All steps: replace ``text`` by the array ``lemmas``. A null text has none."""
+    def clean(
+        self, df: DataFrame, key: str, text: str = "text", in_batches: bool = False
+    ) -> DataFrame:
+        """All steps: replace ``text`` by the array ``lemmas``. A null text has none.
+
+        ``in_batches`` gives the same lemmas sooner on large tables, by taking each distinct word of
+        an Arrow batch through the steps once. It needs Python workers, and has no effect where a
+        word list is missing or too large to travel with the tasks.
+        """
+        lists = [self._stop_words.local, self._lemmas and self._lemmas.local]
+        if in_batches and all(rows is not None for rows in lists):
+            return df.withColumn("lemmas", _batch_lemmas(text, *lists)).drop(text)
         lemmas = self.lemmatize(self.word_forms(df, key, text), key)
         return lemmas.withColumnRenamed("words", "lemmas")
 
 
+def _batch_lemmas(text: str, stop_words: pa.Table, lemmas: pa.Table) -> Column:
+    unwanted = stop_words["word"].combine_chunks()
+    forms, bases = (lemmas[name].combine_chunks() for name in ("word", "replacement"))
+
+    @F.arrow_udf("array<string>")
+    def cleaned(texts: pa.Array) -> pa.Array:
+        split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))
+        words = split.flatten().dictionary_encode()
+        bare = pc.replace_substring_regex(words.dictionary, "[[:punct:]]", "")
+        stays = pc.and_not(pc.not_equal(bare, ""), pc.is_in(words.dictionary, unwanted))
+        replaced = pc.coalesce(bases.take(pc.index_in(bare, forms)), bare)
+        kept = np.flatnonzero(stays.take(words.indices).to_numpy(zero_copy_only=False))
+        offsets = pa.array(np.searchsorted(kept, split.offsets.to_numpy()), pa.int32())
+        return pa.ListArray.from_arrays(offsets, replaced.take(words.indices.take(kept)))
+
+    return cleaned(F.lower(or_empty(text)))
+
+
 def clean_text_columns() -> list[Column]:
     """The array ``lemmas`` as the text ``clean_text`` and its length ``n_tokens``."""
     return [join_tokens("lemmas").alias("clean_text"), F.size("lemmas").alias("n_tokens")]

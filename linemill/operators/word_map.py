@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +22,14 @@ class WordMap:
     constant, and words are replaced inside their row with no shuffle. Of a larger table, only the
     words that the rows hold travel that way, at the cost of one more pass over the rows. If even
     those are too many, they are joined to the exploded words, which are then put back in order.
+
+    ``local`` holds the rows of a table within those bounds, and is None for a larger one.
     """
 
     def __init__(self, table: DataFrame) -> None:
         table = table.select("word", "replacement").dropna()
-        self._inline = _inline_buckets(table)
+        self.local = _local_rows(table)
+        self._inline = None if self.local is None else _inline_buckets(self.local)
         self._table = checkpoint(table) if self._inline is None else None
 
     def replace(self, df: DataFrame, column: str, key: str) -> DataFrame:
@@ -34,9 +38,10 @@ class WordMap:
         if inline is None:
             words = explode_once(df.select(F.col(column).alias("words")), "words", "word")
             needed = checkpoint(self._table.join(words.distinct(), "word"))
-            inline = _inline_buckets(needed)
-            if inline is None:
+            local = _local_rows(needed)
+            if local is None:
                 return _replace_by_join(df, column, key, needed)
+            inline = _inline_buckets(local)
         buckets, n_buckets = inline
 
         def replacement(word: Column) -> Column:
@@ -58,15 +63,18 @@ def _replace_by_join(df: DataFrame, column: str, key: str, table: DataFrame) ->
     return joined.withColumn(column, F.coalesce("_replaced", column)).select(*df.columns)
 
 
-def _inline_buckets(table: DataFrame) -> tuple[Column, int] | None:
-    """The table as an array of small maps and its length, or None if the table is too large.
+def _local_rows(table: DataFrame) -> pa.Table | None:
+    """All rows with the ``hash`` of their word, or None if the table is too large."""
+    head = table.withColumn("hash", F.hash("word")).limit(INLINE_ROWS + 1).toArrow()
+    return None if head.num_rows > INLINE_ROWS or head.nbytes > INLINE_BYTES else head
+
+
+def _inline_buckets(rows: pa.Table) -> tuple[Column, int]:
+    """The rows as an array of small maps, and its length.
 
     Spark searches a map from end to end, so a word's hash first picks a map of about four words.
     """
-    head = table.withColumn("hash", F.hash("word")).limit(INLINE_ROWS + 1).toArrow()
-    if head.num_rows > INLINE_ROWS or head.nbytes > INLINE_BYTES:
-        return None
-    buckets: list[dict[str, str]] = [{} for _ in range(head.num_rows // 4 + 1)]
-    for word, replacement, word_hash in zip(*head.to_pydict().values()):
+    buckets: list[dict[str, str]] = [{} for _ in range(rows.num_rows // 4 + 1)]
+    for word, replacement, word_hash in zip(*rows.to_pydict().values()):
         buckets[word_hash % len(buckets)][word] = replacement
     return nested_literal(buckets, "array<map<string,string>>"), len(buckets)

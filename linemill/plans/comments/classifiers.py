@@ -134,7 +134,8 @@ def classify_comments(
     """
     spark = lines.sparkSession
     checked = check_comments(lines).stored()
-    features = CommentFeatures.build(cleaner.clean(checked.records, "line_id"), n_buckets)
+    cleaned = cleaner.clean(checked.records, "line_id", in_batches=True)
+    features = CommentFeatures.build(cleaned, n_buckets)
     records, inputs = features.records, features.per_label(with_labels)
     training = records.where(is_train())
     done = run_together(

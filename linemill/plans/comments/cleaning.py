@@ -19,10 +19,10 @@ from linemill.sources.tables import read_table
 from linemill.workspace import new_folder
 
 
-def cleaned_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaned_comments(spark: SparkSession, data_dir: str, in_batches: bool = False) -> DataFrame:
     """The stored records with the array ``lemmas`` in place of their text."""
     cleaner = TextCleaner(*read_lexicon(spark, data_dir))
-    return cleaner.clean(comment_records(spark, data_dir), "line_id")
+    return cleaner.clean(comment_records(spark, data_dir), "line_id", in_batches=in_batches)
 
 
 def clean_comments(lines: DataFrame, cleaner: TextCleaner, output_dir: str) -> DataFrame:

@@ -92,7 +92,7 @@ def comment_features(
     spark: SparkSession, data_dir: str, n_buckets: int = N_BUCKETS
 ) -> CommentFeatures:
     """The features of the stored comments."""
-    return CommentFeatures.build(cleaned_comments(spark, data_dir), n_buckets)
+    return CommentFeatures.build(cleaned_comments(spark, data_dir, in_batches=True), n_buckets)
 
 
 def comment_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from linemill.models.logistic import (
     models_from_table,
     models_to_table,
     with_prediction,
+    with_probabilities,
 )
 from linemill.models.tfidf import TermWeights, hash_terms
 from linemill.operators.cleaning import TextCleaner
@@ -40,7 +41,7 @@ class CommentScorer:
         cls, records: DataFrame, cleaner: TextCleaner, labels: Sequence[str] = LABELS
     ) -> CommentScorer:
         """Learn from all labelled records, using nothing but their text."""
-        features = CommentFeatures.build(cleaner.clean(records, "line_id"))
+        features = CommentFeatures.build(cleaner.clean(records, "line_id", in_batches=True))
         inputs = features.per_label(with_labels=False)
         models = fit_logistic_models(features.records, {label: inputs[label] for label in labels})
         return cls(features.weights, models)
@@ -72,9 +73,8 @@ class CommentScorer:
         others = [name for name in cleaned.columns if name != "lemmas"]
         counted = cleaned.withColumn("n_tokens", F.size("lemmas"))
         weighted = self.weights.rescale(hash_terms(counted, "lemmas", self.weights.n_buckets))
-        chances = {label: model.probability() for label, model in self.models.items()}
-        scores = weighted.withColumns(chances).unpivot(
-            [*others, "n_tokens"], list(chances), "label", "probability"
+        scores = with_probabilities(weighted, self.models).unpivot(
+            [*others, "n_tokens"], list(self.models), "label", "probability"
         )
         return with_prediction(scores.select(*others, "label", "n_tokens", "probability"))
 
@@ -84,7 +84,7 @@ def score_comments(
 ) -> DataFrame:
     """Score each distinct comment with the saved models and write the table ``scores``."""
     scorer = CommentScorer.load(feed.sparkSession, model_dir)
-    cleaned = cleaner.clean(distinct_comments(feed), "comment_id")
+    cleaned = cleaner.clean(distinct_comments(feed), "comment_id", in_batches=True)
     return write_table(scorer.score(cleaned), f"{output_dir}/scores")
 
 

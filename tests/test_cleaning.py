@@ -1,3 +1,5 @@
+import sys
+
 import pytest
 
 from linemill.operators import joins, word_map
@@ -39,6 +41,26 @@ def test_a_large_lexicon_is_joined_with_the_same_result(spark, odd_data, monkeyp
     assert values(cleaned, "lemmas", "id") == [text.split() for text in CLEANED.values()]
 
 
+@pytest.mark.parametrize("inline_rows", [2, word_map.INLINE_ROWS])
+def test_batches_are_cleaned_with_a_lexicon_of_any_size(spark, odd_data, monkeypatch, inline_rows):
+    monkeypatch.setattr(word_map, "INLINE_ROWS", inline_rows)
+    texts = checkpoint(literal_table(spark, enumerate(CLEANED), "id int, text string"))
+    cleaned = TextCleaner(*read_lexicon(spark, odd_data)).clean(texts, "id", in_batches=True)
+    assert values(cleaned, "lemmas", "id") == [text.split() for text in CLEANED.values()]
+
+
+def test_batches_and_rows_are_cleaned_alike_for_every_character(spark, odd_data):
+    # Made up for the test: each character inside a word, and each space at both ends of a text.
+    marks = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF]
+    texts = [" ".join(f"a{m}s" for m in marks[at : at + 5000]) for at in range(0, len(marks), 5000)]
+    texts += [f"{m}The{m}{m}Cars{m}ΟΔΟΣ{m}" for m in marks if m.isspace()] + ["", " ", None]
+    table = spark.createDataFrame(enumerate(texts), "id int, text string")
+    cleaner = TextCleaner(*read_lexicon(spark, odd_data))
+    batched = cleaner.clean(table, "id", in_batches=True)
+    assert "regexp_extract_all" not in plan_of(batched)
+    assert rows(batched) == rows(cleaner.clean(table, "id"))
+
+
 def test_each_lemma_says_where_it_came_from(spark, odd_data):
     table = rows(lemma_table(read_lexicon(spark, odd_data).noun_forms))
     lemmas = {form: (lemma, origin) for form, lemma, origin in table}

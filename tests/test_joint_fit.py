@@ -3,13 +3,16 @@
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 from pytest import approx
 
 from linemill.models import joint_fit, logistic
 from linemill.models.features import FeatureSet
+from linemill.models.tfidf import hash_terms
 from linemill.plans.comments.classifiers import toxic_comment_classification
 from linemill.plans.comments.scoring import new_comment_scoring
-from linemill.workspace import checkpoint
+from linemill.storage import stored_bytes
+from linemill.workspace import checkpoint, new_folder
 from tests import brute_force
 from tests.compare import count_jobs, values
 
@@ -65,6 +68,34 @@ def test_more_labels_take_no_more_passes(spark, examples):
     assert jobs_for(copies) == jobs_for(["y"]) < 25
 
 
+def test_a_fit_stores_few_bytes_for_each_term_count(spark):
+    n_examples, n_terms = 20_000, 30
+    terms = F.array(*(F.hash("id", F.lit(at)).cast("string") for at in range(n_terms)))
+    texts = spark.range(n_examples).select(terms.alias("terms"), (F.col("id") % 2).alias("y"))
+    counts = checkpoint(hash_terms(texts, "terms", 1000))
+    folder = new_folder(spark, "fit")
+    spark.sparkContext.setCheckpointDir(folder)
+    logistic.fit_logistic_models(counts, {"y": FeatureSet("counts", 1000)}, max_iterations=1)
+    assert stored_bytes(spark, folder) < 6 * n_examples * n_terms
+
+
+@pytest.mark.parametrize("kind", ["counts", "all different", "all zero"])
+def test_a_block_gives_the_sums_of_its_dense_matrix(kind):
+    random = np.random.default_rng(1)
+    dense = random.poisson(1.5, size=(400, 300)).astype(float)
+    dense[0], dense[1], dense[:, 7] = 0, 1, 0
+    dense *= {"counts": 1, "all different": random.normal(size=dense.shape), "all zero": 0}[kind]
+    targets, weights = random.integers(0, 2, (400, 2), np.int8), random.normal(0, 0.1, (301, 2))
+    block = joint_fit._Block.of_entries(*np.nonzero(dense), dense[dense != 0], targets)
+    sums = joint_fit._sums(weights, [0, 1], joint_fit._Block.from_bytes(block.to_bytes()))
+
+    inputs = np.column_stack([dense, np.ones(400)])
+    chances = 1 / (1 + np.exp(-inputs @ weights))
+    assert sums[:-1, 0] == approx(inputs.T @ (chances - targets))
+    assert sums[:-1, 1] == approx(inputs.T @ (chances * (1 - chances)))
+    assert sums[:-1, 2] == approx(np.square(inputs.T) @ (chances * (1 - chances)))
+
+
 def test_models_score_together_exactly_as_they_do_alone(examples):
     models = logistic.fit_logistic_variants(examples, WANTED)
     together = logistic.with_probabilities(examples, models)
