@@ -1,4 +1,5 @@
 import re
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
 from random import Random
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from linemill.llm.arrays import ragged_bytes
 from linemill.llm.queries import repeated_passages
-from linemill.llm.substring_dedup import remove_repeats
+from linemill.llm.substring_dedup import _cut_runs, _hash_leads, remove_repeats
 from linemill.llm.suffix_sort import Runs, merge_spans, multikey_quicksort
 from linemill.llm.tables import corpus_table
 from linemill.sources.inline import literal_table
@@ -92,6 +93,34 @@ def test_a_very_long_text_is_searched_to_its_end(spark):
     assert rows(remove_repeats(docs).where("doc_id = 0"), "spans") == [(places,)]
 
 
+def test_a_task_needs_little_memory_for_a_text_of_one_character():
+    # A made-up text in which every suffix is a run of its own.
+    text = {"text_key": [b"key"], "text": ["=" * 1_000_000]}
+    leads = pa.Table.from_batches(_hash_leads([pa.record_batch(text)], 400))
+    assert sum(leads["n_runs"].to_pylist()) == 1_000_000 - 399
+    wanted = {"has_copy": [False], "lead_hashes": [leads["lead_hash"].unique().to_pylist()]}
+    tracemalloc.start()
+    try:
+        found = pa.Table.from_batches(_cut_runs([pa.record_batch(text | wanted)], 400))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 100 << 20
+    spans = found.filter(found["bytes"].is_null())
+    bounds = (spans[name].to_numpy() for name in ("start", "end"))
+    assert list(zip(*merge_spans(np.array([0, 1_000_000]), *bounds))) == [(0, 0, 1_000_000)]
+
+
+def test_a_repeat_is_found_on_both_sides_of_long_padding(spark):
+    # Made-up texts, with more runs in the padding than a task handles at a time.
+    random = Random(2)
+    twice, shared = prose(random, 100), prose(random, 100)
+    texts = [f"{twice}<{'=' * 150_000}>{twice}|{shared}{prose(random, 100)}", f"[{shared}]"]
+    assert rows(remove_repeats(text_frame(spark, texts)), "doc_id", "spans", "kept") == [
+        (doc_id, spans, kept) for doc_id, (spans, kept) in enumerate(brute_force(texts, 400))
+    ]
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = [(1, "long enough"), (1, "long enough"), (None, "short"), (None, "short")]
     table = literal_table(spark, docs, "doc_id long, text string")
