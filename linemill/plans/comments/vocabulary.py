Broadcast only the common terms in page_keywords

Symptom: page_keywords broadcast its whole vocabulary, and once that passed 32 MB it shuffled every pair of page and term again to join it.
Evidence: On 0.064 GB it broadcast 40 MB, and a task that joins and ranks took 101 MB. Most of the vocabulary occurs in a single comment.
Fix: Broadcast the most common terms up to the same bound, count a term that is in no table as occurring once, and shuffle only pairs with the rare terms left over.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1093 -> 933 s, shuffle 3.65 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 236 -> 92 MB; at 6 GB of input CPU 5339 -> 4504 s, shuffle 23.19 -> 5.73 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.68 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 353 -> 210 MB; with hot keys, at 1 GB of input CPU 1097 -> 1005 s, shuffle 3.20 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 236 -> 92 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linemill.functions.statistics import flag_correlation
 from linemill.models.tfidf import inverse_frequency, with_bucket
-from linemill.operators.joins import join_lookup
+from linemill.operators.frequencies import DocumentFrequencies
 from linemill.operators.ordering import top_per_group
 from linemill.operators.projection import explode_once
 from linemill.operators.subtotals import regroup_by_level
@@ -41,7 +41,7 @@ def page_keywords(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     counts = checkpoint(term_counts(cleaned_comments(spark, data_dir), "lemmas", ["page_id"]))
     frequencies = checkpoint(counts.groupBy("term").agg(F.sum("n_records").alias("doc_freq")))
     n_records = frequencies.where(F.isnull("term")).select("doc_freq").scalar()
-    scored = join_lookup(counts.dropna(), frequencies, ["term"]).select(
+    scored = DocumentFrequencies(frequencies).attach(counts.dropna()).select(
         "page_id",
         "term",
         "n",
