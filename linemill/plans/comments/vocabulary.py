Shuffle comments, not page and term pairs, in page_keywords

Symptom: page_keywords wrote and read 201 MB of shuffle for 0.064 GB of input.
Evidence: A page's comments lie in many tasks, so counting before the shuffle saved little: 7.7 million pairs took 136 MB. They stayed scattered, so ranking moved 1.8 million more rows, 50 MB.
Fix: Send the comments of an ordinary page to one task and count them there, with more tasks for more text. Busy pages are still spread by term. Document frequencies are counted from the stored comments.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1093 -> 933 s, shuffle 3.65 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 236 -> 92 MB; at 6 GB of input CPU 5339 -> 4504 s, shuffle 23.19 -> 5.73 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.68 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 353 -> 210 MB; with hot keys, at 1 GB of input CPU 1097 -> 1005 s, shuffle 3.20 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 236 -> 92 MB.

@@ -9,6 +9,7 @@ from linemill.functions.statistics import flag_correlation
 from linemill.models.tfidf import inverse_frequency, with_bucket
 from linemill.operators.frequencies import DocumentFrequencies
 from linemill.operators.ordering import top_per_group
+from linemill.operators.partitioning import gather_by_key
 from linemill.operators.projection import explode_once
 from linemill.operators.subtotals import regroup_by_level
 from linemill.operators.words import frequent_words, term_counts
@@ -23,6 +24,9 @@ from linemill.workspace import checkpoint
 # 2**14 registers give a standard error of 0.8%. A small page's sketch stays small and exact.
 _SKETCH_BITS = 14
 
+# Lemmas take about fifteen times their size in the task that counts them by page.
+_LEMMA_BYTES_PER_TASK = 3 << 20
+
 
 def _highest_first(column: str, decimals: int) -> Column:
     """Descending order at a limited precision, without slow decimal arithmetic."""
@@ -35,11 +39,25 @@ def page_keywords(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     Scores are compared at six decimals, so that equal scores tie and go to the first term. There
     are nearly as many pairs of page and term as words, so the job and its result belong to a copy
     of the session whose number of tasks follows the size of the comments.
+
+    For the same reason comments are shuffled and not pairs: the task that receives a page's
+    comments counts all its terms, and only its best ``n`` are shuffled again. A page too busy for
+    one task is spread by term.
     """
     n_bytes = stored_bytes(spark, table_path(data_dir, "comment_lines"))
     spark = session_with_small_tasks(spark, n_bytes)
-    counts = checkpoint(term_counts(cleaned_comments(spark, data_dir), "lemmas", ["page_id"]))
-    frequencies = checkpoint(counts.groupBy("term").agg(F.sum("n_records").alias("doc_freq")))
+    # As JSON text the lemmas take half the space of an array, in which Spark pads every word.
+    comments = checkpoint(
+        cleaned_comments(spark, data_dir).select("page_id", F.to_json("lemmas").alias("lemmas"))
+    )
+    size = F.octet_length("lemmas")
+    gathered, busy = gather_by_key(comments, "page_id", size, _LEMMA_BYTES_PER_TASK)
+    pairs = _lemma_counts(gathered, "page_id").unionByName(_lemma_counts(busy, "page_id"))
+    # Stored, so that no task needs memory for counting and for sorting at once.
+    counts = checkpoint(pairs.drop("n_records"))
+    frequencies = checkpoint(
+        _lemma_counts(comments).select("term", F.col("n_records").alias("doc_freq"))
+    )
     n_records = frequencies.where(F.isnull("term")).select("doc_freq").scalar()
     scored = DocumentFrequencies(frequencies).attach(counts.dropna()).select(
         "page_id",
@@ -51,6 +69,12 @@ def page_keywords(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return best.select("page_id", "position", "term", "n", "score")
 
 
+def _lemma_counts(comments: DataFrame, *group_by: str) -> DataFrame:
+    """The term counts of comments whose ``lemmas`` are JSON text."""
+    lemmas = F.from_json("lemmas", "array<string>")
+    return term_counts(comments.withColumn("lemmas", lemmas), "lemmas", group_by)
+
+
 def label_top_terms(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:
     """The lemmas whose presence correlates most with each label.
 

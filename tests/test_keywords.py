@@ -2,11 +2,15 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from linemill.operators import joins
+from linemill.operators.ordering import top_per_group
+from linemill.operators.partitioning import gather_by_key
+from linemill.plans.comments import vocabulary
 from linemill.plans.comments.cleaning import cleaned_comments
 from linemill.plans.comments.vocabulary import page_keywords
-from tests.compare import assert_same_rows, plan_of
+from tests.compare import assert_same_rows, plan_of, rows
 from tests.tables import comment_line, delivery, on_pages, write_tables
 
 
@@ -73,3 +77,28 @@ def test_of_a_large_vocabulary_only_rare_terms_are_shuffled(spark, comments, mon
     plan = plan_of(page_keywords(spark, comments))
     assert "SortMergeJoin" in plan
     assert "Condition : isnull(doc_freq" in plan
+
+
+def test_only_a_busy_page_is_spread_over_the_tasks_that_rank(
+    spark, comments, many_tasks, monkeypatch
+):
+    n_tasks = {}
+
+    def watched(scored, *args):
+        placed = scored.select("page_id", F.spark_partition_id()).distinct()
+        n_tasks.update(rows(placed.groupBy("page_id").count()))
+        return top_per_group(scored, *args)
+
+    monkeypatch.setattr(vocabulary, "top_per_group", watched)
+    page_keywords(spark, comments)
+    assert n_tasks[1] > 1
+    assert {n_tasks[page] for page in range(10, 30)} == {1}
+
+
+def test_keys_with_many_or_long_rows_are_not_gathered(spark):
+    ordinary = [(key, 10) for key in range(100) for _ in range(2)]
+    large = [(100, 10)] * 100 + [(101, 1000)]
+    df = spark.createDataFrame([*ordinary, *large, (None, 5000)], "key bigint, size int")
+    gathered, busy = gather_by_key(df, "key", F.col("size"), 200)
+    assert (rows(gathered), rows(busy)) == (ordinary, large)
+    assert gathered.rdd.getNumPartitions() == 20
